@@ -1,12 +1,11 @@
-"""Plain SQL definitions of what the jobs return, for checking them on a single machine with DuckDB.
+"""Plain SQL definitions of what the jobs return, for checking them on one machine with DuckDB.
 
-Each lies in a `sql` folder beside the code that it describes. It reads the source tables by name
-and may build on other definitions:
+Each lies in a `sql` folder beside the code that it describes, and reads the source tables by name.
+To stay short they build on each other:
 
-- a first line `-- uses: a, b` makes these available under their names;
-- `{a}` stands for definition a as a subquery, and `{a | raw_events := (select ...)}` for the same
-  over other input;
-- `hash(x, y)` stands for the surrogate key of these parts, and `clean(x)` for a cleaned label.
+- a first line `-- uses: a, b` makes these definitions available under their names;
+- `{a | b := (select ...)}` is definition a as a subquery, with definition b replaced;
+- `hash(x, y)` is the surrogate key of these parts, and `_SHORTHANDS` spells out four more helpers.
 """
 
 from __future__ import annotations
@@ -18,35 +17,48 @@ from clickloom.functions.keys import NULL_PART
 
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
+# Each helper in plain SQL, with @ for its argument.
+_SHORTHANDS = {
+    "clean": "lower(trim(coalesce(@, ''), ' '))",
+    "param_text": "coalesce(param(@).string_value, param(@).int_value::varchar, param(@).double_value::varchar)",
+    "param": "(list_filter(event_params, lambda p: p.key = '@')[1].value)",
+    "capitalise": (
+        "array_to_string(list_transform(string_split(@, ''), lambda c, i: case when i = 1"
+        r" or regexp_full_match(@[i - 1], '[\s[:punct:]]') and not regexp_full_match(@[i - 1], '[''=`]') then upper(c) else c end), '')"
+    ),
+}
+
 
 def definition_names() -> list[str]:
     return sorted(_FILES)
 
 
-def definition(name: str, **inputs: str) -> str:
-    """One self-contained SELECT statement; `inputs` replace source tables or other definitions."""
-    steps = dict(inputs)
+def definition(name: str, **replaced: str) -> str:
+    """A definition as one self-contained SELECT statement."""
+    steps: dict[str, str] = {}
 
     def add(step: str) -> None:
         if step not in steps:
-            text = _FILES[step].read_text()
-            for used in re.findall(r"\w+", (re.match(r"-- uses:(.*)", text) or ["", ""])[1]):
-                add(used)
-            steps[step] = _expanded(text)
+            text = replaced.get(step) or _FILES[step].read_text()
+            if uses := re.match(r"-- uses: (.*)", text):
+                for used in uses[1].split(", "):
+                    add(used)
+            steps[step] = _spelled_out(text)
 
     add(name)
     parts = ",\n".join(f"{step} as (\n{text}\n)" for step, text in steps.items())
     return f"with {parts}\nselect * from {name}"
 
 
-def _expanded(text: str) -> str:
-    def subquery(match: re.Match) -> str:
-        return f"({definition(match[1], **({match[2]: match[3]} if match[2] else {}))})"
-
-    def surrogate_key(match: re.Match) -> str:
-        parts = ", ".join(f"coalesce(({part})::varchar, '{NULL_PART}')" for part in match[1].split(","))
+def _spelled_out(text: str) -> str:
+    def surrogate_key(call: re.Match) -> str:
+        parts = ", ".join(f"coalesce({part.strip()}::varchar, '{NULL_PART}')" for part in call[1].split(","))
         return f"md5(concat_ws('-', {parts}))"
 
-    text = re.sub(r"\bclean\(([\w.]+)\)", r"lower(trim(coalesce(\1, ''), ' '))", text)
+    def subquery(call: re.Match) -> str:
+        return f"({definition(call[1], **{call[2]: call[3]})})"
+
+    for helper, meaning in _SHORTHANDS.items():
+        text = re.sub(rf"\b{helper}\(([\w.]+)\)", lambda call: meaning.replace("@", call[1]), text)
     text = re.sub(r"\bhash\(([^()]*)\)", surrogate_key, text)
-    return re.sub(r"\{([a-z_]+)(?: \| (\w+) := \((.*?)\))?\}", subquery, text)
+    return re.sub(r"\{(\w+) \| (\w+) := \((.*?)\)\}", subquery, text, flags=re.DOTALL)

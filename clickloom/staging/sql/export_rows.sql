@@ -1,0 +1,2 @@
+-- The export that staging reads; other definitions swap it for some shards or another feed.
+select * from raw_events
