@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from clickloom.functions import named
 from clickloom.functions.events import CONVERSION_EVENTS, SESSION, event_order, in_session, is_event
-from clickloom.functions.keys import CONTEXT_COLUMNS, foreign_keys, surrogate_key
+from clickloom.functions.keys import (
+    CONTEXT_COLUMNS,
+    DEVICE_PARTS,
+    GEO_PARTS,
+    TRAFFIC_PARTS,
+    foreign_keys,
+    surrogate_key,
+)
 from clickloom.functions.numbers import total
 from clickloom.functions.text import non_empty
 from clickloom.functions.times import seconds_between, utc_date
@@ -106,10 +113,11 @@ def fact_pageview(events: DataFrame) -> DataFrame:
         by=SESSION,
         segment=time_segment(time),
         order=[time, "event_id"],
+        per_group=lambda sessions: lookup(sessions, first_views, ["user_pseudo_id"]),
         view_number_in_session=RowNumber(),
-        next_pageview_ts=Next(time),
+        next_pageview_ts=Next(time, rising=True),
     )
-    return lookup(ordered, first_views, ["user_pseudo_id"]).select(
+    return ordered.select(
         *identity,
         *PAGE_PARAMS,
         surrogate_key(*SESSION, *PAGE_PARAMS).alias("sk_page"),
@@ -129,9 +137,10 @@ def fact_sessions(events: DataFrame) -> DataFrame:
     """One row per user and session id, with totals, the first event's context and the landing page.
 
     It is a single aggregate with a fixed-size state, so even an endless session is combined on the
-    map side. Keys are hashed afterwards, once per session.
+    map side. Keys are hashed afterwards, once per session. The context is kept in several parts, so
+    that a report that reads only one of them has the others pruned all the way down to the scan.
     """
-    view, purchase = is_event("page_view"), is_event("purchase")
+    view, purchase, order = is_event("page_view"), is_event("purchase"), event_order()
     totals = {
         "events": F.count("*"),
         "pageviews": F.count_if(view),
@@ -147,11 +156,12 @@ def fact_sessions(events: DataFrame) -> DataFrame:
             F.min("event_timestamp_utc").alias("session_start_ts"),
             F.max("event_timestamp_utc").alias("session_end_ts"),
             F.max("ga_session_number").alias("session_number"),
-            F.min_by(F.struct(*CONTEXT_COLUMNS), event_order()).alias("opening"),
-            F.min_by(F.struct("page_location", "page_path", "page_title"), F.when(view, event_order())).alias("landing"),
+            F.min_by(F.struct(*DEVICE_PARTS.values(), *GEO_PARTS.values()), order).alias("setting"),
+            F.min_by(F.struct(*TRAFFIC_PARTS.values()), order).alias("origin"),
+            F.min_by(F.struct("page_location", "page_path", "page_title"), F.when(view, order)).alias("landing"),
             *named(totals),
         )
-        .select("*", "opening.*", utc_date("session_start_ts").alias("session_start_date"))
+        .select("*", "setting.*", "origin.*", utc_date("session_start_ts").alias("session_start_date"))
     )
     engaged = (
         (F.col("engagement_time_ms") >= ENGAGED_MILLISECONDS)

@@ -1,8 +1,11 @@
-"""Facts straight from a source folder, for jobs that run without a stored warehouse."""
+"""Facts straight from a source folder, for jobs that run without a stored warehouse.
+
+Whatever a job does not read of a fact is pruned from its aggregate, its shuffles and the scan.
+"""
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,14 +24,15 @@ def load_pageviews(spark: SparkSession, source: str) -> DataFrame:
 
 
 def load_orders(spark: SparkSession, source: str) -> DataFrame:
-    return orders.fact_order(staged(spark, source, *orders.ORDER_INPUTS, only=orders.ORDER_EVENTS))
+    return orders.fact_order(staged(spark, source, *orders.ORDER_INPUTS))
 
 
-def products_of(events: DataFrame, as_of: datetime | None = None) -> DataFrame:
-    """`dim_items` over staged events; without `as_of`, its activity flag refers to today."""
-    return dimensions.dim_items(item_activity(events), as_of or midnight(date.today()))
+def load_order_events(spark: SparkSession, source: str) -> DataFrame:
+    """The staged purchases and refunds, stored for several readers."""
+    return staged_once(spark, source, *orders.ORDER_INPUTS, only=orders.ORDER_EVENTS)
 
 
-def order_lines_of(events: DataFrame) -> DataFrame:
-    """`fact_order_item` over staged events, with the product dimension of these same events."""
-    return orders.fact_order_item(events, products_of(events))
+def product_attributes(events: DataFrame) -> DataFrame:
+    """The columns of `dim_items` that order lines take, none of which depends on the date."""
+    products = dimensions.dim_items(item_activity(events), as_of=midnight(date.max))
+    return products.select("item_key", *dimensions.ITEM_ATTRIBUTES)

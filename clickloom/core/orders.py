@@ -131,25 +131,24 @@ def purchased_lines(events: DataFrame) -> DataFrame:
     return first_per_key(sold, ["transaction_id", "item_index"], [event_order().desc()])
 
 
-def fact_order_item(events: DataFrame, products: DataFrame) -> DataFrame:
-    """The purchased lines with their product's current attributes, refunds, discounts and unit prices.
+def order_lines(events: DataFrame) -> DataFrame:
+    """The purchased lines with their refunds, discounts and unit prices.
 
     Refunds name a product, not a position, so two lines of one product each show the whole refund.
-    `products` is `dim_items`.
     """
     refunds = (
         unnest_items(order_events(events).where(is_event("refund")), "transaction_id")
         .groupBy("transaction_id", "item_key")
         .agg(F.sum("item_quantity").alias("refund_quantity"), F.sum("item_revenue").alias("refund_revenue"))
     )
-    current = products.select(
-        "item_key", F.struct(*(theirs for theirs, _ in _PRODUCT_ATTRIBUTES.values())).alias("product")
-    )
+    return lookup(purchased_lines(events), refunds, ["transaction_id", "item_key"]).withColumns(_line_economics())
+
 
+def _line_economics() -> dict[str, Column]:
     price, quantity, revenue = F.col("item_price"), F.col("item_quantity"), F.col("item_revenue")
     refunded_quantity, refunded_revenue = or_zero("refund_quantity"), money(or_zero("refund_revenue"))
     net_quantity, net_revenue = at_least_zero(quantity - refunded_quantity), money(revenue - refunded_revenue)
-    economics = {
+    return {
         "refunded_item_quantity": refunded_quantity,
         "refunded_item_revenue": refunded_revenue,
         "net_item_quantity": net_quantity,
@@ -158,8 +157,12 @@ def fact_order_item(events: DataFrame, products: DataFrame) -> DataFrame:
         "purchase_unit_price": F.try_divide(revenue, quantity),
         "effective_unit_price": F.try_divide(net_revenue, net_quantity),
     }
-    with_refunds = purchased_lines(events).join(refunds, ["transaction_id", "item_key"], "left")
-    return lookup(with_refunds, current, ["item_key"]).select(
+
+
+def fact_order_item(events: DataFrame, products: DataFrame) -> DataFrame:
+    """The `order_lines` with their keys, and their product's current attributes from `dim_items`."""
+    attributes = F.struct(*(theirs for theirs, _ in _PRODUCT_ATTRIBUTES.values()))
+    return lookup(order_lines(events), products.select("item_key", attributes.alias("product")), ["item_key"]).select(
         "transaction_id",
         "item_index",
         surrogate_key("transaction_id", "item_index").alias("order_item_key"),
@@ -167,10 +170,10 @@ def fact_order_item(events: DataFrame, products: DataFrame) -> DataFrame:
         "item_key",
         "product_item_id",
         *(F.coalesce(f"product.{theirs}", own).alias(name) for name, (theirs, own) in _PRODUCT_ATTRIBUTES.items()),
-        price,
-        quantity,
-        revenue,
-        *named(economics),
+        "item_price",
+        "item_quantity",
+        "item_revenue",
+        *_line_economics(),
         "item_coupon",
         "item_affiliation",
     )

@@ -13,16 +13,16 @@ from pyspark.sql import functions as F
 
 from clickloom.core import activity, dimensions, history, orders
 from clickloom.core.layouts import LAYOUTS
-from clickloom.core.loading import load_orders, load_pageviews, load_sessions, order_lines_of
+from clickloom.core.loading import load_order_events, load_orders, load_pageviews, load_sessions, product_attributes
 from clickloom.settings import DEFAULTS
 from clickloom.sources.export import Sources, daily_shards, latest_shard, shard_date
-from clickloom.sources.tables import output_table
+from clickloom.sources.tables import output_table, store
 from clickloom.staging.items import item_activity
-from clickloom.staging.loading import staged, staged_once
+from clickloom.staging.loading import staged
 
 
 def _store(name: str, rows: DataFrame, target: str | None) -> DataFrame:
-    return output_table(rows.sparkSession, target, name, LAYOUTS[name]).replace(rows)
+    return store(rows, target, name, LAYOUTS[name])
 
 
 def page_url_canonical(spark: SparkSession, source: str) -> DataFrame:
@@ -113,7 +113,8 @@ def fact_order(spark: SparkSession, source: str, target: str | None = None) -> D
 
 def fact_order_item(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """The order line fact, with product attributes, refunds, discounts and unit prices."""
-    return _store("fact_order_item", order_lines_of(staged_once(spark, source, *orders.LINE_INPUTS)), target)
+    products = product_attributes(staged(spark, source, "items"))
+    return _store("fact_order_item", orders.fact_order_item(load_order_events(spark, source), products), target)
 
 
 def user_snapshot_history(

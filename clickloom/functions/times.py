@@ -36,9 +36,13 @@ def utc_timestamps(*columns: str, suffix: str = "_utc") -> list[Column]:
 
 
 def compact_date(text: ColumnOrName) -> Column:
-    """The date written as exactly eight digits, yyyyMMdd; null for anything else."""
+    """The date written as exactly eight digits, yyyyMMdd; null for anything else.
+
+    This runs for every export row, and a cast is much cheaper than parsing by a pattern.
+    """
     text = as_column(text)
-    return F.when(text.rlike(r"\A[0-9]{8}\z"), F.try_to_date(text, "yyyyMMdd"))
+    with_dashes = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
+    return F.when(text.rlike(r"\A[0-9]{8}\z"), with_dashes.try_cast("date"))
 
 
 def utc_date(timestamp: ColumnOrName) -> Column:

@@ -62,7 +62,7 @@ def session_features(events: DataFrame) -> DataFrame:
         by=["user_pseudo_id"],
         segment=time_segment(_TIME),
         order=[_TIME, "happened"],
-        last_seen=LastKnown(F.when(happened, F.col(_TIME))),
+        last_seen=LastKnown(F.when(happened, F.col(_TIME)), rising=True),
         earlier_events=RunningSum(happened.cast("int")),
         **{f"earlier_{name}": RunningSum(is_event(name).cast("int")) for name in HISTORY},
     )

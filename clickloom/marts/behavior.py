@@ -141,7 +141,7 @@ def activity_bursts(events: DataFrame) -> DataFrame:
     load = scan(arrives.union(leaves), by=[_USER], segment=time_segment("at"), order=["at", "change"], recent=RunningSum("change"))
     peaks = load.groupBy(_USER).agg(F.max("recent").alias("peak_events_60s"))
 
-    paced = scan(events.select(_USER, _TIME), by=[_USER], segment=time_segment(_TIME), order=[_TIME], before=Previous(_TIME))
+    paced = scan(events.select(_USER, _TIME), by=[_USER], segment=time_segment(_TIME), order=[_TIME], before=Previous(_TIME, rising=True))
     gaps = checkpoint(paced.select(_USER, micros_between("before", _TIME).alias("gap")))
     medians = exact_median(gaps, [_USER], "gap", "median_gap")
     return (

@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.functions import named
 from clickloom.functions.events import SESSION, in_session
 from clickloom.functions.numbers import total
 from clickloom.operators import graphs
 from clickloom.operators.joins import lookup
 from clickloom.operators.picking import top_per_key
 from clickloom.operators.ranks import exact_median
-from clickloom.session import checkpoint
+from clickloom.operators.sequences import Next, scan, time_segment
+from clickloom.session import checkpoint, run_together
 
 
 def page_performance(pageviews: DataFrame) -> DataFrame:
@@ -33,9 +35,7 @@ def page_performance(pageviews: DataFrame) -> DataFrame:
         )
     )
     exits = F.count_if(tracked & F.col("is_exit"))
-    pages = views.groupBy("page_key").agg(
-        F.min("page_domain").alias("page_domain"),
-        F.min("page_path").alias("page_path"),
+    pages = views.groupBy("page_key", "page_domain", "page_path").agg(
         F.count("*").alias("views"),
         F.count_distinct("user_pseudo_id").alias("users"),
         F.count_if(tracked).alias("session_views"),
@@ -48,32 +48,23 @@ def page_performance(pageviews: DataFrame) -> DataFrame:
 
 
 def page_moves(pageviews: DataFrame) -> DataFrame:
-    """How often a view of one page is followed, in its session, by a view of another.
-
-    Each view offers itself to its own position and the next. The two views of a move thus meet in a
-    group of their own, however long the session is.
-    """
-    number, page = F.col("view_number_in_session"), F.struct("page_key", "page_path")
-    views = pageviews.where(in_session() & F.col("page_key").isNotNull())
-    ends = views.select(*SESSION, number, page.alias("page"), F.explode(F.array(number, number + 1)).alias("move"))
-    moves = ends.groupBy(*SESSION, "move").agg(
-        F.max(F.when(number < F.col("move"), F.col("page"))).alias("left"),
-        F.max(F.when(number == F.col("move"), F.col("page"))).alias("entered"),
-    )
-    return (
-        moves.where(F.col("left.page_key") != F.col("entered.page_key"))
-        .groupBy(F.col("left.page_key").alias("from_page_key"), F.col("entered.page_key").alias("to_page_key"))
-        .agg(
-            F.min("left.page_path").alias("from_path"),
-            F.min("entered.page_path").alias("to_path"),
-            F.count("*").alias("moves"),
-        )
-    )
-
-
-def next_pages(moves: DataFrame, limit: int = 5) -> DataFrame:
+    """How often a view of one page is followed, in its session, by a view of another."""
+    time, page = "event_timestamp_utc", F.struct("page_key", "page_path")
+    views = pageviews.where(in_session()).select(*SESSION, time, "event_id", page.alias("left"))
+    steps = scan(views, by=SESSION, segment=time_segment(time), order=[time, "event_id"], entered=Next("left"))
+    ends = {
+        "from_page_key": "left.page_key",
+        "to_page_key": "entered.page_key",
+        "from_path": "left.page_path",
+        "to_path": "entered.page_path",
+    }
+    moves = steps.where(F.col("left.page_key") != F.col("entered.page_key"))
+    return moves.groupBy(*named(ends)).agg(F.count("*").alias("moves"))
+
+
+def next_pages(pageviews: DataFrame, limit: int = 5) -> DataFrame:
     """The `limit` most common next pages after each page, with their share of all moves from it."""
-    moves = checkpoint(moves)
+    moves = checkpoint(page_moves(pageviews))
     outflow = moves.groupBy("from_page_key").agg(F.sum("moves").alias("all_moves"))
     leading = top_per_key(moves, ["from_page_key"], [F.desc("moves"), "to_page_key"], limit, "next_rank")
     return leading.join(outflow, "from_page_key").select(
@@ -81,15 +72,17 @@ def next_pages(moves: DataFrame, limit: int = 5) -> DataFrame:
     )
 
 
-def _graph(pages: DataFrame, moves: DataFrame) -> tuple[DataFrame, DataFrame]:
-    nodes = pages.select(F.col("page_key").alias("node"), "page_domain", "page_path", "page_query_clean")
-    edges = moves.select("from_page_key", "to_page_key", "moves").toDF("source", "target", "weight")
-    return checkpoint(nodes), checkpoint(edges)
+def _site_graph(pageviews: DataFrame) -> list[DataFrame]:
+    """The viewed pages, which are those of `dim_page`, and the moves between them."""
+    pages = pageviews.where(F.col("page_key").isNotNull())
+    nodes = pages.select(F.col("page_key").alias("node"), "page_domain", "page_path", "page_query_clean").distinct()
+    edges = page_moves(pageviews).select("from_page_key", "to_page_key", "moves").toDF("source", "target", "weight")
+    return run_together(pageviews.sparkSession, lambda: checkpoint(nodes), lambda: checkpoint(edges))
 
 
-def page_importance(pages: DataFrame, moves: DataFrame) -> DataFrame:
-    """The PageRank of each page of `dim_page` over the observed moves."""
-    nodes, edges = _graph(pages, moves)
+def page_importance(pageviews: DataFrame) -> DataFrame:
+    """The PageRank of each page over the observed moves."""
+    nodes, edges = _site_graph(pageviews)
     flows = (
         edges.unpivot("weight", ["source", "target"], "end", "node")
         .groupBy("node")
@@ -102,9 +95,9 @@ def page_importance(pages: DataFrame, moves: DataFrame) -> DataFrame:
     return ranked.select(F.col("node").alias("page_key"), "page_path", "in_moves", "out_moves", "score")
 
 
-def click_depth(pages: DataFrame, moves: DataFrame) -> DataFrame:
-    """The fewest observed moves from a home page to each page of `dim_page`; null if none lead there."""
-    nodes, edges = _graph(pages, moves)
+def click_depth(pageviews: DataFrame) -> DataFrame:
+    """The fewest observed moves from a home page to each page; null if none lead there."""
+    nodes, edges = _site_graph(pageviews)
     homes = nodes.where((F.col("page_domain") != "") & (F.col("page_path") == "/") & (F.col("page_query_clean") == ""))
     return lookup(nodes, graphs.hop_counts(homes, nodes, edges), ["node"]).select(
         F.col("node").alias("page_key"), "page_domain", "page_path", "depth", F.col("via").alias("via_page_key")

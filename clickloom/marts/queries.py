@@ -10,32 +10,35 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.core import activity, dimensions, orders
-from clickloom.core.loading import load_orders, load_pageviews, load_sessions, order_lines_of
+from clickloom.core import dimensions, orders
+from clickloom.core.loading import load_order_events, load_orders, load_pageviews, load_sessions
+from clickloom.functions.events import SESSION
+from clickloom.functions.urls import canonical_page
 from clickloom.marts import attribution, audience, behavior, commerce, company, content, marketing, sketches
+from clickloom.session import materialize
 from clickloom.sources.export import Sources
-from clickloom.sources.tables import Layout, output_table
+from clickloom.sources.tables import Layout, output_table, store
 from clickloom.staging.items import item_activity
 from clickloom.staging.loading import staged, staged_once
 
 
 def daily_kpis(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Sessions, users, engagement, orders and revenue of each day."""
-    events = staged_once(spark, source, *activity.SESSION_INPUTS, *dimensions.USER_INPUTS)
-    kpis = company.daily_kpis(activity.fact_sessions(events), load_orders(spark, source), dimensions.dim_user(events))
-    return output_table(spark, target, "daily_kpis").replace(kpis)
+    users = dimensions.dim_user(staged(spark, source, *dimensions.USER_INPUTS))
+    kpis = company.daily_kpis(load_sessions(spark, source), load_orders(spark, source), users)
+    return store(kpis, target, "daily_kpis")
 
 
 def revenue_cube(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Orders, buyers and revenue by channel, device category and country, with all subtotals."""
-    events = staged_once(spark, source, *orders.ORDER_INPUTS, *dimensions.DEVICE_INPUTS, *dimensions.GEO_INPUTS)
+    events = staged_once(spark, source, *dimensions.TRAFFIC_INPUTS, *dimensions.DEVICE_INPUTS, *dimensions.GEO_INPUTS)
     cube = company.revenue_cube(
-        orders.fact_order(events),
+        load_orders(spark, source),
         dimensions.dim_traffic(events),
         dimensions.dim_device(events),
         dimensions.dim_geo(events),
     )
-    return output_table(spark, target, "revenue_cube").replace(cube)
+    return store(cube, target, "revenue_cube")
 
 
 def fiscal_period_revenue(spark: SparkSession, source: str, fiscal_start_month: int = 4) -> DataFrame:
@@ -46,7 +49,7 @@ def fiscal_period_revenue(spark: SparkSession, source: str, fiscal_start_month:
 def campaign_performance(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Sessions, engagement, conversions and revenue of each channel, source, medium and campaign."""
     campaigns = marketing.campaign_performance(load_sessions(spark, source))
-    return output_table(spark, target, "campaign_performance").replace(campaigns)
+    return store(campaigns, target, "campaign_performance")
 
 
 def landing_page_performance(spark: SparkSession, source: str) -> DataFrame:
@@ -137,31 +140,33 @@ def page_performance(spark: SparkSession, source: str) -> DataFrame:
     return content.page_performance(load_pageviews(spark, source))
 
 
-def page_transitions(spark: SparkSession, source: str) -> DataFrame:
-    """The five most common next pages after each page."""
-    return content.next_pages(content.page_moves(load_pageviews(spark, source)))
+def _page_trail(spark: SparkSession, source: str) -> DataFrame:
+    """Who viewed which canonical page when: the columns of the page view fact that navigation needs."""
+    views = staged(spark, source, "page_location", only=("page_view",))
+    trail = views.select(*SESSION, "event_timestamp_utc", "event_id", *canonical_page("page_location"))
+    return materialize(trail, "page-trail")
 
 
-def _site_graph(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
-    views = staged_once(spark, source, *activity.PAGEVIEW_INPUTS, only=("page_view",))
-    return dimensions.dim_page(views), content.page_moves(activity.fact_pageview(views))
+def page_transitions(spark: SparkSession, source: str) -> DataFrame:
+    """The five most common next pages after each page."""
+    return content.next_pages(_page_trail(spark, source))
 
 
 def page_importance(spark: SparkSession, source: str) -> DataFrame:
     """Pages ranked by where visitors' navigation leads, as PageRank over observed moves."""
-    return content.page_importance(*_site_graph(spark, source))
+    return content.page_importance(_page_trail(spark, source))
 
 
 def page_click_depth(spark: SparkSession, source: str) -> DataFrame:
     """How many observed clicks each page is from a home page, and which pages are never reached."""
-    return content.click_depth(*_site_graph(spark, source))
+    return content.click_depth(_page_trail(spark, source))
 
 
 def product_performance(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Views, cart additions, sales and refunds per product, ranked within its category."""
-    events = staged_once(spark, source, *orders.LINE_INPUTS)
-    products = commerce.product_performance(item_activity(events), order_lines_of(events))
-    return output_table(spark, target, "product_performance").replace(products)
+    items = item_activity(staged(spark, source, "items"))
+    products = commerce.product_performance(items, orders.order_lines(load_order_events(spark, source)))
+    return store(products, target, "product_performance")
 
 
 def cart_abandonment(spark: SparkSession, source: str) -> DataFrame:

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.operators.sequences import LastKnown, scan, time_segment
-from clickloom.session import checkpoint
+from clickloom.session import BROADCAST_BYTES, checkpoint
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
@@ -23,6 +23,16 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     return rows.join(table.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 
+def row_bytes() -> Column:
+    """A generous measure of the room that a narrow row takes in a join's hash table."""
+    return F.octet_length(F.struct("*").cast("string")) + 64
+
+
+def broadcast_within_limit(table: DataFrame, measured_bytes: int) -> DataFrame:
+    """Mark a stored table for broadcast if it was measured as small, which spares the other side its shuffle."""
+    return F.broadcast(table) if measured_bytes <= BROADCAST_BYTES else table
+
+
 def asof_join(
     rows: DataFrame,
     others: DataFrame,

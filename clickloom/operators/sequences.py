@@ -8,12 +8,12 @@ and what a segment needs from its neighbours reaches it through one summary row
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from clickloom.functions import ColumnOrName, as_column
+from clickloom.functions import ColumnOrName, as_column, named
 from clickloom.functions.times import MINUTE, time_slot
 
 SEGMENT_WIDTH = 15 * MINUTE
@@ -58,10 +58,16 @@ def _everything(window: WindowSpec) -> WindowSpec:
 
 
 class Step(ABC):
-    """One output of `scan`."""
+    """One output of `scan`. A value that never falls along the order is `rising`, and cheaper to summarise."""
 
-    def __init__(self, value: ColumnOrName):
-        self.value = as_column(value)
+    def __init__(self, value: ColumnOrName, rising: bool = False):
+        self.value, self.rising = as_column(value), rising
+
+    def _first_by(self, position: Column) -> Column:
+        return F.min(self.value) if self.rising else F.min_by(self.value, position)
+
+    def _last_by(self, position: Column) -> Column:
+        return F.max(self.value) if self.rising else F.max_by(self.value, position)
 
     @abstractmethod
     def summarise(self, position: Column) -> Column:
@@ -116,7 +122,7 @@ class Previous(Step):
     """The value of the row before, null in the first row."""
 
     def summarise(self, position):
-        return F.max_by(self.value, position)
+        return self._last_by(position)
 
     def carry(self, summary, segments):
         return F.lag(summary).over(segments.forward)
@@ -130,7 +136,7 @@ class Next(Step):
     """The value of the row after, null in the last row."""
 
     def summarise(self, position):
-        return F.min_by(self.value, position)
+        return self._first_by(position)
 
     def carry(self, summary, segments):
         return F.lead(summary).over(segments.forward)
@@ -144,7 +150,7 @@ class LastKnown(Step):
     """The nearest non-null value at or before this row."""
 
     def summarise(self, position):
-        return F.max_by(self.value, F.when(self.value.isNotNull(), position))
+        return self._last_by(F.when(self.value.isNotNull(), position))
 
     def carry(self, summary, segments):
         return F.last(summary, ignorenulls=True).over(_before(segments.forward))
@@ -157,7 +163,7 @@ class NextKnown(Step):
     """The nearest non-null value at or after this row."""
 
     def summarise(self, position):
-        return F.min_by(self.value, F.when(self.value.isNotNull(), position))
+        return self._first_by(F.when(self.value.isNotNull(), position))
 
     def carry(self, summary, segments):
         return F.last(summary, ignorenulls=True).over(_before(segments.backward))
@@ -167,26 +173,36 @@ class NextKnown(Step):
 
 
 def scan(
-    rows: DataFrame, *, by: Sequence[str], segment: Column, order: Sequence[ColumnOrName], **steps: Step
+    rows: DataFrame,
+    *,
+    by: Sequence[str],
+    segment: Column,
+    order: Sequence[ColumnOrName],
+    per_group: Callable[[DataFrame], DataFrame] | None = None,
+    **steps: Step,
 ) -> DataFrame:
     """Add one column per step, computed along `order` within each group; null is a group value too.
 
     `segment` must never fall as `order` rises. `rows` is read twice, the second time for few
-    columns, so it should be stored or cheap.
+    columns, so it should be stored or cheap. `per_group` may join further columns to a table that
+    has those of `by`. They reach the rows with the summaries, which saves shuffling the rows again.
     """
-    rows = rows.withColumn("_part", F.struct(*by, segment.alias("_segment")))
     position = F.struct(*order)
-    summaries = rows.groupBy("_part").agg(*(step.summarise(position).alias(name) for name, step in steps.items()))
-
-    segments = Order([f"_part.{name}" for name in by], ["_part._segment"])
-    carried = summaries.select(
-        "_part", *(step.carry(F.col(name), segments).alias(f"_carried{name}") for name, step in steps.items())
+    summaries = rows.groupBy(*by, segment.alias("_segment")).agg(
+        *(step.summarise(position).alias(name) for name, step in steps.items())
     )
+    segments = Order(by, ["_segment"])
+    carries = {f"_carried_{name}": step.carry(F.col(name), segments) for name, step in steps.items()}
+    carried = summaries.select(*by, "_segment", *named(carries))
+    if per_group:
+        carried = per_group(carried)
+    gained = [name for name in carried.columns if name not in (*by, "_segment", *carries)]
     # Most groups fit into one segment and have nothing to carry, which keeps the join small.
-    carried = carried.dropna(how="all", subset=carried.columns[1:])
+    carried = carried.dropna(how="all", subset=[*carries, *gained])
 
+    # As one struct, the key matches nulls too, and the join and the windows share one shuffle.
+    parts = rows.withColumn("_part", F.struct(segment.alias("_segment"), *by))
+    joined = parts.join(carried.select(F.struct("_segment", *by).alias("_part"), *carries, *gained), "_part", "left")
     within = Order(["_part"], order)
-    return rows.join(carried, "_part", "left").select(
-        *rows.columns[:-1],
-        *(step.finish(F.col(f"_carried{name}"), within).alias(name) for name, step in steps.items()),
-    )
+    outputs = {name: step.finish(F.col(f"_carried_{name}"), within) for name, step in steps.items()}
+    return joined.select(*rows.columns, *named(outputs), *gained)

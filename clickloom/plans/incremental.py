@@ -14,79 +14,89 @@ from pyspark.sql import functions as F
 
 from clickloom.core import activity, orders
 from clickloom.functions.events import SESSION, in_session, is_event
-from clickloom.operators.joins import lookup
-from clickloom.session import checkpoint
+from clickloom.operators.joins import broadcast_within_limit, lookup, row_bytes
+from clickloom.session import checkpoint, materialize
 from clickloom.settings import DEFAULTS, Settings
-from clickloom.sources import schemas
-from clickloom.sources.tables import Table
-from clickloom.staging.events import accepted_rows, best_copies, staged_columns
+from clickloom.staging.events import best_copies, deliveries, improving_copies
 
+_DAY = "event_date_dt"
 
-def stamped(rows: DataFrame, run_date: date | None) -> DataFrame:
+
+def stamped(rows: DataFrame, run_date: date) -> DataFrame:
     """The rows with the date of the run that computed them."""
-    return rows.withColumn("run_date", F.lit(run_date).cast("date"))
+    return rows.withColumn("run_date", F.lit(run_date))
 
 
 def within_lookback(run_date: date, days: int) -> Column:
-    return F.col("event_date_dt") >= F.lit(run_date - timedelta(days=days))
+    return F.col(_DAY) >= F.lit(run_date - timedelta(days=days))
+
+
+def _delivered(export: DataFrame, since: date, through: date | None, from_archive: bool) -> DataFrame:
+    return deliveries(export, since, through).withColumn("from_archive", F.lit(from_archive))
 
 
 def staging_rows(export: DataFrame, since: date, through: date | None, archive: DataFrame | None = None) -> DataFrame:
     """Staged events of the export and of archived shards; where copies tie, the export's own wins."""
-    deliveries = export.withColumn("from_archive", F.lit(False))
+    rows = _delivered(export, since, through, from_archive=False)
     if archive is not None:
-        deliveries = deliveries.unionByName(archive.select(*schemas.EVENTS.names, F.lit(True).alias("from_archive")))
-    rows = accepted_rows(deliveries, since, through).select(*staged_columns(), "from_archive")
+        rows = rows.unionByName(_delivered(archive, since, through, from_archive=True))
     return best_copies(rows, then_by=[F.col("from_archive")])
 
 
-def staging_updates(export: DataFrame, run_date: date, settings: Settings = DEFAULTS) -> DataFrame:
-    """The events of the recent shards, whatever their own dates. Older shards are not read."""
-    since = max(settings.start_date, run_date - timedelta(days=settings.staging_lookback_days))
-    return staging_rows(export, since, run_date)
-
-
-def later_delivery(rows: DataFrame) -> DataFrame:
-    """Of a stored and a new row of an event, the better copy; repeating an old run thus undoes nothing."""
-    return best_copies(rows, then_by=[F.desc_nulls_last("run_date")])
+def staging_updates(
+    export: DataFrame, run_date: date, settings: Settings = DEFAULTS, ahead: DataFrame | None = None
+) -> DataFrame:
+    """The events of the recent shards, whatever their own dates. Older shards are not read.
 
+    These outdo every stored copy, unless the stored table is `ahead` of this run and must be asked.
+    """
+    since = max(settings.start_date, run_date - timedelta(days=settings.staging_lookback_days))
+    rows = _delivered(export, since, run_date, from_archive=False)
+    return best_copies(rows) if ahead is None else improving_copies(rows, ahead)
 
-def overwrite_days(staging: Table, events: DataFrame, since: date) -> tuple[str, ...]:
-    """Wholly replace each stored day from `since` on that has rows in `events`; returns these days."""
-    return staging.replace_partitions(events.where(F.col("event_date_dt") >= F.lit(since)))
 
+def events_of_touched(events: DataFrame, key: Sequence[str], run_date: date, days: int) -> DataFrame:
+    """All events, however old, of the keys that have an event within the lookback.
 
-def _of_touched(events: DataFrame, key: Sequence[str], run_date: date, days: int) -> DataFrame:
-    """All events, however old, of the keys that have an event within the lookback."""
-    touched = events.where(within_lookback(run_date, days)).select(*key).distinct()
-    return lookup(events, touched, key, "left_semi")
+    The recent events are all due and need no join. History is searched by its key columns alone,
+    and only the days that turn out to hold a touched key are read in full.
+    """
+    recent, older = events.where(within_lookback(run_date, days)), events.where(~within_lookback(run_date, days))
+    touched = recent.select(*key).distinct()
+    continued = checkpoint(lookup(older.select(*key, _DAY).distinct(), touched, key, "left_semi"))
+    bytes_per_day = dict(continued.groupBy(_DAY).agg(F.sum(row_bytes())).collect())
+    wanted = broadcast_within_limit(continued, sum(bytes_per_day.values()))
+    return recent.unionByName(lookup(older.where(F.col(_DAY).isin(*bytes_per_day)), wanted, [*key, _DAY], "left_semi"))
 
 
 def event_updates(events: DataFrame, run_date: date, settings: Settings = DEFAULTS) -> DataFrame:
+    """The events dated within the lookback. One that arrives later than that waits for a full build."""
     return activity.fact_event(events.where(within_lookback(run_date, settings.event_lookback_days)))
 
 
 def pageview_updates(events: DataFrame, run_date: date, settings: Settings = DEFAULTS) -> DataFrame:
     """All views of the users with a recent one, since a late view changes its neighbours' rows too."""
-    views = events.where(is_event("page_view"))
-    due = _of_touched(views, ["user_pseudo_id"], run_date, settings.pageview_lookback_days)
-    columns = ("event_id", "event_name", "event_date_dt", "event_timestamp_utc", *SESSION, *activity.PAGEVIEW_INPUTS)
-    return activity.fact_pageview(checkpoint(due.select(*columns)))
+    columns = ("event_id", "event_name", _DAY, "event_timestamp_utc", *SESSION, *activity.PAGEVIEW_INPUTS)
+    views = events.where(is_event("page_view")).select(*columns)
+    due = events_of_touched(views, ["user_pseudo_id"], run_date, settings.pageview_lookback_days)
+    return activity.fact_pageview(materialize(due, "due-views"))
 
 
 def session_updates(events: DataFrame, run_date: date, settings: Settings = DEFAULTS) -> DataFrame:
-    due = _of_touched(events.where(in_session()), SESSION, run_date, settings.session_lookback_days)
+    """The sessions with a recent event, each from all its events."""
+    due = events_of_touched(events.where(in_session()), SESSION, run_date, settings.session_lookback_days)
     return activity.fact_sessions(due)
 
 
 def order_updates(events: DataFrame, run_date: date, settings: Settings = DEFAULTS) -> DataFrame:
     """The orders with a recent purchase or refund, so that a refund reaches an order of any age."""
-    due = _of_touched(orders.order_events(events), ["transaction_id"], run_date, settings.order_lookback_days)
+    due = events_of_touched(orders.order_events(events), ["transaction_id"], run_date, settings.order_lookback_days)
     return orders.fact_order(due)
 
 
 def order_item_updates(
     events: DataFrame, products: DataFrame, run_date: date, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    due = _of_touched(orders.order_events(events), ["transaction_id"], run_date, settings.order_lookback_days)
+    """All lines of the orders of `order_updates`, with the attributes that `products` has now."""
+    due = events_of_touched(orders.order_events(events), ["transaction_id"], run_date, settings.order_lookback_days)
     return orders.fact_order_item(due, products)

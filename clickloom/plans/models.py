@@ -1,4 +1,4 @@
-"""The warehouse's 15 tables: what each is made from, and how it is kept current."""
+"""The warehouse's tables: what each is made from, and how it is kept current."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from clickloom.core import activity, dimensions, orders
 from clickloom.core.layouts import LAYOUTS
 from clickloom.functions.times import midnight
+from clickloom.marts import attribution, audience, behavior, commerce, company, content, marketing
 from clickloom.plans import incremental
 from clickloom.settings import Settings
 from clickloom.sources.tables import Layout
@@ -21,12 +22,16 @@ from clickloom.staging.users import stage_users
 
 @dataclass(frozen=True)
 class Run:
-    """What one run of the warehouse works from. It sees the shards through `today`."""
+    """What one run of the warehouse works from. It sees the shards through `today`.
+
+    `ahead` is the table being updated, in the rare case that it has seen later shards already.
+    """
 
     export: DataFrame
     today: date
     settings: Settings
     archive: DataFrame | None = None
+    ahead: DataFrame | None = None
 
 
 @dataclass(frozen=True)
@@ -39,7 +44,6 @@ class Model:
     needs: tuple[str, ...]
     build: Callable[..., DataFrame]
     updates: Callable[..., DataFrame] | None = None
-    resolve: Callable[[DataFrame], DataFrame] | None = None
 
 
 def _calendar(run: Run) -> DataFrame:
@@ -57,7 +61,12 @@ def _products(run: Run, items: DataFrame) -> DataFrame:
     return dimensions.dim_items(items, run.settings.items_as_of or midnight(run.today), run.settings.items_active_days)
 
 
-def _derived(build: Callable, updates: Callable | None = None, needs: tuple[str, ...] = ("stg_events",)) -> Model:
+def _fiscal_revenue(run: Run, placed: DataFrame) -> DataFrame:
+    return company.fiscal_revenue(placed, run.settings.fiscal_start_month)
+
+
+def _derived(build: Callable, *needs: str, updates: Callable | None = None) -> Model:
+    """A model whose full build depends on other tables alone."""
     return Model(
         needs,
         build=lambda run, *tables: build(*tables),
@@ -68,33 +77,79 @@ def _derived(build: Callable, updates: Callable | None = None, needs: tuple[str,
 # Views are derived from stg_events whenever they are read.
 VIEWS = {"stg_items": stage_items, "stg_users": stage_users}
 
-# Each model comes after those that it needs.
-MODELS = {
+STAGING = {
     "stg_events": Model(
         needs=(),
         build=lambda run: incremental.staging_rows(run.export, run.settings.start_date, run.today, run.archive),
-        updates=lambda run: incremental.staging_updates(run.export, run.today, run.settings),
-        resolve=incremental.later_delivery,
+        updates=lambda run: incremental.staging_updates(run.export, run.today, run.settings, run.ahead),
     ),
+}
+
+# Each model comes after those that it needs.
+CORE = {
     "dim_date": Model((), _calendar),
-    "dim_device": _derived(dimensions.dim_device),
-    "dim_geo": _derived(dimensions.dim_geo),
+    "dim_device": _derived(dimensions.dim_device, "stg_events"),
+    "dim_geo": _derived(dimensions.dim_geo, "stg_events"),
     "dim_items": Model(("stg_items",), _products),
-    "dim_page": _derived(dimensions.dim_page),
-    "dim_traffic": _derived(dimensions.dim_traffic),
-    "dim_user": _derived(dimensions.dim_user),
-    "fact_event": _derived(activity.fact_event, incremental.event_updates),
-    "fact_pageview": _derived(activity.fact_pageview, incremental.pageview_updates),
-    "fact_sessions": _derived(activity.fact_sessions, incremental.session_updates),
-    "fact_order": _derived(orders.fact_order, incremental.order_updates),
-    "fact_order_item": _derived(orders.fact_order_item, incremental.order_item_updates, ("stg_events", "dim_items")),
+    "dim_page": _derived(dimensions.dim_page, "stg_events"),
+    "dim_traffic": _derived(dimensions.dim_traffic, "stg_events"),
+    "dim_user": _derived(dimensions.dim_user, "stg_events"),
+    "fact_event": _derived(activity.fact_event, "stg_events", updates=incremental.event_updates),
+    "fact_pageview": _derived(activity.fact_pageview, "stg_events", updates=incremental.pageview_updates),
+    "fact_sessions": _derived(activity.fact_sessions, "stg_events", updates=incremental.session_updates),
+    "fact_order": _derived(orders.fact_order, "stg_events", updates=incremental.order_updates),
+    "fact_order_item": _derived(
+        orders.fact_order_item, "stg_events", "dim_items", updates=incremental.order_item_updates
+    ),
+}
+
+COMPANY_MARTS = {
+    "daily_kpis": _derived(company.daily_kpis, "fact_sessions", "fact_order", "dim_user"),
+    "revenue_cube": _derived(company.revenue_cube, "fact_order", "dim_traffic", "dim_device", "dim_geo"),
+    "fiscal_period_revenue": Model(("fact_order",), _fiscal_revenue),
+    "rolling_active_users": _derived(audience.rolling_active_users, "stg_events"),
 }
 
-TABLE_NAMES = ("stg_events", *VIEWS, *list(MODELS)[1:])
+MARKETING_MARTS = {
+    "campaign_performance": _derived(marketing.campaign_performance, "fact_sessions"),
+    "landing_page_performance": _derived(marketing.landing_page_performance, "fact_sessions", "dim_page"),
+    "acquisition_cohort_value": _derived(marketing.cohort_value, "fact_sessions", "fact_order"),
+    "customer_rfm": _derived(marketing.customer_rfm, "fact_order"),
+    "last_touch_attribution": _derived(attribution.last_touch, "fact_sessions", "fact_order"),
+    "multi_touch_attribution": _derived(attribution.multi_touch, "fact_sessions", "fact_order"),
+    "markov_attribution": _derived(attribution.markov, "fact_sessions"),
+}
+
+PRODUCT_MARTS = {
+    "purchase_funnel": _derived(behavior.funnel, "stg_events"),
+    "weekly_retention": _derived(audience.weekly_retention, "stg_events"),
+    "feature_adoption": _derived(audience.feature_adoption, "stg_events"),
+    "site_search_terms": _derived(behavior.search_terms, "stg_events"),
+    "page_performance": _derived(content.page_performance, "fact_pageview"),
+    "page_transitions": _derived(content.next_pages, "fact_pageview"),
+    "product_performance": _derived(commerce.product_performance, "stg_items", "fact_order_item"),
+    "cart_abandonment": _derived(commerce.cart_outcomes, "stg_events"),
+    "basket_pairs": _derived(commerce.basket_pairs, "fact_order_item"),
+}
+
+MARTS = COMPANY_MARTS | MARKETING_MARTS | PRODUCT_MARTS
+MODELS = STAGING | CORE | MARTS
+
+LAYERS = {"staging": (*STAGING, *VIEWS), "core": tuple(CORE), "marts": tuple(MARTS)}
+TABLE_NAMES = tuple(name for names in LAYERS.values() for name in names)
+
+# Names that select several tables at once.
+GROUPS = LAYERS | {
+    "incremental": tuple(name for name, model in MODELS.items() if model.updates),
+    "marts.company": tuple(COMPANY_MARTS),
+    "marts.marketing": tuple(MARKETING_MARTS),
+    "marts.product": tuple(PRODUCT_MARTS),
+}
+STAR_SCHEMA = ("staging", "core")
 
 
 def layout_of(name: str) -> Layout:
-    return events.LAYOUT if name == "stg_events" else LAYOUTS[name]
+    return events.LAYOUT if name == "stg_events" else LAYOUTS.get(name, Layout())
 
 
 def stored_as(name: str) -> str:
@@ -102,14 +157,28 @@ def stored_as(name: str) -> str:
     return "stg_events" if name in VIEWS else name
 
 
-def chosen_models(select: Iterable[str] | None, upstream: bool) -> list[str]:
-    """The models to run for the selected tables, in an order that meets their needs."""
-    wanted = set(TABLE_NAMES if select is None else select)
-    if unknown := wanted - set(TABLE_NAMES):
-        raise ValueError(f"no such tables: {sorted(unknown)}")
+def selected_tables(select: Iterable[str]) -> set[str]:
+    """The tables that some names of tables and groups stand for."""
+    tables = {table for name in select for table in GROUPS.get(name, [name])}
+    if unknown := tables.difference(TABLE_NAMES):
+        raise ValueError(f"no such tables or groups: {sorted(unknown)}")
+    return tables
+
+
+def chosen_models(select: Iterable[str], upstream: bool) -> list[str]:
+    """The models to run for a selection, in an order that meets their needs."""
+    wanted = selected_tables(select)
     if upstream:
         wanted = {stored_as(name) for name in wanted}
         for name in reversed(MODELS):
             if name in wanted:
                 wanted.update(stored_as(needed) for needed in MODELS[name].needs)
     return [name for name in MODELS if name in wanted]
+
+
+def derive(name: str, staged_events: DataFrame, run: Run) -> DataFrame:
+    """A table as a full build would make it from these staged events, without storing anything."""
+    if stored_as(name) == "stg_events":
+        return VIEWS[name](staged_events) if name in VIEWS else staged_events
+    model = MODELS[name]
+    return model.build(run, *(derive(needed, staged_events, run) for needed in model.needs))

@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from clickloom.core import activity, orders
 from clickloom.core.layouts import LAYOUTS
-from clickloom.core.loading import order_lines_of, products_of
+from clickloom.core.loading import product_attributes
 from clickloom.functions.events import SESSION, in_session
 from clickloom.functions.numbers import or_zero
 from clickloom.plans import incremental
 from clickloom.plans.drills import STOP_MESSAGE, StoppingWarehouse
+from clickloom.plans.models import STAR_SCHEMA
 from clickloom.plans.warehouse import RunFailed, Warehouse
 from clickloom.session import run_together, scratch_folder
 from clickloom.settings import DEFAULTS, Settings
@@ -28,7 +29,7 @@ from clickloom.sources import archive
 from clickloom.sources.export import Sources
 from clickloom.sources.tables import Layout, output_table
 from clickloom.staging import events as staging
-from clickloom.staging.loading import staged, staged_once
+from clickloom.staging.loading import staged_on_dates
 
 WEEKLY_RUNS = (date(2021, 3, 28), date(2021, 4, 4), date(2021, 4, 11))
 THREE_DAY_RUNS = (date(2021, 4, 5), date(2021, 4, 8), date(2021, 4, 11))
@@ -43,7 +44,7 @@ def warehouse_full_build(
     source: str,
     target: str | None = None,
     start_date: date = DEFAULTS.start_date,
-    select: Iterable[str] | None = None,
+    select: Iterable[str] = STAR_SCHEMA,
     upstream: bool = True,
 ) -> DataFrame:
     """Build the whole warehouse, or the selected tables, and count the rows of what is stored."""
@@ -68,17 +69,16 @@ def warehouse_resume(spark: SparkSession, source: str) -> DataFrame:
     """Rehearse recovery: stop a build during the write of fact_sessions, then resume it afresh."""
     export, path = Sources(spark, source).raw_events, scratch_folder(spark, "warehouse")
     names = ("stg_events", "dim_page", "fact_sessions", "fact_order")
-    one_by_one = replace(DEFAULTS, parallel_tables=1)
+    stopping = StoppingWarehouse(spark, path, replace(DEFAULTS, parallel_tables=1), stop_at="fact_sessions")
     try:
-        stopping = StoppingWarehouse(spark, path, one_by_one, stop_at="fact_sessions")
-        stopping.build(export, select=names, build_id="drill", fail_fast=True)
+        stopping.build(export, select=names, fail_fast=True)
     except RunFailed as stop:
         if STOP_MESSAGE not in str(stop.errors.get("fact_sessions")):
             raise
 
-    warehouse = Warehouse(spark, path, one_by_one)
+    warehouse = Warehouse(spark, path)
     visible = {name: warehouse.exists(name) for name in names}
-    warehouse.build(export, select=names, build_id="drill")
+    warehouse.resume(export)
 
     def report(name: str) -> DataFrame:
         table = warehouse.table(name)
@@ -102,10 +102,8 @@ def warehouse_backfill(
     quarantine = output_table(spark, warehouse.path, "quarantined_lines", archive.LAYOUT)
     run_together(
         spark,
-        [
-            lambda: warehouse.build(sources.raw_events, select=["stg_events"]),
-            lambda: archive.ingest_lines(sources.export_lines, archived, quarantine),
-        ],
+        lambda: warehouse.build(sources.raw_events, select=["stg_events"]),
+        lambda: archive.ingest_lines(sources.export_lines, archived, quarantine),
     )
     before = warehouse.read("stg_events").groupBy("event_date_dt").agg(F.count("*").alias("events_before"))
 
@@ -161,13 +159,12 @@ def stg_events_day_overwrite(
     """Store intraday events as provisional days, let the daily export replace these, and compare by day."""
     sources, first_open_day = Sources(spark, source), final_through + timedelta(days=1)
     table = output_table(spark, target, "stg_events", staging.LAYOUT)
-    final = table.replace(staging.stage_events(sources.raw_events, through=final_through))
-    provisional = staging.stage_events(sources.intraday_events).where(F.col("event_date_dt") >= F.lit(first_open_day))
-    table.merge(provisional.join(final, "event_id", "left_anti"))
+    final = table.replace(staging.stage_events(sources.raw_events, through=final_through)).read()
+    table.append(staging.stage_days(sources.intraday_events, first_open_day).join(final, "event_id", "left_anti"))
     before = table.read()
 
-    arrived = staging.stage_events(sources.raw_events, through=run_date)
-    replaced = F.col("event_date_dt").cast("string").isin(*incremental.overwrite_days(table, arrived, first_open_day))
+    days = table.replace_partitions(staging.stage_days(sources.raw_events, first_open_day, through=run_date))
+    replaced = F.col("event_date_dt").cast("string").isin(*days)
 
     both = before.withColumn("stored", F.lit("before")).unionByName(table.read().withColumn("stored", F.lit("after")))
     # Days that were not rewritten cannot differ, so their events needn't be compared one by one.
@@ -184,19 +181,17 @@ def stg_events_day_overwrite(
 
 
 def _replay_fact(
-    spark: SparkSession,
     name: str,
-    visible: Callable[[date], DataFrame],
+    visible: dict[date, DataFrame],
     build: Callable[[DataFrame], DataFrame],
     updates: Callable[[DataFrame, date], DataFrame],
-    dates: Sequence[date],
     target: str | None,
 ) -> DataFrame:
     """Load a fact from the staged events `visible` on the first date, and merge in each later date's."""
-    table = output_table(spark, target, name, LAYOUTS[name])
-    first, *later = run_together(spark, [lambda day=day: visible(day) for day in dates])
-    table.replace(incremental.stamped(build(first), dates[0]))
-    for events, run_date in zip(later, dates[1:]):
+    (first_date, first_events), *runs = visible.items()
+    table = output_table(first_events.sparkSession, target, name, LAYOUTS[name])
+    table.replace(incremental.stamped(build(first_events), first_date))
+    for run_date, events in runs:
         table.merge(incremental.stamped(updates(events, run_date), run_date))
     return table.read()
 
@@ -205,12 +200,8 @@ def fact_event_incremental(
     spark: SparkSession, source: str, dates: Sequence[date] = THREE_DAY_RUNS, target: str | None = None
 ) -> DataFrame:
     """Keep the event fact current by reprocessing the last three days."""
-
-    def visible(day: date) -> DataFrame:
-        return staged(spark, source, *activity.EVENT_INPUTS, through=day)
-
-    fact = _replay_fact(spark, "fact_event", visible, activity.fact_event, incremental.event_updates, dates, target)
-    return fact.select(
+    visible = staged_on_dates(spark, source, dates, *activity.EVENT_INPUTS)
+    return _replay_fact("fact_event", visible, activity.fact_event, incremental.event_updates, target).select(
         "event_id",
         "event_name",
         "event_date_dt",
@@ -230,12 +221,8 @@ def fact_pageview_incremental(
     spark: SparkSession, source: str, dates: Sequence[date] = WEEKLY_RUNS, target: str | None = None
 ) -> DataFrame:
     """Keep the page view fact current, letting late views correct their neighbours' order and timing."""
-
-    def visible(day: date) -> DataFrame:
-        return staged_once(spark, source, *activity.PAGEVIEW_INPUTS, only=("page_view",), through=day)
-
-    updates = incremental.pageview_updates
-    return _replay_fact(spark, "fact_pageview", visible, activity.fact_pageview, updates, dates, target).select(
+    visible = staged_on_dates(spark, source, dates, *activity.PAGEVIEW_INPUTS, only=("page_view",))
+    return _replay_fact("fact_pageview", visible, activity.fact_pageview, incremental.pageview_updates, target).select(
         "event_id",
         *SESSION,
         "event_date_dt",
@@ -253,12 +240,8 @@ def fact_sessions_incremental(
     spark: SparkSession, source: str, dates: Sequence[date] = WEEKLY_RUNS, target: str | None = None
 ) -> DataFrame:
     """Keep the session fact current with a seven-day lookback that never cuts a session in two."""
-
-    def visible(day: date) -> DataFrame:
-        return staged_once(spark, source, *activity.SESSION_INPUTS, through=day)
-
-    updates = incremental.session_updates
-    return _replay_fact(spark, "fact_sessions", visible, activity.fact_sessions, updates, dates, target).select(
+    visible = staged_on_dates(spark, source, dates, *activity.SESSION_INPUTS)
+    return _replay_fact("fact_sessions", visible, activity.fact_sessions, incremental.session_updates, target).select(
         *SESSION,
         "session_key",
         "traffic_key",
@@ -281,11 +264,8 @@ def fact_order_incremental(
     spark: SparkSession, source: str, dates: Sequence[date] = WEEKLY_RUNS, target: str | None = None
 ) -> DataFrame:
     """Keep the order fact current, so that new purchases, repeats and refunds of old orders all land."""
-
-    def visible(day: date) -> DataFrame:
-        return staged_once(spark, source, *orders.ORDER_INPUTS, only=orders.ORDER_EVENTS, through=day)
-
-    return _replay_fact(spark, "fact_order", visible, orders.fact_order, incremental.order_updates, dates, target).select(
+    visible = staged_on_dates(spark, source, dates, *orders.ORDER_INPUTS, only=orders.ORDER_EVENTS)
+    return _replay_fact("fact_order", visible, orders.fact_order, incremental.order_updates, target).select(
         "transaction_id",
         "order_key",
         "user_key",
@@ -306,13 +286,14 @@ def fact_order_item_incremental(
 ) -> DataFrame:
     """Keep the order line fact current, applying recent line refunds to orders of any age."""
 
-    def visible(day: date) -> DataFrame:
-        return staged_once(spark, source, *orders.LINE_INPUTS, through=day)
+    def build(events: DataFrame) -> DataFrame:
+        return orders.fact_order_item(events, product_attributes(events))
 
     def updates(events: DataFrame, run_date: date) -> DataFrame:
-        return incremental.order_item_updates(events, products_of(events), run_date)
+        return incremental.order_item_updates(events, product_attributes(events), run_date)
 
-    return _replay_fact(spark, "fact_order_item", visible, order_lines_of, updates, dates, target).select(
+    visible = staged_on_dates(spark, source, dates, *orders.LINE_INPUTS)
+    return _replay_fact("fact_order_item", visible, build, updates, target).select(
         "transaction_id",
         "item_index",
         "order_item_key",
@@ -338,10 +319,9 @@ def fact_event_schema_sync(
     """Merge into a stored fact whose definition has lost `browser` and gained `platform` and `geo_country`."""
     table = output_table(spark, target, "fact_event", Layout(("event_id",), "event_date_dt"))
     lasting = ("event_id", "event_date_dt", "event_name")
-    earlier = staged(spark, source, "device_web_browser", through=first_load)
-    table.replace(earlier.select(*lasting, F.col("device_web_browser").alias("browser")))
+    visible = staged_on_dates(spark, source, [first_load, run_date], "device_web_browser", "platform", "geo_country")
+    table.replace(visible[first_load].select(*lasting, F.col("device_web_browser").alias("browser")))
 
-    later = staged(spark, source, "platform", "geo_country", through=run_date)
-    recent = later.where(incremental.within_lookback(run_date, DEFAULTS.event_lookback_days))
+    recent = visible[run_date].where(incremental.within_lookback(run_date, DEFAULTS.event_lookback_days))
     table.merge(recent.select(*lasting, "platform", "geo_country"))
     return table.read()

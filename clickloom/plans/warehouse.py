@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import logging
-import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
+from dataclasses import replace
 from datetime import date
-from functools import reduce
+from functools import cache, reduce
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom.plans import models
 from clickloom.plans.incremental import stamped
-from clickloom.plans.models import MODELS, TABLE_NAMES, VIEWS, Run, chosen_models, layout_of, stored_as
+from clickloom.plans.models import MODELS, STAR_SCHEMA, VIEWS, Run, stored_as
 from clickloom.quality.checks import CheckStore
 from clickloom.quality.declared import WAREHOUSE_CHECKS
 from clickloom.session import configure
@@ -25,6 +27,8 @@ from clickloom.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
+Reader = Callable[[str], DataFrame]
+
 
 class RunFailed(RuntimeError):
     """Some tables failed. `outcomes` tells for each table what became of it."""
@@ -35,40 +39,43 @@ class RunFailed(RuntimeError):
 
 
 class Warehouse:
-    """Staging, dimensions and facts, each stored in a folder of its name under `path`."""
+    """Staging, dimensions, facts and marts, each stored in a folder of its name under `path`.
+
+    `select` takes names of tables and of `models.GROUPS`, and runs these with or without the tables
+    `upstream` of them. A run returns what became of each table, or raises `RunFailed`.
+    """
 
     def __init__(self, spark: SparkSession, path: str, settings: Settings = DEFAULTS):
         self.spark = configure(spark)
         self.path = path.rstrip("/")
         self.settings = settings
+        self._attempts = Folder(spark, f"{self.path}/_builds")
 
     def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.path}/{name}", layout_of(name))
+        return Table(self.spark, f"{self.path}/{name}", models.layout_of(name))
 
     def exists(self, name: str) -> bool:
         return self.table(stored_as(name)).exists()
 
     def read(self, name: str) -> DataFrame:
         """A table or view as it is now; later runs don't change the result."""
-        rows = self.table(stored_as(name)).read()
-        return VIEWS[name](rows) if name in VIEWS else rows
+        return self._reader()(name)
 
     def register_views(self) -> None:
         """Make all existing tables available to `spark.sql` under their names."""
-        for name in filter(self.exists, TABLE_NAMES):
-            self.read(name).createOrReplaceTempView(name)
+        read = self._reader()
+        for name in filter(self.exists, models.TABLE_NAMES):
+            read(name).createOrReplaceTempView(name)
 
     def row_counts(self) -> DataFrame:
         """The layer and number of rows of each existing table and view."""
-        counts = [
-            self.read(name).agg(
-                F.lit(name).alias("table_name"),
-                F.lit("staging" if name.startswith("stg_") else "core").alias("layer"),
-                F.count("*").alias("row_count"),
-            )
-            for name in filter(self.exists, TABLE_NAMES)
-        ]
-        return reduce(DataFrame.unionByName, counts)
+        read = self._reader()
+        counts = (
+            read(name).agg(F.lit(name), F.lit(layer), F.count("*"))
+            for layer, names in models.LAYERS.items()
+            for name in filter(self.exists, names)
+        )
+        return reduce(DataFrame.union, counts).toDF("table_name", "layer", "row_count")
 
     def build(
         self,
@@ -76,58 +83,92 @@ class Warehouse:
         *,
         through: date | None = None,
         archive: DataFrame | None = None,
-        select: Iterable[str] | None = None,
+        select: Iterable[str] = STAR_SCHEMA,
         upstream: bool = True,
-        build_id: str | None = None,
         fail_fast: bool = False,
     ) -> dict[str, str]:
-        """Build tables in full from the shards through `through`, replacing what was stored.
-
-        `select` names the tables to build, with or without those `upstream` of them. To resume a
-        build that stopped, repeat it with the same `build_id`: the tables that it finished are kept.
-        """
-        run = Run(export, through or latest_shard(export) or self.settings.start_date, self.settings, archive)
-        build_id = build_id or uuid.uuid4().hex
-        attempts = Folder(self.spark, f"{self.path}/_builds/{build_id}")
-        attempt = len(attempts.names()) + 1
-        attempts.create_json(f"attempt-{attempt:04d}.json", {"through": run.today.isoformat()})
-
-        def build_table(name: str) -> str:
-            if self.table(name).labels().get("build_id") == build_id:
-                return "kept"
-            return self._replace(name, run, build_id=build_id, attempt=attempt)
-
-        return self._run_all(chosen_models(select, upstream), build_table, fail_fast)
+        """Build tables in full from the shards through `through`, replacing what was stored."""
+        plan = {
+            "build": self._last_attempt().get("build", 0) + 1,
+            "attempt": 1,
+            "tables": models.chosen_models(select, upstream),
+            "since": self.settings.start_date.isoformat(),
+            "through": (through or latest_shard(export, archive) or self.settings.start_date).isoformat(),
+        }
+        return self._attempt(plan, export, archive, fail_fast)
+
+    def resume(self, export: DataFrame, *, archive: DataFrame | None = None) -> dict[str, str]:
+        """Finish the last build over the same shards, keeping the tables that it has completed."""
+        plan = self._last_attempt()
+        if not plan:
+            raise FileNotFoundError(f"no build was started at {self.path}")
+        return self._attempt(plan | {"attempt": plan["attempt"] + 1}, export, archive, fail_fast=False)
 
     def update(
-        self, export: DataFrame, run_date: date, *, select: Iterable[str] | None = None, upstream: bool = True
+        self, export: DataFrame, run_date: date, *, select: Iterable[str] = STAR_SCHEMA, upstream: bool = True
     ) -> dict[str, str]:
-        """Merge recent data into staging and the facts; rebuild dimensions and whatever is missing."""
-        run = Run(export, run_date, self.settings)
+        """Merge recent data into staging and the facts; rebuild all other tables and whatever is missing.
+
+        After missed runs, a table's lookback stretches over the gap. Repeating an old run undoes nothing.
+        """
+        read = self._reader()
 
         def update_table(name: str) -> str:
             model, table = MODELS[name], self.table(name)
             if model.updates is None or not table.exists():
-                return self._replace(name, run)
-            updates = model.updates(run, *map(self.read, model.needs))
-            log.info("%s: %s", name, table.merge(stamped(updates, run_date), resolve=model.resolve))
+                return self._replace(name, Run(export, run_date, self.settings), read)
+            reached = date.fromisoformat(table.labels().get("through", run_date.isoformat()))
+            settings = self.settings.reaching_back((run_date - reached).days - 1)
+            run = Run(export, run_date, settings, ahead=table.read() if reached > run_date else None)
+            updates = stamped(model.updates(run, *map(read, model.needs)), run_date)
+            log.info("%s: %s", name, table.merge(updates, through=max(reached, run_date).isoformat()))
             return "merged"
 
-        return self._run_all(chosen_models(select, upstream), update_table, fail_fast=False)
+        return self._run_all(models.chosen_models(select, upstream), update_table, fail_fast=False)
 
-    def test(self, tables: Iterable[str] | None = None) -> DataFrame:
-        """Run the declared tests of all tables or of some, store what fails, and return a row per test."""
-        return CheckStore(self.spark, f"{self.path}/_tests").run(WAREHOUSE_CHECKS, self.read, tables)
+    def test(self, select: Iterable[str] = STAR_SCHEMA) -> DataFrame:
+        """Run the declared tests of the selected tables, store what fails, and return a row per test."""
+        store = CheckStore(self.spark, f"{self.path}/_tests")
+        return store.run(WAREHOUSE_CHECKS, self._reader(), models.selected_tables(select))
 
-    def daily_run(self, export: DataFrame, run_date: date) -> DataFrame:
-        """Update every table and then test them all. Repeating a run is harmless."""
-        self.update(export, run_date)
+    def daily_run(self, export: DataFrame, run_date: date, marts: Iterable[str] = ()) -> DataFrame:
+        """Update the star schema, rebuild the selected `marts`, and run the tests. Repeating a run is harmless."""
+        self.update(export, run_date, select=[*STAR_SCHEMA, *marts])
         return self.test()
 
-    def _replace(self, name: str, run: Run, **labels) -> str:
+    def _reader(self) -> Reader:
+        """Reads tables and views, listing each stored table's files only once."""
+        stored, lock = cache(lambda name: self.table(name).read()), Lock()
+
+        def read(name: str) -> DataFrame:
+            with lock:
+                rows = stored(stored_as(name))
+            return VIEWS[name](rows) if name in VIEWS else rows
+
+        return read
+
+    def _last_attempt(self) -> dict:
+        names = self._attempts.names()
+        return self._attempts.read_json(names[-1]) if names else {}
+
+    def _attempt(self, plan: dict, export: DataFrame, archive: DataFrame | None, fail_fast: bool) -> dict[str, str]:
+        self._attempts.create_json(f"{plan['build']:06d}-{plan['attempt']:04d}.json", plan)
+        settings = replace(self.settings, start_date=date.fromisoformat(plan["since"]))
+        run, read = Run(export, date.fromisoformat(plan["through"]), settings, archive), self._reader()
+
+        def build_table(name: str) -> str:
+            if self.table(name).labels().get("build") == plan["build"]:
+                return "kept"
+            return self._replace(name, run, read, build=plan["build"], attempt=plan["attempt"])
+
+        return self._run_all(plan["tables"], build_table, fail_fast)
+
+    def _replace(self, name: str, run: Run, read: Reader, **labels) -> str:
         model = MODELS[name]
-        rows = model.build(run, *map(self.read, model.needs))
-        self.table(name).replace(stamped(rows, run.today) if model.updates else rows, **labels)
+        rows = model.build(run, *map(read, model.needs))
+        if model.updates:
+            rows = stamped(rows, run.today)
+        self.table(name).replace(rows, through=run.today.isoformat(), **labels)
         return "built"
 
     def _run_all(self, names: list[str], work: Callable[[str], str], fail_fast: bool) -> dict[str, str]:

@@ -12,8 +12,11 @@ from clickloom.functions.events import is_event
 from clickloom.functions.numbers import total
 from clickloom.functions.params import SLOTS, slot
 from clickloom.functions.times import compact_date
+from clickloom.operators.joins import lookup
+from clickloom.operators.picking import first_per_key
 from clickloom.sources import schemas
-from clickloom.staging.events import event_id
+from clickloom.sources.export import shard_date
+from clickloom.staging.events import DELIVERY_ORDER, event_key, staged_columns, with_event_id
 
 
 def orphans(fact: DataFrame, parents: Mapping[str, tuple[str, DataFrame]]) -> DataFrame:
@@ -47,14 +50,15 @@ def orphans(fact: DataFrame, parents: Mapping[str, tuple[str, DataFrame]]) -> Da
     )
 
 
-def repeated_events(deliveries: DataFrame) -> DataFrame:
+def repeated_events(accepted: DataFrame) -> DataFrame:
     """The events that were delivered more than once, and how many of their copies differ.
 
     Copies are compared by a digest of their JSON form, so that the shuffle carries no nested data.
     """
     envelope = ("table_suffix", "event_server_timestamp_offset")
     content = F.md5(F.to_json(F.struct(*(name for name in schemas.EVENTS.names if name not in envelope))))
-    variants = deliveries.groupBy(event_id().alias("event_id"), content.alias("payload"), *envelope).count()
+    copies = with_event_id(accepted.select(*staged_columns(()), content.alias("payload")))
+    variants = copies.groupBy("event_id", "payload", *DELIVERY_ORDER).count()
     return (
         variants.groupBy("event_id")
         .agg(
@@ -68,14 +72,10 @@ def repeated_events(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def arrival_delays(deliveries: DataFrame) -> DataFrame:
+def arrival_delays(accepted: DataFrame) -> DataFrame:
     """Events by the days from their date to their first delivery, and what each lookback would miss."""
-    # Both dates are yyyyMMdd, so one number orders the deliveries by shard and then by event date.
-    both_dates = F.concat("table_suffix", "event_date").cast("long")
-    first = deliveries.groupBy(event_id(), "event_name").agg(F.min(both_dates).cast("string").alias("dates"))
-    padded = F.lpad("dates", 16, "0")
-    delay = F.datediff(compact_date(F.substring(padded, 1, 8)), compact_date(F.substring(padded, 9, 8)))
-    delays = first.groupBy(delay.alias("delay_days")).agg(
+    first = first_per_key(accepted.select(staged_columns(())), event_key(), ["table_suffix", "event_date_dt"])
+    delays = first.groupBy(F.datediff(shard_date(), "event_date_dt").alias("delay_days")).agg(
         F.count("*").alias("events"),
         F.count_if(is_event("purchase")).alias("purchases"),
         F.count_if(is_event("refund")).alias("refunds"),
@@ -109,6 +109,6 @@ def key_inventory(events: DataFrame) -> DataFrame:
         F.max("event_date_dt").alias("last_date"),
     )
     volumes = events.groupBy("event_name").agg(F.count("*").alias("all_events"))
-    return keys.join(volumes, "event_name").select(
+    return lookup(keys, volumes, ["event_name"]).select(
         *keys.columns[:-2], (F.col("events") / F.col("all_events")).alias("coverage"), "first_date", "last_date"
     )

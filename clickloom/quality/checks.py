@@ -107,7 +107,8 @@ class CheckStore:
         if not checks:
             raise ValueError("none of the selected tables has declared tests")
         read = cache(read)
-        results = self.results.replace(summary(checks, read, self.failures.replace(offenders(checks, read))))
+        failing = self.failures.replace(offenders(checks, read)).read()
+        results = self.results.replace(summary(checks, read, failing)).read()
         for row in results.where(F.col("failures") > 0).collect():
             log.warning("%s.%s: %d failures of %s", row.table_name, row.column_name, row.failures, row.test_name)
         return results

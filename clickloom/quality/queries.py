@@ -5,7 +5,7 @@ Failures never stop a job. Jobs with a `target` store what fails there, or else
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import UTC, datetime, timedelta
 from functools import reduce
 
@@ -13,68 +13,65 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.core import activity, dimensions, orders
-from clickloom.plans.models import VIEWS
-from clickloom.plans.warehouse import Warehouse
+from clickloom.core.loading import load_order_events
+from clickloom.plans.models import Run, derive
 from clickloom.quality import audits, declared, monitors, rules
 from clickloom.quality.checks import CheckStore
-from clickloom.session import materialize, scratch_folder
+from clickloom.session import scratch_folder
+from clickloom.settings import DEFAULTS
 from clickloom.sources.export import Sources, latest_shard
-from clickloom.sources.tables import output_table
-from clickloom.staging.events import accepted_rows, stage_events
+from clickloom.sources.tables import store
+from clickloom.staging.events import accepted_rows
+from clickloom.staging.items import ITEM_INPUTS
 from clickloom.staging.loading import staged, staged_once
 
+# The staged columns behind the staging views, the event fact's parents, and the whole star schema.
+_VIEW_INPUTS = (*ITEM_INPUTS, *dimensions.USER_INPUTS)
+_PARENT_INPUTS = (*dimensions.DEVICE_INPUTS, *dimensions.GEO_INPUTS, *dimensions.USER_INPUTS, *activity.SESSION_INPUTS)
+_STAR_INPUTS = (*_VIEW_INPUTS, *_PARENT_INPUTS, *activity.EVENT_INPUTS, *orders.ORDER_INPUTS)
 
-def _store(spark: SparkSession, target: str | None) -> CheckStore:
+
+def _check_store(spark: SparkSession, target: str | None) -> CheckStore:
     return CheckStore(spark, target or scratch_folder(spark, "tests"))
 
 
+def _tables(spark: SparkSession, source: str, *columns: str) -> Callable[[str], DataFrame]:
+    """The warehouse's tables by name, derived from one staging of these columns of the export."""
+    export, events = Sources(spark, source).raw_events, staged_once(spark, source, *columns)
+    run = Run(export, latest_shard(export) or DEFAULTS.start_date, DEFAULTS)
+    return lambda name: derive(name, events, run)
+
+
 def source_tests(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """The declared not-null and unique tests of the raw exports."""
     sources = Sources(spark, source)
     tables = {"raw_events": sources.raw_events, "user_snapshots": sources.user_snapshots}
-    return _store(spark, target).run(declared.SOURCE_CHECKS, tables.get)
+    return _check_store(spark, target).run(declared.SOURCE_CHECKS, tables.get)
 
 
 def staging_tests(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """The 13 declared tests of the staging tables."""
-    events = materialize(stage_events(Sources(spark, source).raw_events), "staged")
-    tables = {"stg_events": events} | {name: view(events) for name, view in VIEWS.items()}
-    return _store(spark, target).run(declared.STAGING_CHECKS, tables.get)
+    return _check_store(spark, target).run(declared.STAGING_CHECKS, _tables(spark, source, *_VIEW_INPUTS))
 
 
 def core_tests(
     spark: SparkSession, source: str, tables: Iterable[str] | None = None, target: str | None = None
 ) -> DataFrame:
-    """Build the star schema and run its 43 declared tests, or only those of the given tables."""
-    selected = None if tables is None else set(tables)
-    checks = [check for check in declared.CORE_CHECKS if selected is None or check.table in selected]
-    warehouse = Warehouse(spark, target or scratch_folder(spark, "warehouse"))
-    needed = {name for check in checks for name in (check.table, check.parent) if name}
-    warehouse.build(Sources(spark, source).raw_events, select=needed)
-    return warehouse.test({check.table for check in checks})
+    """The 43 declared tests of the star schema, or only those of the given tables."""
+    return _check_store(spark, target).run(declared.CORE_CHECKS, _tables(spark, source, *_STAR_INPUTS), tables)
 
 
 def star_orphan_audit(spark: SparkSession, source: str) -> DataFrame:
     """For every foreign key of the event fact, how many rows an inner join to its parent would lose."""
-    inputs = (*dimensions.DEVICE_INPUTS, *dimensions.GEO_INPUTS, *dimensions.USER_INPUTS)
-    events = staged_once(spark, source, *activity.EVENT_INPUTS, *activity.SESSION_INPUTS, *inputs)
-    tables = {
-        "dim_date": dimensions.dim_date(spark, latest_shard(Sources(spark, source).raw_events)),
-        "dim_user": dimensions.dim_user(events),
-        "fact_sessions": activity.fact_sessions(events),
-        "dim_device": dimensions.dim_device(events),
-        "dim_geo": dimensions.dim_geo(events),
-        "dim_traffic": dimensions.dim_traffic(events),
-        "dim_page": dimensions.dim_page(events),
-    }
-    parents = {column: (name, tables[name]) for column, name in declared.EVENT_PARENTS.items()}
-    return audits.orphans(activity.fact_event(events), parents)
+    read = _tables(spark, source, *activity.EVENT_INPUTS, *_PARENT_INPUTS)
+    parents = {column: (name, read(name)) for column, name in declared.EVENT_PARENTS.items()}
+    return audits.orphans(read("fact_event"), parents)
 
 
 def accepted_values_tests(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Platforms, device categories, currencies and event names outside their accepted forms."""
     failing = rules.unaccepted_values(staged(spark, source, *declared.ACCEPTED_VALUES), declared.ACCEPTED_VALUES)
-    return output_table(spark, target, "unaccepted_values").replace(failing)
+    return store(failing, target, "unaccepted_values")
 
 
 def source_freshness(
@@ -99,9 +96,9 @@ def source_freshness(
 
 def order_rule_violations(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Transactions that break a business rule on purchases, lines or refunds."""
-    events = staged_once(spark, source, *orders.ORDER_INPUTS, only=orders.ORDER_EVENTS)
+    events = load_order_events(spark, source)
     violations = rules.order_violations(events, orders.fact_order(events))
-    return output_table(spark, target, "order_violations").replace(violations)
+    return store(violations, target, "order_violations")
 
 
 def event_volume_anomalies(spark: SparkSession, source: str) -> DataFrame:

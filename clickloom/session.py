@@ -13,9 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.sources.files import Folder
 
+# The largest join side that is sent to every executor.
+BROADCAST_BYTES = 32 * 2**20
+
+# Each shuffle partition should take about this much compressed export, which unpacks tenfold or more.
+INPUT_BYTES_PER_PARTITION = 16 * 2**20
+MAX_SHUFFLE_PARTITIONS = 100_000
+
 SQL_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Broadcast a join side only after measuring it, never on an estimate.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": str(BROADCAST_BYTES),
     # Split a hot join key even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Keep all cores busy on small shuffles too; a few rows can still mean many day files to write.
@@ -26,17 +36,34 @@ SQL_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+_SHUFFLE_WIDTH = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+_OWN_SCRATCH = f"clickloom-{uuid.uuid4().hex}"
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the SQL settings that the jobs rely on to an existing session."""
     for name, value in SQL_SETTINGS.items():
         spark.conf.set(name, value)
+    spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
     return spark
 
 
+def widen_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Make shuffles wide enough for this much input. Adaptive execution narrows each to what it carries."""
+    needed = min(input_bytes // INPUT_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)
+    if needed > int(spark.conf.get(_SHUFFLE_WIDTH, None) or spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set(_SHUFFLE_WIDTH, needed)
+
+
 def start_session(app_name: str = "clickloom") -> SparkSession:
-    """A configured session; master, memory and shuffle width come from spark-submit."""
-    builder = SparkSession.builder.appName(app_name).config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+    """A configured session; master, memory and the shared folder come from spark-submit."""
+    builder = (
+        SparkSession.builder.appName(app_name)
+        .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+    )
     return configure(builder.getOrCreate())
 
 
@@ -57,8 +84,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A path inside the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/clickloom/{label}-{uuid.uuid4().hex}"
+    """A new path inside this process's own part of the shared folder."""
+    return f"{shared_folder(spark)}/{_OWN_SCRATCH}/{label}-{uuid.uuid4().hex}"
+
+
+def clear_scratch(spark: SparkSession) -> None:
+    """Remove the scratch folders that this process made. Results that still read from them become invalid."""
+    Folder(spark, f"{shared_folder(spark)}/{_OWN_SCRATCH}").remove()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -85,8 +117,8 @@ def held(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
         Folder(spark, path).remove()
 
 
-def run_together(spark: SparkSession, jobs: Iterable[Callable], threads: int = 8) -> list:
-    """Run independent Spark jobs side by side, and return their results in order."""
-    with ThreadPoolExecutor(threads) as pool:
+def run_together(spark: SparkSession, *jobs: Callable) -> list:
+    """Run a few independent Spark jobs side by side, and return their results in order."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in running]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import date, datetime
 
 
@@ -28,5 +28,10 @@ class Settings:
 
     parallel_tables: int = 8
 
+    def reaching_back(self, days: int) -> Settings:
+        """These settings with every lookback at least `days` long, for a run that follows missed ones."""
+        lookbacks = {name: value for name, value in asdict(self).items() if name.endswith("_lookback_days")}
+        return replace(self, **{name: max(value, days) for name, value in lookbacks.items()})
+
 
 DEFAULTS = Settings()

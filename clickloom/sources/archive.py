@@ -62,4 +62,4 @@ def ingest_lines(lines: DataFrame, archive: Table, quarantine: Table) -> None:
     ok = F.col("status") == "ok"
     good = parsed.where(ok).select(*schemas.EVENTS.names, "line_id")
     bad = parsed.where(~ok).select("line_id", "file_name", "status", "line", "table_suffix")
-    run_together(lines.sparkSession, [lambda: archive.merge(good), lambda: quarantine.merge(bad)])
+    run_together(lines.sparkSession, lambda: archive.merge(good), lambda: quarantine.merge(bad))

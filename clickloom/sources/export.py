@@ -10,13 +10,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickloom.functions.times import compact_date
-from clickloom.session import configure
+from clickloom.session import configure, widen_shuffles
 from clickloom.sources import schemas
+from clickloom.sources.files import Folder
 
 
-def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """An event export, be it plain Parquet files or one `table_suffix=...` folder per shard."""
-    return configure(spark).read.schema(schemas.EVENTS).parquet(path)
+def read_export(spark: SparkSession, path: str, schema: StructType = schemas.EVENTS) -> DataFrame:
+    """An export, be it plain Parquet files or one `table_suffix=...` folder per shard.
+
+    The session is configured on the way, and its shuffles are made wide enough for that much data.
+    """
+    rows = configure(spark).read.schema(schema).parquet(path)
+    widen_shuffles(spark, Folder(spark, path).total_bytes())
+    return rows
 
 
 def write_shards(export: DataFrame, path: str) -> None:
@@ -42,9 +48,12 @@ def daily_shards(export: DataFrame, since: date | None = None, through: date | N
     return export.where(wanted)
 
 
-def latest_shard(export: DataFrame) -> date | None:
-    """The day that the export has reached."""
-    return export.select("table_suffix").distinct().agg(F.max(shard_date())).first()[0]
+def latest_shard(export: DataFrame, archive: DataFrame | None = None) -> date | None:
+    """The day that an export, or its archive, has reached."""
+    shards = export.select("table_suffix")
+    if archive is not None:
+        shards = shards.union(archive.select("table_suffix"))
+    return shards.distinct().agg(F.max(shard_date())).first()[0]
 
 
 @dataclass(frozen=True)
@@ -54,25 +63,25 @@ class Sources:
     spark: SparkSession
     folder: str
 
-    def _read(self, name: str, schema: StructType) -> DataFrame:
-        return configure(self.spark).read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
 
     @property
     def raw_events(self) -> DataFrame:
-        return self._read("raw_events", schemas.EVENTS)
+        return read_export(self.spark, self.path("raw_events"))
 
     @property
     def intraday_events(self) -> DataFrame:
-        return self._read("intraday_events", schemas.EVENTS)
+        return read_export(self.spark, self.path("intraday_events"))
 
     @property
     def export_lines(self) -> DataFrame:
-        return self._read("export_lines", schemas.EXPORT_LINES)
+        return read_export(self.spark, self.path("export_lines"), schemas.EXPORT_LINES)
 
     @property
     def user_snapshots(self) -> DataFrame:
-        return self._read("user_snapshots", schemas.USER_SNAPSHOTS)
+        return read_export(self.spark, self.path("user_snapshots"), schemas.USER_SNAPSHOTS)
 
     @property
     def eu_countries(self) -> DataFrame:
-        return self._read("eu_countries", schemas.EU_COUNTRIES)
+        return read_export(self.spark, self.path("eu_countries"), schemas.EU_COUNTRIES)

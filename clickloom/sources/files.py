@@ -24,6 +24,9 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def total_bytes(self) -> int:
+        return self._files.getContentSummary(self._path).getLength()
+
     def remove(self) -> None:
         self._files.delete(self._path, True)
 

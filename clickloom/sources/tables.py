@@ -1,25 +1,29 @@
 """Stored tables that readers see either before a write or after it, never in between.
 
 Plain Parquet has no MERGE, and overwriting in place loses data when a job stops at the wrong
-moment. So each write is an ordinary Parquet write into a new `load=...` folder, and a small note,
-written last, lists the folders that make up the table from then on. A stopped write leaves no note
-and is never read. One job at a time may write a table.
+moment. So each write is an ordinary Parquet write into a new `load=...` folder, and a small
+manifest, written last, lists the folders that make up the table from then on. A stopped write
+leaves no manifest and is never read. One job at a time may write a table.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Iterable
+from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickloom.session import checkpoint, scratch_folder
+from clickloom.session import scratch_folder
 from clickloom.sources.files import Folder
 
+# A partition that has come to lie in more folders than this is rewritten into one.
+MAX_FOLDERS = 32
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -27,9 +31,10 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 class Layout:
     """How a table is keyed and arranged.
 
-    `partition_by` is a day or shard column, so a table has as many partitions as the calendar has
-    days. `cluster_by` sorts each file, so that scans skip row groups. `fixed_time` names a timestamp
-    that all versions of a row share; a merge then searches only from the updates' earliest one on.
+    `partition_by` is a day, week or shard column, so the calendar bounds the number of partitions.
+    If it is part of the key, a merge searches only the partitions of its updates. `cluster_by` sorts
+    each file, so that scans skip row groups. `fixed_time` names a time that all versions of a row
+    share; a merge then searches only from the updates' earliest one on.
     """
 
     key: tuple[str, ...] = ()
@@ -40,11 +45,34 @@ class Layout:
 
 @dataclass(frozen=True)
 class MergeResult:
-    rewritten_partitions: tuple[str, ...]
+    replaced_rows: int
     added_columns: tuple[str, ...] = ()
     removed_columns: tuple[str, ...] = ()
 
 
+@dataclass
+class _Manifest:
+    """One version of a table. `first_loads` has, for each column that was added later, the first load with it."""
+
+    version: int = 0
+    fields: list[dict] = field(default_factory=list)
+    first_loads: dict[str, str] = field(default_factory=dict)
+    folders: list[str] = field(default_factory=list)
+    labels: dict = field(default_factory=dict)
+
+    @property
+    def schema(self) -> StructType:
+        return StructType.fromJson({"fields": self.fields})
+
+    @property
+    def load_prefix(self) -> str:
+        return f"v{self.version:08d}"
+
+    def folders_of(self, partitions: Iterable) -> list[str]:
+        wanted = {_partition_name(value) for value in partitions}
+        return [folder for folder in self.folders if _partition_of(folder) in wanted]
+
+
 class Table:
     """A Parquet table under `path`. Keyword `labels` given to a write are stored with it."""
 
@@ -52,133 +80,131 @@ class Table:
         self.spark = spark
         self.path = path.rstrip("/")
         self.layout = layout
-        self._notes = Folder(spark, f"{self.path}/_published")
+        self._published = Folder(spark, f"{self.path}/_published")
 
     def exists(self) -> bool:
-        return self._current() is not None
+        return self._current().version > 0
 
     def labels(self) -> dict:
         """The labels of the latest finished write."""
-        return (self._current() or {}).get("labels", {})
+        return self._current().labels
 
     def partitions(self) -> list[str]:
         """The stored values of the partition column, as text and in order."""
-        return list((self._current() or {}).get("folders", {}))
+        return _partitions(self._current().folders)
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The table as it is now, or some of its partitions. Later writes don't change the result."""
-        note = self._current()
-        if note is None:
+        stored = self._current()
+        if stored.version == 0:
             raise FileNotFoundError(f"no finished table at {self.path}")
-        return self._scan(note, partitions)
-
-    def replace(self, rows: DataFrame, **labels) -> DataFrame:
-        """Make `rows` the whole table, and return them as stored."""
-        return self._scan(self._publish(self._current(), rows, lambda partition: False, labels))
-
-    def replace_partitions(self, rows: DataFrame, emptied: Iterable = (), **labels) -> tuple[str, ...]:
-        """Replace the partitions that `rows` has, drop those in `emptied`, and leave all others.
-
-        Returns the partitions that were written.
+        return self._scan(stored, stored.folders if partitions is None else stored.folders_of(partitions))
+
+    def replace(self, rows: DataFrame, **labels) -> Table:
+        """Make `rows` the whole table."""
+        draft = _Manifest(self._current().version + 1, rows.schema.jsonValue()["fields"], labels=labels)
+        self._publish(draft, self._load(draft, rows))
+        return self
+
+    def replace_partitions(self, rows: DataFrame, emptied: Iterable = (), **labels) -> list[str]:
+        """Replace the partitions that `rows` has, and return these. Those in `emptied` go, all others stay."""
+        draft = self._draft(rows, labels)
+        written = self._load(draft, rows)
+        self._publish(draft, written, dropped=draft.folders_of([*_partitions(written), *emptied]))
+        return _partitions(written)
+
+    def append(self, rows: DataFrame, **labels) -> None:
+        """Add rows that are known to be new."""
+        draft = self._draft(rows, labels)
+        self._publish(draft, self._load(draft, rows))
+
+    def merge(self, updates: DataFrame, *, retired: DataFrame | None = None, **labels) -> MergeResult:
+        """Add or replace rows by key. Stored rows with a key in `retired` go in the same step.
+
+        The updates are written beside what is stored, so a day that only gains rows is not rewritten.
+        Only the folders that lose a row are, wherever they lie. The table takes the updates' columns:
+        removed ones vanish from all partitions, and added ones are null in the rows that stay.
         """
-        note = self._current()
-        dropped = {_partition_name(value) for value in emptied}
-        published = self._publish(note, rows, lambda partition: partition not in dropped, labels)
-        before = note["folders"] if note else {}
-        return tuple(name for name, folder in published["folders"].items() if before.get(name) != folder)
-
-    def merge(
-        self,
-        updates: DataFrame,
-        *,
-        retired: DataFrame | None = None,
-        resolve: Callable[[DataFrame], DataFrame] | None = None,
-        **labels,
-    ) -> MergeResult:
-        """Add or replace rows by key, rewriting only the partitions that gain or lose one.
-
-        An update replaces the stored row, wherever that lies, unless `resolve` is given to choose
-        one row per key from both. Stored rows with a key in `retired` go in the same step. The table
-        takes the updates' columns: removed ones vanish from all partitions, and added ones are null
-        in the rows that stay.
-        """
-        note = self._current()
-        if note is None:
-            return MergeResult(self.replace_partitions(updates, **labels))
-        stored_columns = StructType.fromJson(note["schema"]).names
-        updates = checkpoint(updates)
-        key, day = list(self.layout.key), self.layout.partition_by
-
-        outdated = updates.select(key) if retired is None else updates.select(key).union(retired.select(key))
-        holding = self._candidates(note, updates).join(outdated, key, "left_semi")
-        days = [row[0] for row in holding.select(day).union(updates.select(day)).distinct().collect()]
-        stored = self._scan(note, days).unionByName(updates.limit(0), allowMissingColumns=True).select(updates.columns)
-        if resolve:
-            rows = resolve(stored.unionByName(updates))
-        else:
-            rows = stored.join(outdated, key, "left_anti").select(updates.columns).unionByName(updates)
+        if not self.exists():
+            self.replace(updates, **labels)
+            return MergeResult(0)
+        key, columns_before = list(self.layout.key), self._current().schema.names
+        draft = self._draft(updates, labels)
+        written = self._load(draft, updates)
+        outdated = self._scan(draft, written)
+        if retired is not None:
+            outdated = outdated.unionByName(retired, allowMissingColumns=True)
+
+        losses = self._rows_per_folder(draft, self._candidates(draft, outdated).join(outdated, key, "left_semi"))
+        sizes = self._rows_per_folder(draft, self._scan(draft, losses, "load")) if losses else {}
+        if partly_left := [folder for folder, lost in losses.items() if lost < sizes[folder]]:
+            written += self._load(draft, self._scan(draft, partly_left).join(outdated, key, "left_anti"))
+        self._publish(draft, written, dropped=losses)
         return MergeResult(
-            self.replace_partitions(rows, days, **labels),
-            added_columns=tuple(name for name in updates.columns if name not in stored_columns),
-            removed_columns=tuple(name for name in stored_columns if name not in updates.columns),
+            replaced_rows=sum(losses.values()),
+            added_columns=tuple(name for name in updates.columns if name not in columns_before),
+            removed_columns=tuple(name for name in columns_before if name not in updates.columns),
         )
 
     def unused_folders(self) -> list[str]:
         """Folders that the table no longer uses, for a retention job to clear between runs."""
-        used = set((self._current() or {}).get("folders", {}).values())
-        loads = Folder(self.spark, self.path).names()
-        written = [folder for load in loads for folder in self._folders_of(load).values()]
-        return [f"{self.path}/{folder}" for folder in written if folder not in used]
-
-    def _candidates(self, note: dict, updates: DataFrame) -> DataFrame:
-        """The stored rows among which earlier versions of the updates can lie."""
-        stored, time = self._scan(note), self.layout.fixed_time
-        if time is None:
-            return stored
-        earliest = updates.agg(F.unix_micros(F.min(time))).first()[0]
-        return stored.where(F.col(time) >= F.timestamp_micros(F.lit(earliest).cast("long")))
-
-    def _current(self) -> dict | None:
-        names = self._notes.names()
-        return self._notes.read_json(names[-1]) if names else None
-
-    def _scan(self, note: dict, partitions: Iterable | None = None) -> DataFrame:
-        schema = StructType.fromJson(note["schema"])
-        wanted = note["folders"].keys() if partitions is None else {_partition_name(value) for value in partitions}
-        paths = [f"{self.path}/{folder}" for name, folder in note["folders"].items() if name in wanted]
-        if not paths:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+        written = {folder for load in Folder(self.spark, self.path).names() for folder in self._folders_in(load)}
+        return [f"{self.path}/{folder}" for folder in sorted(written - set(self._current().folders))]
+
+    def _current(self) -> _Manifest:
+        names = self._published.names()
+        return _Manifest(**self._published.read_json(names[-1])) if names else _Manifest()
+
+    def _draft(self, rows: DataFrame, labels: dict) -> _Manifest:
+        """The next version, with the stored folders and the columns of `rows`."""
+        stored = self._current()
+        draft = _Manifest(stored.version + 1, rows.schema.jsonValue()["fields"], {}, stored.folders, labels)
+        types = {column.name: column.dataType.simpleString() for column in stored.schema}
+        for name, dtype in rows.dtypes if stored.folders else ():
+            if name not in types:
+                draft.first_loads[name] = draft.load_prefix
+            elif types[name] != dtype:
+                raise TypeError(f"{name} changed from {types[name]} to {dtype}; rebuild {self.path} in full")
+            elif name in stored.first_loads:
+                draft.first_loads[name] = stored.first_loads[name]
+        return draft
+
+    def _publish(self, draft: _Manifest, written: list[str], dropped: Iterable[str] = ()) -> None:
+        draft.folders = sorted({*draft.folders, *written}.difference(dropped))
+        counts = Counter(map(_partition_of, draft.folders))
+        if scattered := draft.folders_of(name for name, count in counts.items() if count > MAX_FOLDERS):
+            self._publish(draft, self._load(draft, self._scan(draft, scattered)), dropped=scattered)
+        else:
+            self._published.create_json(f"{draft.version:08d}.json", asdict(draft))
+
+    def _scan(self, manifest: _Manifest, folders: Iterable[str], *path_columns: str) -> DataFrame:
+        schema, paths = manifest.schema, [f"{self.path}/{folder}" for folder in folders]
+        reader = self.spark.read.schema(StructType(list(schema)).add("load", "string"))
+        rows = reader.option("basePath", self.path).parquet(*paths) if paths else reader.parquet()
         # A column that was added later is null in older files, even if they once had that name.
-        revived = {
-            name: F.when(F.col("load") >= first_load, F.col(name)) for name, first_load in note["added"].items()
-        }
-        return (rows.withColumns(revived) if revived else rows).select(schema.names)
-
-    def _publish(self, note: dict | None, rows: DataFrame, keep: Callable[[str], bool], labels: dict) -> dict:
-        version = note["version"] + 1 if note else 1
-        load = f"v{version:08d}-{uuid.uuid4().hex[:12]}"
-        kept = {name: folder for name, folder in (note["folders"] if note else {}).items() if keep(name)}
-        added = self._added_columns(note, rows.schema, load) if kept else {}
-        self._write(rows, f"{self.path}/load={load}")
-        published = {
-            "version": version,
-            "schema": rows.schema.jsonValue(),
-            "added": added,
-            "folders": dict(sorted((kept | self._folders_of(f"load={load}")).items())),
-            "labels": labels,
-        }
-        self._notes.create_json(f"{version:08d}.json", published)
-        return published
-
-    def _added_columns(self, note: dict, schema: StructType, load: str) -> dict[str, str]:
-        """For each column that older files lack, the first load that has it."""
-        stored = {field.name: field.dataType.simpleString() for field in StructType.fromJson(note["schema"])}
-        for field in schema:
-            if stored.get(field.name, field.dataType.simpleString()) != field.dataType.simpleString():
-                raise TypeError(f"{field.name} changed its type; rebuild {self.path} in full")
-        known = {name: first_load for name, first_load in note["added"].items() if name in schema.names}
-        return known | {name: load for name in schema.names if name not in stored}
+        since = {name: F.when(F.col("load") >= first, F.col(name)) for name, first in manifest.first_loads.items()}
+        return (rows.withColumns(since) if since else rows).select(*schema.names, *path_columns)
+
+    def _candidates(self, stored: _Manifest, outdated: DataFrame) -> DataFrame:
+        """The stored rows among which the keys of `outdated` can lie."""
+        partition, time, folders = self.layout.partition_by, self.layout.fixed_time, stored.folders
+        if partition in self.layout.key:
+            values = outdated.select(F.col(partition).cast("string")).distinct().collect()
+            folders = stored.folders_of(value for (value,) in values)
+        rows = self._scan(stored, folders, "load")
+        return rows.where(F.col(time) >= outdated.agg(F.min(time)).scalar()) if time else rows
+
+    def _rows_per_folder(self, stored: _Manifest, rows: DataFrame) -> dict[str, int]:
+        partition = F.col(self.layout.partition_by).cast("string") if self.layout.partition_by else F.lit("")
+        folders = {(folder.partition("/")[0], _partition_of(folder)): folder for folder in stored.folders}
+        counts = rows.groupBy("load", partition).count().collect()
+        return {folders[f"load={load}", _partition_name(value)]: count for load, value, count in counts}
+
+    def _load(self, draft: _Manifest, rows: DataFrame) -> list[str]:
+        """Write rows into a new load, and return its folders."""
+        load = f"load={draft.load_prefix}-{uuid.uuid4().hex[:12]}"
+        self._write(rows, f"{self.path}/{load}")
+        return self._folders_in(load)
 
     def _write(self, rows: DataFrame, path: str) -> None:
         day = [self.layout.partition_by] if self.layout.partition_by else []
@@ -189,12 +215,10 @@ class Table:
             rows = rows.sortWithinPartitions(*day, *self.layout.cluster_by)
         rows.write.partitionBy(*day).parquet(path)
 
-    def _folders_of(self, load: str) -> dict[str, str]:
-        """The folders that one write made, by partition."""
+    def _folders_in(self, load: str) -> list[str]:
         if self.layout.partition_by is None:
-            return {"": load}
-        names = Folder(self.spark, f"{self.path}/{load}").names()
-        return {unquote(name.partition("=")[2]): f"{load}/{name}" for name in names}
+            return [load]
+        return [f"{load}/{name}" for name in Folder(self.spark, f"{self.path}/{load}").names()]
 
 
 def output_table(spark: SparkSession, target: str | None, name: str, layout: Layout = Layout()) -> Table:
@@ -202,5 +226,18 @@ def output_table(spark: SparkSession, target: str | None, name: str, layout: Lay
     return Table(spark, f"{target or scratch_folder(spark, 'output')}/{name}", layout)
 
 
+def store(rows: DataFrame, target: str | None, name: str, layout: Layout = Layout()) -> DataFrame:
+    """Make `rows` the whole `output_table`, and return them as stored."""
+    return output_table(rows.sparkSession, target, name, layout).replace(rows).read()
+
+
 def _partition_name(value) -> str:
     return _NULL_PARTITION if value in (None, "") else str(value)
+
+
+def _partition_of(folder: str) -> str:
+    return _partition_name(unquote(folder.partition("/")[2].partition("=")[2]))
+
+
+def _partitions(folders: Iterable[str]) -> list[str]:
+    return sorted(set(map(_partition_of, folders)))

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from clickloom.functions.times import compact_date
 from clickloom.operators.picking import first_per_key
 from clickloom.settings import DEFAULTS
 from clickloom.sources import schemas
-from clickloom.sources.export import daily_shards
+from clickloom.sources.export import daily_shards, shard_date
 from clickloom.sources.tables import Layout
 
 LAYOUT = Layout(
@@ -30,18 +31,6 @@ def session_id() -> Column:
     return param_slot("ga_session_id", "int")
 
 
-def event_id() -> Column:
-    """The export has no event id; rows that agree in these six values are copies of one event."""
-    return surrogate_key(
-        "user_pseudo_id",
-        "event_name",
-        "event_timestamp",
-        "event_bundle_sequence_id",
-        "stream_id",
-        F.coalesce(session_id(), F.lit(-1)),
-    )
-
-
 def event_day() -> Column:
     return compact_date("event_date")
 
@@ -55,11 +44,12 @@ def _as_sent(*names: str) -> dict[str, str]:
     return {name: name for name in names}
 
 
-# Each staged column, from a SQL expression over the export row or from a function that builds one.
-# Every parameter that the star schema needs is lifted out here, so that dimensions and facts never
-# read the key/value lists, which are the bulk of an event's bytes.
+NESTED_COLUMNS = ("privacy_info", "user_ltv", "user_properties", "event_params", "items")
+
+# Each staged column but event_id, from a SQL expression over the export row or from a function that
+# builds one. Every parameter that the star schema needs is lifted out here, so that dimensions and
+# facts never read the key/value lists, which are the bulk of an event's bytes.
 COLUMNS: dict[str, str | Callable[[], Column]] = {
-    "event_id": event_id,
     "event_date_dt": event_day,
     "event_timestamp_utc": "timestamp_micros(event_timestamp)",
     "event_previous_timestamp_utc": "timestamp_micros(event_previous_timestamp)",
@@ -71,6 +61,7 @@ COLUMNS: dict[str, str | Callable[[], Column]] = {
     "ga_session_number": partial(param_slot, "ga_session_number", "int"),
     "engagement_time_msec": partial(param_integer, "engagement_time_msec"),
     "param_transaction_id": partial(param_slot, "transaction_id", "string"),
+    "param_currency_code": partial(param_slot, "currency", "string"),
     **{f"param_{key}": partial(param_text, key) for key in ("currency", "coupon", "affiliation", "shipping_tier")},
     **{f"traffic_{key}": partial(param_text, key) for key in ("campaign", "content", "term")},
     **{key: partial(param_text, key) for key in ("page_host", "page_path", "page_title", "page_location")},
@@ -84,26 +75,38 @@ COLUMNS: dict[str, str | Callable[[], Column]] = {
     **_fields("app_info", "app"),
     **_fields("traffic_source", "traffic_source"),
     **_fields("ecommerce", "ecommerce"),
-    **_as_sent("stream_id", "platform", "table_suffix"),
-    **_as_sent("privacy_info", "user_ltv", "user_properties", "event_params", "items"),
+    **_as_sent("stream_id", "platform", "table_suffix", *NESTED_COLUMNS),
 }
 
-NESTED_COLUMNS = ("privacy_info", "user_ltv", "user_properties", "event_params", "items")
+# The export has no event id. Rows that agree in these columns and their session id are copies of one event.
+IDENTITY = ("event_timestamp_utc", "event_name", "user_pseudo_id", "event_bundle_sequence_id", "stream_id")
 
-# Present in every selection of staged columns.
-BASE_COLUMNS = (
-    "event_id",
-    "event_date_dt",
-    "event_timestamp_utc",
-    "event_name",
-    "user_pseudo_id",
-    "ga_session_id",
-    "event_server_timestamp_offset_us",
-    "table_suffix",
-)
+# Of two copies, the one that is greater in these columns is the better; null counts as least.
+DELIVERY_ORDER = ("table_suffix", "event_server_timestamp_offset_us")
+
+# Present in every selection of staged columns, after event_id.
+BASE_COLUMNS = ("event_date_dt", *IDENTITY, "ga_session_id", *DELIVERY_ORDER)
+
+
+def _session_part() -> Column:
+    return F.coalesce("ga_session_id", F.lit(-1))
 
 
-def accepted_rows(export: DataFrame, since: date | None = DEFAULTS.start_date, through: date | None = None) -> DataFrame:
+def event_key() -> list[Column | str]:
+    """What all copies of an event share, in staged columns."""
+    return [*IDENTITY, _session_part()]
+
+
+def with_event_id(rows: DataFrame) -> DataFrame:
+    """Rows with the base columns, led by the id that all copies of their event share."""
+    time = F.unix_micros("event_timestamp_utc")
+    parts = ("user_pseudo_id", "event_name", time, "event_bundle_sequence_id", "stream_id", _session_part())
+    return rows.select(surrogate_key(*parts).alias("event_id"), "*")
+
+
+def accepted_rows(
+    export: DataFrame, since: date | None = DEFAULTS.start_date, through: date | None = None
+) -> DataFrame:
     """The rows that staging takes: those of daily shards within the bounds that have a readable event_date."""
     return daily_shards(export, since, through).where(event_day().isNotNull())
 
@@ -120,15 +123,38 @@ def staged_columns(names: Iterable[str] | None = None) -> list[Column]:
     ]
 
 
+def tie_breaker(export: DataFrame) -> Column:
+    """A number that settles the choice among equally good copies, alike for every job and retried task.
+
+    The row that its file lists first gets the greatest. That needs none of the row's columns, so it
+    keeps no unused one from being pruned. Rows that come from no file are hashed instead.
+    """
+    try:
+        origin = export.metadataColumn("_metadata")
+        number = F.hash(origin["file_name"]) - F.shiftleft(origin["row_index"], 32)
+    except AnalysisException:
+        number = F.xxhash64(*export.columns)
+    return number.alias("tie_breaker")
+
+
+def deliveries(
+    export: DataFrame,
+    since: date | None = DEFAULTS.start_date,
+    through: date | None = None,
+    columns: Iterable[str] | None = None,
+) -> DataFrame:
+    """Every accepted row, repeats included, with its staged columns and its `tie_breaker`."""
+    return accepted_rows(export, since, through).select(*staged_columns(columns), tie_breaker(export))
+
+
 def best_copies(rows: DataFrame, then_by: Sequence[Column] = ()) -> DataFrame:
-    """Of each event's copies, the one from the latest shard, and there the one uploaded last.
+    """Of each event's `deliveries`, the one from the latest shard, and there the one uploaded last.
 
-    A hash of the content settles what `then_by` leaves tied, so that neither row order nor a retried
-    task changes the winner. Naming event_name in the key lets filters on it reach the scan.
+    Copies meet by their own columns, not by event_id. So filters on user, name or time reach the
+    scan, and the id is neither shuffled nor, if nothing reads it, computed.
     """
-    content = F.xxhash64(*(name for name in rows.columns if name in COLUMNS))
-    order = [F.desc("table_suffix"), F.desc_nulls_last("event_server_timestamp_offset_us"), *then_by, content]
-    return first_per_key(rows, ["event_id", "event_name"], order)
+    order = [*map(F.desc_nulls_last, DELIVERY_ORDER), *then_by, F.desc("tie_breaker")]
+    return with_event_id(first_per_key(rows, event_key(), order).drop("tie_breaker"))
 
 
 def stage_events(
@@ -137,8 +163,45 @@ def stage_events(
     through: date | None = None,
     columns: Iterable[str] | None = None,
 ) -> DataFrame:
-    """The staged events of the shards from `since` through `through`.
+    """The staged events of the shards from `since` through `through`; with `columns`, only these and the base."""
+    return best_copies(deliveries(export, since, through, columns))
+
+
+def stage_days(
+    export: DataFrame, first_day: date, since: date | None = DEFAULTS.start_date, through: date | None = None
+) -> DataFrame:
+    """Those rows of `stage_events` that are dated `first_day` or later.
+
+    No copy loses to one from an earlier shard. So staging can start at the first shard that has a
+    row of these days, which two narrow columns tell.
+    """
+    recent = accepted_rows(export, since, through).where(F.col("event_date") >= f"{first_day:%Y%m%d}")
+    first_shard = recent.agg(F.min(shard_date())).first()[0] or date.max
+    return stage_events(export, first_shard, through).where(F.col("event_date_dt") >= F.lit(first_day))
+
+
+def stage_versions(rows: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """The staged events as they stood on each of some ascending dates, from one pass over `deliveries`.
+
+    A row is its event's best copy from the date `staged_on` until a later delivery outdoes it on
+    the date `replaced_on`, which is null if none does.
+    """
+    staged_on = F.coalesce(*(F.when(F.col("table_suffix") <= f"{day:%Y%m%d}", F.lit(day)) for day in dates))
+    rows = rows.withColumn("staged_on", staged_on)
+    copy = F.struct(*(name for name in rows.columns if name not in (*IDENTITY, "tie_breaker")))
+    merit = F.struct(*DELIVERY_ORDER, "tie_breaker")
+    best = [F.max_by(copy, F.when(F.col("staged_on") == F.lit(day), merit)) for day in dates]
+    events = rows.groupBy(*event_key()).agg(F.array_compact(F.array(*best)).alias("versions"))
+    versions = events.select(*IDENTITY, F.col("versions.staged_on").alias("dates"), F.posexplode("versions"))
+    return with_event_id(versions.select(*IDENTITY, "col.*", F.get("dates", F.col("pos") + 1).alias("replaced_on")))
+
+
+def improving_copies(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The `best_copies` of some deliveries, less those of which `stored` holds a copy as good or better.
 
-    With `columns`, only these and the base columns are read and shuffled.
+    Stored copies compete with their base columns alone, in the shuffle that is needed anyway.
     """
-    return best_copies(accepted_rows(export, since, through).select(staged_columns(columns)))
+    since = rows.agg(F.min("event_timestamp_utc")).scalar()
+    rivals = stored.where(F.col("event_timestamp_utc") >= since).select(*BASE_COLUMNS, F.lit(True).alias("is_stored"))
+    winners = best_copies(rows.unionByName(rivals, allowMissingColumns=True), then_by=[F.desc_nulls_last("is_stored")])
+    return winners.where(F.col("is_stored").isNull()).drop("is_stored")

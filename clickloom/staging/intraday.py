@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.numbers import total
-from clickloom.staging.events import stage_events
+from clickloom.staging.events import COLUMNS, stage_events
 
 
 def with_intraday(daily: DataFrame, intraday_export: DataFrame) -> DataFrame:
@@ -15,9 +15,11 @@ def with_intraday(daily: DataFrame, intraday_export: DataFrame) -> DataFrame:
     The result has the staged columns that `daily` has, and each row's origin.
     """
     reached = F.coalesce(daily.agg(F.max("table_suffix")).scalar(), F.lit(""))
-    provisional = stage_events(intraday_export.where(F.col("table_suffix") > reached), columns=daily.columns)
+    columns = [name for name in daily.columns if name in COLUMNS]
+    provisional = stage_events(intraday_export.where(F.col("table_suffix") > reached), columns=columns)
     unseen = provisional.join(daily, "event_id", "left_anti")
-    return daily.withColumn("origin", F.lit("daily")).unionByName(unseen.withColumn("origin", F.lit("intraday")))
+    final = daily.select(*provisional.columns, F.lit("daily").alias("origin"))
+    return final.unionByName(unseen.withColumn("origin", F.lit("intraday")))
 
 
 def reconcile(daily: DataFrame, intraday: DataFrame) -> DataFrame:

@@ -6,13 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.keys import surrogate_key
-from clickloom.functions.params import param_slot
 from clickloom.sources import schemas
 
 _OTHER_TIMES = ("event_previous_timestamp_utc", "event_server_timestamp_utc", "user_first_touch_timestamp_utc")
 
 # The staged columns that `stage_items` reads, beyond the base columns.
-ITEM_INPUTS = ("items", "event_params", "param_transaction_id", *_OTHER_TIMES)
+ITEM_INPUTS = ("items", "param_transaction_id", "param_currency_code", *_OTHER_TIMES)
 
 CATEGORY_COLUMNS = ("item_category", "item_category2", "item_category3", "item_category4", "item_category5")
 
@@ -55,5 +54,5 @@ def stage_items(events: DataFrame) -> DataFrame:
     """Every item of every staged event, keyed by event_id and its position in the list, from 0."""
     context = ("user_pseudo_id", "event_name", "event_date_dt", "event_timestamp_utc", *_OTHER_TIMES)
     params = ("param_transaction_id", "param_currency")
-    items = unnest_items(events.withColumn("param_currency", param_slot("currency", "string")), *context, *params)
+    items = unnest_items(events.withColumn("param_currency", F.col("param_currency_code")), *context, *params)
     return items.select(*_KEYS, *context, *_FIELDS, *params)

@@ -2,26 +2,43 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickloom.functions.events import is_event
 from clickloom.session import materialize
 from clickloom.sources.export import Sources
-from clickloom.staging.events import stage_events
+from clickloom.staging.events import deliveries, stage_events, stage_versions
 
 
-def staged(
-    spark: SparkSession, source: str, *columns: str, only: tuple[str, ...] = (), through: date | None = None
-) -> DataFrame:
-    """The base columns and `columns` of the staged events, or of those named in `only`; for one reader."""
+def _export(spark: SparkSession, source: str, only: tuple[str, ...]) -> DataFrame:
     export = Sources(spark, source).raw_events
-    return stage_events(export.where(is_event(*only)) if only else export, through=through, columns=columns)
+    return export.where(is_event(*only)) if only else export
+
+
+def staged(spark: SparkSession, source: str, *columns: str, only: tuple[str, ...] = ()) -> DataFrame:
+    """The base columns and `columns` of the staged events, or of those named in `only`; for one reader."""
+    return stage_events(_export(spark, source, only), columns=columns)
 
 
-def staged_once(
-    spark: SparkSession, source: str, *columns: str, only: tuple[str, ...] = (), through: date | None = None
-) -> DataFrame:
+def staged_once(spark: SparkSession, source: str, *columns: str, only: tuple[str, ...] = ()) -> DataFrame:
     """As `staged`, but stored first, so that several readers parse and deduplicate the export once."""
-    return materialize(staged(spark, source, *columns, only=only, through=through), "staged")
+    return materialize(staged(spark, source, *columns, only=only), "staged")
+
+
+def staged_on_dates(
+    spark: SparkSession, source: str, dates: Sequence[date], *columns: str, only: tuple[str, ...] = ()
+) -> dict[date, DataFrame]:
+    """As `staged_once`, for each of the dates in order, each seeing only the shards through its own day."""
+    dates = sorted(set(dates))
+    rows = deliveries(_export(spark, source, only), through=dates[-1], columns=columns)
+    versions = materialize(stage_versions(rows, dates), "staged")
+
+    def as_of(day: date) -> DataFrame:
+        replaced = (F.col("replaced_on") <= F.lit(day)).eqNullSafe(True)
+        return versions.where((F.col("staged_on") <= F.lit(day)) & ~replaced).drop("staged_on", "replaced_on")
+
+    return {day: as_of(day) for day in dates}

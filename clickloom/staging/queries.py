@@ -11,7 +11,7 @@ from clickloom.functions.keys import surrogate_key
 from clickloom.functions.params import list_length
 from clickloom.session import checkpoint
 from clickloom.sources.export import Sources
-from clickloom.sources.tables import Layout, output_table
+from clickloom.sources.tables import Layout, store
 from clickloom.staging import intraday, pivots
 from clickloom.staging.events import COLUMNS, LAYOUT, NESTED_COLUMNS, stage_events
 from clickloom.staging.items import ITEM_INPUTS, stage_items
@@ -89,7 +89,7 @@ def user_sample_export(spark: SparkSession, source: str, share: float = 0.1, tar
     """Store the complete staged histories of a share of the users, and list who is in the sample."""
     # Copies of an event share their user, so sampling first spares staging most of the rows.
     sample = stage_events(sample_users(Sources(spark, source).raw_events, share))
-    stored = output_table(spark, target, "sampled_events", Layout(cluster_by=LAYOUT.cluster_by)).replace(sample)
+    stored = store(sample, target, "sampled_events", Layout(cluster_by=LAYOUT.cluster_by))
     return stored.groupBy("user_pseudo_id", surrogate_key("user_pseudo_id").alias("user_key")).agg(
         F.count("*").alias("events"),
         F.count_distinct("ga_session_id").alias("sessions"),

@@ -9,7 +9,7 @@ select event_id, event_date_dt, event_timestamp_utc,
     param(ga_session_number).int_value as ga_session_number,
     coalesce(param(engagement_time_msec).int_value, round(param(engagement_time_msec).double_value)::bigint)
         as engagement_time_msec,
-    param(transaction_id).string_value as param_transaction_id,
+    param(transaction_id).string_value as param_transaction_id, param(currency).string_value as param_currency_code,
     param_text(currency) as param_currency, param_text(coupon) as param_coupon,
     param_text(affiliation) as param_affiliation, param_text(shipping_tier) as param_shipping_tier,
     param_text(campaign) as traffic_campaign, param_text(content) as traffic_content, param_text(term) as traffic_term,

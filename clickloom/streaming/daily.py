@@ -4,16 +4,27 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.functions.events import CONVERSION_EVENTS, SESSION, event_order, has_user, in_session, is_event
-from clickloom.functions.times import DAY, micros, micros_between, seconds_between, shifted, time_slot, utc_date
+from clickloom.functions.times import (
+    DAY,
+    SECOND,
+    WEEK,
+    micros,
+    micros_between,
+    seconds_between,
+    shifted,
+    time_slot,
+    utc_date,
+    week_start,
+)
 from clickloom.operators.joins import asof_join, lookup
 from clickloom.settings import DEFAULTS
 from clickloom.sources import schemas
-from clickloom.sources.export import daily_shards
+from clickloom.sources.export import daily_shards, shard_date
 from clickloom.sources.tables import Layout, Table
 from clickloom.staging import events as staging
 from clickloom.streaming.runtime import Feed, Ledger, is_applied, time_span
@@ -21,9 +32,12 @@ from clickloom.streaming.runtime import Feed, Ledger, is_applied, time_span
 _TIME = "event_timestamp_utc"
 _EPOCH = date(1970, 1, 1)
 
+# Live sessions are partitioned by the week of their id, counted in a cycle of this length.
+_ID_WEEKS = 256
+
 
 def _accepted(feed: Feed, start_date: date, *columns: str) -> DataFrame:
-    return staging.accepted_rows(feed.rows(), start_date).select(staging.staged_columns(columns))
+    return staging.with_event_id(staging.accepted_rows(feed.rows(), start_date).select(staging.staged_columns(columns)))
 
 
 def staged_table(feed: Feed) -> Table:
@@ -31,25 +45,33 @@ def staged_table(feed: Feed) -> Table:
 
 
 def quarantine_table(feed: Feed) -> Table:
-    return feed.table("quarantined_events", Layout(partition_by="batch"))
+    return feed.table("quarantined_events", Layout(partition_by="shard_month", cluster_by=("table_suffix",)))
 
 
 def stage_continuously(feed: Feed, start_date: date = DEFAULTS.start_date) -> StreamingQuery:
     """Keep the best copy of each event in `staged_table`, and rows without a readable date in quarantine."""
+    arriving, table, quarantine = feed.rows(), staged_table(feed), quarantine_table(feed)
     unreadable = F.when(staging.event_day().isNull(), F.struct(*schemas.EVENTS.names)).alias("unreadable")
-    stream = daily_shards(feed.rows(), start_date).select(*staging.staged_columns(), unreadable)
+    columns = [*staging.staged_columns(), staging.tie_breaker(arriving), unreadable]
 
     def apply(rows: DataFrame, batch: int) -> None:
-        rejected = rows.where(F.col("event_date_dt").isNull()).select("unreadable.*", F.lit(batch).cast("long").alias("batch"))
-        quarantine_table(feed).replace_partitions(rejected)
-        events = staging.best_copies(rows.where(F.col("event_date_dt").isNotNull()).drop("unreadable"))
-        staged_table(feed).merge(events, resolve=staging.best_copies)
+        dated = F.col("event_date_dt").isNotNull()
+        if not is_applied(quarantine, batch):
+            rejected = rows.where(~dated).select("unreadable.*")
+            quarantine.append(rejected.withColumn("shard_month", F.trunc(shard_date(), "month")), batch=batch)
+        copies = rows.where(dated).drop("unreadable")
+        table.merge(staging.improving_copies(copies, table.read()) if table.exists() else staging.best_copies(copies))
 
-    return feed.start("stg_events", stream, apply)
+    return feed.start("stg_events", daily_shards(arriving, start_date).select(columns), apply)
 
 
 def sessions_table(feed: Feed) -> Table:
-    return feed.table("live_sessions", Layout(SESSION, "session_start_date", ("user_pseudo_id",)))
+    return feed.table("live_sessions", Layout((*SESSION, "id_week"), "id_week", ("user_pseudo_id",)))
+
+
+def _id_week() -> Column:
+    """Session ids are start times in seconds, so a batch touches few of these. Any other id is right too."""
+    return F.pmod(F.floor(F.col("ga_session_id") / (WEEK // SECOND)), F.lit(_ID_WEEKS)).alias("id_week")
 
 
 def track_sessions(feed: Feed, start_date: date = DEFAULTS.start_date) -> StreamingQuery:
@@ -68,8 +90,7 @@ def track_sessions(feed: Feed, start_date: date = DEFAULTS.start_date) -> Stream
     def apply(rows: DataFrame, batch: int) -> None:
         if is_applied(table, batch):
             return
-        earliest, _ = time_span(rows) or (0, 0)
-        fresh = ledger.admit(rows.distinct(), batch, earliest)
+        fresh = ledger.admit(rows.distinct(), batch, time_span(rows))
         parts = fresh.select(
             *SESSION,
             event_order("event_name").alias("first_event"),
@@ -77,14 +98,15 @@ def track_sessions(feed: Feed, start_date: date = DEFAULTS.start_date) -> Stream
             *(counted.cast("long").alias(name) for name, counted in counts.items()),
         )
         if table.exists():
-            stored = lookup(table.read(), fresh.select(*SESSION).distinct(), SESSION, "left_semi")
+            weeks = [week for (week,) in fresh.select(_id_week()).distinct().collect()]
+            stored = lookup(table.read(weeks), fresh.select(*SESSION).distinct(), SESSION, "left_semi")
             parts = parts.unionByName(stored.select(parts.columns))
         sessions = parts.groupBy(*SESSION).agg(
             F.min("first_event").alias("first_event"),
             F.max("last_event").alias("last_event"),
             *(F.sum(name).alias(name) for name in counts),
         )
-        table.merge(sessions.withColumn("session_start_date", utc_date(f"first_event.{_TIME}")), batch=batch)
+        table.merge(sessions.select("*", _id_week()), batch=batch)
 
     return feed.start("live_sessions", stream, apply)
 
@@ -106,8 +128,8 @@ def session_figures(sessions: DataFrame) -> DataFrame:
 
 
 def refunds_table(feed: Feed) -> Table:
-    """Matched pairs never change, so each batch adds a partition and rewrites nothing."""
-    return feed.table("order_refunds", Layout(partition_by="batch", cluster_by=("refund_ts",)))
+    """Matched pairs never change, so each batch only appends."""
+    return feed.table("order_refunds", Layout(partition_by="refund_week", cluster_by=("refund_ts",)))
 
 
 def match_refunds(
@@ -124,7 +146,7 @@ def match_refunds(
         .where(is_event("purchase", "refund") & (transaction != ""))
         .select("event_id", "event_name", _TIME, transaction.alias("transaction_id"))
     )
-    ledger = Ledger(feed, "order_events")
+    ledger, table = Ledger(feed, "order_events"), refunds_table(feed)
 
     def side(events: DataFrame, name: str) -> DataFrame:
         return events.where(is_event(name)).select(
@@ -135,29 +157,30 @@ def match_refunds(
         )
 
     def apply(rows: DataFrame, batch: int) -> None:
-        earliest, _ = time_span(rows) or (0, 0)
+        if is_applied(table, batch):
+            return
+        earliest, latest = time_span(rows)
         distinct = rows.groupBy("event_id", "event_name", _TIME).agg(F.min("transaction_id").alias("transaction_id"))
-        touched = ledger.admit(distinct, batch, earliest).select("transaction_id").distinct()
-        known = lookup(ledger.since(earliest - reach), touched, ["transaction_id"], "left_semi")
+        touched = ledger.admit(distinct, batch, (earliest, latest)).select("transaction_id").distinct()
+        known = lookup(ledger.between(earliest - reach, latest + reach), touched, ["transaction_id"], "left_semi")
         days = F.sequence(time_slot(shifted("refund_ts", -reach), DAY), time_slot("refund_ts", DAY))
         pairs = (
             side(known, "purchase")
             .withColumn("day", time_slot("purchase_ts", DAY))
             .join(side(known, "refund").withColumn("day", F.explode(days)), ["transaction_id", "day"])
-            .withColumn("batch", F.greatest("purchase_batch", "refund_batch"))
-            .where((F.col("batch") == batch) & micros_between("purchase_ts", "refund_ts").between(0, reach))
-        )
-        refunds_table(feed).replace_partitions(
-            pairs.select(
+            .where(F.greatest("purchase_batch", "refund_batch") == batch)
+            .where(micros_between("purchase_ts", "refund_ts").between(0, reach))
+            .select(
                 "purchase_event_id",
                 "refund_event_id",
                 "transaction_id",
                 "purchase_ts",
                 "refund_ts",
                 seconds_between("purchase_ts", "refund_ts").alias("lag_seconds"),
-                "batch",
+                week_start(utc_date("refund_ts")).alias("refund_week"),
             )
         )
+        table.append(pairs, batch=batch)
 
     return feed.start("order_refunds", stream, apply)
 
@@ -180,12 +203,12 @@ def alert_on_checkouts(
 
     def apply(rows: DataFrame, batch: int) -> None:
         stored_clock = table.labels().get("clock")
-        earliest, latest = time_span(rows) or (stored_clock or 0,) * 2
+        span = earliest, latest = time_span(rows, default=stored_clock or 0)
         clocks = [latest] if stored_clock is None else [latest, stored_clock]
-        ledger.admit(rows.where(is_event("begin_checkout", "purchase") & has_user()).distinct(), batch, earliest)
+        ledger.admit(rows.where(is_event("begin_checkout", "purchase") & has_user()).distinct(), batch, span)
 
         first_day = (min(earliest, *clocks) - wait) // DAY
-        events = ledger.since(first_day * DAY)
+        events = ledger.between(first_day * DAY, max(clocks))
         checkouts = events.where(is_event("begin_checkout")).select(
             "event_id", *SESSION, F.col(_TIME).alias("checkout_ts"), shifted(_TIME, wait).alias("deadline_ts")
         )

@@ -18,7 +18,7 @@ from clickloom.marts.behavior import INACTIVITY
 from clickloom.operators.joins import lookup
 from clickloom.operators.sessions import activity_slots, close_sessions
 from clickloom.sources.tables import Layout, Table
-from clickloom.staging.events import staged_columns
+from clickloom.staging.events import staged_columns, with_event_id
 from clickloom.streaming.runtime import Feed, is_applied, time_span
 
 _USER, _TIME = "user_pseudo_id", "event_timestamp_utc"
@@ -30,7 +30,8 @@ def _once(stream: DataFrame, time: str, lateness: str | None) -> DataFrame:
 
 
 def _events(feed: Feed) -> DataFrame:
-    return feed.rows().select(staged_columns(())).select("event_id", "event_name", _TIME, _USER, "ga_session_id")
+    events = with_event_id(feed.rows().select(staged_columns(())))
+    return events.select("event_id", "event_name", _TIME, _USER, "ga_session_id")
 
 
 def _keep_windows(feed: Feed, name: str, windows: DataFrame, table: Table) -> StreamingQuery:
@@ -45,7 +46,7 @@ def _keep_windows(feed: Feed, name: str, windows: DataFrame, table: Table) -> St
 
 
 def hourly_table(feed: Feed) -> Table:
-    return feed.table("hourly_events", Layout(("window_start", "event_name"), "window_date", fixed_time="window_start"))
+    return feed.table("hourly_events", Layout(("window_date", "window_start", "event_name"), "window_date"))
 
 
 def count_hourly(feed: Feed, lateness: str | None = None) -> StreamingQuery:
@@ -63,7 +64,7 @@ def count_hourly(feed: Feed, lateness: str | None = None) -> StreamingQuery:
 
 
 def active_table(feed: Feed) -> Table:
-    return feed.table("active_users", Layout(("window_start",), "window_date", fixed_time="window_start"))
+    return feed.table("active_users", Layout(("window_date", "window_start"), "window_date"))
 
 
 def count_active_users(feed: Feed, lateness: str | None = None) -> StreamingQuery:
@@ -87,7 +88,7 @@ def count_active_users(feed: Feed, lateness: str | None = None) -> StreamingQuer
 
 
 def visits_table(feed: Feed) -> Table:
-    return feed.table("live_gap_sessions", Layout((_USER, "start_ts"), "start_date", (_USER,), fixed_time="start_ts"))
+    return feed.table("live_gap_sessions", Layout((_USER, "start_date", "start_ts"), "start_date", (_USER,)))
 
 
 def track_gap_sessions(feed: Feed, inactivity: timedelta = INACTIVITY, lateness: str | None = None) -> StreamingQuery:
@@ -110,10 +111,10 @@ def track_gap_sessions(feed: Feed, inactivity: timedelta = INACTIVITY, lateness:
             return
         nearby = None
         if table.exists():
-            earliest, _ = time_span(rows, "start_ts") or (0, 0)
+            earliest, _ = time_span(rows, "start_ts")
             recent = table.read().where(F.col("end_ts") >= F.timestamp_micros(F.lit(earliest - gap)))
-            nearby = lookup(recent, rows.select(_USER).distinct(), [_USER], "left_semi").select(rows.columns)
-            rows = rows.unionByName(nearby)
+            nearby = lookup(recent, rows.select(_USER).distinct(), [_USER], "left_semi")
+            rows = rows.unionByName(nearby.select(rows.columns))
         sessions = close_sessions(activity_slots(rows, _USER, gap, counts), _USER, counts).drop("session_index")
         table.merge(sessions.withColumn("start_date", utc_date("start_ts")), retired=nearby, batch=batch)
 

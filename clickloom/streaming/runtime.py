@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clickloom.functions.times import WEEK, time_slot
 from clickloom.session import configure, held
 from clickloom.sources import schemas
 from clickloom.sources.tables import Layout, Table
 
+_TIME = "event_timestamp_utc"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -63,31 +65,35 @@ class Feed:
 
 
 class Ledger:
-    """The events that a job has taken in, each once, under the batch that first brought it.
+    """The events that a job has taken in, each once, with the batch that first brought it.
 
-    For a stream over all of history this takes the place of Spark's state store: it is plain
-    Parquet in time order, of which a batch reads only the part from its own earliest event on.
+    For a stream over all of history this takes the place of Spark's state store, which would have to
+    keep every id for ever. It is plain Parquet by week, of which a batch reads only its own time span.
     """
 
     def __init__(self, feed: Feed, name: str):
-        self.table = feed.table(name, Layout(partition_by="batch", cluster_by=("event_timestamp_utc",)))
-
-    def admit(self, events: DataFrame, batch: int, earliest: int) -> DataFrame:
-        """Record and return those of the distinct events that no earlier batch has brought."""
-        if self.table.exists():
-            events = events.join(self.since(earliest).where(F.col("batch") < batch), "event_id", "left_anti")
-        self.table.replace_partitions(events.withColumn("batch", F.lit(batch).cast("long")))
-        return self.table.read([batch])
-
-    def since(self, micros: int) -> DataFrame:
-        """The recorded events from an instant on."""
-        return self.table.read().where(F.col("event_timestamp_utc") >= F.timestamp_micros(F.lit(micros)))
-
-
-def time_span(rows: DataFrame, time: str = "event_timestamp_utc") -> tuple[int, int] | None:
-    """The least and greatest time of some rows in microseconds; None if there are no rows."""
+        self.table = feed.table(name, Layout(partition_by="week", cluster_by=(_TIME,)))
+
+    def admit(self, events: DataFrame, batch: int, span: tuple[int, int]) -> DataFrame:
+        """Record and return those of the distinct events within `span` that no earlier batch has brought."""
+        if not is_applied(self.table, batch):
+            if self.table.exists():
+                events = events.join(self.between(*span), "event_id", "left_anti")
+            entries = events.withColumns({"batch": F.lit(batch).cast("long"), "week": time_slot(_TIME, WEEK)})
+            self.table.append(entries, batch=batch)
+        return self.between(*span).where(F.col("batch") == batch)
+
+    def between(self, first: int, last: int) -> DataFrame:
+        """The recorded events from one instant through another, both in microseconds."""
+        weeks = [week for week in self.table.partitions() if first // WEEK <= int(week) <= last // WEEK]
+        start, end = F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))
+        return self.table.read(weeks).where(F.col(_TIME).between(start, end))
+
+
+def time_span(rows: DataFrame, time: str = _TIME, default: int = 0) -> tuple[int, int]:
+    """The least and greatest time of some rows in microseconds; both are `default` if there are no rows."""
     earliest, latest = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
-    return None if earliest is None else (earliest, latest)
+    return (default, default) if earliest is None else (earliest, latest)
 
 
 def is_applied(table: Table, batch: int) -> bool:
