@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clickloom.functions import channels, named
 from clickloom.functions.events import PLACEHOLDER_ACCOUNTS, event_order, has_user, is_event, latest_filled, seen_span
 from clickloom.functions.keys import DEVICE_PARTS, GEO_PARTS, TRAFFIC_PARTS, natural_key, surrogate_key
-from clickloom.functions.text import capitalised, cleaned, non_empty
+from clickloom.functions.text import capitalised, non_empty
 from clickloom.functions.times import each_day, fiscal_calendar, instant, utc_date, week_start
 from clickloom.functions.urls import canonical_page
 from clickloom.settings import DEFAULTS
@@ -27,9 +27,8 @@ BROWSER_FAMILIES = {
     "safari": "safari",
 }
 
-# How the export writes a true flag, and an unknown place.
+# How the export writes a true flag.
 TRUE_FLAGS = ("true", "1", "yes")
-UNKNOWN_PLACES = ("", "(not set)")
 
 # The staged columns that each dimension reads, beyond the base columns.
 DEVICE_INPUTS = (
@@ -148,20 +147,6 @@ def dim_geo(events: DataFrame) -> DataFrame:
     return places.select(*GEO_PARTS, surrogate_key(*GEO_PARTS).alias("geo_key"), *attributes)
 
 
-def geo_labels(geo: DataFrame, union_members: DataFrame) -> DataFrame:
-    """Display names, precision and union membership for each row of `dim_geo`."""
-    known = {part: ~F.col(part).isin(*UNKNOWN_PLACES) for part in GEO_PARTS}
-    members = union_members.select(cleaned("country").alias("country"), F.lit(True).alias("listed")).distinct()
-    finest_known = [F.when(known[part], part) for part in reversed(GEO_PARTS)]
-    return geo.join(members, "country", "left").select(
-        *GEO_PARTS,
-        "geo_key",
-        *(F.when(known[part], capitalised(part)).alias(f"{part}_display") for part in GEO_PARTS),
-        F.coalesce(*finest_known, F.lit("unknown")).alias("geo_scope"),
-        (known["country"] & F.col("listed").isNotNull()).alias("is_eu_member"),
-    )
-
-
 def dim_items(items: DataFrame, as_of: datetime, active_days: int = DEFAULTS.items_active_days) -> DataFrame:
     """One row per product id, name and variant, with each attribute's latest filled value."""
     order = event_order("item_index")

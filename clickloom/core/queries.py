@@ -11,7 +11,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.core import activity, dimensions, history, orders
+from clickloom.core import activity, dimensions, history, labels, orders
 from clickloom.core.layouts import LAYOUTS
 from clickloom.core.loading import load_order_events, load_orders, load_pageviews, load_sessions, product_attributes
 from clickloom.settings import DEFAULTS
@@ -53,6 +53,11 @@ def dim_device(spark: SparkSession, source: str, target: str | None = None) -> D
     return _store("dim_device", dimensions.dim_device(staged(spark, source, *dimensions.DEVICE_INPUTS)), target)
 
 
+def dim_device_labels(spark: SparkSession, source: str) -> DataFrame:
+    """Coarse system and browser families, and a language tag, for the device dimension."""
+    return labels.device_labels(dimensions.dim_device(staged(spark, source, *dimensions.DEVICE_INPUTS)))
+
+
 def dim_geo(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """The geography dimension, one row per country, region and city."""
     return _store("dim_geo", dimensions.dim_geo(staged(spark, source, *dimensions.GEO_INPUTS)), target)
@@ -61,7 +66,7 @@ def dim_geo(spark: SparkSession, source: str, target: str | None = None) -> Data
 def dim_geo_labels(spark: SparkSession, source: str) -> DataFrame:
     """Display names, precision and union membership for the geography dimension."""
     geo = dimensions.dim_geo(staged(spark, source, *dimensions.GEO_INPUTS))
-    return dimensions.geo_labels(geo, Sources(spark, source).eu_countries)
+    return labels.geo_labels(geo, Sources(spark, source).eu_countries)
 
 
 def dim_items(
@@ -76,6 +81,11 @@ def dim_items(
     return _store("dim_items", dimensions.dim_items(items, as_of, active_days), target)
 
 
+def dim_items_labels(spark: SparkSession, source: str) -> DataFrame:
+    """Normalised names, brands and variants, and category paths, for the product dimension."""
+    return labels.item_labels(product_attributes(staged(spark, source, "items")))
+
+
 def dim_page(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """The page dimension: each canonical page with its latest title and its number of views."""
     return _store("dim_page", dimensions.dim_page(staged(spark, source, *dimensions.PAGE_INPUTS)), target)

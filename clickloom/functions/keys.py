@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,11 +50,15 @@ def conformed_key(parts: dict[str, str]) -> Column:
 
 def foreign_keys(day: ColumnOrName) -> list[Column]:
     """The six keys that every fact has, from staged event columns and the fact's own date."""
-    return [
-        surrogate_key(day).alias("date_key"),
+    return [surrogate_key(day).alias("date_key"), *_event_keys()]
+
+
+@cache
+def _event_keys() -> tuple[Column, ...]:
+    return (
         surrogate_key("user_pseudo_id").alias("user_key"),
         surrogate_key("user_pseudo_id", "ga_session_id").alias("session_key"),
         conformed_key(DEVICE_PARTS).alias("device_key"),
         conformed_key(GEO_PARTS).alias("geo_key"),
         conformed_key(TRAFFIC_PARTS).alias("traffic_key"),
-    ]
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 
 from clickloom.sources.files import Folder
 
+_NOTE = "published.json"
+
 
 def fit_classifier(examples: DataFrame, features: Sequence[str], outcome: str, penalty: float) -> PipelineModel:
     """Fit `outcome` from `features`, with an L2 penalty as strong as that many examples.
@@ -29,11 +32,16 @@ def fit_classifier(examples: DataFrame, features: Sequence[str], outcome: str, p
 
 
 def stored_classifier(spark: SparkSession, path: str, train: Callable[[], PipelineModel]) -> PipelineModel:
-    """The model stored at `path`. If there is none yet, it is trained and stored first."""
-    if Folder(spark, path).names():
-        return PipelineModel.load(path)
-    model = train()
-    model.save(path)
+    """The model stored under `path`. If there is none yet, it is trained and stored first.
+
+    A note that is written last names the model's folder, so a half-saved model is never loaded.
+    """
+    folder = Folder(spark, path)
+    if _NOTE in folder.names():
+        return PipelineModel.load(f"{path}/{folder.read_json(_NOTE)['model']}")
+    model, name = train(), f"model-{uuid.uuid4().hex}"
+    model.save(f"{path}/{name}")
+    folder.create_json(_NOTE, {"model": name})
     return model
 
 

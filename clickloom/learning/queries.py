@@ -39,8 +39,9 @@ def purchase_propensity_model(
 ) -> DataFrame:
     """The chance of a purchase in each session from `cutoff` on, learnt from the events before it."""
     sessions = checkpoint(propensity.session_features(staged_once(spark, source, *propensity.INPUTS)))
-    path = _model_path(spark, target, "purchase_propensity")
-    return propensity.score(stored_classifier(spark, path, lambda: propensity.train(sessions, cutoff)), sessions, cutoff)
+    path = _model_path(spark, target, f"purchase_propensity/{cutoff:%Y%m%dT%H%M%S}")
+    model = stored_classifier(spark, path, lambda: propensity.train(sessions, cutoff))
+    return propensity.score(model, sessions, cutoff)
 
 
 def user_churn_model(
@@ -48,8 +49,8 @@ def user_churn_model(
 ) -> DataFrame:
     """The chance that each user of the four weeks through `cutoff` stays away for the next two."""
     days = checkpoint(churn.user_days(staged(spark, source, "user_id")))
-    model = stored_classifier(spark, _model_path(spark, target, "user_churn"), lambda: churn.train(days, cutoff))
-    return churn.score(model, days, cutoff)
+    path = _model_path(spark, target, f"user_churn/{cutoff:%Y%m%d}")
+    return churn.score(stored_classifier(spark, path, lambda: churn.train(days, cutoff)), days, cutoff)
 
 
 def user_behavior_segments(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

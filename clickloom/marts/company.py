@@ -1,11 +1,14 @@
-"""Cross-functional figures. Amounts are summed as sent, without converting currencies."""
+"""Cross-functional figures. Except in `revenue_in_usd`, amounts are summed as sent, whatever their currency."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickloom.core.orders import order_events
+from clickloom.functions.events import event_order, is_event
 from clickloom.functions.numbers import money, or_zero
+from clickloom.functions.text import cleaned
 from clickloom.functions.times import fiscal_calendar
 from clickloom.operators.calendar import with_all_days
 from clickloom.operators.joins import lookup
@@ -83,3 +86,29 @@ def fiscal_revenue(orders: DataFrame, start_month: int) -> DataFrame:
         F.sum("revenue").over(along("fiscal_year")).alias("year_to_date"),
         F.lag("revenue").over(along(F.weekday("date"))).alias("revenue_week_before"),
     )
+
+
+def revenue_in_usd(orders: DataFrame, events: DataFrame) -> DataFrame:
+    """Revenue per day and currency, converted at the rate that the day's own purchases imply.
+
+    The rate comes from the `rated_orders`, whose purchase event states both amounts. Without any it is null.
+    """
+    stated = (
+        order_events(events)
+        .where(is_event("purchase"))
+        .groupBy("transaction_id")
+        .agg(F.max_by("ecommerce_purchase_revenue_in_usd", event_order()).alias("usd"))
+    )
+    rated = F.col("usd").isNotNull() & (F.col("revenue") > 0)
+    days = (
+        orders.join(stated, "transaction_id", "left")
+        .groupBy(F.col("order_date").alias("date"), F.upper(cleaned("currency")).alias("currency"))
+        .agg(
+            F.count("*").alias("orders"),
+            F.count_if(rated).alias("rated_orders"),
+            money(F.sum("revenue")).alias("revenue"),
+            money(F.sum("net_revenue")).alias("net_revenue"),
+            (F.sum(F.when(rated, F.col("usd"))) / F.sum(F.when(rated, F.col("revenue")))).alias("usd_rate"),
+        )
+    )
+    return days.withColumns({f"{name}_usd": F.col(name) * F.col("usd_rate") for name in ("revenue", "net_revenue")})

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.core import dimensions, orders
 from clickloom.core.loading import load_order_events, load_orders, load_pageviews, load_sessions
+from clickloom.core.orders import ORDER_EVENTS
 from clickloom.functions.events import SESSION
 from clickloom.functions.urls import canonical_page
 from clickloom.marts import attribution, audience, behavior, commerce, company, content, marketing, sketches
@@ -46,6 +47,12 @@ def fiscal_period_revenue(spark: SparkSession, source: str, fiscal_start_month:
     return company.fiscal_revenue(load_orders(spark, source), fiscal_start_month)
 
 
+def daily_revenue_usd(spark: SparkSession, source: str) -> DataFrame:
+    """Daily revenue per currency and in dollars, so that sales in different currencies can be added up."""
+    events = staged_once(spark, source, *orders.ORDER_INPUTS, "ecommerce_purchase_revenue_in_usd", only=ORDER_EVENTS)
+    return company.revenue_in_usd(orders.fact_order(events), events)
+
+
 def campaign_performance(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Sessions, engagement, conversions and revenue of each channel, source, medium and campaign."""
     campaigns = marketing.campaign_performance(load_sessions(spark, source))

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.core.labels import category_labels
 from clickloom.functions import named
 from clickloom.functions.events import event_order, has_user, is_event, latest_filled
-from clickloom.functions.text import cleaned, non_empty
+from clickloom.functions.text import cleaned
 from clickloom.functions.times import week_start
 from clickloom.functions.urls import page_key
 from clickloom.marts.marketing import with_channels
@@ -29,7 +30,7 @@ def daily_user_sketches(events: DataFrame) -> DataFrame:
     )
 
 
-def _user_sketch():
+def _user_sketch() -> Column:
     # A sketch ignores the empty string, so it is fed a hash of the id.
     return F.hll_sketch_agg(F.xxhash64("user_pseudo_id"), REGISTER_BITS)
 
@@ -49,14 +50,13 @@ def item_price_profile(items: DataFrame) -> DataFrame:
     """Each product's category path, and the median and 90th percentile of its observed prices."""
     order = event_order("item_index")
     products = items.groupBy("item_key").agg(
-        F.array_compact(F.array(*(latest_filled(name, order) for name in CATEGORY_COLUMNS))).alias("categories"),
+        *(latest_filled(name, order).alias(name) for name in CATEGORY_COLUMNS),
         F.count("item_price").alias("priced_rows"),
         F.percentile_approx("item_price", [0.5, 0.9], QUANTILE_ACCURACY).alias("prices"),
     )
     return products.select(
         "item_key",
-        non_empty(F.array_join("categories", " > ")).alias("category_path"),
-        F.try_element_at("categories", F.lit(-1)).alias("category_leaf"),
+        *category_labels(),
         "priced_rows",
         F.get("prices", 0).alias("p50_observed_price"),
         F.get("prices", 1).alias("p90_observed_price"),

@@ -12,7 +12,7 @@ from clickloom.session import BROADCAST_BYTES, checkpoint
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows to a table that has each key at most once. Null matches null.
+    """Join rows to a table that has each key at most once, or filter them by any table. Null matches null.
 
     Adaptive execution broadcasts the table if it measures it as small, and otherwise splits hot
     keys. It can only split a join that shuffles both sides itself, which a plain join to an

@@ -107,6 +107,7 @@ COMPANY_MARTS = {
     "daily_kpis": _derived(company.daily_kpis, "fact_sessions", "fact_order", "dim_user"),
     "revenue_cube": _derived(company.revenue_cube, "fact_order", "dim_traffic", "dim_device", "dim_geo"),
     "fiscal_period_revenue": Model(("fact_order",), _fiscal_revenue),
+    "daily_revenue_usd": _derived(company.revenue_in_usd, "fact_order", "stg_events"),
     "rolling_active_users": _derived(audience.rolling_active_users, "stg_events"),
 }
 

@@ -23,13 +23,14 @@ from clickloom.plans import incremental
 from clickloom.plans.drills import STOP_MESSAGE, StoppingWarehouse
 from clickloom.plans.models import STAR_SCHEMA
 from clickloom.plans.warehouse import RunFailed, Warehouse
+from clickloom.quality.audits import drift
 from clickloom.session import run_together, scratch_folder
 from clickloom.settings import DEFAULTS, Settings
 from clickloom.sources import archive
 from clickloom.sources.export import Sources
 from clickloom.sources.tables import Layout, output_table
 from clickloom.staging import events as staging
-from clickloom.staging.loading import staged_on_dates
+from clickloom.staging.loading import staged, staged_on_dates
 
 WEEKLY_RUNS = (date(2021, 3, 28), date(2021, 4, 4), date(2021, 4, 11))
 THREE_DAY_RUNS = (date(2021, 4, 5), date(2021, 4, 8), date(2021, 4, 11))
@@ -98,8 +99,7 @@ def warehouse_backfill(
 ) -> DataFrame:
     """Refresh staging in full from an earlier start, with the archived JSON shards, and compare by day."""
     sources, warehouse = Sources(spark, source), _warehouse(spark, target)
-    archived = output_table(spark, warehouse.path, "archived_events", archive.LAYOUT)
-    quarantine = output_table(spark, warehouse.path, "quarantined_lines", archive.LAYOUT)
+    archived, quarantine = archive.archive_tables(spark, warehouse.path)
     run_together(
         spark,
         lambda: warehouse.build(sources.raw_events, select=["stg_events"]),
@@ -325,3 +325,9 @@ def fact_event_schema_sync(
     recent = visible[run_date].where(incremental.within_lookback(run_date, DEFAULTS.event_lookback_days))
     table.merge(recent.select(*lasting, "platform", "geo_country"))
     return table.read()
+
+
+def lookback_drift_audit(spark: SparkSession, source: str, dates: Sequence[date] = THREE_DAY_RUNS) -> DataFrame:
+    """Per day, the events and corrections that came too late for the event fact's lookback."""
+    rebuilt = activity.fact_event(staged(spark, source, *activity.EVENT_INPUTS))
+    return drift(fact_event_incremental(spark, source, dates), rebuilt, LAYOUTS["fact_event"])

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from clickloom.plans import models
 from clickloom.plans.incremental import stamped
 from clickloom.plans.models import MODELS, STAR_SCHEMA, VIEWS, Run, stored_as
+from clickloom.quality import audits
 from clickloom.quality.checks import CheckStore
 from clickloom.quality.declared import WAREHOUSE_CHECKS
 from clickloom.session import configure
@@ -136,6 +137,11 @@ class Warehouse:
         self.update(export, run_date, select=[*STAR_SCHEMA, *marts])
         return self.test()
 
+    def drift(self, name: str) -> DataFrame:
+        """Per day, how far a fact's daily runs have fallen short of a full build from the stored staging."""
+        rebuilt = MODELS[name].build(None, *map(self._reader(), MODELS[name].needs))
+        return audits.drift(self.read(name), rebuilt, models.layout_of(name))
+
     def _reader(self) -> Reader:
         """Reads tables and views, listing each stored table's files only once."""
         stored, lock = cache(lambda name: self.table(name).read()), Lock()

@@ -16,8 +16,12 @@ from clickloom.operators.joins import lookup
 from clickloom.operators.picking import first_per_key
 from clickloom.sources import schemas
 from clickloom.sources.export import shard_date
+from clickloom.sources.tables import Layout
 from clickloom.staging.events import DELIVERY_ORDER, event_key, staged_columns, with_event_id
 
+# By default JSON cuts timestamps to milliseconds.
+_FULL_PRECISION = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"}
+
 
 def orphans(fact: DataFrame, parents: Mapping[str, tuple[str, DataFrame]]) -> DataFrame:
     """For each foreign key, given with its parent's name and rows, how many fact rows find a parent.
@@ -50,6 +54,25 @@ def orphans(fact: DataFrame, parents: Mapping[str, tuple[str, DataFrame]]) -> Da
     )
 
 
+def drift(stored: DataFrame, rebuilt: DataFrame, layout: Layout) -> DataFrame:
+    """Per day, the rows that an incremental table lacks, has outdated or has too many, against a full build.
+
+    Rows are compared by a digest of the columns that both sides have.
+    """
+    day, shared = layout.partition_by, [name for name in stored.columns if name in rebuilt.columns]
+    summary = F.struct(day, F.md5(F.to_json(F.struct(*shared), _FULL_PRECISION)).alias("digest"))
+    both = stored.select(*layout.key, summary.alias("found")).join(
+        rebuilt.select(*layout.key, summary.alias("expected")), list(layout.key), "full"
+    )
+    found, expected = F.col("found"), F.col("expected")
+    return both.groupBy(F.coalesce(expected, found)[day].alias(day)).agg(
+        F.count(expected).alias("expected_rows"),
+        F.count_if(found.isNull()).alias("missing_rows"),
+        F.count_if(found != expected).alias("stale_rows"),
+        F.count_if(expected.isNull()).alias("surplus_rows"),
+    )
+
+
 def repeated_events(accepted: DataFrame) -> DataFrame:
     """The events that were delivered more than once, and how many of their copies differ.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
@@ -36,6 +36,17 @@ SQL_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# Settings that can only be made when a session starts. The jobs are right without them too.
+STARTUP_SETTINGS = {
+    "spark.app.name": "clickloom",
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A daily run generates far more than the default 100 classes, and would compile many of them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line behind every column costs more than building the wide plans themselves.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _SHUFFLE_WIDTH = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -57,14 +68,9 @@ def widen_shuffles(spark: SparkSession, input_bytes: int) -> None:
         spark.conf.set(_SHUFFLE_WIDTH, needed)
 
 
-def start_session(app_name: str = "clickloom") -> SparkSession:
-    """A configured session; master, memory and the shared folder come from spark-submit."""
-    builder = (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-    )
-    return configure(builder.getOrCreate())
+def start_session(options: Mapping[str, str] | None = None) -> SparkSession:
+    """A configured session. Master, memory and the shared folder come from spark-submit or from `options`."""
+    return configure(SparkSession.builder.config(map=STARTUP_SETTINGS | dict(options or {})).getOrCreate())
 
 
 def shared_folder(spark: SparkSession) -> str:

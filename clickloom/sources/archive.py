@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
@@ -10,9 +10,9 @@ from clickloom.functions.text import non_empty
 from clickloom.functions.times import compact_date
 from clickloom.session import materialize, run_together
 from clickloom.sources import schemas
-from clickloom.sources.tables import Layout, Table
+from clickloom.sources.tables import Layout, Table, output_table
 
-LAYOUT = Layout(key=("line_id",), partition_by="table_suffix")
+LAYOUT = Layout(key=("table_suffix", "line_id"), partition_by="table_suffix")
 
 _FIELDS = [field for field in schemas.EVENTS if field.name != "table_suffix"]
 
@@ -21,7 +21,27 @@ _LINE_SCHEMA = StructType(
     [StructField(field.name, VariantType()) if field.name == "event_date" else field for field in _FIELDS]
 ).add("_unreadable", StringType())
 
-_STRICT_JSON = {"columnNameOfCorruptRecord": "_unreadable", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "columnNameOfCorruptRecord": "_unreadable",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
+
+
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the files `events_yyyyMMdd/*` under a folder, compressed or not.
+
+    A line's id follows from its file's name and its text, so it is the same at every load.
+    """
+    file_name = F.regexp_extract("_metadata.file_path", "[^/]+/[^/]+$", 0)
+    return spark.read.text(f"{folder}/events_*").select(
+        F.xxhash64(file_name, "value").alias("line_id"), file_name.alias("file_name"), F.col("value").alias("line")
+    )
+
+
+def archive_tables(spark: SparkSession, target: str | None) -> tuple[Table, Table]:
+    """The tables of the loaded lines and of those set aside."""
+    return tuple(output_table(spark, target, name, LAYOUT) for name in ("archived_events", "quarantined_lines"))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -25,6 +25,10 @@ def read_export(spark: SparkSession, path: str, schema: StructType = schemas.EVE
     return rows
 
 
+def is_sharded(spark: SparkSession, path: str) -> bool:
+    return any(name.startswith("table_suffix=") for name in Folder(spark, path).names())
+
+
 def write_shards(export: DataFrame, path: str) -> None:
     """Lay an export out as one folder per shard, so that readers can skip shards unopened."""
     export.hint("rebalance", "table_suffix").write.partitionBy("table_suffix").parquet(path)

@@ -11,36 +11,35 @@ from clickloom.functions.params import list_length
 from clickloom.session import scratch_folder
 from clickloom.settings import DEFAULTS
 from clickloom.sources import archive
-from clickloom.sources.export import Sources, daily_shards, read_export, shard_date, write_shards
-from clickloom.sources.tables import output_table
+from clickloom.sources.export import Sources, daily_shards, is_sharded, read_export, shard_date, write_shards
 from clickloom.staging.events import event_day, session_id
 
 
-def shard_profile(spark: SparkSession, shard_folder: str, start_date: date = DEFAULTS.start_date) -> DataFrame:
-    """Size, lateness and time span of each daily shard from `start_date` on; other shards stay unopened."""
+def export_shard_scan(spark: SparkSession, source: str, start_date: date = DEFAULTS.start_date) -> DataFrame:
+    """Size, lateness and time span of each daily shard from `start_date` on; other shards stay unopened.
+
+    An export that does not yet have one folder per shard is laid out that way first.
+    """
+    sources = Sources(spark, source)
+    shard_folder = sources.path("raw_events")
+    if not is_sharded(spark, shard_folder):
+        shard_folder = scratch_folder(spark, "shards")
+        write_shards(sources.raw_events, shard_folder)
     rows = daily_shards(read_export(spark, shard_folder), start_date)
     return rows.groupBy(shard_date().alias("shard_date")).agg(
         F.count("*").alias("row_count"),
         F.count_if(event_day().isNull()).alias("bad_date_rows"),
         F.count_if(event_day() < shard_date()).alias("late_rows"),
-        F.sum(list_length("event_params")).alias("param_entries"),
-        F.sum(list_length("items")).alias("item_entries"),
+        F.sum(list_length("event_params.key")).alias("param_entries"),
+        F.sum(list_length("items.item_id")).alias("item_entries"),
         F.timestamp_micros(F.min("event_timestamp")).alias("first_event_ts"),
         F.timestamp_micros(F.max("event_timestamp")).alias("last_event_ts"),
     )
 
 
-def export_shard_scan(spark: SparkSession, source: str, start_date: date = DEFAULTS.start_date) -> DataFrame:
-    """Lay the export out as one folder per shard, and profile the shards from `start_date` on."""
-    shard_folder = scratch_folder(spark, "shards")
-    write_shards(Sources(spark, source).raw_events, shard_folder)
-    return shard_profile(spark, shard_folder, start_date)
-
-
 def export_json_ingest(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load archived JSON shards, setting bad lines aside, and report what became of each line."""
-    good = output_table(spark, target, "archived_events", archive.LAYOUT)
-    bad = output_table(spark, target, "quarantined_lines", archive.LAYOUT)
+    good, bad = archive.archive_tables(spark, target)
     archive.ingest_lines(Sources(spark, source).export_lines, good, bad)
     loaded = good.read().select(
         "line_id",

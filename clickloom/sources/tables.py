@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clickloom.operators.joins import lookup
 from clickloom.session import scratch_folder
 from clickloom.sources.files import Folder
 
@@ -128,17 +129,17 @@ class Table:
         if not self.exists():
             self.replace(updates, **labels)
             return MergeResult(0)
-        key, columns_before = list(self.layout.key), self._current().schema.names
+        key, columns_before = self.layout.key, self._current().schema.names
         draft = self._draft(updates, labels)
         written = self._load(draft, updates)
         outdated = self._scan(draft, written)
         if retired is not None:
             outdated = outdated.unionByName(retired, allowMissingColumns=True)
 
-        losses = self._rows_per_folder(draft, self._candidates(draft, outdated).join(outdated, key, "left_semi"))
+        losses = self._rows_per_folder(draft, lookup(self._candidates(draft, outdated), outdated, key, "left_semi"))
         sizes = self._rows_per_folder(draft, self._scan(draft, losses, "load")) if losses else {}
         if partly_left := [folder for folder, lost in losses.items() if lost < sizes[folder]]:
-            written += self._load(draft, self._scan(draft, partly_left).join(outdated, key, "left_anti"))
+            written += self._load(draft, lookup(self._scan(draft, partly_left), outdated, key, "left_anti"))
         self._publish(draft, written, dropped=losses)
         return MergeResult(
             replaced_rows=sum(losses.values()),

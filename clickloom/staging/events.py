@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
-from functools import partial
+from functools import cache, partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
@@ -116,11 +116,13 @@ def staged_columns(names: Iterable[str] | None = None) -> list[Column]:
     wanted = set(COLUMNS if names is None else (*BASE_COLUMNS, *names))
     if unknown := wanted - COLUMNS.keys():
         raise ValueError(f"not staged columns: {sorted(unknown)}")
-    return [
-        F.expr(f"{source} AS {name}") if isinstance(source, str) else source().alias(name)
-        for name, source in COLUMNS.items()
-        if name in wanted
-    ]
+    return [_staged_column(name) for name in COLUMNS if name in wanted]
+
+
+@cache
+def _staged_column(name: str) -> Column:
+    source = COLUMNS[name]
+    return F.expr(f"{source} AS {name}") if isinstance(source, str) else source().alias(name)
 
 
 def tie_breaker(export: DataFrame) -> Column:

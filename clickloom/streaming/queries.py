@@ -1,59 +1,21 @@
 """Ready-made replays: an export is fed through a streaming job in batches, and its table returned.
 
-This is how a streaming table is backfilled. For a live feed, call the jobs with a `Feed` of your own.
+For a live feed, call the jobs with a `Feed` of your own.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
-from clickloom.session import scratch_folder
 from clickloom.sources import schemas
-from clickloom.sources.export import Sources, read_export
+from clickloom.sources.export import Sources
 from clickloom.streaming import daily, intraday
-from clickloom.streaming.runtime import Feed
-
-REPLAY_BATCHES = 3
-
-# The export columns that tell who did what and when, which is all that most streams read.
-_IDENTIFYING = (
-    "event_date",
-    "event_timestamp",
-    "event_name",
-    "event_params",
-    "event_bundle_sequence_id",
-    "user_pseudo_id",
-    "stream_id",
-    "table_suffix",
-)
-
-
-def replay(
-    sources: Sources, export: str, job: Callable[[Feed], StreamingQuery], columns: Sequence[str] = _IDENTIFYING
-) -> Feed:
-    """Run a job, in several batches, until it has taken in all of the export of that name.
-
-    An export of many files is read where it lies. A file is the least that a batch can take, so
-    the `columns` of an export of just one or two are first split into more, by shard and time.
-    """
-    spark, landing = sources.spark, sources.path(export)
-    folder, rows = scratch_folder(spark, "replay"), read_export(spark, landing)
-    if len(rows.inputFiles()) < REPLAY_BATCHES:
-        landing, pieces = f"{folder}/landing", max(REPLAY_BATCHES, spark.sparkContext.defaultParallelism)
-        rows.select(*columns).repartitionByRange(pieces, "table_suffix", "event_timestamp").write.parquet(landing)
-        rows = read_export(spark, landing)
-    feed = Feed(spark, landing, f"{folder}/tables", files_per_batch=math.ceil(len(rows.inputFiles()) / REPLAY_BATCHES))
-    job(feed).awaitTermination()
-    return feed
+from clickloom.streaming.replay import replay
 
 
 def stream_stg_events(spark: SparkSession, source: str) -> DataFrame:
     """Stage shards as they land, keeping the best copy of each event and quarantining unreadable dates."""
-    feed = replay(Sources(spark, source), "raw_events", daily.stage_continuously, schemas.EVENTS.names)
+    feed = replay(spark, Sources(spark, source).path("raw_events"), daily.stage_continuously, schemas.EVENTS.names)
     return daily.staged_table(feed).read().select(
         "event_id",
         "event_date_dt",
@@ -71,35 +33,35 @@ def stream_stg_events(spark: SparkSession, source: str) -> DataFrame:
 
 def stream_fact_sessions(spark: SparkSession, source: str) -> DataFrame:
     """Session figures kept current from a stream of events, late and repeated ones included."""
-    feed = replay(Sources(spark, source), "raw_events", daily.track_sessions)
+    feed = replay(spark, Sources(spark, source).path("raw_events"), daily.track_sessions)
     return daily.session_figures(daily.sessions_table(feed).read())
 
 
 def stream_order_refunds(spark: SparkSession, source: str) -> DataFrame:
     """Refunds matched to their purchases as both arrive, in either order."""
-    feed = replay(Sources(spark, source), "raw_events", daily.match_refunds)
+    feed = replay(spark, Sources(spark, source).path("raw_events"), daily.match_refunds)
     return daily.refunds_table(feed).read().drop("refund_week")
 
 
 def stream_checkout_timeouts(spark: SparkSession, source: str) -> DataFrame:
     """Alerts for checkouts that no purchase follows within 30 minutes."""
-    feed = replay(Sources(spark, source), "raw_events", daily.alert_on_checkouts)
+    feed = replay(spark, Sources(spark, source).path("raw_events"), daily.alert_on_checkouts)
     return daily.timeouts_table(feed).read().drop("checkout_date")
 
 
 def stream_hourly_event_counts(spark: SparkSession, source: str) -> DataFrame:
     """Intraday events per hour and name, counted as they arrive."""
-    feed = replay(Sources(spark, source), "intraday_events", intraday.count_hourly)
+    feed = replay(spark, Sources(spark, source).path("intraday_events"), intraday.count_hourly)
     return intraday.hourly_table(feed).read().drop("window_date")
 
 
 def stream_active_users(spark: SparkSession, source: str) -> DataFrame:
     """The users active in the last 30 minutes, for every fifth minute."""
-    feed = replay(Sources(spark, source), "intraday_events", intraday.count_active_users)
+    feed = replay(spark, Sources(spark, source).path("intraday_events"), intraday.count_active_users)
     return intraday.active_table(feed).read().drop("window_date")
 
 
 def stream_gap_sessions(spark: SparkSession, source: str) -> DataFrame:
     """Sessions by inactivity from the intraday stream, merged when a late event closes a gap."""
-    feed = replay(Sources(spark, source), "intraday_events", intraday.track_gap_sessions)
+    feed = replay(spark, Sources(spark, source).path("intraday_events"), intraday.track_gap_sessions)
     return intraday.visits_table(feed).read().drop("start_date")
