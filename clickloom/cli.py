@@ -21,11 +21,13 @@ from clickloom.sources.tables import output_table
 from clickloom.streaming import daily, intraday
 from clickloom.streaming.runtime import Feed
 
-STREAMS = {
+DAILY_STREAMS = {
     "stg_events": daily.stage_continuously,
     "live_sessions": daily.track_sessions,
     "order_refunds": daily.match_refunds,
     "checkout_timeouts": daily.alert_on_checkouts,
+}
+INTRADAY_STREAMS = {
     "hourly_events": intraday.count_hourly,
     "active_users": intraday.count_active_users,
     "live_gap_sessions": intraday.track_gap_sessions,
@@ -109,7 +111,10 @@ def run(spark: SparkSession, args: Namespace) -> None:
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from export files as they land."""
     feed = Feed(spark, args.landing, args.target, args.files_per_batch, args.interval)
-    STREAMS[args.table](feed).awaitTermination()
+    if args.table in INTRADAY_STREAMS:
+        INTRADAY_STREAMS[args.table](feed, lateness=args.lateness).awaitTermination()
+    else:
+        DAILY_STREAMS[args.table](feed).awaitTermination()
 
 
 def _parser() -> ArgumentParser:
@@ -146,10 +151,11 @@ def _parser() -> ArgumentParser:
     options.add_argument("job", choices=JOBS, metavar="job", help="see the jobs command")
     options.add_argument("--source", required=True, help="holds raw_events.parquet and the other inputs")
     options = command(stream)
-    options.add_argument("table", choices=STREAMS)
+    options.add_argument("table", choices=DAILY_STREAMS | INTRADAY_STREAMS)
     options.add_argument("--landing", required=True, help="the folder in which export files arrive")
     options.add_argument("--files-per-batch", type=int)
     options.add_argument("--interval", help="such as '5 minutes'; without it the job stops when it has caught up")
+    options.add_argument("--lateness", help="such as '3 days'; intraday tables then forget older state and later rows")
     return parser
 
 

@@ -53,7 +53,8 @@ def user_versions(snapshots: DataFrame, current: DataFrame | None = None) -> Dat
 
     in_order = Window.partitionBy("pseudo_user_id").orderBy(F.asc_nulls_first("snapshot_date"))
     touched_before = F.max("valid_from").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opening = candidates.withColumn("stale", F.col("valid_from") <= touched_before).where(~F.col("stale").eqNullSafe(True))
+    opens = touched_before.isNull() | (F.col("valid_from") > touched_before)
+    opening = candidates.withColumn("opens", opens).where("opens")
     versions = opening.withColumns(
         {"version": F.sum("versions").over(in_order).cast("int"), "valid_to": F.lead("valid_from").over(in_order)}
     )
@@ -76,8 +77,7 @@ def apply_snapshots(history: Table, snapshots: DataFrame) -> None:
 
 def orders_with_history(orders: DataFrame, history: DataFrame) -> DataFrame:
     """Each order with its buyer's state as it was at that time, never a later one."""
-    versions = history.select(
-        F.col("pseudo_user_id").alias("user_pseudo_id"), "valid_from", "loyalty_status", "subscription_status", "ltv_revenue"
-    )
+    buyer = F.col("pseudo_user_id").alias("user_pseudo_id")
+    versions = history.select(buyer, "valid_from", "loyalty_status", "subscription_status", "ltv_revenue")
     placed = orders.select("transaction_id", "user_pseudo_id", "order_ts", "revenue")
     return asof_join(placed, versions, ["user_pseudo_id"], "order_ts", "valid_from")

@@ -1,6 +1,7 @@
 -- uses: deliveries
 with days as (
-    select unnest(generate_series(date '2020-11-01', max(shard_date) + 365, interval 1 day))::date as date from deliveries
+    select unnest(generate_series(date '2020-11-01', max(shard_date) + 365, interval 1 day))::date as date
+    from deliveries
 )
 select date, hash(date) as date_key, year(date)::int as year, quarter(date)::int as quarter, month(date)::int as month,
     day(date)::int as day_of_month, dayofyear(date)::int as day_of_year, dayname(date) as day_name,

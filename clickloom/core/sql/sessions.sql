@@ -5,7 +5,8 @@ with totals as (
         max(event_timestamp_utc) as session_end_ts, count(*) as events,
         count(*) filter (event_name = 'page_view') as pageviews,
         sum(engagement_time_msec)::bigint as engagement_time_ms, count(*) filter (is_conversion) as conversions,
-        count(distinct param_transaction_id) filter (event_name = 'purchase' and param_transaction_id <> '') as transactions,
+        count(distinct param_transaction_id) filter (event_name = 'purchase' and param_transaction_id <> '')
+            as transactions,
         coalesce(sum(ecommerce_purchase_revenue) filter (event_name = 'purchase'), 0) as revenue,
         max(ga_session_number) as session_number
     from keyed_events

@@ -1,10 +1,11 @@
 """Plain SQL definitions of what the jobs return, for checking them on one machine with DuckDB.
 
-Each lies in a `sql` folder beside the code that it describes, and reads the source tables by name.
-To stay short they build on each other:
+No job uses these. Each lies in a `sql` folder beside the code that it describes, and reads the
+source tables by name. To stay short they build on each other:
 
-- a first line `-- uses: a, b` makes these definitions available under their names;
-- `{a | b := (select ...)}` is definition a as a subquery, with definition b replaced;
+- a line `-- uses: a, b` makes these definitions available under their names;
+- `{a}` is definition a as a subquery, `{a over b}` the same with b in place of the event export, and
+  `{a through 20210410}` the same over the shards through that day;
 - `hash(x, y)` is the surrogate key of these parts, and `_SHORTHANDS` spells out four more helpers.
 """
 
@@ -24,7 +25,8 @@ _SHORTHANDS = {
     "param": "(list_filter(event_params, lambda p: p.key = '@')[1].value)",
     "capitalise": (
         "array_to_string(list_transform(string_split(@, ''), lambda c, i: case when i = 1"
-        r" or regexp_full_match(@[i - 1], '[\s[:punct:]]') and not regexp_full_match(@[i - 1], '[''=`]') then upper(c) else c end), '')"
+        r" or regexp_full_match(@[i - 1], '[\s[:punct:]]') and not regexp_full_match(@[i - 1], '[''=`]')"
+        " then upper(c) else c end), '')"
     ),
 }
 
@@ -33,32 +35,36 @@ def definition_names() -> list[str]:
     return sorted(_FILES)
 
 
-def definition(name: str, **replaced: str) -> str:
-    """A definition as one self-contained SELECT statement."""
-    steps: dict[str, str] = {}
+def definition(name: str, export: str = "raw_events") -> str:
+    """A definition as one self-contained SELECT statement, in which `export_rows` are the rows of `export`."""
+    steps = {"export_rows": f"select * from {export}"}
 
     def add(step: str) -> None:
         if step not in steps:
-            text = replaced.get(step) or _FILES[step].read_text()
-            if uses := re.match(r"-- uses: (.*)", text):
-                for used in uses[1].split(", "):
+            text = _FILES[step].read_text()
+            for line in re.findall(r"-- uses: (.*)", text):
+                for used in line.split(", "):
                     add(used)
-            steps[step] = _spelled_out(text)
+            steps[step] = spelled_out(text)
 
     add(name)
     parts = ",\n".join(f"{step} as (\n{text}\n)" for step, text in steps.items())
     return f"with {parts}\nselect * from {name}"
 
 
-def _spelled_out(text: str) -> str:
+def spelled_out(sql: str) -> str:
+    """SQL with its helpers and subqueries written in full."""
+
     def surrogate_key(call: re.Match) -> str:
         parts = ", ".join(f"coalesce({part.strip()}::varchar, '{NULL_PART}')" for part in call[1].split(","))
         return f"md5(concat_ws('-', {parts}))"
 
     def subquery(call: re.Match) -> str:
-        return f"({definition(call[1], **{call[2]: call[3]})})"
+        name, export, last_shard = call[1], call[2] or "raw_events", call[3]
+        rows = f"({definition(export)})" if export in _FILES else export
+        return "({})".format(definition(name, f"{rows} where table_suffix <= '{last_shard}'" if last_shard else rows))
 
     for helper, meaning in _SHORTHANDS.items():
-        text = re.sub(rf"\b{helper}\(([\w.]+)\)", lambda call: meaning.replace("@", call[1]), text)
-    text = re.sub(r"\bhash\(([^()]*)\)", surrogate_key, text)
-    return re.sub(r"\{(\w+) \| (\w+) := \((.*?)\)\}", subquery, text, flags=re.DOTALL)
+        sql = re.sub(rf"\b{helper}\(([\w.]+)\)", lambda call: meaning.replace("@", call[1]), sql)
+    sql = re.sub(r"\bhash\(([^()]*)\)", surrogate_key, sql)
+    return re.sub(r"\{([a-z_]+)(?: over (\w+))?(?: through (\d+))?\}", subquery, sql)

@@ -26,6 +26,8 @@ def non_empty(text: ColumnOrName) -> Column:
 
 def capitalised(text: ColumnOrName) -> Column:
     """Upper case at the start of every word: 'a_b c.com' becomes 'A_B C.Com'."""
-    words = F.split(text, _WORD_START)
-    raised = F.transform(words, lambda word: F.concat(F.upper(F.substr(word, F.lit(1), F.lit(1))), F.substr(word, F.lit(2))))
-    return F.array_join(raised, "")
+
+    def raised(word: Column) -> Column:
+        return F.concat(F.upper(word.substr(1, 1)), F.substr(word, F.lit(2)))
+
+    return F.array_join(F.transform(F.split(text, _WORD_START), raised), "")

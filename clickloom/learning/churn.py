@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions import named
@@ -40,7 +40,7 @@ def _users_at(days: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
     age = F.datediff("cutoff", "event_date_dt")
     seen = age.between(0, ACTIVE_DAYS - 1)
 
-    def summed(column: str):
+    def summed(column: str) -> Column:
         return log_scaled(F.sum(F.when(seen, F.col(column))))
 
     days_since_last = F.min(F.when(seen, age))

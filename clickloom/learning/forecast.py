@@ -27,9 +27,8 @@ _CHANNEL, _SESSIONS = "channel_grouping", "actual_sessions"
 
 def _daily_counts(sessions: DataFrame, cutoff: date, horizon: int) -> DataFrame:
     """Sessions per channel known by the cut-off and day, from the start of training through the horizon."""
-    counts = checkpoint(
-        with_channels(sessions).groupBy(_CHANNEL, F.col("session_start_date").alias("date")).agg(F.count("*").alias(_SESSIONS))
-    )
+    per_day = with_channels(sessions).groupBy(_CHANNEL, F.col("session_start_date").alias("date"))
+    counts = checkpoint(per_day.agg(F.count("*").alias(_SESSIONS)))
     channels = counts.where(F.col("date") <= F.lit(cutoff)).select(_CHANNEL).distinct()
     first, last = cutoff - timedelta(days=TRAINING_DAYS - 1), cutoff + timedelta(days=horizon)
     days = channels.select(_CHANNEL, each_day(F.lit(first), F.lit(last)).alias("date"))
@@ -44,7 +43,8 @@ def forecast_sessions(sessions: DataFrame, cutoff: date, horizon: int = 14) -> D
     """
     age, count, weekday = F.col("age"), F.col(_SESSIONS), F.weekday("date")
     past = age >= 0
-    days = _daily_counts(sessions, cutoff, horizon).withColumn("day_total", F.sum(count).over(Window.partitionBy("date")))
+    day_total = F.sum(count).over(Window.partitionBy("date"))
+    days = _daily_counts(sessions, cutoff, horizon).withColumn("day_total", day_total)
 
     channel = Window.partitionBy(_CHANNEL)
     usual = F.median(F.when(past & (F.col("day_total") > 0), F.col("day_total"))).over(channel)
@@ -61,7 +61,9 @@ def forecast_sessions(sessions: DataFrame, cutoff: date, horizon: int = 14) -> D
         }
     )
     inputs = ["trend", "rhythm", *(f"weekday_{day}" for day in range(7))]
-    table = checkpoint(FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=512).transform(prepared).coalesce(1))
+    hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=512)
+    # Eleven channels for ten weeks are under a thousand rows, however many sessions there are.
+    table = checkpoint(hasher.transform(prepared).coalesce(1))
 
     training, future = table.where("ordinary"), table.where(~past)
     seen = training.agg(F.sum(count)).first()[0]

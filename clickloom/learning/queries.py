@@ -64,8 +64,8 @@ def session_outlier_scores(spark: SparkSession, source: str, target: str | None
     """How far each session is from every usual kind, which exposes bots, test traffic and broken tracking."""
     figures = ("session_start_ts", "session_duration_sec", "events", "pageviews", "engagement_time_ms", "revenue")
     sessions = checkpoint(load_sessions(spark, source).select(*SESSION, *figures))
-    model = _stored_centroids(output_table(spark, target, "session_kinds"), lambda: segments.fit_session_kinds(sessions))
-    return segments.score_sessions(model, sessions)
+    table = output_table(spark, target, "session_kinds")
+    return segments.score_sessions(_stored_centroids(table, lambda: segments.fit_session_kinds(sessions)), sessions)
 
 
 def product_recommendations(spark: SparkSession, source: str, before: date = date(2021, 3, 22)) -> DataFrame:

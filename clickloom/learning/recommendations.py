@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.events import event_order, has_user, is_event, latest_filled
@@ -29,6 +29,7 @@ HALF_LIFE_DAYS = 21
 PRIOR_PRODUCTS = 3
 
 _USER, _PRODUCT = "user_pseudo_id", "product_item_id"
+_BLOCK = 10_000
 
 
 def _interactions(items: DataFrame, before: date) -> DataFrame:
@@ -61,7 +62,14 @@ def _ranked_products(interactions: DataFrame) -> DataFrame:
         rank=RowNumber(),
         shelf_interest=GroupSum("interest"),
     )
-    return ranked.select(_PRODUCT, "category", "shelf", "rank", (F.col("interest") / F.col("shelf_interest")).alias("share"))
+    share = F.col("interest") / F.col("shelf_interest")
+    return ranked.select(_PRODUCT, "category", "shelf", "rank", share.alias("share"))
+
+
+def _ranks_through(rows: DataFrame, last: Column) -> DataFrame:
+    """Each row once for every `rank` from 1 to `last`. A crawler's long run is spread over tasks in blocks."""
+    blocks = rows.withColumn("block", F.explode(F.sequence(F.lit(1), last, F.lit(_BLOCK)))).repartition(_USER, "block")
+    return blocks.withColumn("rank", F.explode(F.sequence("block", F.least(F.col("block") + _BLOCK - 1, last))))
 
 
 def recommend(items: DataFrame, before: date, count: int = 10) -> DataFrame:
@@ -70,21 +78,21 @@ def recommend(items: DataFrame, before: date, count: int = 10) -> DataFrame:
     products = checkpoint(_ranked_products(interactions))
     categories = products.where(F.col("shelf").isNull()).select(_PRODUCT, "category")
     met = lookup(interactions.select(_USER, _PRODUCT), categories, [_PRODUCT])
-    shelves = (
+    shelves = checkpoint(
         met.select(_USER, F.explode(F.array("category", F.lit(None))).alias("shelf"))
         .groupBy(_USER, "shelf")
         .agg(F.count("*").alias("met"))
     )
-    shelves = checkpoint(shelves)
 
     # However many of a shelf's leaders the user has met, this many more leave `count` new ones.
-    wanted = shelves.select(_USER, "shelf", F.explode(F.sequence(F.lit(1), F.col("met") + count)).alias("rank"))
+    wanted = _ranks_through(shelves, F.col("met") + count)
     candidates = lookup(wanted, products, ["shelf", "rank"], "inner").select(_USER, _PRODUCT).distinct()
     unmet = candidates.join(interactions, [_USER, _PRODUCT], "left_anti")
 
     on_shelf = F.col("shelf").isNotNull()
     shares = products.groupBy(_PRODUCT, "category").agg(
-        F.max(F.when(on_shelf, F.col("share"))).alias("of_category"), F.max(F.when(~on_shelf, F.col("share"))).alias("of_shop")
+        F.max(F.when(on_shelf, F.col("share"))).alias("of_category"),
+        F.max(F.when(~on_shelf, F.col("share"))).alias("of_shop"),
     )
     tastes = shelves.where(on_shelf).select(_USER, F.col("shelf").alias("category"), "met")
     score = F.coalesce(F.col("met") * F.col("of_category"), F.lit(0.0)) + PRIOR_PRODUCTS * F.col("of_shop")

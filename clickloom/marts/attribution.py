@@ -42,8 +42,8 @@ def _read_windows(sessions: DataFrame, orders: DataFrame, lookback: int, **steps
     group = ["user_pseudo_id", "period"]
     order = F.struct("transaction_id", "order_ts", "revenue").alias("order")
     placed = checkpoint(orders.select("user_pseudo_id", time_slot("order_ts", lookback).alias("period"), order))
-    ends = [(shifted("order.order_ts", -lookback), _OPENS), (F.col("order.order_ts"), _CLOSES)]
-    marks = placed.select("*", F.inline(F.array(*(F.struct(at.alias("at"), F.lit(turn).alias("turn")) for at, turn in ends))))
+    opening = placed.withColumns({"at": shifted("order.order_ts", -lookback), "turn": F.lit(_OPENS)})
+    marks = opening.union(placed.withColumns({"at": F.col("order.order_ts"), "turn": F.lit(_CLOSES)}))
 
     period = time_slot("session_start_ts", lookback)
     touches = with_channels(sessions).select(
@@ -150,7 +150,10 @@ def multi_touch(
     return (
         credited.where(F.col("credit") > 0)
         .groupBy("model", "channel_grouping")
-        .agg(F.sum("credit").alias("credited_orders"), F.sum(F.col("credit") * F.col("revenue")).alias("credited_revenue"))
+        .agg(
+            F.sum("credit").alias("credited_orders"),
+            F.sum(F.col("credit") * F.col("revenue")).alias("credited_revenue"),
+        )
     )
 
 
@@ -204,6 +207,7 @@ def _removal_effects(moves: list) -> dict[str, float]:
 def markov(sessions: DataFrame) -> DataFrame:
     """Value each channel by the share of conversions that a first-order chain loses without it."""
     moves = checkpoint(channel_moves(sessions))
+    # At most one row for each two of the eleven channels.
     counts = moves.collect()
     effects = _removal_effects(counts)
     known = [F.when(F.col("channel_grouping") == name, effect) for name, effect in effects.items()]

@@ -16,6 +16,7 @@ from clickloom.functions.events import has_user, is_event
 from clickloom.functions.numbers import or_zero, total
 from clickloom.functions.times import each_day, week_start, weeks_between
 from clickloom.operators.calendar import day_spine
+from clickloom.operators.joins import lookup
 from clickloom.session import checkpoint
 
 # Events that the tracker sends by itself, and that therefore show no use of a feature.
@@ -53,7 +54,8 @@ def weekly_retention(events: DataFrame) -> DataFrame:
     )
     cohorts = (
         activity.where(F.col("week") == F.col("cohort_week"))
-        .select("cohort_week", F.col("active_users").alias("cohort_users"), activity.agg(F.max("week")).scalar().alias("last"))
+        .select("cohort_week", F.col("active_users").alias("cohort_users"))
+        .withColumn("last", activity.agg(F.max("week")).scalar())
         .withColumn("week_number", F.explode(F.sequence(F.lit(0), weeks_between("cohort_week", "last"))))
     )
     numbered = activity.withColumn("week_number", weeks_between("cohort_week", "week"))
@@ -86,10 +88,11 @@ def feature_adoption(events: DataFrame, excluded: Sequence[str] = AUTOMATIC_EVEN
             F.count_if(F.col("weeks_since") == 1).alias("repeat_users"),
         )
     )
-    return weekly.join(everyone, "week_start").select(
+    so_far = Window.partitionBy("event_name").orderBy("week_start")
+    return lookup(weekly, everyone, ["week_start"]).select(
         *weekly.columns,
         (F.col("users") / F.col("active_users")).alias("adoption_rate"),
-        F.sum("first_time_users").over(Window.partitionBy("event_name").orderBy("week_start")).alias("cumulative_users"),
+        F.sum("first_time_users").over(so_far).alias("cumulative_users"),
     )
 
 

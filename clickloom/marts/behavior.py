@@ -24,7 +24,7 @@ from clickloom.functions.times import MINUTE, SECOND, micros, micros_between, sh
 from clickloom.operators.graphs import connected_components
 from clickloom.operators.joins import asof_join, lookup
 from clickloom.operators.ranks import exact_median
-from clickloom.operators.sequences import Previous, RunningSum, scan, time_segment
+from clickloom.operators.sequences import KnownBefore, RunningSum, scan, time_segment
 from clickloom.operators.sessions import activity_slots, close_sessions
 from clickloom.session import checkpoint
 
@@ -60,7 +60,10 @@ def funnel(events: DataFrame, steps: Sequence[str] = PURCHASE_STEPS) -> DataFram
     counts = (
         reduce(DataFrame.unionByName, (rows.withColumn("step", F.lit(step)) for step, rows in enumerate(stages)))
         .groupBy("device_category", "step")
-        .agg(F.count("*").alias("sessions"), F.avg(micros_between("entered", "at") / SECOND).alias("avg_seconds_from_view"))
+        .agg(
+            F.count("*").alias("sessions"),
+            F.avg(micros_between("entered", "at") / SECOND).alias("avg_seconds_from_view"),
+        )
     )
     grid = sessions.select("device_category").distinct().select("*", F.posexplode(F.lit(["", *steps])))
     before = F.lag("sessions").over(Window.partitionBy("device_category").orderBy("step"))
@@ -136,17 +139,23 @@ def activity_bursts(events: DataFrame) -> DataFrame:
     )
 
     # An event counts from its time for one minute, so the running total is that of the last minute.
-    arrives = events.select(_USER, F.col(_TIME).alias("at"), F.lit(1).alias("change"))
-    leaves = events.select(_USER, shifted(_TIME, MINUTE), F.lit(-1))
-    load = scan(arrives.union(leaves), by=[_USER], segment=time_segment("at"), order=["at", "change"], recent=RunningSum("change"))
-    peaks = load.groupBy(_USER).agg(F.max("recent").alias("peak_events_60s"))
-
-    paced = scan(events.select(_USER, _TIME), by=[_USER], segment=time_segment(_TIME), order=[_TIME], before=Previous(_TIME, rising=True))
-    gaps = checkpoint(paced.select(_USER, micros_between("before", _TIME).alias("gap")))
-    medians = exact_median(gaps, [_USER], "gap", "median_gap")
+    change = F.col("change")
+    timeline = events.select(_USER, _TIME, F.explode(F.lit([1, -1])).alias("change")).select(
+        _USER, change, F.when(change > 0, F.col(_TIME)).otherwise(shifted(_TIME, MINUTE)).alias("at")
+    )
+    paced = scan(
+        timeline,
+        by=[_USER],
+        segment=time_segment("at"),
+        order=["at", "change"],
+        recent=RunningSum(change),
+        before=KnownBefore(F.when(change > 0, F.col("at")), rising=True),
+    )
+    arrivals = checkpoint(paced.where(change > 0).select(_USER, "recent", micros_between("before", "at").alias("gap")))
+    peaks = arrivals.groupBy(_USER).agg(F.max("recent").alias("peak_events_60s"))
     return (
         profiles.join(peaks, _USER)
-        .join(medians, _USER, "left")
+        .join(exact_median(arrivals, [_USER], "gap", "median_gap"), _USER, "left")
         .select(
             _USER,
             "events",
@@ -169,7 +178,7 @@ def stitch_identities(events: DataFrame) -> DataFrame:
     logins = checkpoint(events.where(has_user()).groupBy(_USER, account).agg(F.min(_TIME).alias("first_seen")))
     signed_in = logins.where(F.col("account").isNotNull())
     accounts = signed_in.groupBy("account").agg(F.min(_USER).alias("anchor"))
-    shared = lookup(signed_in, accounts, ["account"]).select(F.col(_USER).alias("source"), F.col("anchor").alias("target"))
+    shared = lookup(signed_in, accounts, ["account"]).select(_USER, "anchor").toDF("source", "target")
     components = connected_components(shared).toDF(_USER, "component")
 
     anchored = accounts.groupBy(F.col("anchor").alias(_USER)).agg(F.count("*").alias("accounts"))

@@ -16,7 +16,7 @@ from clickloom.operators.ranks import value_ranks
 from clickloom.session import checkpoint
 from clickloom.staging.items import item_activity
 
-_PRODUCT = "product_item_id"
+_PRODUCT, _TIME = "product_item_id", "event_timestamp_utc"
 
 
 def product_performance(items: DataFrame, order_lines: DataFrame) -> DataFrame:
@@ -53,9 +53,9 @@ def cart_outcomes(events: DataFrame, patience: timedelta = timedelta(days=7)) ->
     carts = (
         items.where(is_event("add_to_cart") & in_session())
         .groupBy(*SESSION, _PRODUCT)
-        .agg(F.min("event_timestamp_utc").alias("added_ts"))
+        .agg(F.min(_TIME).alias("added_ts"))
     )
-    purchases = items.where(is_event("purchase")).select(*SESSION, _PRODUCT, F.col("event_timestamp_utc").alias("bought"))
+    purchases = items.where(is_event("purchase")).select(*SESSION, _PRODUCT, F.col(_TIME).alias("bought"))
     matched = asof_join(
         carts, purchases.drop("ga_session_id"), ["user_pseudo_id", _PRODUCT], "added_ts", "bought", forward=True
     )
@@ -65,7 +65,7 @@ def cart_outcomes(events: DataFrame, patience: timedelta = timedelta(days=7)) ->
     outcome = (
         F.when(in_time & F.col("same_session"), "same_session")
         .when(in_time, "later")
-        .when(deadline > events.agg(F.max("event_timestamp_utc")).scalar(), "open")
+        .when(deadline > events.agg(F.max(_TIME)).scalar(), "open")
         .otherwise("abandoned")
     )
     return matched.join(in_own_session, purchases.columns, "left").select(
@@ -75,7 +75,7 @@ def cart_outcomes(events: DataFrame, patience: timedelta = timedelta(days=7)) ->
 
 def basket_pairs(order_lines: DataFrame) -> DataFrame:
     """The pairs of products that share two or more orders, with support, confidence and lift."""
-    contents = checkpoint(order_lines.select(F.col("transaction_id").alias("group"), F.col(_PRODUCT).alias("member")).distinct())
+    contents = checkpoint(order_lines.select("transaction_id", _PRODUCT).toDF("group", "member").distinct())
     pairs = shared_groups(contents).toDF("product_a", "product_b", "baskets")
     counts = contents.groupBy("member").count()
     for side in "ab":

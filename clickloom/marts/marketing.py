@@ -59,7 +59,7 @@ def landing_page_performance(sessions: DataFrame, pages: DataFrame) -> DataFrame
         )
     )
     labels = ("page_domain", "page_path", "page_title_latest")
-    labelled = landings.join(pages.select(F.col("page_key").alias("landing_page_key"), *labels), "landing_page_key", "left")
+    labelled = landings.join(pages.withColumnRenamed("page_key", "landing_page_key"), "landing_page_key", "left")
     return labelled.select(*landings.columns[:2], *labels, *landings.columns[2:])
 
 
@@ -106,8 +106,8 @@ def customer_rfm(orders: DataFrame) -> DataFrame:
             F.round(money(F.sum("net_revenue")), 2).alias("monetary"),
         )
     )
-    recency = F.datediff(customers.agg(F.max("last_order")).scalar(), "last_order")
-    buyers = customers.where(has_user()).select("user_pseudo_id", recency.alias("recency_days"), "frequency", "monetary")
+    recency = F.datediff(customers.agg(F.max("last_order")).scalar(), "last_order").alias("recency_days")
+    buyers = customers.where(has_user()).select("user_pseudo_id", recency, "frequency", "monetary")
 
     # More is better in each measure, so a score follows from the number of buyers below.
     measures = {"r_score": F.unix_date("last_order"), "f_score": F.col("frequency"), "m_score": F.col("monetary")}

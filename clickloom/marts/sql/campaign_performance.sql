@@ -2,7 +2,8 @@
 with campaigns as (
     select channel_grouping, clean(traffic_source) as source, clean(traffic_medium) as medium,
         clean(traffic_campaign) as campaign, count(*) as sessions, count(distinct user_pseudo_id) as users,
-        count(*) filter (session_number = 1) as first_sessions, count(*) filter (engaged_session_flag) as engaged_sessions,
+        count(*) filter (session_number = 1) as first_sessions,
+        count(*) filter (engaged_session_flag) as engaged_sessions,
         sum(conversions)::bigint as conversions, sum(transactions)::bigint as transactions, sum(revenue) as revenue
     from sessions
     group by all

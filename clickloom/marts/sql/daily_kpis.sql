@@ -9,7 +9,8 @@ select date, v.sessions, v.users, (select count(*) from stg_users where first_se
 from days,
     lateral (
         select count(*) as sessions, count(distinct user_pseudo_id) as users,
-            count(*) filter (engaged_session_flag) as engaged_sessions, coalesce(sum(pageviews), 0)::bigint as pageviews,
+            count(*) filter (engaged_session_flag) as engaged_sessions,
+            coalesce(sum(pageviews), 0)::bigint as pageviews,
             avg((transactions > 0)::int) as conversion_rate
         from sessions where session_start_date = date) v,
     lateral (

@@ -3,7 +3,8 @@ with days as (
     select unnest(generate_series(min(order_date), max(order_date), interval 1 day))::date as date from fact_order
 ), daily as (
     select date, (year(date) + (month(date) >= 4)::int)::int as fiscal_year,
-        ((month(date) + 8) % 12 // 3 + 1)::int as fiscal_quarter, ((month(date) + 8) % 12 + 1)::int as fiscal_month_number,
+        ((month(date) + 8) % 12 // 3 + 1)::int as fiscal_quarter,
+        ((month(date) + 8) % 12 + 1)::int as fiscal_month_number,
         make_date(fiscal_year - 1, 4, 1) as fiscal_year_start, make_date(fiscal_year, 3, 31) as fiscal_year_end,
         count(order_key) as orders, coalesce(sum(revenue), 0) as revenue
     from days left join fact_order on order_date = date

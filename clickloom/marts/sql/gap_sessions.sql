@@ -1,7 +1,8 @@
 -- uses: events
 with marked as (
     select user_pseudo_id, ga_session_id, event_name, event_timestamp_utc as moment,
-        coalesce(moment > lag(moment) over (partition by user_pseudo_id order by moment) + interval 30 minute, true) as opens
+        coalesce(moment > lag(moment) over (partition by user_pseudo_id order by moment) + interval 30 minute, true)
+            as opens
     from events
     where user_pseudo_id is not null
 )

@@ -2,7 +2,8 @@
 with scored as (
     select predictions.purchase_score_7d as score, exists (
         select 1 from events
-        where event_name = 'purchase' and user_pseudo_id = pseudo_user_id and event_date_dt - snapshot_date between 1 and 7
+        where event_name = 'purchase' and user_pseudo_id = pseudo_user_id and event_date_dt - snapshot_date between 1
+            and 7
     )::int as outcome
     from counted_snapshots
     where score between 0 and 1 and snapshot_date + 7 <= (select max(event_date_dt) from events)

@@ -4,7 +4,8 @@ with searches as (
         param(search_results).int_value as results,
         exists (
             select 1 from events v
-            where v.event_name = 'view_item' and v.user_pseudo_id = s.user_pseudo_id and v.ga_session_id = s.ga_session_id
+            where v.event_name = 'view_item' and v.user_pseudo_id = s.user_pseudo_id
+                and v.ga_session_id = s.ga_session_id
                 and v.event_timestamp_utc > s.event_timestamp_utc
                 and v.event_timestamp_utc <= s.event_timestamp_utc + interval 5 minute) as followed
     from events s

@@ -1,7 +1,8 @@
 -- uses: keyed_events
 with paced as (
     select *, epoch_us(event_timestamp_utc) as micros,
-        count(*) over (partition by user_pseudo_id order by micros range between current row and 59999999 following) as burst,
+        count(*) over (partition by user_pseudo_id order by micros range between current row and 59999999 following)
+            as burst,
         (micros - lag(micros) over (partition by user_pseudo_id order by micros)) / 1e6 as gap
     from keyed_events
     where user_pseudo_id is not null

@@ -6,7 +6,7 @@ executor costs one pass at most, and only counts and sums ever reach the calling
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from clickloom.operators.joins import lookup
@@ -58,7 +58,7 @@ def _with_stays(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return materialize(edges.withColumn("stay", F.lit(False)).unionByName(loops, allowMissingColumns=True), "edges")
 
 
-def _hop(edges: DataFrame, state: DataFrame):
+def _hop(edges: DataFrame, state: DataFrame) -> GroupedData:
     """Each edge with its source's state, grouped by the node that it leads to."""
     arriving = lookup(edges, state.withColumnRenamed("node", "source"), ["source"], "inner")
     return arriving.groupBy(F.col("target").alias("node"))
@@ -72,12 +72,12 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     from the solution; this is the stopping rule. Rescaling between passes only speeds things up.
     """
     totals = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    shares = lookup(edges, totals, ["source"]).select("source", "target", (F.col("weight") / F.col("outflow")).alias("share"))
-    graph = _with_stays(nodes, shares)
+    shares = lookup(edges, totals, ["source"]).withColumn("share", F.col("weight") / F.col("outflow"))
+    graph = _with_stays(nodes, shares.select("source", "target", "share"))
     dead_ends = graph.groupBy(F.col("source").alias("node")).agg(F.every("stay").alias("dead_end"))
     scores = checkpoint(dead_ends.withColumns({"score": F.lit(1.0), "change": F.lit(float("inf"))}))
 
-    def own(column: str):
+    def own(column: str) -> Column:
         return F.max(F.when(F.col("stay"), F.col(column)))
 
     jump = 0.0

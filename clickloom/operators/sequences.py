@@ -2,7 +2,8 @@
 
 A Spark window puts each group into one task, which a crawler's clicks or a popular page would
 overwhelm. `scan` cuts each group into consecutive segments instead. Windows run inside a segment,
-and what a segment needs from its neighbours reaches it through one summary row per segment.
+and what a segment needs from its neighbours reaches it through one summary row per segment. The
+summaries also show if a burst has crowded one segment, which is then cut further by ranges of rows.
 """
 
 from __future__ import annotations
@@ -15,9 +16,13 @@ from pyspark.sql import functions as F
 
 from clickloom.functions import ColumnOrName, as_column, named
 from clickloom.functions.times import MINUTE, time_slot
+from clickloom.session import checkpoint, shuffle_width
 
 SEGMENT_WIDTH = 15 * MINUTE
 
+# A segment of up to this many rows is never worth cutting.
+MIN_CROWD = 100_000
+
 
 def time_segment(timestamp: ColumnOrName) -> Column:
     """Segments for rows in time order: a group has at most 96 a day, however many rows it has."""
@@ -159,6 +164,13 @@ class LastKnown(Step):
         return F.coalesce(F.last(self.value, ignorenulls=True).over(_so_far(rows.forward)), carried)
 
 
+class KnownBefore(LastKnown):
+    """The nearest non-null value strictly before this row."""
+
+    def finish(self, carried, rows):
+        return F.coalesce(F.last(self.value, ignorenulls=True).over(_before(rows.forward)), carried)
+
+
 class NextKnown(Step):
     """The nearest non-null value at or after this row."""
 
@@ -183,26 +195,46 @@ def scan(
 ) -> DataFrame:
     """Add one column per step, computed along `order` within each group; null is a group value too.
 
-    `segment` must never fall as `order` rises. `rows` is read twice, the second time for few
-    columns, so it should be stored or cheap. `per_group` may join further columns to a table that
-    has those of `by`. They reach the rows with the summaries, which saves shuffling the rows again.
+    `segment` must never fall as `order` rises. `rows` is read twice, first for few columns, so it
+    should be stored or cheap. `per_group` may join further columns to a table that has those of
+    `by`. They reach the rows with the summaries, which saves shuffling the rows again.
     """
-    position = F.struct(*order)
-    summaries = rows.groupBy(*by, segment.alias("_segment")).agg(
-        *(step.summarise(position).alias(name) for name, step in steps.items())
-    )
-    segments = Order(by, ["_segment"])
+    key, position = ["_segment", "_slice", *by], F.struct(*order)
+    totals = [F.count("*").alias("_rows"), *(step.summarise(position).alias(name) for name, step in steps.items())]
+    parts = rows.withColumns({"_segment": segment, "_slice": F.lit(0)})
+    summaries = checkpoint(parts.groupBy(*key).agg(*totals))
+    if (sliced := _slice_crowded(parts, summaries, key, order)) is not None:
+        parts, summaries = sliced, sliced.groupBy(*key).agg(*totals)
+
+    segments = Order(by, ["_segment", "_slice"])
     carries = {f"_carried_{name}": step.carry(F.col(name), segments) for name, step in steps.items()}
-    carried = summaries.select(*by, "_segment", *named(carries))
+    carried = summaries.select(*key, *named(carries))
     if per_group:
         carried = per_group(carried)
-    gained = [name for name in carried.columns if name not in (*by, "_segment", *carries)]
+    gained = [name for name in carried.columns if name not in (*key, *carries)]
     # Most groups fit into one segment and have nothing to carry, which keeps the join small.
     carried = carried.dropna(how="all", subset=[*carries, *gained])
 
     # As one struct, the key matches nulls too, and the join and the windows share one shuffle.
-    parts = rows.withColumn("_part", F.struct(segment.alias("_segment"), *by))
-    joined = parts.join(carried.select(F.struct("_segment", *by).alias("_part"), *carries, *gained), "_part", "left")
-    within = Order(["_part"], order)
+    part, within = F.struct(*key).alias("_part"), Order(["_part"], order)
+    joined = parts.select(*rows.columns, part).join(carried.select(part, *carries, *gained), "_part", "left")
     outputs = {name: step.finish(F.col(f"_carried_{name}"), within) for name, step in steps.items()}
     return joined.select(*rows.columns, *named(outputs), *gained)
+
+
+def _slice_crowded(
+    parts: DataFrame, summaries: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName]
+) -> DataFrame | None:
+    """The rows, with each segment that exceeds a task's fair share cut into even slices; None if none does."""
+    size, largest = summaries.agg(F.sum("_rows"), F.max("_rows")).first()
+    fair_share = max(MIN_CROWD, (size or 0) // shuffle_width(parts.sparkSession))
+    if (largest or 0) <= fair_share:
+        return None
+    # Fewer segments can be crowded than there are shuffle partitions, so they are safe to broadcast.
+    crowded = summaries.where(F.col("_rows") > fair_share)
+    slices = 2 * crowded.agg(F.sum("_rows")).first()[0] // fair_share
+    listed, is_listed = F.broadcast(crowded.select(F.struct(*key).alias("_part"))), F.struct(*key) == F.col("_part")
+    # A stored row number splits even rows that are all alike, and splits them the same way on a retry.
+    crowd = checkpoint(parts.join(listed, is_listed, "left_semi").withColumn("_tie", F.monotonically_increasing_id()))
+    ranged = crowd.repartitionByRange(slices, *key, *order, "_tie").withColumn("_slice", F.spark_partition_id())
+    return parts.join(listed, is_listed, "left_anti").unionByName(checkpoint(ranged.drop("_tie")))

@@ -22,9 +22,9 @@ from clickloom.staging.events import best_copies, deliveries, improving_copies
 _DAY = "event_date_dt"
 
 
-def stamped(rows: DataFrame, run_date: date) -> DataFrame:
-    """The rows with the date of the run that computed them."""
-    return rows.withColumn("run_date", F.lit(run_date))
+def stamped(rows: DataFrame, run_date: date | None) -> DataFrame:
+    """The rows with the date of the run that computed them. Unlike a clock's time, a repeat gives the same."""
+    return rows.withColumn("run_date", F.lit(run_date).cast("date"))
 
 
 def within_lookback(run_date: date, days: int) -> Column:

@@ -22,13 +22,13 @@ from clickloom.staging.users import stage_users
 
 @dataclass(frozen=True)
 class Run:
-    """What one run of the warehouse works from. It sees the shards through `today`.
+    """What one run of the warehouse works from. It sees the shards through `today`, None if there are none.
 
     `ahead` is the table being updated, in the rare case that it has seen later shards already.
     """
 
     export: DataFrame
-    today: date
+    today: date | None
     settings: Settings
     archive: DataFrame | None = None
     ahead: DataFrame | None = None
@@ -58,7 +58,8 @@ def _calendar(run: Run) -> DataFrame:
 
 
 def _products(run: Run, items: DataFrame) -> DataFrame:
-    return dimensions.dim_items(items, run.settings.items_as_of or midnight(run.today), run.settings.items_active_days)
+    as_of = run.settings.items_as_of or midnight(run.today or run.settings.start_date)
+    return dimensions.dim_items(items, as_of, run.settings.items_active_days)
 
 
 def _fiscal_revenue(run: Run, placed: DataFrame) -> DataFrame:

@@ -1,14 +1,14 @@
 -- Each row as the last run that took it computed it.
 with run_0 as (
     select *, date '2021-04-05' as run_date
-    from {fact_event | export_rows := (select * from raw_events where table_suffix <= '20210405')}
+    from {fact_event through 20210405}
 ), run_1 as (
     select *, date '2021-04-08' as run_date
-    from {fact_event | export_rows := (select * from raw_events where table_suffix <= '20210408')}
+    from {fact_event through 20210408}
     where event_date_dt >= date '2021-04-08' - 3
 ), run_2 as (
     select *, date '2021-04-11' as run_date
-    from {fact_event | export_rows := (select * from raw_events where table_suffix <= '20210411')}
+    from {fact_event through 20210411}
     where event_date_dt >= date '2021-04-11' - 3
 )
 select event_id, event_name, event_date_dt, event_timestamp_utc, user_key, session_key, geo_key, traffic_key,

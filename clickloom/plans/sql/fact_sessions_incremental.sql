@@ -1,18 +1,18 @@
 -- Each row as the last run that took it computed it.
 with run_0 as (
     select *, date '2021-03-28' as run_date
-    from {fact_sessions | export_rows := (select * from raw_events where table_suffix <= '20210328')}
+    from {fact_sessions through 20210328}
 ), run_1 as (
     select *, date '2021-04-04' as run_date
-    from {fact_sessions | export_rows := (select * from raw_events where table_suffix <= '20210404')}
+    from {fact_sessions through 20210404}
     where session_key in (
-        select session_key from {keyed_events | export_rows := (select * from raw_events where table_suffix <= '20210404')}
+        select session_key from {keyed_events through 20210404}
         where event_date_dt >= date '2021-04-04' - 7)
 ), run_2 as (
     select *, date '2021-04-11' as run_date
-    from {fact_sessions | export_rows := (select * from raw_events where table_suffix <= '20210411')}
+    from {fact_sessions through 20210411}
     where session_key in (
-        select session_key from {keyed_events | export_rows := (select * from raw_events where table_suffix <= '20210411')}
+        select session_key from {keyed_events through 20210411}
         where event_date_dt >= date '2021-04-11' - 7)
 )
 select user_pseudo_id, ga_session_id, session_key, traffic_key, landing_page_key, session_start_ts, session_end_ts,

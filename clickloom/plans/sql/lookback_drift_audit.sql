@@ -1,5 +1,5 @@
--- uses: fact_event
-with stored as {fact_event_incremental | export_rows := (select * from raw_events)},
+-- uses: fact_event, fact_event_incremental
+with stored as (from fact_event_incremental),
 rebuilt as (
     select event_id, event_name, event_date_dt, event_timestamp_utc, user_key, session_key, geo_key, traffic_key,
         page_key, is_conversion, engagement_time_msec

@@ -1,8 +1,8 @@
-with settled as {events | export_rows := (select * from raw_events where table_suffix <= '20210407')},
-provisional as {events | export_rows := (select * from intraday_events)},
+with settled as {events through 20210407},
+provisional as {events over intraday_events},
 arrived as (
     select event_id, event_date_dt
-    from {events | export_rows := (select * from raw_events where table_suffix <= '20210411')}
+    from {events through 20210411}
     where event_date_dt >= date '2021-04-08'
 ), before as (
     select event_id, event_date_dt from settled

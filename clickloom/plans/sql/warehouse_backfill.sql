@@ -1,18 +1,11 @@
--- uses: events, archive_lines
-with archived as (
-    select doc ->> 'event_date' as event_date, (doc ->> 'event_timestamp')::bigint as event_timestamp,
-        doc ->> 'event_name' as event_name, doc ->> 'user_pseudo_id' as user_pseudo_id, doc ->> 'stream_id' as stream_id,
-        (doc ->> 'event_bundle_sequence_id')::bigint as event_bundle_sequence_id,
-        (doc ->> 'event_server_timestamp_offset')::bigint as event_server_timestamp_offset,
-        event_params, table_suffix, true as from_archive
-    from archive_lines
-    where status = 'ok'
-), refreshed as (
+-- uses: events
+with refreshed as (
     select *
-    from {deliveries | export_rows := (select *, false as from_archive from raw_events union all by name from archived)}
+    from {deliveries over export_with_archive}
     where shard_date >= date '2021-01-20' and event_date_dt is not null
     qualify row_number() over (
-        partition by event_id order by table_suffix desc, event_server_timestamp_offset desc nulls last, from_archive) = 1
+        partition by event_id order by table_suffix desc, event_server_timestamp_offset desc nulls last,
+        from_archive) = 1
 )
 select event_date_dt, count(*) as events, count(*) filter (from_archive) as archive_events,
     count(distinct user_pseudo_id) as users, count(distinct user_pseudo_id || ' ' || ga_session_id) as sessions,

@@ -1,4 +1,5 @@
--- uses: stg_events, stg_items, stg_users, dim_date, dim_device, dim_geo, dim_items, dim_page, dim_traffic, dim_user, fact_event, fact_pageview, fact_sessions, fact_order, fact_order_item
+-- uses: stg_events, stg_items, stg_users, dim_date, dim_device, dim_geo, dim_items, dim_page, dim_traffic
+-- uses: dim_user, fact_event, fact_pageview, fact_sessions, fact_order, fact_order_item
 select table_name, case when table_name like 'stg%' then 'staging' else 'core' end as layer, row_count
 from (
     select 'stg_events', count(*) from stg_events union all

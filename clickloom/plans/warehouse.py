@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 from functools import cache, reduce
 from threading import Lock
 
@@ -94,7 +94,7 @@ class Warehouse:
             "attempt": 1,
             "tables": models.chosen_models(select, upstream),
             "since": self.settings.start_date.isoformat(),
-            "through": (through or latest_shard(export, archive) or self.settings.start_date).isoformat(),
+            "through": _as_text(through or latest_shard(export, archive)),
         }
         return self._attempt(plan, export, archive, fail_fast)
 
@@ -118,7 +118,7 @@ class Warehouse:
             model, table = MODELS[name], self.table(name)
             if model.updates is None or not table.exists():
                 return self._replace(name, Run(export, run_date, self.settings), read)
-            reached = date.fromisoformat(table.labels().get("through", run_date.isoformat()))
+            reached = _as_date(table.labels().get("through")) or self.settings.start_date - timedelta(days=1)
             settings = self.settings.reaching_back((run_date - reached).days - 1)
             run = Run(export, run_date, settings, ahead=table.read() if reached > run_date else None)
             updates = stamped(model.updates(run, *map(read, model.needs)), run_date)
@@ -160,7 +160,7 @@ class Warehouse:
     def _attempt(self, plan: dict, export: DataFrame, archive: DataFrame | None, fail_fast: bool) -> dict[str, str]:
         self._attempts.create_json(f"{plan['build']:06d}-{plan['attempt']:04d}.json", plan)
         settings = replace(self.settings, start_date=date.fromisoformat(plan["since"]))
-        run, read = Run(export, date.fromisoformat(plan["through"]), settings, archive), self._reader()
+        run, read = Run(export, _as_date(plan["through"]), settings, archive), self._reader()
 
         def build_table(name: str) -> str:
             if self.table(name).labels().get("build") == plan["build"]:
@@ -174,7 +174,7 @@ class Warehouse:
         rows = model.build(run, *map(read, model.needs))
         if model.updates:
             rows = stamped(rows, run.today)
-        self.table(name).replace(rows, through=run.today.isoformat(), **labels)
+        self.table(name).replace(rows, through=_as_text(run.today), **labels)
         return "built"
 
     def _run_all(self, names: list[str], work: Callable[[str], str], fail_fast: bool) -> dict[str, str]:
@@ -200,3 +200,11 @@ class Warehouse:
         if errors:
             raise RunFailed(results, errors) from next(iter(errors.values()))
         return results
+
+
+def _as_text(day: date | None) -> str | None:
+    return day and day.isoformat()
+
+
+def _as_date(text: str | None) -> date | None:
+    return text and date.fromisoformat(text)

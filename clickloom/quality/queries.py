@@ -38,7 +38,7 @@ def _check_store(spark: SparkSession, target: str | None) -> CheckStore:
 def _tables(spark: SparkSession, source: str, *columns: str) -> Callable[[str], DataFrame]:
     """The warehouse's tables by name, derived from one staging of these columns of the export."""
     export, events = Sources(spark, source).raw_events, staged_once(spark, source, *columns)
-    run = Run(export, latest_shard(export) or DEFAULTS.start_date, DEFAULTS)
+    run = Run(export, latest_shard(export), DEFAULTS)
     return lambda name: derive(name, events, run)
 
 

@@ -6,8 +6,10 @@ from (
     select 'device_category', device_category, event_date_dt from events
     where device_category not in ('mobile', 'desktop', 'tablet')
     union all
-    select 'param_currency', param_currency, event_date_dt from events where not regexp_full_match(param_currency, '[A-Z][A-Z][A-Z]')
+    select 'param_currency', param_currency, event_date_dt from events
+    where not regexp_full_match(param_currency, '[A-Z][A-Z][A-Z]')
     union all
-    select 'event_name', event_name, event_date_dt from events where not regexp_full_match(event_name, '[a-z][a-z0-9_]*')
+    select 'event_name', event_name, event_date_dt from events
+    where not regexp_full_match(event_name, '[a-z][a-z0-9_]*')
 ) failing (column_name, value, event_date_dt)
 group by all

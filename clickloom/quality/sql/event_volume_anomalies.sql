@@ -1,7 +1,8 @@
 -- uses: events, event_days
 with daily as (
     select event_name, event_date_dt, count(event_id) as events
-    from (select distinct event_name from events) cross join event_days left join events using (event_name, event_date_dt)
+    from (select distinct event_name from events) cross join event_days
+    left join events using (event_name, event_date_dt)
     group by all
 ), compared as (
     select *, case when count(*) over before = 14 then avg(events) over before end as baseline_mean,

@@ -1,5 +1,6 @@
 with arrivals as (
-    select source_table, stream_id, make_timestamp(micros) as moment, try_strptime(table_suffix, '%Y%m%d')::date as shard
+    select source_table, stream_id, make_timestamp(micros) as moment,
+        try_strptime(table_suffix, '%Y%m%d')::date as shard
     from (
         select 'raw_events', stream_id, event_timestamp, table_suffix from raw_events union all
         select 'intraday_events', stream_id, event_timestamp, table_suffix from intraday_events union all

@@ -26,7 +26,9 @@ SQL_SETTINGS = {
     # Broadcast a join side only after measuring it, never on an estimate.
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": str(BROADCAST_BYTES),
-    # Split a hot join key even where that costs the next operator a shuffle.
+    # Split a hot join key early, and even where that costs the next operator a shuffle.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "96m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Keep all cores busy on small shuffles too; a few rows can still mean many day files to write.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
@@ -57,14 +59,20 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the SQL settings that the jobs rely on to an existing session."""
     for name, value in SQL_SETTINGS.items():
         spark.conf.set(name, value)
-    spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    # One task per day folder would take longer to schedule than to run.
+    spark.conf.set(_LISTING_TASKS, max(spark.sparkContext.defaultParallelism, 8))
     return spark
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    return int(spark.conf.get(_SHUFFLE_WIDTH, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def widen_shuffles(spark: SparkSession, input_bytes: int) -> None:
     """Make shuffles wide enough for this much input. Adaptive execution narrows each to what it carries."""
     needed = min(input_bytes // INPUT_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)
-    if needed > int(spark.conf.get(_SHUFFLE_WIDTH, None) or spark.conf.get("spark.sql.shuffle.partitions")):
+    if needed > shuffle_width(spark):
         spark.conf.set(_SHUFFLE_WIDTH, needed)
 
 

@@ -10,5 +10,6 @@ with keyed as (
             then try_strptime(table_suffix, '%Y%m%d')::date end as shard_date
     from export_rows
 )
-select *, hash(user_pseudo_id, event_name, event_timestamp, event_bundle_sequence_id, stream_id, session_part) as event_id
+select *, hash(user_pseudo_id, event_name, event_timestamp, event_bundle_sequence_id, stream_id, session_part)
+    as event_id
 from keyed

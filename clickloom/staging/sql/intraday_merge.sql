@@ -1,7 +1,5 @@
 -- uses: events
-with reached as (select coalesce(max(table_suffix), '') from events),
-provisional as {events | export_rows := (
-    select * from intraday_events where table_suffix > (from reached))}
+with provisional as {events over unreached_intraday_rows}
 select event_id, origin, event_date_dt, event_timestamp_utc, event_name, user_pseudo_id, ga_session_id,
     traffic_source_source, table_suffix
 from (

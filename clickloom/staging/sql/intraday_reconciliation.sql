@@ -1,5 +1,5 @@
 -- uses: events
-with provisional as {events | export_rows := (select * from intraday_events)}
+with provisional as {events over intraday_events}
 select coalesce(d.event_date_dt, i.event_date_dt) as event_date_dt, coalesce(d.event_name, i.event_name) as event_name,
     count(*) filter (d.event_id = i.event_id) as in_both,
     count(*) filter (i.event_id is null) as only_daily,

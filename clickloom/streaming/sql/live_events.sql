@@ -1,3 +1,3 @@
 -- Each intraday event once, whatever its dates say.
 select distinct event_id, event_name, event_timestamp_utc, user_pseudo_id, ga_session_id
-from {deliveries | export_rows := (select * from intraday_events)}
+from {deliveries over intraday_events}

@@ -1,3 +1,2 @@
--- uses: live_events
 select user_pseudo_id, start_ts, end_ts, events, pageviews
-from {gap_sessions | events := (from live_events)}
+from {gap_sessions over redated_intraday_rows}

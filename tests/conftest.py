@@ -43,7 +43,7 @@ def sources(tmp_path_factory) -> dict[str, str]:
 
 @pytest.fixture(scope="session")
 def large_source() -> str:
-    """An export with enough users to judge a model's accuracy by."""
+    """An export with enough users to measure a model's accuracy."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
 
 

@@ -9,7 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 
-from clickloom.definitions import definition
+from clickloom.definitions import spelled_out
 
 SOURCE_TABLES = ("raw_events", "intraday_events", "export_lines", "user_snapshots", "eu_countries")
 
@@ -24,10 +24,20 @@ def connect(source: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def selected(source: str | Path, sql: str) -> pa.Table:
+    """The result of a SQL query over a source folder, which may use the definitions as `{name}`."""
+    with connect(source) as connection:
+        return connection.sql(spelled_out(sql)).to_arrow_table()
+
+
 def defined(source: str | Path, name: str) -> pa.Table:
     """The rows of a SQL definition over a source folder."""
-    with connect(source) as connection:
-        return connection.sql(definition(name)).to_arrow_table()
+    return selected(source, f"select * from {{{name}}}")
+
+
+def query(source: str | Path, sql: str) -> list[tuple]:
+    """The `selected` rows as tuples."""
+    return list(zip(*(column.to_pylist() for column in selected(source, sql).columns)))
 
 
 def _plain(value):

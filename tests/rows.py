@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from clickloom.sources import schemas
 
@@ -20,6 +22,9 @@ SCHEMAS = {
     "eu_countries": schemas.EU_COUNTRIES,
 }
 
+# A file in a shard's folder lacks the column that the folder's name holds.
+SHARD_SCHEMA = StructType([field for field in schemas.EVENTS if field.name != "table_suffix"])
+
 _SLOTS = {str: "string_value", int: "int_value", float: "double_value"}
 
 
@@ -87,8 +92,19 @@ def write_source(folder: Path, **tables) -> str:
     return str(folder)
 
 
+def frame(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
+    """A DataFrame of some tuples, with `columns` such as 'key string, value long'."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)))
+
+
+def ordered(rows: Iterable[tuple]) -> list[tuple]:
+    """Tuples in order, nulls first."""
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
 def values(result: DataFrame, *columns: str) -> list[tuple]:
-    """Some or all columns of a result as sorted tuples, nulls first."""
-    table = result.select(*columns or ["*"]).toArrow()
-    found = zip(*(column.to_pylist() for column in table.columns))
-    return sorted(found, key=lambda row: [(value is not None, value) for value in row])
+    """Some or all columns of a result as `ordered` tuples."""
+    table = (result.select(*columns) if columns else result).toArrow()
+    return ordered(zip(*(column.to_pylist() for column in table.columns)))
