@@ -1,4 +1,4 @@
-"""Daily sessions per channel, forecast by a Poisson regression on weekday and trend."""
+"""Daily sessions per channel, forecast by a Poisson regression on weekday and level."""
 
 from __future__ import annotations
 
@@ -16,8 +16,10 @@ from clickloom.session import checkpoint
 TRAINING_DAYS = 56
 BASELINE_DAYS = 28
 
-# A day whose total is further than this factor from the usual one, like a sale or an outage, teaches nothing.
-USUAL_RANGE = 1.6
+# A day like a sale or an outage teaches nothing. It is told by a total that is further from its
+# weekday's median than this share, and than this many standard deviations of mere chance.
+USUAL_SHARE = 0.15
+USUAL_DEVIATIONS = 3
 
 # How hard effects are pulled towards none, in sessions.
 PENALTY = 100.0
@@ -38,29 +40,31 @@ def _daily_counts(sessions: DataFrame, cutoff: date, horizon: int) -> DataFrame:
 def forecast_sessions(sessions: DataFrame, cutoff: date, horizon: int = 14) -> DataFrame:
     """Each channel's forecast for the days after `cutoff`, beside a same-weekday mean and what happened.
 
-    A channel's mean on ordinary days is the offset. The regression adds a shared weekly rhythm and
-    trend, and a channel's own rhythm only as far as its sessions bear that out.
+    A channel's mean on ordinary days is the offset. The regression adds a shared weekly rhythm, and a
+    channel's own only as far as its sessions bear that out. Earlier growth is fitted so that it does
+    not drag the level down, but it is not carried forward: the level is that of the last four weeks.
     """
     age, count, weekday = F.col("age"), F.col(_SESSIONS), F.weekday("date")
-    past = age >= 0
+    past, same_weekday = age >= 0, Window.partitionBy(_CHANNEL, weekday)
     day_total = F.sum(count).over(Window.partitionBy("date"))
     days = _daily_counts(sessions, cutoff, horizon).withColumn("day_total", day_total)
 
-    channel = Window.partitionBy(_CHANNEL)
-    usual = F.median(F.when(past & (F.col("day_total") > 0), F.col("day_total"))).over(channel)
-    ordinary = past & (usual.isNull() | F.col("day_total").between(usual / USUAL_RANGE, usual * USUAL_RANGE))
-    level = F.avg(F.when(F.col("ordinary"), count)).over(channel)
+    usual = F.median(F.when(past & (F.col("day_total") > 0), F.col("day_total"))).over(same_weekday)
+    leeway = F.greatest(USUAL_SHARE * usual, USUAL_DEVIATIONS * F.sqrt(usual))
+    ordinary = past & (usual.isNull() | (F.abs(F.col("day_total") - usual) <= leeway))
+    level = F.avg(F.when(F.col("ordinary"), count)).over(Window.partitionBy(_CHANNEL))
     recent = F.when(age.between(0, BASELINE_DAYS - 1), count)
     prepared = days.withColumn("ordinary", ordinary).withColumns(
         {
             "offset": F.log(F.greatest(level, F.lit(1e-3))),
-            "baseline_sessions": F.avg(recent).over(Window.partitionBy(_CHANNEL, weekday)),
-            "trend": 4 * (0.5 - age / TRAINING_DAYS),
+            "baseline_sessions": F.avg(recent).over(same_weekday),
+            "earlier_weeks": F.greatest(age - BASELINE_DAYS, F.lit(0)) / 7,
             "rhythm": F.concat_ws(" ", _CHANNEL, weekday),
+            # A greater value makes the shared effects feel the penalty less than a channel's own.
             **{f"weekday_{day}": F.when(weekday == day, 3.0).otherwise(0.0) for day in range(7)},
         }
     )
-    inputs = ["trend", "rhythm", *(f"weekday_{day}" for day in range(7))]
+    inputs = ["earlier_weeks", "rhythm", *(f"weekday_{day}" for day in range(7))]
     hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=512)
     # Eleven channels for ten weeks are under a thousand rows, however many sessions there are.
     table = checkpoint(hasher.transform(prepared).coalesce(1))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.events import SESSION, event_order, has_user, in_session, is_event, latest_filled
@@ -47,8 +47,12 @@ def product_performance(items: DataFrame, order_lines: DataFrame) -> DataFrame:
     )
 
 
-def cart_outcomes(events: DataFrame, patience: timedelta = timedelta(days=7)) -> DataFrame:
-    """For each product put into a session's cart: whether, when and where the user bought it."""
+def cart_outcomes(events: DataFrame, patience: timedelta = timedelta(days=7), now: Column | None = None) -> DataFrame:
+    """For each product put into a session's cart: whether, when and where the user bought it.
+
+    A cart is still open if its `patience` lasts beyond `now`, by default the time of the latest event.
+    """
+    now = events.agg(F.max(_TIME)).scalar() if now is None else now
     items = item_activity(events.where(has_user()))
     carts = (
         items.where(is_event("add_to_cart") & in_session())
@@ -65,7 +69,7 @@ def cart_outcomes(events: DataFrame, patience: timedelta = timedelta(days=7)) ->
     outcome = (
         F.when(in_time & F.col("same_session"), "same_session")
         .when(in_time, "later")
-        .when(deadline > events.agg(F.max(_TIME)).scalar(), "open")
+        .when(deadline > now, "open")
         .otherwise("abandoned")
     )
     return matched.join(in_own_session, purchases.columns, "left").select(

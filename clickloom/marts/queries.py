@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickloom.core import dimensions, orders
 from clickloom.core.loading import load_order_events, load_orders, load_pageviews, load_sessions
@@ -19,6 +20,7 @@ from clickloom.marts import attribution, audience, behavior, commerce, company,
 from clickloom.session import materialize
 from clickloom.sources.export import Sources
 from clickloom.sources.tables import Layout, output_table, store
+from clickloom.staging.events import deliveries
 from clickloom.staging.items import item_activity
 from clickloom.staging.loading import staged, staged_once
 
@@ -32,13 +34,12 @@ def daily_kpis(spark: SparkSession, source: str, target: str | None = None) -> D
 
 def revenue_cube(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Orders, buyers and revenue by channel, device category and country, with all subtotals."""
-    events = staged_once(spark, source, *dimensions.TRAFFIC_INPUTS, *dimensions.DEVICE_INPUTS, *dimensions.GEO_INPUTS)
-    cube = company.revenue_cube(
-        load_orders(spark, source),
-        dimensions.dim_traffic(events),
-        dimensions.dim_device(events),
-        dimensions.dim_geo(events),
-    )
+    # An order's own event brings its device and place, but its traffic only if it has a session.
+    inputs = (*orders.ORDER_INPUTS, *dimensions.DEVICE_INPUTS, *dimensions.GEO_INPUTS)
+    sales = staged_once(spark, source, *inputs, only=ORDER_EVENTS)
+    traffic = dimensions.dim_traffic(staged(spark, source, *dimensions.TRAFFIC_INPUTS))
+    devices, places = dimensions.dim_device(sales), dimensions.dim_geo(sales)
+    cube = company.revenue_cube(orders.fact_order(sales), traffic, devices, places)
     return store(cube, target, "revenue_cube")
 
 
@@ -178,7 +179,9 @@ def product_performance(spark: SparkSession, source: str, target: str | None = N
 
 def cart_abandonment(spark: SparkSession, source: str) -> DataFrame:
     """Whether each product put into a cart was bought within seven days."""
-    return commerce.cart_outcomes(staged_once(spark, source, "items"))
+    events = staged_once(spark, source, "items", only=("add_to_cart", "purchase"))
+    latest = deliveries(Sources(spark, source).raw_events, columns=()).agg(F.max("event_timestamp_utc"))
+    return commerce.cart_outcomes(events, now=latest.scalar())
 
 
 def basket_pairs(spark: SparkSession, source: str) -> DataFrame:

@@ -39,11 +39,13 @@ class Model:
     """A stored table. `build` and `updates` take the run, then the tables named in `needs`.
 
     A model with `updates` is incremental: daily runs merge these into it instead of rebuilding it.
+    `from_tables` is `build` without the run, for a model that depends on other tables alone.
     """
 
     needs: tuple[str, ...]
     build: Callable[..., DataFrame]
     updates: Callable[..., DataFrame] | None = None
+    from_tables: Callable[..., DataFrame] | None = None
 
 
 def _calendar(run: Run) -> DataFrame:
@@ -67,11 +69,11 @@ def _fiscal_revenue(run: Run, placed: DataFrame) -> DataFrame:
 
 
 def _derived(build: Callable, *needs: str, updates: Callable | None = None) -> Model:
-    """A model whose full build depends on other tables alone."""
     return Model(
         needs,
         build=lambda run, *tables: build(*tables),
         updates=updates and (lambda run, *tables: updates(*tables, run.today, run.settings)),
+        from_tables=build,
     )
 
 

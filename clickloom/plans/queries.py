@@ -285,14 +285,18 @@ def fact_order_item_incremental(
     spark: SparkSession, source: str, dates: Sequence[date] = WEEKLY_RUNS, target: str | None = None
 ) -> DataFrame:
     """Keep the order line fact current, applying recent line refunds to orders of any age."""
+    visible, listings = run_together(
+        spark,
+        lambda: staged_on_dates(spark, source, dates, *orders.LINE_INPUTS, only=orders.ORDER_EVENTS),
+        lambda: staged_on_dates(spark, source, dates, "items"),
+    )
 
     def build(events: DataFrame) -> DataFrame:
-        return orders.fact_order_item(events, product_attributes(events))
+        return orders.fact_order_item(events, product_attributes(listings[min(dates)]))
 
     def updates(events: DataFrame, run_date: date) -> DataFrame:
-        return incremental.order_item_updates(events, product_attributes(events), run_date)
+        return incremental.order_item_updates(events, product_attributes(listings[run_date]), run_date)
 
-    visible = staged_on_dates(spark, source, dates, *orders.LINE_INPUTS)
     return _replay_fact("fact_order_item", visible, build, updates, target).select(
         "transaction_id",
         "item_index",

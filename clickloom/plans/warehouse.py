@@ -18,7 +18,7 @@ from clickloom.plans import models
 from clickloom.plans.incremental import stamped
 from clickloom.plans.models import MODELS, STAR_SCHEMA, VIEWS, Run, stored_as
 from clickloom.quality import audits
-from clickloom.quality.checks import CheckStore
+from clickloom.quality.checks import CheckStore, checks_of
 from clickloom.quality.declared import WAREHOUSE_CHECKS
 from clickloom.session import configure
 from clickloom.settings import DEFAULTS, Settings
@@ -129,8 +129,8 @@ class Warehouse:
 
     def test(self, select: Iterable[str] = STAR_SCHEMA) -> DataFrame:
         """Run the declared tests of the selected tables, store what fails, and return a row per test."""
-        store = CheckStore(self.spark, f"{self.path}/_tests")
-        return store.run(WAREHOUSE_CHECKS, self._reader(), models.selected_tables(select))
+        checks = checks_of(WAREHOUSE_CHECKS, models.selected_tables(select))
+        return CheckStore(self.spark, f"{self.path}/_tests").run(checks, self._reader())
 
     def daily_run(self, export: DataFrame, run_date: date, marts: Iterable[str] = ()) -> DataFrame:
         """Update the star schema, rebuild the selected `marts`, and run the tests. Repeating a run is harmless."""
@@ -139,8 +139,10 @@ class Warehouse:
 
     def drift(self, name: str) -> DataFrame:
         """Per day, how far a fact's daily runs have fallen short of a full build from the stored staging."""
-        rebuilt = MODELS[name].build(None, *map(self._reader(), MODELS[name].needs))
-        return audits.drift(self.read(name), rebuilt, models.layout_of(name))
+        model, read = MODELS[name], self._reader()
+        if not (model.updates and model.from_tables):
+            raise ValueError(f"{name} is not an incremental fact")
+        return audits.drift(read(name), model.from_tables(*map(read, model.needs)), models.layout_of(name))
 
     def _reader(self) -> Reader:
         """Reads tables and views, listing each stored table's files only once."""

@@ -8,12 +8,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickloom.functions import named
 from clickloom.functions.events import is_event
-from clickloom.functions.numbers import total
+from clickloom.functions.numbers import money, or_zero, total
 from clickloom.functions.params import SLOTS, slot
 from clickloom.functions.times import compact_date
 from clickloom.operators.joins import lookup
 from clickloom.operators.picking import first_per_key
+from clickloom.session import checkpoint
 from clickloom.sources import schemas
 from clickloom.sources.export import shard_date
 from clickloom.sources.tables import Layout
@@ -57,10 +59,11 @@ def orphans(fact: DataFrame, parents: Mapping[str, tuple[str, DataFrame]]) -> Da
 def drift(stored: DataFrame, rebuilt: DataFrame, layout: Layout) -> DataFrame:
     """Per day, the rows that an incremental table lacks, has outdated or has too many, against a full build.
 
-    Rows are compared by a digest of the columns that both sides have.
+    Rows are compared by a digest of the columns that both sides have, less the noise in sums.
     """
-    day, shared = layout.partition_by, [name for name in stored.columns if name in rebuilt.columns]
-    summary = F.struct(day, F.md5(F.to_json(F.struct(*shared), _FULL_PRECISION)).alias("digest"))
+    day, shared = layout.partition_by, [column for column in stored.dtypes if column in rebuilt.dtypes]
+    compared = F.struct(*(money(name).alias(name) if dtype == "double" else name for name, dtype in shared))
+    summary = F.struct(day, F.md5(F.to_json(compared, _FULL_PRECISION)).alias("digest"))
     both = stored.select(*layout.key, summary.alias("found")).join(
         rebuilt.select(*layout.key, summary.alias("expected")), list(layout.key), "full"
     )
@@ -113,25 +116,34 @@ def arrival_delays(accepted: DataFrame) -> DataFrame:
 def key_inventory(events: DataFrame) -> DataFrame:
     """Which keys each event name carries in its two key/value lists, how often and in which slots."""
     lists = events.unpivot(["event_name", "event_date_dt"], ["event_params", "user_properties"], "list_name", "entries")
-    entries = lists.select(
-        "list_name",
-        "event_name",
-        "event_date_dt",
-        F.col("entries.key").alias("keys"),
-        F.posexplode("entries").alias("position", "entry"),
-    ).where(F.col("entry.key").isNotNull())
     # Counting only a key's first entry in its list counts events without a distinct.
-    first_in_list = F.array_position("keys", F.col("entry.key")) == F.col("position") + 1
+    entries = lists.withColumn("keys", F.col("entries.key")).select(
+        "list_name", "event_name", "event_date_dt", "keys", F.posexplode_outer("entries").alias("position", "entry")
+    )
+    first_of_key = F.array_position("keys", F.col("entry.key")) == F.col("position") + 1
     values = {name: slot(F.col("entry.value"), name) for name in SLOTS}
-    keys = entries.groupBy("list_name", "event_name", F.col("entry.key").alias("param_key")).agg(
-        F.count("*").alias("entries"),
-        F.count_if(first_in_list).alias("events"),
-        *(F.count(value).alias(f"{name}_values") for name, value in values.items()),
-        F.count_if(reduce(lambda a, b: a & b, (value.isNull() for value in values.values()))).alias("empty_values"),
-        F.min("event_date_dt").alias("first_date"),
-        F.max("event_date_dt").alias("last_date"),
+    counts = {
+        "entries": F.count("*"),
+        "events": F.count_if(first_of_key),
+        **{f"{name}_values": F.count(value) for name, value in values.items()},
+        "empty_values": F.count_if(reduce(lambda a, b: a & b, (value.isNull() for value in values.values()))),
+    }
+    keys = checkpoint(
+        entries.groupBy("list_name", "event_name", F.col("entry.key").alias("param_key")).agg(
+            *named(counts),
+            F.min("event_date_dt").alias("first_date"),
+            F.max("event_date_dt").alias("last_date"),
+            F.count_if(or_zero("position") == 0).alias("lists_begun"),
+        )
     )
-    volumes = events.groupBy("event_name").agg(F.count("*").alias("all_events"))
-    return lookup(keys, volumes, ["event_name"]).select(
-        *keys.columns[:-2], (F.col("events") / F.col("all_events")).alias("coverage"), "first_date", "last_date"
+    # Every list, even an empty one, begins exactly once, so the same pass has counted all events.
+    volumes = keys.groupBy("list_name", "event_name").agg(F.sum("lists_begun").alias("all_events"))
+    return lookup(keys.where(F.col("param_key").isNotNull()), volumes, ["list_name", "event_name"]).select(
+        "list_name",
+        "event_name",
+        "param_key",
+        *counts,
+        (F.col("events") / F.col("all_events")).alias("coverage"),
+        "first_date",
+        "last_date",
     )

@@ -37,6 +37,15 @@ class Check:
         return [F.lit(value).alias(name) for name, value in zip(TEST_KEY, (self.table, self.column, self.test))]
 
 
+def checks_of(checks: Iterable[Check], tables: Iterable[str] | None) -> list[Check]:
+    """The checks of the given tables, or all of them."""
+    selected = None if tables is None else set(tables)
+    chosen = [check for check in checks if selected is None or check.table in selected]
+    if not chosen:
+        raise ValueError("none of the selected tables has declared tests")
+    return chosen
+
+
 def _null_rows(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """Each failing row as JSON, once per test that it fails. One pass serves all columns of a table."""
     is_null = [F.col(check.column).isNull() for check in checks]
@@ -98,14 +107,8 @@ class CheckStore:
         self.results = Table(spark, f"{path}/results")
         self.failures = Table(spark, f"{path}/failures")
 
-    def run(
-        self, checks: Iterable[Check], read: Callable[[str], DataFrame], tables: Iterable[str] | None = None
-    ) -> DataFrame:
-        """Run the checks, or only those of `tables`. A failure is logged and stored, never raised."""
-        selected = None if tables is None else set(tables)
-        checks = [check for check in checks if selected is None or check.table in selected]
-        if not checks:
-            raise ValueError("none of the selected tables has declared tests")
+    def run(self, checks: Sequence[Check], read: Callable[[str], DataFrame]) -> DataFrame:
+        """Run the checks on the tables that `read` gives by name. A failure is logged and stored, never raised."""
         read = cache(read)
         failing = self.failures.replace(offenders(checks, read)).read()
         results = self.results.replace(summary(checks, read, failing)).read()

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from clickloom.core import activity, dimensions, orders
 from clickloom.core.loading import load_order_events
+from clickloom.functions.keys import CONTEXT_COLUMNS
 from clickloom.plans.models import Run, derive
 from clickloom.quality import audits, declared, monitors, rules
-from clickloom.quality.checks import CheckStore
-from clickloom.session import scratch_folder
+from clickloom.quality.checks import CheckStore, checks_of
+from clickloom.session import materialize, run_together, scratch_folder
 from clickloom.settings import DEFAULTS
 from clickloom.sources.export import Sources, latest_shard
 from clickloom.sources.tables import store
@@ -25,19 +26,28 @@ from clickloom.staging.events import accepted_rows
 from clickloom.staging.items import ITEM_INPUTS
 from clickloom.staging.loading import staged, staged_once
 
-# The staged columns behind the staging views, the event fact's parents, and the whole star schema.
+# The staged columns behind the staging views, and behind the whole star schema.
 _VIEW_INPUTS = (*ITEM_INPUTS, *dimensions.USER_INPUTS)
-_PARENT_INPUTS = (*dimensions.DEVICE_INPUTS, *dimensions.GEO_INPUTS, *dimensions.USER_INPUTS, *activity.SESSION_INPUTS)
-_STAR_INPUTS = (*_VIEW_INPUTS, *_PARENT_INPUTS, *activity.EVENT_INPUTS, *orders.ORDER_INPUTS)
+_STAR_INPUTS = (
+    *_VIEW_INPUTS,
+    *dimensions.DEVICE_INPUTS,
+    *dimensions.GEO_INPUTS,
+    *activity.EVENT_INPUTS,
+    *activity.SESSION_INPUTS,
+    *orders.ORDER_INPUTS,
+)
+
+# Tables that are small beside the events that they come from, and so worth storing before their many tests.
+_COMMERCE_TABLES = {"dim_items", "fact_order", "fact_order_item"}
 
 
 def _check_store(spark: SparkSession, target: str | None) -> CheckStore:
     return CheckStore(spark, target or scratch_folder(spark, "tests"))
 
 
-def _tables(spark: SparkSession, source: str, *columns: str) -> Callable[[str], DataFrame]:
-    """The warehouse's tables by name, derived from one staging of these columns of the export."""
-    export, events = Sources(spark, source).raw_events, staged_once(spark, source, *columns)
+def _tables(events: DataFrame, source: str) -> Callable[[str], DataFrame]:
+    """The warehouse's tables by name, derived from the staged events of a source folder."""
+    export = Sources(events.sparkSession, source).raw_events
     run = Run(export, latest_shard(export), DEFAULTS)
     return lambda name: derive(name, events, run)
 
@@ -51,19 +61,28 @@ def source_tests(spark: SparkSession, source: str, target: str | None = None) ->
 
 def staging_tests(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """The 13 declared tests of the staging tables."""
-    return _check_store(spark, target).run(declared.STAGING_CHECKS, _tables(spark, source, *_VIEW_INPUTS))
+    read = _tables(staged_once(spark, source, *_VIEW_INPUTS), source)
+    return _check_store(spark, target).run(declared.STAGING_CHECKS, read)
 
 
 def core_tests(
     spark: SparkSession, source: str, tables: Iterable[str] | None = None, target: str | None = None
 ) -> DataFrame:
     """The 43 declared tests of the star schema, or only those of the given tables."""
-    return _check_store(spark, target).run(declared.CORE_CHECKS, _tables(spark, source, *_STAR_INPUTS), tables)
+    checks = checks_of(declared.CORE_CHECKS, tables)
+    derived = _tables(staged_once(spark, source, *_STAR_INPUTS), source)
+    names = _COMMERCE_TABLES.intersection(check.table for check in checks)
+    jobs = (lambda name=name: materialize(derived(name), name) for name in names)
+    stored = dict(zip(names, run_together(spark, *jobs)))
+    return _check_store(spark, target).run(checks, lambda name: stored[name] if name in stored else derived(name))
 
 
 def star_orphan_audit(spark: SparkSession, source: str) -> DataFrame:
     """For every foreign key of the event fact, how many rows an inner join to its parent would lose."""
-    read = _tables(spark, source, *activity.EVENT_INPUTS, *_PARENT_INPUTS)
+    # Only keys are read, so only their parts are staged. The columns behind mere attributes stay null.
+    key_parts = staged_once(spark, source, *CONTEXT_COLUMNS, "page_location")
+    other_columns = staged(spark, source, *_STAR_INPUTS).where(F.lit(False))
+    read = _tables(key_parts.unionByName(other_columns, allowMissingColumns=True), source)
     parents = {column: (name, read(name)) for column, name in declared.EVENT_PARENTS.items()}
     return audits.orphans(read("fact_event"), parents)
 
@@ -118,4 +137,4 @@ def late_arrival_profile(spark: SparkSession, source: str) -> DataFrame:
 
 def param_key_inventory(spark: SparkSession, source: str) -> DataFrame:
     """The parameter and property keys in use and their value slots, for configuring pivots and spotting drift."""
-    return audits.key_inventory(staged_once(spark, source, "event_params", "user_properties"))
+    return audits.key_inventory(staged(spark, source, "event_params", "user_properties"))

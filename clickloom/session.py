@@ -133,6 +133,6 @@ def held(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
 
 def run_together(spark: SparkSession, *jobs: Callable) -> list:
     """Run a few independent Spark jobs side by side, and return their results in order."""
-    with ThreadPoolExecutor(len(jobs)) as pool:
+    with ThreadPoolExecutor(len(jobs) or 1) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in running]

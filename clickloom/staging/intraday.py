@@ -40,8 +40,10 @@ def reconcile(daily: DataFrame, intraday: DataFrame) -> DataFrame:
     first, last = (provisional.agg(edge("intraday_date")).scalar() for edge in (F.min, F.max))
     day = F.coalesce("daily_date", "intraday_date")
     in_daily, in_intraday = F.col("daily_date").isNotNull(), F.col("intraday_date").isNotNull()
+    # A daily event of another day matters only if it has a match, which shares its time.
+    matchable = F.col("event_timestamp_utc") >= intraday.agg(F.min("event_timestamp_utc")).scalar()
     return (
-        side(daily, "daily")
+        side(daily.where(F.col("event_date_dt").between(first, last) | matchable), "daily")
         .join(provisional, ["event_id", "event_name"], "full")
         .where(day.between(first, last))
         .groupBy(day.alias("event_date_dt"), "event_name")

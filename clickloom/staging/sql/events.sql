@@ -1,5 +1,5 @@
 -- uses: accepted
--- Staged events with their nested columns.
+-- Staged events with their nested columns. A field of a struct becomes the column struct_field.
 select event_id, event_date_dt, event_timestamp_utc,
     make_timestamp(event_previous_timestamp) as event_previous_timestamp_utc,
     event_server_timestamp_offset as event_server_timestamp_offset_us,
@@ -16,33 +16,14 @@ select event_id, event_date_dt, event_timestamp_utc,
     param_text(page_host) as page_host, param_text(page_path) as page_path, param_text(page_title) as page_title,
     param_text(page_location) as page_location, param_text(page_referrer) as page_referrer,
     param_text(content_group1) as content_group,
-    device.category as device_category, device.mobile_brand_name as device_mobile_brand_name,
-    device.mobile_model_name as device_mobile_model_name,
-    device.mobile_marketing_name as device_mobile_marketing_name,
-    device.mobile_os_hardware_model as device_mobile_os_hardware_model,
-    device.operating_system as device_operating_system,
-    device.operating_system_version as device_operating_system_version, device.vendor_id as device_vendor_id,
-    device.advertising_id as device_advertising_id, device.language as device_language,
-    device.is_limited_ad_tracking as device_is_limited_ad_tracking,
-    device.time_zone_offset_seconds as device_time_zone_offset_seconds,
-    device.web_info.browser as device_web_browser, device.web_info.browser_version as device_web_browser_version,
-    event_dimensions.hostname as event_dimensions_hostname,
-    geo.continent as geo_continent, geo.sub_continent as geo_sub_continent, geo.country as geo_country,
-    geo.region as geo_region, geo.metro as geo_metro, geo.city as geo_city,
-    app_info.id as app_id, app_info.version as app_version, app_info.install_store as app_install_store,
-    app_info.firebase_app_id as app_firebase_app_id, app_info.install_source as app_install_source,
-    traffic_source.name as traffic_source_name, traffic_source.medium as traffic_source_medium,
-    traffic_source.source as traffic_source_source,
-    ecommerce.total_item_quantity as ecommerce_total_item_quantity,
-    ecommerce.purchase_revenue_in_usd as ecommerce_purchase_revenue_in_usd,
-    ecommerce.purchase_revenue as ecommerce_purchase_revenue,
-    ecommerce.refund_value_in_usd as ecommerce_refund_value_in_usd,
-    ecommerce.refund_value as ecommerce_refund_value,
-    ecommerce.shipping_value_in_usd as ecommerce_shipping_value_in_usd,
-    ecommerce.shipping_value as ecommerce_shipping_value, ecommerce.tax_value_in_usd as ecommerce_tax_value_in_usd,
-    ecommerce.tax_value as ecommerce_tax_value, ecommerce.unique_items as ecommerce_unique_items,
-    ecommerce.transaction_id as ecommerce_transaction_id,
+    columns('^device\.(\w+)$') as 'device_\1',
+    columns('^device\.web_info\.(\w+)$') as 'device_web_\1',
+    columns('^(event_dimensions|geo|app|traffic_source|ecommerce)(?:_info)?\.(\w+)$') as '\1_\2',
     stream_id, platform, table_suffix, user_properties, event_params, items
-from accepted
+from (
+    select *, unnest(struct_pack(device, event_dimensions, geo, app_info, traffic_source, ecommerce),
+        recursive := true, keep_parent_names := true)
+    from accepted
+)
 qualify row_number() over (
-    partition by event_id order by table_suffix desc, event_server_timestamp_offset desc nulls last) = 1
+    partition by event_id order by table_suffix desc, event_server_timestamp_offset desc nulls last, listed) = 1

@@ -6,7 +6,7 @@ from datetime import date, timedelta
 import pytest
 
 from clickloom.quality import queries
-from clickloom.quality.checks import Check, CheckStore
+from clickloom.quality.checks import Check, CheckStore, checks_of
 from clickloom.quality.declared import foreign_key, primary_key
 from tests.rows import event, frame, item, moment, purchase, refund, values
 
@@ -47,7 +47,7 @@ def test_an_unknown_test_or_an_empty_selection_is_refused(spark, tmp_path, read)
     with pytest.raises(ValueError, match="positive"):
         store.run([Check("lines", "id", "positive")], read)
     with pytest.raises(ValueError, match="none of the selected"):
-        store.run(primary_key("lines", "id"), read, tables=["codes"])
+        checks_of(primary_key("lines", "id"), ["codes"])
 
 
 def test_core_tests_can_be_limited_to_some_tables(spark, source_of):
