@@ -20,9 +20,13 @@ BROADCAST_BYTES = 32 * 2**20
 INPUT_BYTES_PER_PARTITION = 16 * 2**20
 MAX_SHUFFLE_PARTITIONS = 100_000
 
-SQL_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
+# The least and greatest size of the pieces into which adaptive execution cuts a shuffle or a hot day.
+MIN_PIECE_BYTES, MAX_PIECE_BYTES = 4 * 2**20, 256 * 2**20
+
+REQUIRED_SETTINGS = {"spark.sql.session.timeZone": "UTC", "spark.sql.adaptive.enabled": "true"}
+
+# Settings that suit the jobs. A value that the session already has is left as it is.
+TUNING = {
     # Broadcast a join side only after measuring it, never on an estimate.
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": str(BROADCAST_BYTES),
@@ -50,6 +54,7 @@ STARTUP_SETTINGS = {
 }
 
 _SHUFFLE_WIDTH = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_PIECE_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 _OWN_SCRATCH = f"clickloom-{uuid.uuid4().hex}"
@@ -57,10 +62,11 @@ _OWN_SCRATCH = f"clickloom-{uuid.uuid4().hex}"
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the SQL settings that the jobs rely on to an existing session."""
-    for name, value in SQL_SETTINGS.items():
+    unset = {name: value for name, value in TUNING.items() if spark.conf.get(name, None) is None}
+    for name, value in (REQUIRED_SETTINGS | unset).items():
         spark.conf.set(name, value)
     # One task per day folder would take longer to schedule than to run.
-    spark.conf.set(_LISTING_TASKS, max(spark.sparkContext.defaultParallelism, 8))
+    _raise_setting(spark, _LISTING_TASKS, max(spark.sparkContext.defaultParallelism, 8))
     return spark
 
 
@@ -69,11 +75,21 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get(_SHUFFLE_WIDTH, None) or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def widen_shuffles(spark: SparkSession, input_bytes: int) -> None:
-    """Make shuffles wide enough for this much input. Adaptive execution narrows each to what it carries."""
-    needed = min(input_bytes // INPUT_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)
-    if needed > shuffle_width(spark):
-        spark.conf.set(_SHUFFLE_WIDTH, needed)
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Fit shuffles to the largest input so far: wide enough for it, in pieces that occupy all cores."""
+    width = min(input_bytes // INPUT_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)
+    if width > shuffle_width(spark):
+        _raise_setting(spark, _SHUFFLE_WIDTH, width)
+    per_core = input_bytes // spark.sparkContext.defaultParallelism
+    _raise_setting(spark, _PIECE_SIZE, min(max(per_core, MIN_PIECE_BYTES), MAX_PIECE_BYTES))
+
+
+def _raise_setting(spark: SparkSession, name: str, value: int) -> None:
+    """Raise a number that is unset or was set here. One that the user has chosen stays."""
+    own, current = f"clickloom.{name}", spark.conf.get(name, None)
+    if current is None or (current == spark.conf.get(own, None) and value > int(current)):
+        spark.conf.set(own, value)
+        spark.conf.set(name, value)
 
 
 def start_session(options: Mapping[str, str] | None = None) -> SparkSession:

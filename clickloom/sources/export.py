@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickloom.functions.times import compact_date
-from clickloom.session import configure, widen_shuffles
+from clickloom.session import configure, size_shuffles
 from clickloom.sources import schemas
 from clickloom.sources.files import Folder
 
@@ -18,10 +18,10 @@ from clickloom.sources.files import Folder
 def read_export(spark: SparkSession, path: str, schema: StructType = schemas.EVENTS) -> DataFrame:
     """An export, be it plain Parquet files or one `table_suffix=...` folder per shard.
 
-    The session is configured on the way, and its shuffles are made wide enough for that much data.
+    The session is configured on the way, and its shuffles are sized for that much data.
     """
     rows = configure(spark).read.schema(schema).parquet(path)
-    widen_shuffles(spark, Folder(spark, path).total_bytes())
+    size_shuffles(spark, Folder(spark, path).total_bytes())
     return rows
 
 

@@ -94,6 +94,11 @@ class Table:
         """The stored values of the partition column, as text and in order."""
         return _partitions(self._current().folders)
 
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that some rows belong in, whether or not they are stored."""
+        values = rows.select(F.col(self.layout.partition_by).cast("string")).distinct().collect()
+        return sorted(_partition_name(value) for (value,) in values)
+
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The table as it is now, or some of its partitions. Later writes don't change the result."""
         stored = self._current()
@@ -119,8 +124,8 @@ class Table:
         draft = self._draft(rows, labels)
         self._publish(draft, self._load(draft, rows))
 
-    def merge(self, updates: DataFrame, *, retired: DataFrame | None = None, **labels) -> MergeResult:
-        """Add or replace rows by key. Stored rows with a key in `retired` go in the same step.
+    def merge(self, updates: DataFrame, **labels) -> MergeResult:
+        """Add or replace rows by key.
 
         The updates are written beside what is stored, so a day that only gains rows is not rewritten.
         Only the folders that lose a row are, wherever they lie. The table takes the updates' columns:
@@ -132,14 +137,12 @@ class Table:
         key, columns_before = self.layout.key, self._current().schema.names
         draft = self._draft(updates, labels)
         written = self._load(draft, updates)
-        outdated = self._scan(draft, written)
-        if retired is not None:
-            outdated = outdated.unionByName(retired, allowMissingColumns=True)
+        updated = self._scan(draft, written)
 
-        losses = self._rows_per_folder(draft, lookup(self._candidates(draft, outdated), outdated, key, "left_semi"))
+        losses = self._rows_per_folder(draft, lookup(self._candidates(draft, updated), updated, key, "left_semi"))
         sizes = self._rows_per_folder(draft, self._scan(draft, losses, "load")) if losses else {}
         if partly_left := [folder for folder, lost in losses.items() if lost < sizes[folder]]:
-            written += self._load(draft, lookup(self._scan(draft, partly_left), outdated, key, "left_anti"))
+            written += self._load(draft, lookup(self._scan(draft, partly_left), updated, key, "left_anti"))
         self._publish(draft, written, dropped=losses)
         return MergeResult(
             replaced_rows=sum(losses.values()),
@@ -186,14 +189,13 @@ class Table:
         since = {name: F.when(F.col("load") >= first, F.col(name)) for name, first in manifest.first_loads.items()}
         return (rows.withColumns(since) if since else rows).select(*schema.names, *path_columns)
 
-    def _candidates(self, stored: _Manifest, outdated: DataFrame) -> DataFrame:
-        """The stored rows among which the keys of `outdated` can lie."""
+    def _candidates(self, stored: _Manifest, updates: DataFrame) -> DataFrame:
+        """The stored rows among which earlier versions of the updates can lie."""
         partition, time, folders = self.layout.partition_by, self.layout.fixed_time, stored.folders
         if partition in self.layout.key:
-            values = outdated.select(F.col(partition).cast("string")).distinct().collect()
-            folders = stored.folders_of(value for (value,) in values)
+            folders = stored.folders_of(self.partitions_of(updates))
         rows = self._scan(stored, folders, "load")
-        return rows.where(F.col(time) >= outdated.agg(F.min(time)).scalar()) if time else rows
+        return rows.where(F.col(time) >= updates.agg(F.min(time)).scalar()) if time else rows
 
     def _rows_per_folder(self, stored: _Manifest, rows: DataFrame) -> dict[str, int]:
         partition = F.col(self.layout.partition_by).cast("string") if self.layout.partition_by else F.lit("")

@@ -13,20 +13,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.functions.events import has_user, is_event
-from clickloom.functions.times import MINUTE, micros, time_slot, utc_date
+from clickloom.functions.times import MINUTE, micros, shifted, time_slot, utc_date
 from clickloom.marts.behavior import INACTIVITY
 from clickloom.operators.joins import lookup
 from clickloom.operators.sessions import activity_slots, close_sessions
 from clickloom.sources.tables import Layout, Table
 from clickloom.staging.events import staged_columns, with_event_id
-from clickloom.streaming.runtime import Feed, is_applied, time_span
+from clickloom.streaming.runtime import Feed, is_applied
 
 _USER, _TIME = "user_pseudo_id", "event_timestamp_utc"
 
 
-def _once(stream: DataFrame, time: str, lateness: str | None) -> DataFrame:
-    """The stream's distinct rows. The time is one of the columns, so a watermark can expire them."""
-    return (stream.withWatermark(time, lateness) if lateness else stream).dropDuplicates()
+def _thinned(stream: DataFrame, time: str, lateness: str | None) -> DataFrame:
+    """The stream without the repeats that arrive in one input split.
+
+    Spark deduplicates a stream without combining on the map side. Salting a first pass by the split
+    stands in for that, so a flood of copies never meets in one task. The time is one of the columns,
+    so a watermark can expire the state.
+    """
+    watched = stream.withWatermark(time, lateness) if lateness else stream
+    return watched.withColumn("split", F.spark_partition_id()).dropDuplicates().drop("split")
 
 
 def _events(feed: Feed) -> DataFrame:
@@ -42,17 +48,25 @@ def _keep_windows(feed: Feed, name: str, windows: DataFrame, table: Table) -> St
         *windows.columns[1:],
         utc_date("window.start").alias("window_date"),
     )
-    return feed.start(name, flat, lambda rows, batch: table.merge(rows), mode="update")
+
+    def apply(rows: DataFrame, batch: int) -> None:
+        # A day has few windows, so rewriting it is cheaper than searching it.
+        if table.exists():
+            rows = rows.unionByName(lookup(table.read(table.partitions_of(rows)), rows, table.layout.key, "left_anti"))
+        table.replace_partitions(rows)
+
+    return feed.start(name, flat, apply, mode="update")
 
 
 def hourly_table(feed: Feed) -> Table:
-    return feed.table("hourly_events", Layout(("window_date", "window_start", "event_name"), "window_date"))
+    return feed.table("hourly_events", Layout(("window_start", "event_name"), "window_date"))
 
 
 def count_hourly(feed: Feed, lateness: str | None = None) -> StreamingQuery:
     """Count events per hour and name in `hourly_table`, each once however often it is delivered."""
     hours = (
-        _once(_events(feed), _TIME, lateness)
+        _thinned(_events(feed), _TIME, lateness)
+        .dropDuplicates()
         .groupBy(F.window(_TIME, "1 hour"), "event_name")
         .agg(
             F.count("*").alias("events"),
@@ -64,13 +78,13 @@ def count_hourly(feed: Feed, lateness: str | None = None) -> StreamingQuery:
 
 
 def active_table(feed: Feed) -> Table:
-    return feed.table("active_users", Layout(("window_date", "window_start"), "window_date"))
+    return feed.table("active_users", Layout(("window_start",), "window_date"))
 
 
 def count_active_users(feed: Feed, lateness: str | None = None) -> StreamingQuery:
     """Keep in `active_table` the exact users and buyers of the 30 minutes up to every fifth minute.
 
-    A user's events are first cut to one per five minutes, before each is copied into six windows.
+    A user's events are first cut to about one per five minutes, before each is copied into six windows.
     """
     step = 5 * MINUTE
     roles = F.when(is_event("purchase"), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
@@ -78,7 +92,7 @@ def count_active_users(feed: Feed, lateness: str | None = None) -> StreamingQuer
         _USER, F.timestamp_micros(time_slot(_TIME, step) * step).alias("seen"), F.explode(roles).alias("as_buyer")
     )
     windows = (
-        _once(sightings, "seen", lateness)
+        _thinned(sightings, "seen", lateness)
         .select(F.window("seen", "30 minutes", "5 minutes"), _USER, "as_buyer")
         .dropDuplicates()
         .groupBy("window")
@@ -88,17 +102,18 @@ def count_active_users(feed: Feed, lateness: str | None = None) -> StreamingQuer
 
 
 def visits_table(feed: Feed) -> Table:
-    return feed.table("live_gap_sessions", Layout((_USER, "start_date", "start_ts"), "start_date", (_USER,)))
+    return feed.table("live_gap_sessions", Layout((_USER, "start_ts"), "start_date", (_USER,)))
 
 
 def track_gap_sessions(feed: Feed, inactivity: timedelta = INACTIVITY, lateness: str | None = None) -> StreamingQuery:
     """Keep sessions by inactivity in `visits_table`, those still open included.
 
-    New events and their users' stored sessions are merged as spans of time. The stored rows that
-    went in are retired in the same write, so an event that closes a gap leaves one session.
+    New events and the stored sessions within their reach are merged as spans of time. The days that
+    went in are replaced in one write, so an event that closes a gap leaves one session.
     """
     gap, counts, table = micros(inactivity), ("events", "pageviews"), visits_table(feed)
-    spans = _once(_events(feed).where(has_user()), _TIME, lateness).select(
+    start_date = utc_date("start_ts").alias("start_date")
+    spans = _thinned(_events(feed).where(has_user()), _TIME, lateness).dropDuplicates().select(
         _USER,
         F.col(_TIME).alias("start_ts"),
         F.col(_TIME).alias("end_ts"),
@@ -109,13 +124,14 @@ def track_gap_sessions(feed: Feed, inactivity: timedelta = INACTIVITY, lateness:
     def apply(rows: DataFrame, batch: int) -> None:
         if is_applied(table, batch):
             return
-        nearby = None
+        days = []
         if table.exists():
-            earliest, _ = time_span(rows, "start_ts")
-            recent = table.read().where(F.col("end_ts") >= F.timestamp_micros(F.lit(earliest - gap)))
+            reach = shifted(rows.agg(F.min("start_ts")).scalar(), -gap)
+            recent = table.read().where(F.col("end_ts") >= reach)
             nearby = lookup(recent, rows.select(_USER).distinct(), [_USER], "left_semi")
-            rows = rows.unionByName(nearby.select(rows.columns))
+            days = table.partitions_of(nearby.select(start_date).union(rows.select(start_date)))
+            rows = rows.unionByName(table.read(days).select(rows.columns))
         sessions = close_sessions(activity_slots(rows, _USER, gap, counts), _USER, counts).drop("session_index")
-        table.merge(sessions.withColumn("start_date", utc_date("start_ts")), retired=nearby, batch=batch)
+        table.replace_partitions(sessions.select("*", start_date), emptied=days, batch=batch)
 
     return feed.start("live_gap_sessions", spans, apply)

@@ -8,8 +8,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from clickloom.session import scratch_folder
+from clickloom.session import MIN_PIECE_BYTES, scratch_folder, shuffle_width
 from clickloom.sources.export import read_export
+from clickloom.sources.files import Folder
+from clickloom.staging.events import tie_breaker
 from clickloom.streaming.runtime import Feed
 
 BATCHES = 3
@@ -36,12 +38,14 @@ def replay(
     """Run a job, in several batches and into a scratch folder, until it has taken in the export at that path.
 
     An export of many files is read where it lies. A file is the least that a batch can take, so
-    the `columns` of an export of just one or two are first split into more, by shard and time.
+    the `columns` of an export of just one or two are first split into more, in shard order.
     """
     folder, landing, rows = scratch_folder(spark, "replay"), export, read_export(spark, export)
     if len(rows.inputFiles()) < BATCHES:
-        landing, pieces = f"{folder}/landing", max(BATCHES, spark.sparkContext.defaultParallelism)
-        rows.select(*columns).repartitionByRange(pieces, "table_suffix", "event_timestamp").write.parquet(landing)
+        wanted = math.ceil(Folder(spark, export).total_bytes() / MIN_PIECE_BYTES / BATCHES)
+        landing, pieces = f"{folder}/landing", BATCHES * max(1, min(wanted, shuffle_width(spark)))
+        in_order = rows.select(*columns, tie_breaker(rows)).repartitionByRange(pieces, "table_suffix", "tie_breaker")
+        in_order.drop("tie_breaker").write.parquet(landing)
         rows = read_export(spark, landing)
     feed = Feed(spark, landing, f"{folder}/tables", files_per_batch=math.ceil(len(rows.inputFiles()) / BATCHES))
     job(feed).awaitTermination()

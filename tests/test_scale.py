@@ -14,7 +14,7 @@ from clickloom.marts import sketches
 from clickloom.operators.joins import broadcast_within_limit, lookup
 from clickloom.plans import incremental
 from clickloom.sources.export import Sources
-from clickloom.sources.tables import store
+from clickloom.sources.tables import Layout, store
 from clickloom.staging import events, pivots
 from clickloom.staging.loading import staged
 from tests.rows import event, moment, values
@@ -96,10 +96,27 @@ def test_only_a_table_within_the_limit_is_broadcast(spark, plan):
 def test_shuffles_widen_with_the_input_and_never_narrow(spark):
     own = spark.newSession()
     for size, width in ((2**20, 8), (2**40, 65_536), (2**30, 65_536), (100 * 2**40, session.MAX_SHUFFLE_PARTITIONS)):
-        session.widen_shuffles(own, size)
+        session.size_shuffles(own, size)
         assert session.shuffle_width(own) == width
 
 
+def test_the_users_own_tuning_stays(spark):
+    own = spark.newSession()
+    chosen = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m", "spark.sql.autoBroadcastJoinThreshold": "5m"}
+    for name, value in chosen.items():
+        own.conf.set(name, value)
+    session.size_shuffles(session.configure(own), 2**40)
+    assert {name: own.conf.get(name) for name in chosen} == chosen
+
+
+def test_a_hot_day_is_written_by_several_tasks(spark):
+    own = session.configure(spark.newSession())
+    own.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "500k")
+    day = F.lit(moment("03-01").date()).alias("day")
+    rows = own.range(100_000, numPartitions=8).select(day, F.md5(F.col("id").cast("string")).alias("key"))
+    assert len(store(rows, None, "hot", Layout(partition_by="day")).inputFiles()) >= 4
+
+
 def test_sketches_keep_their_accuracy_once_they_are_full(spark):
     number = F.col("id")
     page = F.when(number % 100 == 0, -1).when(number % 130 == 1, -2).otherwise(number)

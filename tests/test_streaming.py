@@ -113,6 +113,12 @@ def test_a_late_event_joins_two_sessions(feed, deliver):
     ]
 
 
+def test_a_new_users_session_leaves_the_others_of_its_day_in_place(feed, deliver):
+    for user in ("ann", "bob"):
+        deliver(intraday.track_gap_sessions, event(user=user))
+    assert values(intraday.visits_table(feed).read(), "user_pseudo_id") == [("ann",), ("bob",)]
+
+
 @pytest.mark.parametrize(
     ("job", "table", "rows_per_event"),
     [(intraday.count_hourly, intraday.hourly_table, 1), (intraday.count_active_users, intraday.active_table, 6)],

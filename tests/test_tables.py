@@ -72,11 +72,6 @@ def test_repeated_and_empty_merges_change_nothing_even_with_null_keys_and_days(t
         assert values(table.read()) == [*updates, *FIRST_ROWS[1:]]
 
 
-def test_retired_keys_go_with_the_merge(table, rows):
-    table.merge(rows(("e", MON, 5)), retired=rows(("b", MON, 0), ("d", WED, 0)))
-    assert values(table.read(), "key") == [("a",), ("c",), ("e",)]
-
-
 def test_only_the_given_partitions_are_replaced(table, rows):
     assert table.replace_partitions(rows(("x", MON, 0)), emptied=[WED]) == ["2021-03-01"]
     assert values(table.read()) == [("c", TUE, 3), ("x", MON, 0)]
