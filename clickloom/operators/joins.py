@@ -28,9 +28,9 @@ def row_bytes() -> Column:
     return F.octet_length(F.struct("*").cast("string")) + 64
 
 
-def broadcast_within_limit(table: DataFrame, measured_bytes: int) -> DataFrame:
-    """Mark a stored table for broadcast if it was measured as small, which spares the other side its shuffle."""
-    return F.broadcast(table) if measured_bytes <= BROADCAST_BYTES else table
+def can_broadcast(measured_bytes: int) -> bool:
+    """Whether a table of these summed `row_bytes` may be broadcast, which spares the other side its shuffle."""
+    return measured_bytes <= BROADCAST_BYTES
 
 
 def asof_join(

@@ -14,18 +14,19 @@ from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickloom.operators.joins import lookup
-from clickloom.session import scratch_folder
+from clickloom.operators.joins import can_broadcast, lookup, row_bytes
+from clickloom.session import checkpoint, scratch_folder
 from clickloom.sources.files import Folder
 
 # A partition that has come to lie in more folders than this is rewritten into one.
 MAX_FOLDERS = 32
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_FOLDER = "_folder"
 
 
 @dataclass(frozen=True)
@@ -134,18 +135,15 @@ class Table:
         if not self.exists():
             self.replace(updates, **labels)
             return MergeResult(0)
-        key, columns_before = self.layout.key, self._current().schema.names
-        draft = self._draft(updates, labels)
+        columns_before, draft = self._current().schema.names, self._draft(updates, labels)
         written = self._load(draft, updates)
-        updated = self._scan(draft, written)
-
-        losses = self._rows_per_folder(draft, lookup(self._candidates(draft, updated), updated, key, "left_semi"))
-        sizes = self._rows_per_folder(draft, self._scan(draft, losses, "load")) if losses else {}
-        if partly_left := [folder for folder, lost in losses.items() if lost < sizes[folder]]:
-            written += self._load(draft, lookup(self._scan(draft, partly_left), updated, key, "left_anti"))
-        self._publish(draft, written, dropped=losses)
+        outdated = checkpoint(self._outdated_by(draft, self._scan(draft, written)))
+        measured = outdated.groupBy(_FOLDER).agg(F.count("*").alias("rows"), F.sum(row_bytes()).alias("bytes"))
+        folders = {unquote(folder): folder for folder in draft.folders}
+        losses = {folders[loss[_FOLDER]]: loss for loss in measured.collect()}
+        self._publish(draft, written + self._load_survivors(draft, outdated, losses), dropped=losses)
         return MergeResult(
-            replaced_rows=sum(losses.values()),
+            replaced_rows=sum(loss.rows for loss in losses.values()),
             added_columns=tuple(name for name in updates.columns if name not in columns_before),
             removed_columns=tuple(name for name in columns_before if name not in updates.columns),
         )
@@ -181,39 +179,53 @@ class Table:
         else:
             self._published.create_json(f"{draft.version:08d}.json", asdict(draft))
 
-    def _scan(self, manifest: _Manifest, folders: Iterable[str], *path_columns: str) -> DataFrame:
+    def _scan(self, manifest: _Manifest, folders: Iterable[str], *more: Column) -> DataFrame:
         schema, paths = manifest.schema, [f"{self.path}/{folder}" for folder in folders]
         reader = self.spark.read.schema(StructType(list(schema)).add("load", "string"))
         rows = reader.option("basePath", self.path).parquet(*paths) if paths else reader.parquet()
         # A column that was added later is null in older files, even if they once had that name.
         since = {name: F.when(F.col("load") >= first, F.col(name)) for name, first in manifest.first_loads.items()}
-        return (rows.withColumns(since) if since else rows).select(*schema.names, *path_columns)
-
-    def _candidates(self, stored: _Manifest, updates: DataFrame) -> DataFrame:
-        """The stored rows among which earlier versions of the updates can lie."""
-        partition, time, folders = self.layout.partition_by, self.layout.fixed_time, stored.folders
-        if partition in self.layout.key:
+        return (rows.withColumns(since) if since else rows).select(*schema.names, *more)
+
+    def _folder(self) -> Column:
+        """The folder of a scanned row, without the escapes of its name on disk."""
+        parts, partition = [F.lit("load="), "load"], self.layout.partition_by
+        if partition:
+            parts += [F.lit(f"/{partition}="), F.coalesce(F.col(partition).cast("string"), F.lit(_NULL_PARTITION))]
+        return F.concat(*parts).alias(_FOLDER)
+
+    def _outdated_by(self, stored: _Manifest, updates: DataFrame) -> DataFrame:
+        """The key and folder of each stored row that an update replaces."""
+        key, time, folders = self.layout.key, self.layout.fixed_time, stored.folders
+        if self.layout.partition_by in key:
             folders = stored.folders_of(self.partitions_of(updates))
-        rows = self._scan(stored, folders, "load")
-        return rows.where(F.col(time) >= updates.agg(F.min(time)).scalar()) if time else rows
-
-    def _rows_per_folder(self, stored: _Manifest, rows: DataFrame) -> dict[str, int]:
-        partition = F.col(self.layout.partition_by).cast("string") if self.layout.partition_by else F.lit("")
-        folders = {(folder.partition("/")[0], _partition_of(folder)): folder for folder in stored.folders}
-        counts = rows.groupBy("load", partition).count().collect()
-        return {folders[f"load={load}", _partition_name(value)]: count for load, value, count in counts}
-
-    def _load(self, draft: _Manifest, rows: DataFrame) -> list[str]:
-        """Write rows into a new load, and return its folders."""
+        rows = self._scan(stored, folders, self._folder())
+        if time:
+            rows = rows.where(F.col(time) >= updates.agg(F.min(time)).scalar())
+        return lookup(rows.select(*key, _FOLDER), updates, key, "left_semi")
+
+    def _load_survivors(self, draft: _Manifest, outdated: DataFrame, losses: dict[str, Row]) -> list[str]:
+        """Write what stays of the folders that lose rows. If few keys go, that is a copy without any shuffle."""
+        sizes = dict(self._scan(draft, losses, self._folder()).groupBy(_FOLDER).count().collect()) if losses else {}
+        partial = {folder: loss for folder, loss in losses.items() if loss.rows < sizes[loss[_FOLDER]]}
+        if not partial:
+            return []
+        gone = outdated.where(F.col(_FOLDER).isin(*map(unquote, partial)))
+        few = can_broadcast(sum(loss.bytes for loss in partial.values()))
+        survivors = lookup(self._scan(draft, partial), F.broadcast(gone) if few else gone, self.layout.key, "left_anti")
+        return self._load(draft, survivors, gathered=few)
+
+    def _load(self, draft: _Manifest, rows: DataFrame, gathered: bool = False) -> list[str]:
+        """Write rows into a new load, and return its folders. Rows may already be `gathered` by partition."""
         load = f"load={draft.load_prefix}-{uuid.uuid4().hex[:12]}"
+        # Rebalancing gives small days one file each and cuts a large day into even ones.
+        if self.layout.partition_by and not gathered:
+            rows = rows.hint("rebalance", self.layout.partition_by)
         self._write(rows, f"{self.path}/{load}")
         return self._folders_in(load)
 
     def _write(self, rows: DataFrame, path: str) -> None:
         day = [self.layout.partition_by] if self.layout.partition_by else []
-        # Rebalancing gives small days one file each and cuts a large day into even ones.
-        if day:
-            rows = rows.hint("rebalance", *day)
         if day or self.layout.cluster_by:
             rows = rows.sortWithinPartitions(*day, *self.layout.cluster_by)
         rows.write.partitionBy(*day).parquet(path)

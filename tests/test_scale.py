@@ -11,7 +11,7 @@ from clickloom import session
 from clickloom.core import activity, orders
 from clickloom.core.loading import load_orders, load_sessions
 from clickloom.marts import sketches
-from clickloom.operators.joins import broadcast_within_limit, lookup
+from clickloom.operators import joins
 from clickloom.plans import incremental
 from clickloom.sources.export import Sources
 from clickloom.sources.tables import Layout, store
@@ -82,15 +82,18 @@ def test_a_hot_key_is_split_when_the_looked_up_table_is_too_large_to_broadcast(s
     strict.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
     key = F.when(F.col("id") % 3 > 0, F.col("id") % 5000)
     rows = strict.range(90_000, numPartitions=8).select(key.alias("key"), F.md5(F.col("id").cast("string")))
-    joined = lookup(rows, rows.groupBy("key").count(), ["key"])
+    joined = joins.lookup(rows, rows.groupBy("key").count(), ["key"])
     assert joined.toArrow().num_rows == 90_000
     assert "skew=true" in plan(joined)
 
 
-def test_only_a_table_within_the_limit_is_broadcast(spark, plan):
-    for size, broadcasts in ((session.BROADCAST_BYTES, 1), (session.BROADCAST_BYTES + 1, 0)):
-        joined = spark.range(9).join(broadcast_within_limit(spark.range(3), size), "id")
-        assert steps(plan(joined), "BroadcastExchange") == broadcasts
+@pytest.mark.parametrize(("limit", "broadcasts"), [(session.BROADCAST_BYTES, 1), (10, 0)])
+def test_touched_keys_are_broadcast_only_within_the_limit(spark, source_of, plan, monkeypatch, limit, broadcasts):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
+    source = source_of(event(at="02-02", user=None), event(at="02-02"), event(at="03-20", user=None))
+    due = incremental.events_of_touched(staged(spark, source), ["user_pseudo_id"], moment("03-20").date(), days=7)
+    assert steps(plan(due), "BroadcastExchange") == broadcasts
+    assert values(due, "user_pseudo_id") == [(None,), (None,)]
 
 
 def test_shuffles_widen_with_the_input_and_never_narrow(spark):

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from clickloom.operators import joins
 from clickloom.sources import tables
 from clickloom.sources.files import Folder
 from clickloom.sources.tables import Layout, MergeResult, Table
@@ -52,7 +53,9 @@ def test_files_are_sorted_by_the_cluster_columns(table, rows):
     assert pq.read_table(path.removeprefix("file://"))["key"].to_pylist() == list("abcd")
 
 
-def test_a_merge_rewrites_only_what_loses_a_row(table, rows):
+@pytest.mark.parametrize("broadcast_limit", [joins.BROADCAST_BYTES, 0])
+def test_a_merge_rewrites_only_what_loses_a_row(table, rows, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_limit)
     kept = files(table, TUE, WED)
     assert table.merge(rows(("a", MON, 10), ("e", TUE, 5))) == MergeResult(replaced_rows=1)
     assert values(table.read()) == [("a", MON, 10), *FIRST_ROWS[1:], ("e", TUE, 5)]
@@ -72,6 +75,14 @@ def test_repeated_and_empty_merges_change_nothing_even_with_null_keys_and_days(t
         assert values(table.read()) == [*updates, *FIRST_ROWS[1:]]
 
 
+@pytest.mark.parametrize("partition", [None, "shard"])
+def test_a_merge_needs_no_partitions_and_minds_no_odd_ones(spark, tmp_path, partition):
+    table, columns = Table(spark, str(tmp_path), Layout(("key",), partition)), "key long, shard string"
+    table.merge(frame(spark, [(1, "a/b=c %41"), (2, "a/b=c %41"), (3, "007")], columns))
+    table.merge(frame(spark, [(1, "007"), (3, None)], columns))
+    assert values(table.read()) == [(1, "007"), (2, "a/b=c %41"), (3, None)]
+
+
 def test_only_the_given_partitions_are_replaced(table, rows):
     assert table.replace_partitions(rows(("x", MON, 0)), emptied=[WED]) == ["2021-03-01"]
     assert values(table.read()) == [("c", TUE, 3), ("x", MON, 0)]
