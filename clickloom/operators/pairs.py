@@ -11,6 +11,8 @@ from clickloom.session import checkpoint
 # An event lists up to about 200 items, so only a freak basket is large.
 SMALL_GROUP = 256
 
+_SALTS = 16
+
 
 def shared_groups(contents: DataFrame, small_group: int = SMALL_GROUP) -> DataFrame:
     """Each pair of members a < b that shares two or more groups, with that count, from distinct (group, member).
@@ -37,19 +39,27 @@ def shared_groups(contents: DataFrame, small_group: int = SMALL_GROUP) -> DataFr
         return in_small.where(F.col("count") > 1)
 
     in_small = checkpoint(in_small)
-    candidates = in_small.select("a", "b").union(_pairs_in_overlaps(large)).distinct()
-    holding_a = candidates.join(large.toDF("group", "a"), "a")
-    in_large = holding_a.join(large.toDF("group", "b"), ["group", "b"], "left_semi").groupBy("a", "b").count()
-    return in_small.union(in_large).groupBy("a", "b").agg(F.sum("count").alias("count")).where(F.col("count") > 1)
-
-
-def _pairs_in_overlaps(contents: DataFrame) -> DataFrame:
-    """The pairs of members that lie in the overlap of two groups."""
-    overlaps = (
-        contents.toDF("first", "member")
-        .join(contents.toDF("second", "member"), "member")
-        .where(F.col("first") < F.col("second"))
-        .select("first", "second", "member")
-    )
-    both = overlaps.toDF("first", "second", "a").join(overlaps.toDF("first", "second", "b"), ["first", "second"])
-    return both.where(F.col("a") < F.col("b")).select("a", "b")
+    both = in_small.union(_counts_in_large(large, in_small.select("a", "b")))
+    return both.groupBy("a", "b").agg(F.sum("count").alias("count")).where(F.col("count") > 1)
+
+
+def _counts_in_large(large: DataFrame, known: DataFrame) -> DataFrame:
+    """How many large groups hold each `known` pair, and each pair that several of them share."""
+
+    def work(column: str) -> float:
+        return large.groupBy(column).count().agg(F.sum(F.pow("count", 2))).first()[0]
+
+    # Where large groups overlap this heavily, their pairs are fewer than the overlaps to search.
+    if work("group") <= work("member"):
+        return _pairs(large).groupBy("a", "b").count()
+    overlaps = _pairs(large.select("member", "group").toDF("group", "member"))
+    shared = _pairs(overlaps.select(F.struct("a", "b"), "group").toDF("group", "member"))
+    holding_a = known.union(shared.select("a", "b")).distinct().join(large.toDF("group", "a"), "a")
+    return holding_a.join(large.toDF("group", "b"), ["group", "b"], "left_semi").groupBy("a", "b").count()
+
+
+def _pairs(contents: DataFrame) -> DataFrame:
+    """Each group with its members a < b. The join is salted, so that no group is left to one task."""
+    left = contents.toDF("group", "a").withColumn("salt", F.pmod(F.hash("a"), F.lit(_SALTS)))
+    right = contents.toDF("group", "b").withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
+    return left.join(right, ["group", "salt"]).where(F.col("a") < F.col("b")).select("group", "a", "b")

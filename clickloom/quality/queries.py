@@ -5,6 +5,7 @@ Failures never stop a job. Jobs with a `target` store what fails there, or else
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterable
 from datetime import UTC, datetime, timedelta
 from functools import reduce
@@ -26,6 +27,8 @@ from clickloom.staging.events import accepted_rows
 from clickloom.staging.items import ITEM_INPUTS
 from clickloom.staging.loading import staged, staged_once
 
+log = logging.getLogger(__name__)
+
 # The staged columns behind the staging views, and behind the whole star schema.
 _VIEW_INPUTS = (*ITEM_INPUTS, *dimensions.USER_INPUTS)
 _STAR_INPUTS = (
@@ -90,7 +93,10 @@ def star_orphan_audit(spark: SparkSession, source: str) -> DataFrame:
 def accepted_values_tests(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Platforms, device categories, currencies and event names outside their accepted forms."""
     failing = rules.unaccepted_values(staged(spark, source, *declared.ACCEPTED_VALUES), declared.ACCEPTED_VALUES)
-    return store(failing, target, "unaccepted_values")
+    stored = store(failing, target, "unaccepted_values")
+    for column, count in stored.groupBy("column_name").count().collect():
+        log.warning("stg_events.%s: %d values are not accepted", column, count)
+    return stored
 
 
 def source_freshness(

@@ -1,6 +1,7 @@
 """Ready-made replays: an export is fed through a streaming job in batches, and its table returned.
 
-For a live feed, call the jobs with a `Feed` of your own.
+Tables and progress go under `target`, or else into a scratch folder. For a live feed, call the
+jobs with a `Feed` of your own.
 """
 
 from __future__ import annotations
@@ -13,9 +14,10 @@ from clickloom.streaming import daily, intraday
 from clickloom.streaming.replay import replay
 
 
-def stream_stg_events(spark: SparkSession, source: str) -> DataFrame:
+def stream_stg_events(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Stage shards as they land, keeping the best copy of each event and quarantining unreadable dates."""
-    feed = replay(spark, Sources(spark, source).path("raw_events"), daily.stage_continuously, schemas.EVENTS.names)
+    export = Sources(spark, source).path("raw_events")
+    feed = replay(spark, export, daily.stage_continuously, target, schemas.EVENTS.names)
     return daily.staged_table(feed).read().select(
         "event_id",
         "event_date_dt",
@@ -31,37 +33,37 @@ def stream_stg_events(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def stream_fact_sessions(spark: SparkSession, source: str) -> DataFrame:
+def stream_fact_sessions(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Session figures kept current from a stream of events, late and repeated ones included."""
-    feed = replay(spark, Sources(spark, source).path("raw_events"), daily.track_sessions)
+    feed = replay(spark, Sources(spark, source).path("raw_events"), daily.track_sessions, target)
     return daily.session_figures(daily.sessions_table(feed).read())
 
 
-def stream_order_refunds(spark: SparkSession, source: str) -> DataFrame:
+def stream_order_refunds(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Refunds matched to their purchases as both arrive, in either order."""
-    feed = replay(spark, Sources(spark, source).path("raw_events"), daily.match_refunds)
+    feed = replay(spark, Sources(spark, source).path("raw_events"), daily.match_refunds, target)
     return daily.refunds_table(feed).read().drop("refund_week")
 
 
-def stream_checkout_timeouts(spark: SparkSession, source: str) -> DataFrame:
+def stream_checkout_timeouts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Alerts for checkouts that no purchase follows within 30 minutes."""
-    feed = replay(spark, Sources(spark, source).path("raw_events"), daily.alert_on_checkouts)
+    feed = replay(spark, Sources(spark, source).path("raw_events"), daily.alert_on_checkouts, target)
     return daily.timeouts_table(feed).read().drop("checkout_date")
 
 
-def stream_hourly_event_counts(spark: SparkSession, source: str) -> DataFrame:
+def stream_hourly_event_counts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Intraday events per hour and name, counted as they arrive."""
-    feed = replay(spark, Sources(spark, source).path("intraday_events"), intraday.count_hourly)
+    feed = replay(spark, Sources(spark, source).path("intraday_events"), intraday.count_hourly, target)
     return intraday.hourly_table(feed).read().drop("window_date")
 
 
-def stream_active_users(spark: SparkSession, source: str) -> DataFrame:
+def stream_active_users(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """The users active in the last 30 minutes, for every fifth minute."""
-    feed = replay(spark, Sources(spark, source).path("intraday_events"), intraday.count_active_users)
+    feed = replay(spark, Sources(spark, source).path("intraday_events"), intraday.count_active_users, target)
     return intraday.active_table(feed).read().drop("window_date")
 
 
-def stream_gap_sessions(spark: SparkSession, source: str) -> DataFrame:
+def stream_gap_sessions(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Sessions by inactivity from the intraday stream, merged when a late event closes a gap."""
-    feed = replay(spark, Sources(spark, source).path("intraday_events"), intraday.track_gap_sessions)
+    feed = replay(spark, Sources(spark, source).path("intraday_events"), intraday.track_gap_sessions, target)
     return intraday.visits_table(feed).read().drop("start_date")

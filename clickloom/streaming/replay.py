@@ -33,9 +33,10 @@ def replay(
     spark: SparkSession,
     export: str,
     job: Callable[[Feed], StreamingQuery],
+    target: str | None = None,
     columns: Sequence[str] = IDENTIFYING_COLUMNS,
 ) -> Feed:
-    """Run a job, in several batches and into a scratch folder, until it has taken in the export at that path.
+    """Feed the export at a path to a job in several batches. Its tables go under `target`, or into scratch.
 
     An export of many files is read where it lies. A file is the least that a batch can take, so
     the `columns` of an export of just one or two are first split into more, in shard order.
@@ -47,6 +48,7 @@ def replay(
         in_order = rows.select(*columns, tie_breaker(rows)).repartitionByRange(pieces, "table_suffix", "tie_breaker")
         in_order.drop("tie_breaker").write.parquet(landing)
         rows = read_export(spark, landing)
-    feed = Feed(spark, landing, f"{folder}/tables", files_per_batch=math.ceil(len(rows.inputFiles()) / BATCHES))
+    files_per_batch = math.ceil(len(rows.inputFiles()) / BATCHES)
+    feed = Feed(spark, landing, target or f"{folder}/tables", files_per_batch)
     job(feed).awaitTermination()
     return feed

@@ -123,10 +123,14 @@ def test_ranks_and_medians_are_exact(spark, any_segments):
     )
 
 
-@pytest.mark.parametrize("small_group", [1, 4, 100])
-def test_shared_groups_are_exact_whichever_count_as_large(spark, small_group):
+@pytest.mark.parametrize(
+    ("small_group", "sizes"),
+    [(100, (0, 1, 2, 3, 12)), (4, (0, 1, 2, 3, 12)), (20, (0, 1, 2, 3, 12)), (4, (2, 9, 10, 11))],
+    ids=["none large", "a few large", "one large", "many large that overlap"],
+)
+def test_shared_groups_are_exact_whichever_count_as_large(spark, small_group, sizes):
     random = Random(4)
-    groups = [{0, *random.sample(range(25), random.choice((0, 1, 2, 3, 12)))} for _ in range(40)] + [set(range(60))]
+    groups = [{0, *random.sample(range(25), random.choice(sizes))} for _ in range(40)] + [set(range(60))]
     pairs = Counter(pair for members in groups for pair in combinations(sorted(members), 2))
     contents = [(number, member) for number, members in enumerate(groups) for member in members]
     found = shared_groups(frame(spark, contents, "group long, member long"), small_group)
