@@ -36,6 +36,8 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Keep all cores busy on small shuffles too; a few rows can still mean many day files to write.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    # Free the executors' disks after each write, not at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # The JIT compiler skips longer methods, which wide projections would otherwise generate.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Unlike the default INT96, these timestamps carry min/max statistics that scans can skip by.
