@@ -38,8 +38,8 @@ TUNING = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     # Free the executors' disks after each write, not at some later garbage collection.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # The JIT compiler skips longer methods, which wide projections would otherwise generate.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The JIT compiler is slow to optimise longer methods, so wide projections run faster unfused.
+    "spark.sql.codegen.hugeMethodLimit": "3000",
     # Unlike the default INT96, these timestamps carry min/max statistics that scans can skip by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

@@ -8,10 +8,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from clickloom.session import MIN_PIECE_BYTES, scratch_folder, shuffle_width
+from clickloom.session import MIN_PIECE_BYTES, scratch_folder
 from clickloom.sources.export import read_export
 from clickloom.sources.files import Folder
-from clickloom.staging.events import tie_breaker
 from clickloom.streaming.runtime import Feed
 
 BATCHES = 3
@@ -39,14 +38,13 @@ def replay(
     """Feed the export at a path to a job in several batches. Its tables go under `target`, or into scratch.
 
     An export of many files is read where it lies. A file is the least that a batch can take, so
-    the `columns` of an export of just one or two are first split into more, in shard order.
+    the `columns` of an export of just one or two are first copied into more, without a shuffle.
     """
     folder, landing, rows = scratch_folder(spark, "replay"), export, read_export(spark, export)
     if len(rows.inputFiles()) < BATCHES:
-        wanted = math.ceil(Folder(spark, export).total_bytes() / MIN_PIECE_BYTES / BATCHES)
-        landing, pieces = f"{folder}/landing", BATCHES * max(1, min(wanted, shuffle_width(spark)))
-        in_order = rows.select(*columns, tie_breaker(rows)).repartitionByRange(pieces, "table_suffix", "tie_breaker")
-        in_order.drop("tie_breaker").write.parquet(landing)
+        landing = f"{folder}/landing"
+        pieces = max(2 * BATCHES, Folder(spark, export).total_bytes() // MIN_PIECE_BYTES)
+        rows.select(*columns).write.option("maxRecordsPerFile", math.ceil(rows.count() / pieces)).parquet(landing)
         rows = read_export(spark, landing)
     files_per_batch = math.ceil(len(rows.inputFiles()) / BATCHES)
     feed = Feed(spark, landing, target or f"{folder}/tables", files_per_batch)
