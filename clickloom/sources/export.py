@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from datetime import date
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,13 +18,25 @@ from clickloom.sources.files import Folder
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType = schemas.EVENTS) -> DataFrame:
-    """An export, be it plain Parquet files or one `table_suffix=...` folder per shard.
+    """An export as one table. The session is configured on the way, and its shuffles sized for that much data.
 
-    The session is configured on the way, and its shuffles are sized for that much data.
+    The export may be Parquet files with a table_suffix column, one `table_suffix=...` folder per
+    shard, or folders like `events_20210301` under a path that ends in `events_*`.
     """
     rows = configure(spark).read.schema(schema).parquet(path)
     size_shuffles(spark, Folder(spark, path).total_bytes())
-    return rows
+    return with_wildcard_suffix(rows, path)
+
+
+def with_wildcard_suffix(rows: DataFrame, path: str) -> DataFrame:
+    """For a path that ends in `_*`, the rows with what the star matched as their table_suffix.
+
+    It comes from the file's path alone, so a filter on it still skips files unopened.
+    """
+    if not path.endswith("_*"):
+        return rows
+    prefix = re.escape(quote(path.rpartition("/")[2].removesuffix("*")))
+    return rows.withColumn("table_suffix", F.regexp_extract("_metadata.file_path", f"/{prefix}([^/]*)/[^/]+$", 1))
 
 
 def is_sharded(spark: SparkSession, path: str) -> bool:

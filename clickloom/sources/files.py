@@ -25,7 +25,9 @@ class Folder:
         return sorted(name for name in names if not name.startswith((".", "_")))
 
     def total_bytes(self) -> int:
-        return self._files.getContentSummary(self._path).getLength()
+        """The size of everything under the path, which may hold wildcards."""
+        matches = self._files.globStatus(self._path) or []
+        return sum(self._files.getContentSummary(match.getPath()).getLength() for match in matches)
 
     def remove(self) -> None:
         self._files.delete(self._path, True)

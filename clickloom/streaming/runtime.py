@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clickloom.functions.times import WEEK, time_slot
 from clickloom.session import configure, held
 from clickloom.sources import schemas
+from clickloom.sources.export import with_wildcard_suffix
 from clickloom.sources.tables import Layout, Table
 
 _TIME = "event_timestamp_utc"
@@ -47,7 +48,7 @@ class Feed:
         reader = session.readStream.schema(schemas.EVENTS)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(self.landing)
+        return with_wildcard_suffix(reader.parquet(self.landing), self.landing)
 
     def start(
         self, name: str, stream: DataFrame, apply: Callable[[DataFrame, int], None], mode: str = "append"
@@ -90,9 +91,9 @@ class Ledger:
         return self.table.read(weeks).where(F.col(_TIME).between(start, end))
 
 
-def time_span(rows: DataFrame, time: str = _TIME, default: int = 0) -> tuple[int, int]:
+def time_span(rows: DataFrame, default: int = 0) -> tuple[int, int]:
     """The least and greatest time of some rows in microseconds; both are `default` if there are no rows."""
-    earliest, latest = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
+    earliest, latest = rows.agg(F.unix_micros(F.min(_TIME)), F.unix_micros(F.max(_TIME))).first()
     return (default, default) if earliest is None else (earliest, latest)
 
 

@@ -36,8 +36,9 @@ def defined(source: str | Path, name: str) -> pa.Table:
 
 
 def query(source: str | Path, sql: str) -> list[tuple]:
-    """The `selected` rows as tuples."""
-    return list(zip(*(column.to_pylist() for column in selected(source, sql).columns)))
+    """As `selected`, but as tuples of plain Python values."""
+    with connect(source) as connection:
+        return connection.sql(spelled_out(sql)).fetchall()
 
 
 def _plain(value):

@@ -13,11 +13,11 @@ from clickloom.core.loading import load_orders, load_sessions
 from clickloom.marts import sketches
 from clickloom.operators import joins
 from clickloom.plans import incremental
-from clickloom.sources.export import Sources
+from clickloom.sources.export import Sources, read_export
 from clickloom.sources.tables import Layout, store
 from clickloom.staging import events, pivots
 from clickloom.staging.loading import staged
-from tests.rows import event, moment, values
+from tests.rows import event, moment, values, write_rows
 
 
 @pytest.fixture
@@ -52,6 +52,11 @@ def test_filters_and_column_choices_pass_through_staging_to_the_scan(spark, sour
     assert "traffic_source" in read and not re.search("device|geo|ecommerce|items", read)
 
 
+def test_columns_are_pruned_behind_a_wildcard_too(spark, tmp_path, plan):
+    write_rows(tmp_path / "events_20210301/0.parquet", [event()])
+    assert "device" not in plan(events.stage_events(read_export(spark, f"{tmp_path}/events_*")).select("geo_city"))
+
+
 @pytest.mark.parametrize(
     ("build", "shuffles"), [(activity.fact_event, 0), (activity.fact_sessions, 2), (orders.fact_order, 1)]
 )

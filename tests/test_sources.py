@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from clickloom.sources import archive, queries, schemas
 from clickloom.sources.export import latest_shard, read_export
+from clickloom.staging.events import stage_events
 from tests.rows import SHARD_SCHEMA, event, item, values, write_rows
 
 
@@ -24,6 +25,18 @@ def test_skipped_shards_are_never_opened(spark, tmp_path):
     assert values(profile.drop("first_event_ts", "last_event_ts")) == [(date(2021, 3, 1), 2, 1, 1, 1, 2)]
 
 
+def test_a_wildcard_names_the_shards_and_skips_them_unopened(spark, tmp_path):
+    for suffix, city in (("20210301", "first"), ("20210302", "resent")):
+        write_rows(tmp_path / f"events_{suffix}/0.parquet", [event(geo={"city": city})], SHARD_SCHEMA)
+    for suffix in ("20210125", "intraday_20210303"):
+        (tmp_path / f"events_{suffix}").mkdir()
+        # Corrupted on purpose: opening this file would fail the job.
+        (tmp_path / f"events_{suffix}/0.parquet").write_text("not Parquet")
+
+    staged = stage_events(read_export(spark, f"{tmp_path}/events_*"))
+    assert values(staged, "table_suffix", "geo_city") == [("20210302", "resent")]
+
+
 def test_a_field_that_a_shard_lacks_reads_as_null(spark, tmp_path):
     older = StructType([schemas.EVENTS[name] for name in ("event_name", "table_suffix")])
     write_rows(tmp_path / "0.parquet", [event(), event(table_suffix="intraday_20210302")], older)

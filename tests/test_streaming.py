@@ -129,6 +129,13 @@ def test_with_a_lateness_only_rows_beyond_it_are_dropped(feed, deliver, job, tab
     assert table(feed).read().count() == 2 * rows_per_event
 
 
+def test_shards_may_land_as_folders_behind_a_wildcard(spark, tmp_path):
+    write_rows(tmp_path / "events_20210302/0.parquet", [event()], SHARD_SCHEMA)
+    feed = Feed(spark, f"{tmp_path}/events_*", str(tmp_path / "tables"))
+    daily.stage_continuously(feed).awaitTermination()
+    assert values(daily.staged_table(feed).read(), "table_suffix") == [("20210302",)]
+
+
 def test_an_export_in_shard_folders_is_replayed_where_it_lies(spark, tmp_path):
     for day in (1, 2, 3):
         rows = [event(at="03-01"), event(at=f"03-0{day} 12:00")]
