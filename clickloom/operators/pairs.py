@@ -17,7 +17,7 @@ _SALTS = 16
 def shared_groups(contents: DataFrame, small_group: int = SMALL_GROUP) -> DataFrame:
     """Each pair of members a < b that shares two or more groups, with that count, from distinct (group, member).
 
-    Only small groups list their pairs, so the work per row of input is bounded. A large group is
+    Small groups list their pairs, which bounds the work per row of input. A large group is, as a rule,
     merely asked whether it holds a pair that is known from elsewhere: from a small group, or from its
     overlap with another large one, every pair of which is part of the answer. The counts are exact.
     """

@@ -118,11 +118,11 @@ class Warehouse:
             model, table = MODELS[name], self.table(name)
             if model.updates is None or not table.exists():
                 return self._replace(name, Run(export, run_date, self.settings), read)
-            reached = _as_date(table.labels().get("through")) or self.settings.start_date - timedelta(days=1)
+            reached = self._reached(name) or self.settings.start_date - timedelta(days=1)
             settings = self.settings.reaching_back((run_date - reached).days - 1)
             run = Run(export, run_date, settings, ahead=table.read() if reached > run_date else None)
             updates = stamped(model.updates(run, *map(read, model.needs)), run_date)
-            log.info("%s: %s", name, table.merge(updates, through=max(reached, run_date).isoformat()))
+            log.info("%s: %s", name, table.merge(updates, through=self._through(name, max(reached, run_date))))
             return "merged"
 
         return self._run_all(models.chosen_models(select, upstream), update_table, fail_fast=False)
@@ -155,6 +155,15 @@ class Warehouse:
 
         return read
 
+    def _reached(self, name: str) -> date | None:
+        """The last shard that a stored table reflects."""
+        return _as_date(self.table(name).labels().get("through"))
+
+    def _through(self, name: str, day: date | None) -> str | None:
+        """The label for a table after a run through `day`. No table gets further than the staging that it reads."""
+        staged = day if name == "stg_events" else self._reached("stg_events")
+        return _as_text(day and staged and min(day, staged))
+
     def _last_attempt(self) -> dict:
         names = self._attempts.names()
         return self._attempts.read_json(names[-1]) if names else {}
@@ -176,7 +185,7 @@ class Warehouse:
         rows = model.build(run, *map(read, model.needs))
         if model.updates:
             rows = stamped(rows, run.today)
-        self.table(name).replace(rows, through=_as_text(run.today), **labels)
+        self.table(name).replace(rows, through=self._through(name, run.today), **labels)
         return "built"
 
     def _run_all(self, names: list[str], work: Callable[[str], str], fail_fast: bool) -> dict[str, str]:

@@ -150,8 +150,12 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders that the table no longer uses, for a retention job to clear between runs."""
-        written = {folder for load in Folder(self.spark, self.path).names() for folder in self._folders_in(load)}
-        return [f"{self.path}/{folder}" for folder in sorted(written - set(self._current().folders))]
+        used, unused = set(self._current().folders), []
+        for load in Folder(self.spark, self.path).names():
+            if load.startswith("load="):
+                folders = set(self._folders_in(load))
+                unused += sorted(folders - used) if folders & used else [load]
+        return [f"{self.path}/{folder}" for folder in unused]
 
     def _current(self) -> _Manifest:
         names = self._published.names()

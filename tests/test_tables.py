@@ -44,7 +44,20 @@ def test_replacing_leaves_nothing_of_the_old_rows_but_does_not_disturb_their_rea
     assert values(table.read()) == [("z", TUE, 9)]
     assert table.labels() == {"run": "second"}
     assert values(before) == FIRST_ROWS
-    assert len(table.unused_folders()) == 3
+
+
+def test_unused_folders_hold_all_outdated_files_and_nothing_else(table, rows):
+    foreign = Path(table.path, "notes")
+    foreign.mkdir()
+    for value in (10, 11):
+        table.merge(rows(("a", MON, value)))
+
+    def is_unused(path: Path) -> bool:
+        return any(path.is_relative_to(folder) for folder in table.unused_folders())
+
+    current = {Path(file.removeprefix("file:")) for file in table.read().inputFiles()}
+    assert {file for file in Path(table.path).rglob("*.parquet") if not is_unused(file)} == current
+    assert not is_unused(foreign)
 
 
 def test_files_are_sorted_by_the_cluster_columns(table, rows):

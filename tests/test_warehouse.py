@@ -157,6 +157,15 @@ def test_repeating_an_old_run_does_not_undo_a_later_correction(warehouse, export
     assert values(warehouse.read("stg_events"), "geo_city") == [("right",)]
 
 
+def test_a_fact_built_from_outdated_staging_catches_up_with_it(warehouse, export_of):
+    export = export_of(event(at="03-01"), event(at="03-10"), event(at="03-30"))
+    warehouse.build(export, through=date(2021, 3, 2), select=["stg_events"])
+    warehouse.build(export, select=["fact_event"], upstream=False)
+    assert warehouse.read("fact_event").count() == 1
+    warehouse.update(export, date(2021, 3, 31), select=["fact_event"])
+    assert warehouse.read("fact_event").count() == 3
+
+
 def test_a_run_covers_the_days_that_were_missed_and_drift_shows_what_came_too_late(warehouse, export_of):
     corrected = event(at="03-01", late=5, geo={"city": "Lyon"})
     export = export_of(event(at="03-01"), corrected, event(at="02-01", late=40), event(at="03-03"), event(at="03-30"))
