@@ -126,7 +126,7 @@ def _staged_column(name: str) -> Column:
 
 
 def tie_breaker(export: DataFrame) -> Column:
-    """A number that settles the choice among equally good copies, alike for every job and retried task.
+    """A number that settles the choice among equally good copies, alike for every read of the same files.
 
     The row that its file lists first gets the greatest. That needs none of the row's columns, so it
     keeps no unused one from being pruned. Rows that come from no file are hashed instead.
