@@ -17,6 +17,10 @@ class Folder:
         self._path = self._path_class(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def address(self) -> str:
+        """The folder's full URI, by which other file system clients find it too."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def names(self) -> list[str]:
         """The visible entries in order; none if the folder does not exist."""
         if not self._files.exists(self._path):
