@@ -8,6 +8,7 @@ exact weights, and no task has to number more than one range's records.
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_right
 from collections import defaultdict
 from dataclasses import dataclass
@@ -25,7 +26,7 @@ RECORD_OVERHEAD = 8
 TOLERANCE, RANGE_ROWS = 0.005, 4_000_000
 
 _PIECES_PER_CUT, _DRAWS_PER_PIECE = 32, 8
-_LEAST = -(2**63)
+_LEAST, _GREATEST = -(2**63), 2**63 - 1
 
 Key = tuple[int, int]
 
@@ -99,11 +100,13 @@ def _weighed(keys: DataFrame, starts: list[Key]) -> list[_Range]:
 def _overfull(ranges: list[_Range], shards: int, tolerance: float, range_rows: int) -> dict[int, int]:
     """The pieces to make of each range that has too many rows for a task, or too many bytes where a shard ends."""
     total, before, pieces = sum(one.weight for one in ranges), 0, {}
+    limit = tolerance * total / shards
     for number, one in enumerate(ranges):
         if one.divisible:
             cuts = ((before + one.weight) * shards - 1) // total - before * shards // total
-            if one.rows > range_rows or (cuts and one.weight > tolerance * total / shards):
-                pieces[number] = max(_PIECES_PER_CUT * cuts, 3 * one.rows // range_rows)
+            if one.rows > range_rows or (cuts and one.weight > limit):
+                for_balance = min(_PIECES_PER_CUT * cuts, math.ceil(3 * one.weight / limit))
+                pieces[number] = max(for_balance, 3 * one.rows // range_rows)
         before += one.weight
     return pieces
 
@@ -123,9 +126,10 @@ def _splitters(keys: DataFrame, ranges: list[_Range], pieces: dict[int, int]) ->
     splitters = set()
     for number, sample in samples.items():
         last = ranges[number].start
-        for group, doc_id in sample[:: _DRAWS_PER_PIECE]:
+        for group, doc_id in sample[_DRAWS_PER_PIECE::_DRAWS_PER_PIECE]:
             # Cut before the group; if it is drawn again, before the record; if that is too, after it.
-            options = [(group, _LEAST), (group, doc_id), (group, min(doc_id + 1, 2**63 - 1))]
+            after = (group, doc_id + 1) if doc_id < _GREATEST else (min(group + 1, _GREATEST), _LEAST)
+            options = [(group, _LEAST), (group, doc_id), after]
             last = options[min(bisect_right(options, last), 2)]
             splitters.add(last)
     return splitters
