@@ -39,16 +39,21 @@ class Memo(dict):
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: int | str) -> Iterator[pa.RecordBatch]:
-    """The same rows in runs of about `SLICE_BYTES` of a text or list column. No row is cut."""
+    """The same rows in runs of about `SLICE_BYTES` of one column. No row is cut."""
     for batch in batches:
-        values = batch.column(column)
-        lengths = pc.list_value_length(values) if pa.types.is_nested(values.type) else pc.binary_length(values)
-        filled = np.cumsum(lengths.fill_null(0).to_numpy(), dtype=np.int64) // SLICE_BYTES
+        filled = np.cumsum(_lengths(batch.column(column)), dtype=np.int64) // SLICE_BYTES
         starts = np.flatnonzero(np.diff(filled, prepend=-1)).tolist()
         for start, end in zip(starts, [*starts[1:], batch.num_rows]):
             yield batch.slice(start, end - start)
 
 
+def _lengths(values: pa.Array) -> np.ndarray:
+    if pa.types.is_struct(values.type):
+        return sum(map(_lengths, values.flatten()))
+    lengths = pc.list_value_length(values) if pa.types.is_nested(values.type) else pc.binary_length(values)
+    return lengths.fill_null(0).to_numpy()
+
+
 def strings(texts: pa.Array) -> list[str]:
     return texts.fill_null("").to_pylist()
 

@@ -8,14 +8,28 @@ instead of texts or ids, so that two runs can be compared cheaply.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.llm import byte_bpe, sharding, simhash, token_counts, token_files
+from clickloom.llm import (
+    byte_bpe,
+    decontamination,
+    extraction,
+    pii,
+    quality,
+    secret_scan,
+    sharding,
+    simhash,
+    token_counts,
+    token_files,
+)
 from clickloom.llm.batches import map_column
 from clickloom.llm.columns import whole_text
+from clickloom.llm.pii_examples import example_snippets
+from clickloom.llm.spans import listed
 from clickloom.llm.vocabularies import tokenizer_file
 from clickloom.session import scratch_folder
 
@@ -26,12 +40,33 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source}/{name}.parquet")
 
 
+def secret_findings(spark: SparkSession, source: str, ledger: str | None = None) -> DataFrame:
+    """The secrets in each document. With a lasting `ledger` folder, a later run scans only new texts and rules."""
+    docs = read_table(spark, source, "documents").select("doc_id", "text")
+    found = secret_scan.BlobLedger(spark, ledger or scratch_folder(spark, "ledger")).scan(docs)
+    kinds = [rule.kind for rule in secret_scan.BASE_RULES]
+    return _span_report(found, F.filter("spans", lambda span: span["kind"].isin(kinds)), kinds)
+
+
 def unigram_token_counts(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
     """The number of tokens in each document, with the 32k sentencepiece vocabulary as a unigram model."""
     docs = read_table(spark, source, "documents").select("doc_id", "text")
     return token_counts.count_tokens(docs, tokenizer_file("piece_bpe_32k.model", tokenizers))
 
 
+def personal_data_findings(spark: SparkSession, source: str) -> DataFrame:
+    """The personal data in each document: what the strict rules find, and what the model adds."""
+    docs = read_table(spark, source, "documents").select("doc_id", "text")
+    found = pii.find_personal_data(docs, pii.fit_span_model(example_snippets(spark)))
+    return _span_report(found, F.col("base_spans"), pii.BASE_RULES)
+
+
+def page_texts(spark: SparkSession, source: str) -> DataFrame:
+    """The article of each web page as plain text."""
+    pages = extraction.extract_main_text(read_table(spark, source, "pages").select("page_id", "url", "html"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def shard_assignments(spark: SparkSession, source: str) -> DataFrame:
     """Each document's place in 24 shards of near-equal bytes, with a checksum of its text."""
     docs = read_table(spark, source, "documents").select("doc_id", "text", F.crc32(whole_text()).alias("text_crc32"))
@@ -71,5 +106,36 @@ def token_file_round_trip(spark: SparkSession, source: str, tokenizers: str | No
     return map_column(stored, "token_ids", _id_checksums, "ids_crc32 long")
 
 
+def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's text statistics, and whether the fixed rules and those learned from the labels keep it."""
+    docs = read_table(spark, source, "documents").select("doc_id", "text")
+    judged = quality.judge_quality(docs, quality.fit_quality_rules(docs, read_table(spark, source, "labels")))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *counts, "base_failed", "kept", "rejected_by")
+
+
+def benchmark_leaks(spark: SparkSession, source: str) -> DataFrame:
+    """Whether each document holds benchmark items, how many, and which is closest by how many word edits."""
+    docs = read_table(spark, source, "documents").select("doc_id", "text")
+    closest = F.get("leaks", 0)
+    return decontamination.find_leaks(docs, read_table(spark, source, "benchmark")).select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size("leaks").cast("long").alias("n_items"),
+        closest["item_id"].alias("closest_item"),
+        closest["edit_distance"].alias("edit_distance"),
+    )
+
+
+def _span_report(found: DataFrame, base: Column, kinds: Iterable[str]) -> DataFrame:
+    """The number of base spans of each kind, a digest of them, and all spans in full."""
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    digest = F.sha2(listed(base), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, kinds), digest, listed(F.col("spans")).alias("spans"))
+
+
 def _id_checksums(lists: pa.ListArray) -> pa.Array:
     return pa.array([zlib.crc32(ids.values.to_numpy().astype("<u4")) for ids in lists], pa.int64())
