@@ -28,6 +28,9 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._path_class(self._path, name))
+
     def total_bytes(self) -> int:
         """The size of everything under the path, which may hold wildcards."""
         matches = self._files.globStatus(self._path) or []

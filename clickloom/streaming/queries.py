@@ -1,7 +1,7 @@
 """Ready-made replays: an export is fed through a streaming job in batches, and its table returned.
 
-Tables and progress go under `target`, or else into a scratch folder. For a live feed, call the
-jobs with a `Feed` of your own.
+Tables and progress go under `target`, or else into a scratch folder. A stopped replay goes on when
+it is called with the same target. For a live feed, call the jobs with a `Feed` of your own.
 """
 
 from __future__ import annotations

@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from clickloom.session import MIN_PIECE_BYTES, scratch_folder
+from clickloom.session import MAX_PIECE_BYTES, scratch_folder
 from clickloom.sources.export import read_export
 from clickloom.sources.files import Folder
 from clickloom.streaming.runtime import Feed
 
 BATCHES = 3
 
+_FINISHED = "finished.json"
+
 # The export columns that tell who did what and when, which is all that most streams read.
 IDENTIFYING_COLUMNS = (
     "event_date",
@@ -37,16 +40,29 @@ def replay(
 ) -> Feed:
     """Feed the export at a path to a job in several batches. Its tables go under `target`, or into scratch.
 
-    An export of many files is read where it lies. A file is the least that a batch can take, so
-    the `columns` of an export of just one or two are first copied into more, without a shuffle.
+    The export's `columns` are landed once, beside the job's tables and progress. Called again with
+    the same target, a replay goes on with that landing from where it was, so it loses and doubles
+    nothing. To follow an export that still grows, give the job a `Feed` on the export itself.
     """
-    folder, landing, rows = scratch_folder(spark, "replay"), export, read_export(spark, export)
-    if len(rows.inputFiles()) < BATCHES:
-        landing = f"{folder}/landing"
-        pieces = max(2 * BATCHES, Folder(spark, export).total_bytes() // MIN_PIECE_BYTES)
-        rows.select(*columns).write.option("maxRecordsPerFile", math.ceil(rows.count() / pieces)).parquet(landing)
-        rows = read_export(spark, landing)
-    files_per_batch = math.ceil(len(rows.inputFiles()) / BATCHES)
-    feed = Feed(spark, landing, target or f"{folder}/tables", files_per_batch)
+    target = target or scratch_folder(spark, "replay")
+    landing, n_files = _land(spark, export, columns, f"{target}/landing/{job.__name__}")
+    feed = Feed(spark, landing, target, math.ceil(n_files / BATCHES))
     job(feed).awaitTermination()
     return feed
+
+
+def _land(spark: SparkSession, export: str, columns: Sequence[str], path: str) -> tuple[str, int]:
+    """The folder of the finished landing under `path`, and its number of files.
+
+    A file is the least that a batch can take, so the rows are cut into several, without a shuffle.
+    Each attempt has a folder of its own, and only one that a note names is ever read.
+    """
+    notes, rows = Folder(spark, path), read_export(spark, export)
+    if not notes.has(_FINISHED):
+        attempt = uuid.uuid4().hex
+        pieces = max(2 * BATCHES, Folder(spark, export).total_bytes() // MAX_PIECE_BYTES)
+        writer = rows.select(*columns).write.option("maxRecordsPerFile", math.ceil(rows.count() / pieces))
+        writer.parquet(f"{path}/{attempt}")
+        notes.create_json(_FINISHED, {"attempt": attempt, "files": len(Folder(spark, f"{path}/{attempt}").names())})
+    note = notes.read_json(_FINISHED)
+    return f"{path}/{note['attempt']}", note["files"]

@@ -1,5 +1,6 @@
 """Streams give the batch answer whatever the order of arrival, and wherever they are stopped."""
 
+from functools import partial
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -7,7 +8,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from clickloom.session import clear_scratch, run_together
 from clickloom.sources.files import Folder
+from clickloom.sources.tables import Table
 from clickloom.streaming import daily, intraday, queries
 from clickloom.streaming.runtime import Feed
 from tests.oracle import assert_same_rows, defined
@@ -136,9 +139,39 @@ def test_shards_may_land_as_folders_behind_a_wildcard(spark, tmp_path):
     assert values(daily.staged_table(feed).read(), "table_suffix") == [("20210302",)]
 
 
-def test_an_export_in_shard_folders_is_replayed_where_it_lies(spark, tmp_path):
+def test_an_export_in_shard_folders_is_replayed_with_their_suffixes(spark, tmp_path):
     for day in (1, 2, 3):
         rows = [event(at="03-01"), event(at=f"03-0{day} 12:00")]
         write_rows(tmp_path / f"raw_events.parquet/table_suffix=2021030{day}/0.parquet", rows, SHARD_SCHEMA)
     staged = queries.stream_stg_events(spark, str(tmp_path))
     assert values(staged, "table_suffix") == [("20210301",), ("20210302",), ("20210303",), ("20210303",)]
+
+
+def test_stopped_replays_go_on_under_their_targets(spark, sources, tmp_path, monkeypatch):
+    publish, running = Table._publish, set(STREAMS)
+
+    def publish_and_stop(table, draft, *args, **kwargs):
+        """Stops each replay once, right after the first write of its second batch."""
+        publish(table, draft, *args, **kwargs)
+        if draft.version == 2 and (name := table.path.split("/")[-2]) in running:
+            running.remove(name)
+            raise InterruptedError
+
+    def replayed(name: str, target: str | None = None):
+        return getattr(queries, name)(spark, sources["untidy"], f"{tmp_path}/{target or name}").toArrow()
+
+    def stop(name: str) -> None:
+        with pytest.raises(StreamingQueryException, match="InterruptedError"):
+            replayed(name)
+
+    def quarantined(target: str) -> list:
+        rows = daily.quarantine_table(Feed(spark, "", f"{tmp_path}/{target}")).read()
+        return values(rows, "user_pseudo_id", "event_timestamp", "event_date")
+
+    monkeypatch.setattr(Table, "_publish", publish_and_stop)
+    run_together(spark, partial(replayed, "stream_stg_events", "unbroken"), *(partial(stop, name) for name in STREAMS))
+    for _ in range(2):
+        clear_scratch(spark)
+        for name, rows in zip(STREAMS, run_together(spark, *(partial(replayed, name) for name in STREAMS))):
+            assert_same_rows(rows, defined(sources["untidy"], name))
+    assert quarantined("stream_stg_events") == quarantined("unbroken") != []
