@@ -8,7 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.operators.sequences import LastKnown, scan, time_segment
-from clickloom.session import BROADCAST_BYTES, checkpoint
+from clickloom.session import BROADCAST_BYTES, checkpoint, shuffle_width
+
+# The rows of one key and side that meet in a cell of `blocked_join`.
+BLOCK_ROWS = 256
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
@@ -33,6 +36,36 @@ def can_broadcast(measured_bytes: int) -> bool:
     return measured_bytes <= BROADCAST_BYTES
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Stored, narrow rows as a join side: broadcast if they measure small, so that the other side stays in place."""
+    return F.broadcast(stored) if can_broadcast(stored.agg(F.sum(row_bytes())).first()[0] or 0) else stored
+
+
+def blocked_join(left: DataFrame, right: DataFrame, key: Sequence[str], block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """An inner join that spreads the pairs of a key over many tasks. Null keys match nothing.
+
+    Adaptive execution goes by input bytes, and misses a key whose few rows make very many pairs.
+    Here each side's rows of a key are counted and cut into blocks, and each pair of blocks is a
+    cell of its own. A key with one block on each side is not copied at all.
+    """
+    cell = [*key, "_left", "_right"]
+
+    def counted(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(*key).agg(F.ceil(F.count("*") / block_rows).alias(name))
+
+    blocks = counted(left, "_left").join(counted(right, "_right"), list(key))
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            lookup(rows, blocks, key, "inner")
+            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.col(own)))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .repartition(shuffle_width(rows.sparkSession), *cell)
+        )
+
+    return dealt(left, "_left", "_right").join(dealt(right, "_right", "_left"), cell).drop("_left", "_right")
+
+
 def asof_join(
     rows: DataFrame,
     others: DataFrame,

@@ -21,7 +21,7 @@ from clickloom.functions.times import (
     utc_date,
     week_start,
 )
-from clickloom.operators.joins import asof_join, lookup
+from clickloom.operators.joins import asof_join, blocked_join, lookup
 from clickloom.settings import DEFAULTS
 from clickloom.sources import schemas
 from clickloom.sources.export import daily_shards, shard_date
@@ -138,7 +138,8 @@ def match_refunds(
     """Pair each refund with the purchases of its transaction at most `within` before it, in `refunds_table`.
 
     The join is on transaction and day, so a placeholder id that many orders share is spread over
-    the calendar and yields little beyond the pairs that are asked for.
+    the calendar and yields little beyond the pairs that are asked for. A day's pairs are made in
+    blocks, by many tasks.
     """
     transaction, reach = F.col("param_transaction_id"), micros(within)
     stream = (
@@ -164,10 +165,10 @@ def match_refunds(
         touched = ledger.admit(distinct, batch, (earliest, latest)).select("transaction_id").distinct()
         known = lookup(ledger.between(earliest - reach, latest + reach), touched, ["transaction_id"], "left_semi")
         days = F.sequence(time_slot(shifted("refund_ts", -reach), DAY), time_slot("refund_ts", DAY))
+        purchases = side(known, "purchase").withColumn("day", time_slot("purchase_ts", DAY))
+        refunds = side(known, "refund").withColumn("day", F.explode(days))
         pairs = (
-            side(known, "purchase")
-            .withColumn("day", time_slot("purchase_ts", DAY))
-            .join(side(known, "refund").withColumn("day", F.explode(days)), ["transaction_id", "day"])
+            blocked_join(purchases, refunds, ["transaction_id", "day"])
             .where(F.greatest("purchase_batch", "refund_batch") == batch)
             .where(micros_between("purchase_ts", "refund_ts").between(0, reach))
             .select(
