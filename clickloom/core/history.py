@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from clickloom.functions import named
 from clickloom.functions.params import param_slot
 from clickloom.functions.times import utc_date
-from clickloom.operators.joins import asof_join
+from clickloom.operators.joins import asof_join, broadcast_if_small, lookup
 from clickloom.operators.picking import first_per_key
+from clickloom.session import checkpoint
 from clickloom.sources.export import daily_shards, shard_date
 from clickloom.sources.tables import Layout, Table
 
@@ -71,7 +72,10 @@ def user_versions(snapshots: DataFrame, current: DataFrame | None = None) -> Dat
 
 def apply_snapshots(history: Table, snapshots: DataFrame) -> None:
     """Merge shards into the stored history. Shards that were applied before change nothing."""
-    current = history.read().where("is_current") if history.exists() else None
+    current = None
+    if history.exists():
+        listed = broadcast_if_small(checkpoint(snapshots.select("pseudo_user_id").distinct()))
+        current = lookup(history.read().where("is_current"), listed, ["pseudo_user_id"], "left_semi")
     history.merge(user_versions(snapshots, current))
 
 

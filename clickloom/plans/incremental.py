@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clickloom.core import activity, orders
 from clickloom.functions.events import SESSION, in_session, is_event
-from clickloom.operators.joins import can_broadcast, lookup, row_bytes
+from clickloom.operators.joins import broadcast_if_small, can_broadcast, lookup, row_bytes
 from clickloom.session import checkpoint, materialize
 from clickloom.settings import DEFAULTS, Settings
 from clickloom.staging.events import best_copies, deliveries, improving_copies
@@ -62,8 +62,8 @@ def events_of_touched(events: DataFrame, key: Sequence[str], run_date: date, day
     and only the days that turn out to hold a touched key are read in full.
     """
     recent, older = events.where(within_lookback(run_date, days)), events.where(~within_lookback(run_date, days))
-    touched = recent.select(*key).distinct()
-    continued = checkpoint(lookup(older.select(*key, _DAY).distinct(), touched, key, "left_semi"))
+    touched = broadcast_if_small(checkpoint(recent.select(*key).distinct()))
+    continued = checkpoint(lookup(older.select(*key, _DAY), touched, key, "left_semi").distinct())
     bytes_per_day = dict(continued.groupBy(_DAY).agg(F.sum(row_bytes())).collect())
     wanted = F.broadcast(continued) if can_broadcast(sum(bytes_per_day.values())) else continued
     return recent.unionByName(lookup(older.where(F.col(_DAY).isin(*bytes_per_day)), wanted, [*key, _DAY], "left_semi"))

@@ -4,11 +4,15 @@ Plain Parquet has no MERGE, and overwriting in place loses data when a job stops
 moment. So each write is an ordinary Parquet write into a new `load=...` folder, and a small
 manifest, written last, lists the folders that make up the table from then on. A stopped write
 leaves no manifest and is never read. One job at a time may write a table.
+
+The manifests lie in a visible folder on purpose: it makes a plain Parquet read of the table's path
+fail, which would otherwise return the rows of superseded loads too.
 """
 
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
@@ -18,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickloom.operators.joins import can_broadcast, lookup, row_bytes
+from clickloom.operators.joins import broadcast_if_small, can_broadcast, lookup, row_bytes
 from clickloom.session import checkpoint, scratch_folder
 from clickloom.sources.files import Folder
 
@@ -82,7 +86,7 @@ class Table:
         self.spark = spark
         self.path = path.rstrip("/")
         self.layout = layout
-        self._published = Folder(spark, f"{self.path}/_published")
+        self._published = Folder(spark, f"{self.path}/published")
 
     def exists(self) -> bool:
         return self._current().version > 0
@@ -158,8 +162,16 @@ class Table:
         return [f"{self.path}/{folder}" for folder in unused]
 
     def _current(self) -> _Manifest:
-        names = self._published.names()
-        return _Manifest(**self._published.read_json(names[-1])) if names else _Manifest()
+        """The latest version. Versions have no gaps, so a few probes find it however many there are."""
+
+        def is_missing(version: int) -> bool:
+            return not self._published.has(_manifest_name(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        latest = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+        return _Manifest(**self._published.read_json(_manifest_name(latest))) if latest else _Manifest()
 
     def _draft(self, rows: DataFrame, labels: dict) -> _Manifest:
         """The next version, with the stored folders and the columns of `rows`."""
@@ -181,7 +193,7 @@ class Table:
         if scattered := draft.folders_of(name for name, count in counts.items() if count > MAX_FOLDERS):
             self._publish(draft, self._load(draft, self._scan(draft, scattered)), dropped=scattered)
         else:
-            self._published.create_json(f"{draft.version:08d}.json", asdict(draft))
+            self._published.create_json(_manifest_name(draft.version), asdict(draft))
 
     def _scan(self, manifest: _Manifest, folders: Iterable[str], *more: Column) -> DataFrame:
         schema, paths = manifest.schema, [f"{self.path}/{folder}" for folder in folders]
@@ -206,7 +218,7 @@ class Table:
         rows = self._scan(stored, folders, self._folder())
         if time:
             rows = rows.where(F.col(time) >= updates.agg(F.min(time)).scalar())
-        return lookup(rows.select(*key, _FOLDER), updates, key, "left_semi")
+        return lookup(rows.select(*key, _FOLDER), broadcast_if_small(updates.select(*key)), key, "left_semi")
 
     def _load_survivors(self, draft: _Manifest, outdated: DataFrame, losses: dict[str, Row]) -> list[str]:
         """Write what stays of the folders that lose rows. If few keys go, that is a copy without any shuffle."""
@@ -250,6 +262,10 @@ def store(rows: DataFrame, target: str | None, name: str, layout: Layout = Layou
     return output_table(rows.sparkSession, target, name, layout).replace(rows).read()
 
 
+def _manifest_name(version: int) -> str:
+    return f"{version:08d}.json"
+
+
 def _partition_name(value) -> str:
     return _NULL_PARTITION if value in (None, "") else str(value)
 

@@ -13,6 +13,7 @@ from clickloom.core.loading import load_orders, load_sessions
 from clickloom.marts import sketches
 from clickloom.operators import joins
 from clickloom.plans import incremental
+from clickloom.sources import tables
 from clickloom.sources.export import Sources, read_export
 from clickloom.sources.tables import Layout, store
 from clickloom.staging import events, pivots
@@ -153,3 +154,41 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         session.shared_folder(cluster)
+
+
+def test_the_pairs_of_one_key_are_all_made_and_by_many_tasks(spark):
+    left, right = (spark.range(1000).select(F.lit("(not set)").alias("key"), F.col("id").alias(name)) for name in "ab")
+    pairs = joins.blocked_join(session.checkpoint(left), session.checkpoint(right), ["key"])
+    per_task = [count for _, count in values(pairs.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == pairs.distinct().count() == 1_000_000
+    assert max(per_task) <= 500_000
+
+
+@pytest.fixture
+def checkpointed(monkeypatch, plan):
+    """Records the plans of the rows that a module checkpoints."""
+
+    def watch(module) -> list[str]:
+        plans = []
+
+        def recording(rows):
+            plans.append(plan(rows))
+            return session.checkpoint(rows)
+
+        monkeypatch.setattr(module, "checkpoint", recording)
+        return plans
+
+    return watch
+
+
+def test_untouched_history_is_filtered_out_before_its_shuffle(stored_events, checkpointed):
+    plans = checkpointed(incremental)
+    incremental.session_updates(stored_events, moment("04-11").date())
+    from_the_scan_up = re.findall(r"^\(\d+\) (Exchange|\w+Join)\b", plans[-1], re.MULTILINE)
+    assert from_the_scan_up == ["BroadcastHashJoin", "Exchange"]
+
+
+def test_a_small_merge_shuffles_no_stored_keys(spark, tmp_path, checkpointed):
+    table, plans = tables.Table(spark, str(tmp_path), Layout(("id",))), checkpointed(tables)
+    assert table.replace(spark.range(1000)).merge(spark.range(995, 1005)).replaced_rows == 5
+    assert not re.search(r"^\(\d+\) Exchange", plans[-1], re.MULTILINE)

@@ -152,3 +152,11 @@ def test_a_partition_in_many_folders_is_gathered_into_one(table, rows, monkeypat
     assert len(files(table, MON)) == 1
     assert files(table, TUE) == untouched
     assert values(table.read()) == [*FIRST_ROWS, ("x", MON, 0), ("y", MON, 0)]
+
+
+def test_the_latest_version_is_found_and_a_read_by_path_is_refused(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    for version in range(9):
+        assert table.replace(spark.range(1, numPartitions=1), number=version).labels() == {"number": version}
+    with pytest.raises(Exception, match="CONFLICTING_DIRECTORY_STRUCTURES"):
+        spark.read.parquet(table.path).count()
