@@ -11,7 +11,8 @@ from clickloom.functions.numbers import money, or_zero
 from clickloom.functions.text import cleaned
 from clickloom.functions.times import fiscal_calendar
 from clickloom.operators.calendar import with_all_days
-from clickloom.operators.joins import lookup
+from clickloom.operators.joins import broadcast_if_small, lookup
+from clickloom.session import checkpoint
 
 
 def _daily_orders(orders: DataFrame) -> DataFrame:
@@ -42,7 +43,11 @@ def daily_kpis(sessions: DataFrame, orders: DataFrame, users: DataFrame) -> Data
 
 
 def revenue_cube(orders: DataFrame, traffic: DataFrame, devices: DataFrame, geo: DataFrame) -> DataFrame:
-    """Orders, buyers and revenue by channel, device category and country, with every subtotal."""
+    """Orders, buyers and revenue by channel, device category and country, with every subtotal.
+
+    Two rows of a dimension can share a key, since the parts of a key may hold its separator. Such a
+    key takes the least of their labels, so that no order counts twice.
+    """
     axes = {
         "channel_grouping": (traffic, "traffic_key"),
         "device_category": (devices, "device_key"),
@@ -50,7 +55,8 @@ def revenue_cube(orders: DataFrame, traffic: DataFrame, devices: DataFrame, geo:
     }
     labelled = orders.select("user_pseudo_id", "revenue", "net_revenue", *(key for _, key in axes.values()))
     for label, (dimension, key) in axes.items():
-        labelled = lookup(labelled, dimension.select(key, label), [key])
+        labels = checkpoint(dimension.groupBy(key).agg(F.min(label).alias(label)))
+        labelled = lookup(labelled, broadcast_if_small(labels), [key])
     cube = labelled.fillna("(unknown)", list(axes)).cube(*axes).agg(
         F.grouping_id().cast("int").alias("grouping_level"),
         F.count("*").alias("orders"),
@@ -91,7 +97,9 @@ def fiscal_revenue(orders: DataFrame, start_month: int) -> DataFrame:
 def revenue_in_usd(orders: DataFrame, events: DataFrame) -> DataFrame:
     """Revenue per day and currency, converted at the rate that the day's own purchases imply.
 
-    The rate comes from the `rated_orders`, whose purchase event states both amounts. Without any it is null.
+    The rate comes from the `rated_orders`, whose purchase event states both amounts. A day without
+    any takes the currency's nearest earlier rate, and `rate_date` tells of which day that is. Before
+    a currency's first rate both are null. Dollars always have the rate 1.
     """
     stated = (
         order_events(events)
@@ -111,4 +119,8 @@ def revenue_in_usd(orders: DataFrame, events: DataFrame) -> DataFrame:
             (F.sum(F.when(rated, F.col("usd"))) / F.sum(F.when(rated, F.col("revenue")))).alias("usd_rate"),
         )
     )
+    own_rate = F.when(F.col("currency") == "USD", 1.0).otherwise(F.col("usd_rate"))
+    so_far = Window.partitionBy("currency").orderBy("date")
+    known = {"usd_rate": own_rate, "rate_date": F.when(own_rate.isNotNull(), F.col("date"))}
+    days = days.withColumns({name: F.last(value, ignorenulls=True).over(so_far) for name, value in known.items()})
     return days.withColumns({f"{name}_usd": F.col(name) * F.col("usd_rate") for name in ("revenue", "net_revenue")})

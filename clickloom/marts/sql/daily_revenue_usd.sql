@@ -11,5 +11,11 @@ with dollars as (
         sum(usd) filter (revenue > 0) / sum(revenue) filter (usd is not null and revenue > 0) as usd_rate
     from fact_order join dollars using (transaction_id)
     group by all
+), rates as (
+    select currency, case when currency = 'USD' then 1 else usd_rate end as usd_rate, date as rate_date
+    from days
+    where currency = 'USD' or days.usd_rate is not null
 )
-select *, revenue * usd_rate as revenue_usd, net_revenue * usd_rate as net_revenue_usd from days
+select days.* exclude (usd_rate), rates.usd_rate, rate_date, revenue * rates.usd_rate as revenue_usd,
+    net_revenue * rates.usd_rate as net_revenue_usd
+from days asof left join rates on days.currency = rates.currency and days.date >= rates.rate_date

@@ -101,3 +101,27 @@ def test_page_importance_is_within_a_thousandth_of_the_limit(job, source, job_re
         assert row["page_path"] == pages[row["page_key"]]
         assert row["out_moves"] == sum(count for page, _, count in moves if page == row["page_key"])
         assert row["in_moves"] == sum(count for _, page, count in moves if page == row["page_key"])
+
+
+def sale(transaction: str, at: str, usd: float | None = None, **params) -> dict:
+    amounts = {"purchase_revenue": 10.0, "purchase_revenue_in_usd": usd}
+    return event("purchase", at, params={"transaction_id": transaction, **params}, ecommerce=amounts)
+
+
+def test_campaigns_that_share_a_key_do_not_double_their_orders(spark, source_of):
+    source = source_of(
+        sale("t1", "03-01", campaign="spring-sale", content="banner"),
+        sale("t2", "03-02", campaign="spring", content="sale-banner"),
+    )
+    assert values(queries.revenue_cube(spark, source).where("grouping_level = 7"), "orders", "revenue") == [(2, 20.0)]
+
+
+def test_dollars_need_no_rate_and_other_currencies_carry_their_last_one(spark, source_of):
+    source = source_of(
+        sale("t1", "03-01", currency="usd"),
+        sale("t2", "03-02", currency="EUR"),
+        sale("t3", "03-03", usd=12.5, currency="EUR"),
+        sale("t4", "03-05", currency="EUR"),
+    )
+    days = queries.daily_revenue_usd(spark, source).selectExpr("day(date)", "currency", "revenue_usd", "day(rate_date)")
+    assert values(days) == [(1, "USD", 10.0, 1), (2, "EUR", None, None), (3, "EUR", 12.5, 3), (5, "EUR", 12.5, 3)]
