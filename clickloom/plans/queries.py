@@ -30,7 +30,7 @@ from clickloom.sources import archive
 from clickloom.sources.export import Sources
 from clickloom.sources.tables import Layout, output_table
 from clickloom.staging import events as staging
-from clickloom.staging.loading import staged, staged_on_dates
+from clickloom.staging.loading import staged_on_dates
 
 WEEKLY_RUNS = (date(2021, 3, 28), date(2021, 4, 4), date(2021, 4, 11))
 THREE_DAY_RUNS = (date(2021, 4, 5), date(2021, 4, 8), date(2021, 4, 11))
@@ -332,6 +332,10 @@ def fact_event_schema_sync(
 
 
 def lookback_drift_audit(spark: SparkSession, source: str, dates: Sequence[date] = THREE_DAY_RUNS) -> DataFrame:
-    """Per day, the events and corrections that came too late for the event fact's lookback."""
-    rebuilt = activity.fact_event(staged(spark, source, *activity.EVENT_INPUTS))
-    return drift(fact_event_incremental(spark, source, dates), rebuilt, LAYOUTS["fact_event"])
+    """Per day, the events and corrections that came too late for the event fact's lookback.
+
+    All columns of the stored fact are held against a full build from the shards that its last run saw.
+    """
+    visible = staged_on_dates(spark, source, dates, *activity.EVENT_INPUTS)
+    stored = _replay_fact("fact_event", visible, activity.fact_event, incremental.event_updates, None)
+    return drift(stored, activity.fact_event(visible[max(dates)]), LAYOUTS["fact_event"])

@@ -1,9 +1,7 @@
--- uses: fact_event, fact_event_incremental
-with stored as (from fact_event_incremental),
+-- uses: merged_event_fact
+with stored as (from merged_event_fact),
 rebuilt as (
-    select event_id, event_name, event_date_dt, event_timestamp_utc, user_key, session_key, geo_key, traffic_key,
-        page_key, is_conversion, engagement_time_msec
-    from fact_event
+    from {fact_event through 20210411}
 ), current as (
     select * from rebuilt intersect select * exclude (run_date) from stored
 )

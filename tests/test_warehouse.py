@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickloom.definitions import definition_names
-from clickloom.plans import models
+from clickloom.plans import models, queries
 from clickloom.plans.drills import StoppingWarehouse
 from clickloom.plans.warehouse import RunFailed, Warehouse
 from clickloom.settings import DEFAULTS
@@ -177,3 +177,17 @@ def test_a_run_covers_the_days_that_were_missed_and_drift_shows_what_came_too_la
         (date(2021, 3, 3), 1, 0, 0),
         (date(2021, 3, 30), 1, 0, 0),
     ]
+
+
+def test_the_drift_audit_sees_every_column_and_nothing_after_the_last_run(spark, source_of):
+    source = source_of(
+        event(at="03-20", event_value_in_usd=10.0),
+        event(at="03-20", event_value_in_usd=99.0, late=20),
+        event(at="03-21", late=20),
+        event(at="04-20"),
+    )
+    audit = queries.lookback_drift_audit(spark, source)
+    assert values(audit, "event_date_dt", "missing_rows", "stale_rows") == [
+        (date(2021, 3, 20), 0, 1),
+        (date(2021, 3, 21), 1, 0),
+    ]
