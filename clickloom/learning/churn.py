@@ -66,9 +66,14 @@ def _users_at(days: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
     )
 
 
-def train(days: DataFrame, cutoff: date) -> PipelineModel:
-    """Fit on earlier weekly cut-offs, whose outcomes were all known by `cutoff`."""
-    earlier = [cutoff - timedelta(days=AWAY_DAYS, weeks=weeks) for weeks in range(TRAINING_WEEKS)]
+def train(days: DataFrame, cutoff: date, training_weeks: int = TRAINING_WEEKS) -> PipelineModel:
+    """Fit on the latest `training_weeks` weekly cut-offs whose outcomes were all known by `cutoff`.
+
+    This bounds the labelled examples at that many for each user. Their features see all earlier days.
+    """
+    if training_weeks < 1:
+        raise ValueError("training_weeks must be at least 1")
+    earlier = [cutoff - timedelta(days=AWAY_DAYS, weeks=weeks) for weeks in range(training_weeks)]
     examples = checkpoint(_users_at(days.where(F.col("event_date_dt") <= F.lit(cutoff)), earlier))
     return fit_classifier(examples, FEATURES, "churned", penalty=2.0)
 

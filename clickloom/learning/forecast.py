@@ -13,7 +13,6 @@ from clickloom.functions.times import each_day
 from clickloom.marts.marketing import with_channels
 from clickloom.session import checkpoint
 
-TRAINING_DAYS = 56
 BASELINE_DAYS = 28
 
 # A day like a sale or an outage teaches nothing. It is told by a total that is further from its
@@ -28,11 +27,12 @@ _CHANNEL, _SESSIONS = "channel_grouping", "actual_sessions"
 
 
 def _daily_counts(sessions: DataFrame, cutoff: date, horizon: int) -> DataFrame:
-    """Sessions per channel known by the cut-off and day, from the start of training through the horizon."""
+    """Sessions per channel known by the cut-off and day, from the very first session through the horizon."""
     per_day = with_channels(sessions).groupBy(_CHANNEL, F.col("session_start_date").alias("date"))
     counts = checkpoint(per_day.agg(F.count("*").alias(_SESSIONS)))
     channels = counts.where(F.col("date") <= F.lit(cutoff)).select(_CHANNEL).distinct()
-    first, last = cutoff - timedelta(days=TRAINING_DAYS - 1), cutoff + timedelta(days=horizon)
+    earliest = counts.agg(F.min("date")).first()[0] or cutoff
+    first, last = min(earliest, cutoff - timedelta(days=BASELINE_DAYS - 1)), cutoff + timedelta(days=horizon)
     days = channels.select(_CHANNEL, each_day(F.lit(first), F.lit(last)).alias("date"))
     return days.join(counts, [_CHANNEL, "date"], "left").fillna(0).withColumn("age", F.datediff(F.lit(cutoff), "date"))
 
@@ -66,7 +66,7 @@ def forecast_sessions(sessions: DataFrame, cutoff: date, horizon: int = 14) -> D
     )
     inputs = ["earlier_weeks", "rhythm", *(f"weekday_{day}" for day in range(7))]
     hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=512)
-    # Eleven channels for ten weeks are under a thousand rows, however many sessions there are.
+    # Eleven channels make about four thousand rows a year, however many sessions there are.
     table = checkpoint(hasher.transform(prepared).coalesce(1))
 
     training, future = table.where("ordinary"), table.where(~past)

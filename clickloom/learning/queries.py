@@ -45,12 +45,19 @@ def purchase_propensity_model(
 
 
 def user_churn_model(
-    spark: SparkSession, source: str, cutoff: date = date(2021, 3, 28), target: str | None = None
+    spark: SparkSession,
+    source: str,
+    cutoff: date = date(2021, 3, 28),
+    target: str | None = None,
+    training_weeks: int = churn.TRAINING_WEEKS,
 ) -> DataFrame:
-    """The chance that each user of the four weeks through `cutoff` stays away for the next two."""
+    """The chance that each user of the four weeks through `cutoff` stays away for the next two.
+
+    The model learns from the users of `training_weeks` earlier weekly cut-offs.
+    """
     days = checkpoint(churn.user_days(staged(spark, source, "user_id")))
-    path = _model_path(spark, target, f"user_churn/{cutoff:%Y%m%d}")
-    return churn.score(stored_classifier(spark, path, lambda: churn.train(days, cutoff)), days, cutoff)
+    path = _model_path(spark, target, f"user_churn/{cutoff:%Y%m%d}-{training_weeks}w")
+    return churn.score(stored_classifier(spark, path, lambda: churn.train(days, cutoff, training_weeks)), days, cutoff)
 
 
 def user_behavior_segments(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from clickloom.learning import churn, propensity, queries, segments
 from tests.brute_force import area_under_curve
 from tests.oracle import query
-from tests.rows import event, item, micros, moment, ordered, values
+from tests.rows import event, frame, item, micros, moment, ordered, values
 
 SESSION = ("user_pseudo_id", "ga_session_id")
 
@@ -184,3 +184,18 @@ def test_odd_rows_or_none_still_give_finite_figures(job, source, job_result):
     for column in result.columns:
         if column.type == "double":
             assert np.isfinite(column.to_numpy()).all()
+
+
+@pytest.mark.parametrize("cutoff", ["03-07", "03-14"])
+def test_the_forecast_holds_at_earlier_cut_offs(spark, large_source, cutoff):
+    found = values(queries.channel_sessions_forecast(spark, large_source, moment(cutoff).date()))
+    actual, baseline, forecast = np.array([row[2:] for row in found]).T
+    assert np.abs(forecast - actual).sum() <= 1.1 * np.abs(baseline - actual).sum()
+
+
+@pytest.mark.parametrize("weeks", [1, 6])
+def test_each_training_week_gives_churn_one_example_of_an_active_user(spark, monkeypatch, weeks):
+    visits = [("ann", moment(day).date(), 1, 0, 0) for day in ("02-01", "02-21", "03-10")]
+    days = frame(spark, visits, "user_pseudo_id string, event_date_dt date, events long, purchases long, signed_in long")
+    monkeypatch.setattr(churn, "fit_classifier", lambda examples, *_, **__: examples.count())
+    assert churn.train(days, moment("03-28").date(), weeks) == weeks
