@@ -10,8 +10,8 @@ with mixes as (
     group by all
 )
 select source, medium, campaign, content, term, traffic_key, channel_grouping,
-    regexp_full_match(channel_grouping, 'Paid .*|Display|Video') as is_paid,
-    regexp_full_match(channel_grouping, 'Organic .*|Referral|Email|Direct') as is_nonpaid,
+    channel_grouping in ('Paid Search', 'Paid Social', 'Display', 'Video') as is_paid,
+    channel_grouping in ('Organic Search', 'Organic Social', 'Referral', 'Email', 'Direct') as is_nonpaid,
     nullif(capitalise(host), '') as source_host, nullif(capitalise(source), '') as source_display,
     nullif(medium, '') as medium_display, nullif(capitalise(campaign), '') as campaign_display,
     nullif(capitalise(content), '') as content_display, nullif(term, '') as term_display,

@@ -11,18 +11,18 @@ with mixes as (
     from mixes
 )
 select source, medium, campaign, term, case
-    when campaign || term = '' and (medium = '(none)' or source in ('(direct)', 'direct', '')) then 'Direct'
+    when campaign = '' and term = '' and (medium = '(none)' or source in ('(direct)', 'direct', '')) then 'Direct'
     when regexp_matches(medium, 'paid[-_ ]?social') or social and regexp_matches(medium, 'display|banner|cpm')
         then 'Paid Social'
-    when social or regexp_full_match(medium, 'social|social-network|social-media|sm') then 'Organic Social'
+    when social or medium in ('social', 'social-network', 'social-media', 'sm') then 'Organic Social'
     when regexp_matches(medium, 'cpc|ppc|paid-?search|sem')
-        or medium = 'paid' and regexp_full_match(source, 'google|bing|yahoo|baidu|duckduckgo') then 'Paid Search'
+        or medium = 'paid' and source in ('google', 'bing', 'yahoo', 'baidu', 'duckduckgo') then 'Paid Search'
     when regexp_matches(medium, 'organic|seo') then 'Organic Search'
     when regexp_matches(medium, 'display|banner|cpm') then 'Display'
     when regexp_matches(medium, 'video|cpv|trueview') then 'Video'
     when regexp_matches(medium, 'e-?mail|newsletter') then 'Email'
     when contains(medium, 'affiliate') then 'Affiliates'
-    when contains(medium, 'referral') or medium || campaign = '' and host not in ('', 'direct', '(direct)')
+    when contains(medium, 'referral') or medium = '' and campaign = '' and host not in ('', 'direct', '(direct)')
         then 'Referral'
     else 'Unassigned' end as channel_grouping,
     events

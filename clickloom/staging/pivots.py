@@ -68,13 +68,15 @@ def _filled(entries: str, value_type: str) -> Column:
     return F.filter(entries, lambda entry: _read(entry["value"], value_type).isNotNull())
 
 
-def pivot_key_values(events: DataFrame, entries: str, keys: Iterable[tuple | str]) -> DataFrame:
+def pivot_key_values(
+    events: DataFrame, entries: str, keys: Iterable[tuple | str], default_type: str = "auto"
+) -> DataFrame:
     """One row per event whose list `entries` is not empty, with one column per (key, type, alias).
 
     A key that repeats gives its first value of the wanted type. To that end the list is narrowed
-    once per type, and each key is then a plain lookup.
+    once per type, and each key is then a plain lookup. A key given by name alone has `default_type`.
     """
-    wanted = [PivotKey(key) if isinstance(key, str) else PivotKey(*key) for key in keys]
+    wanted = [PivotKey(key, default_type) if isinstance(key, str) else PivotKey(*key) for key in keys]
     types = sorted({key.type for key in wanted})
     narrowed = events.where(F.size(entries) > 0).select("event_id", *(_filled(entries, t).alias(t) for t in types))
     return narrowed.select(
