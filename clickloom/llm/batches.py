@@ -18,6 +18,8 @@ SLICE_BYTES = 2**20
 
 MEMO_ENTRIES, MEMO_KEY_LENGTH = 800_000, 48
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 class Memo(dict):
     """Remembers a function's results for short words.
@@ -25,14 +27,14 @@ class Memo(dict):
     When it is full, the newer half goes: frequent words turn up early, so the older half holds them.
     """
 
-    def __init__(self, compute: Callable):
-        self.compute = compute
+    def __init__(self, compute: Callable, entries: int | None = None):
+        self.compute, self.entries = compute, entries or MEMO_ENTRIES
 
     def __missing__(self, word):
         result = self.compute(word)
         if len(word) <= MEMO_KEY_LENGTH:
-            if len(self) >= MEMO_ENTRIES:
-                for _ in range(MEMO_ENTRIES // 2):
+            if len(self) >= self.entries:
+                for _ in range(self.entries // 2):
                     self.popitem()
             self[word] = result
         return result
@@ -69,8 +71,15 @@ def id_lists(packed: Sequence[bytes]) -> pa.ListArray:
 
 
 def map_batches(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
-    """`mapInArrow` for functions of this library."""
-    _reach_local_workers(rows.sparkSession)
+    """`mapInArrow` for functions of this library.
+
+    Batches are buffered outside the heap on both sides of a worker, so they are kept as small as
+    a slice, unless the session has a size of its own.
+    """
+    spark = rows.sparkSession
+    _reach_local_workers(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_BYTES)
     return rows.mapInArrow(function, schema)
 
 

@@ -11,20 +11,25 @@ import base64
 import struct
 from array import array
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from clickloom.llm.batches import Memo, id_lists, map_column, strings
+from clickloom.llm.columns import spare_name
 from clickloom.llm.vocabularies import read_vocabulary
 
 # Cuts a text into pre-tokens, which no merge crosses.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Merging a rare pre-token again costs little, so only the frequent ones are worth their memory.
+_REMEMBERED_PRE_TOKENS = 300_000
+
 # Byte b is the letter U+0100 + b, so no piece holds a space, a control character or a reserved name.
 _LETTER_OF_BYTE = {byte: 0x100 + byte for byte in range(256)}
 _BYTE_OF_LETTER = {letter: byte for byte, letter in _LETTER_OF_BYTE.items()}
@@ -48,6 +53,14 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     return map_column(encoded, "token_ids", _Decoder(_model_of(ranks_path)), "decoded binary", keep_source=True)
 
 
+def round_trip(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """The result of `encode` and then `decode`, with one Python worker for each task instead of two."""
+    model, both = _model_of(ranks_path), spare_name(docs, "round_trip")
+    coder = partial(_round_trip, _Encoder(model, pattern), _Decoder(model))
+    coded = map_column(docs, "text", coder, f"{both} struct<token_ids: array<int>, decoded: binary>")
+    return coded.withColumns({name: F.col(both)[name] for name in ("token_ids", "decoded")}).drop(both)
+
+
 def read_tokens(ranks_path: str) -> list[bytes]:
     """The tokens of a file of "base64 rank" lines, in the order of their ranks."""
     lines = map(bytes.split, read_vocabulary(ranks_path).splitlines())
@@ -100,7 +113,7 @@ class _Encoder:
 
     @cached_property
     def _ids(self) -> Memo:
-        return Memo(self._merged)
+        return Memo(self._merged, _REMEMBERED_PRE_TOKENS)
 
     def _merged(self, pre_token: str) -> bytes:
         letters = pre_token.encode().decode("latin-1").translate(_LETTER_OF_BYTE)
@@ -122,3 +135,8 @@ class _Decoder:
         ids = ids.fill_null([])
         tokens = pa.ListArray.from_arrays(pc.subtract(ids.offsets, ids.offsets[0]), self.tokens.take(ids.flatten()))
         return pc.binary_join(tokens, b"")
+
+
+def _round_trip(encoder: _Encoder, decoder: _Decoder, texts: pa.Array) -> pa.Array:
+    ids = encoder(texts)
+    return pa.StructArray.from_arrays([ids, decoder(ids)], ["token_ids", "decoded"])

@@ -77,7 +77,7 @@ def shard_assignments(spark: SparkSession, source: str) -> DataFrame:
 def round_trip_digests(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     """Each document's byte-level BPE ids, their number, and digests of them and of the bytes they decode to."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken", tokenizers)
-    return byte_bpe.decode(byte_bpe.encode(docs.select("doc_id", "text"), ranks), ranks).select(
+    return byte_bpe.round_trip(docs.select("doc_id", "text"), ranks).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
