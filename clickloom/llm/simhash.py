@@ -21,7 +21,7 @@ from xxhash import xxh64_intdigest
 from clickloom.llm.batches import map_batches, map_column, utf8
 from clickloom.llm.columns import constant, record, spare_name
 from clickloom.operators.graphs import connected_components
-from clickloom.operators.joins import lookup
+from clickloom.operators.joins import broadcast_if_small, lookup
 from clickloom.session import materialize
 
 SHINGLE_WORDS, MAX_DISTANCE, HASH_SEED = 3, 3, 42
@@ -61,15 +61,24 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group of `near_duplicates`, with all its columns: the one with the least doc_id.
 
-    Null ids come last. Of rows with the same id, a hash of their content picks one.
+    Null ids come last. Of rows with the same id, a hash of their content picks one. The texts are
+    shuffled only if the keys of the rows that go are too many to broadcast.
     """
     key, rank = spare_name(docs, "identity"), spare_name(docs, "rank")
     keyed = docs.withColumn(key, record(unnamed=F.isnull("doc_id"), doc_id=F.col("doc_id"), text=F.xxhash64("text")))
     printed = materialize(fingerprints(keyed.select(key, "text"), shingle_words), "fingerprints")
     keepers = _classes(printed, F.col(key), max_distance, bucket_size).groupBy("class").agg(F.min("first").alias(key))
-    others = F.xxhash64(F.struct("*").dropFields("text").cast("string"))
-    single = keyed.withColumn(rank, others).withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(rank)))
-    return single.where(F.col(rank) == 1).join(keepers.select(key), key, "left_semi").drop(key, rank)
+    marks = printed.select(key, F.lit(False).alias("stays")).union(keepers.select(key, F.lit(True)))
+    tally = marks.groupBy(key).agg(F.max("stays").alias("stays"), F.count_if(~F.col("stays")).alias("rows"))
+    contested = materialize(tally.where(~F.col("stays") | (F.col("rows") > 1)), "contested-rows")
+    kept = keyed.join(broadcast_if_small(contested.select(key)), key, "left_anti")
+    repeated = contested.where("stays").select(key)
+    if not repeated.isEmpty():
+        others = F.xxhash64(F.struct("*").dropFields("text").cast("string"))
+        copies = keyed.join(broadcast_if_small(repeated), key, "left_semi").withColumn(rank, others)
+        ranked = copies.withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(rank)))
+        kept = kept.unionByName(ranked.where(F.col(rank) == 1).drop(rank))
+    return kept.drop(key)
 
 
 def covering_masks(max_distance: int, fixed: int = 0) -> list[int]:
