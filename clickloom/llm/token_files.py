@@ -20,6 +20,7 @@ from array import array
 from collections.abc import Iterable, Iterator
 from functools import cached_property
 from itertools import chain, count
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,7 @@ MAGIC = int.from_bytes(b"S8BIDS01", "little")
 FILE_IDS, READ_IDS = 2**24, 2**18
 
 _NULL_ID = -(2**63)
+_CLOSING_MARKS = b".,;:!?"
 _INDEX = "file string, start long, n_docs long, n_tokens long"
 
 
@@ -178,6 +180,20 @@ def _write_file(address: str, encoded: Iterator[tuple[pa.Array, pa.ListArray]],
     return writer.n_docs, writer.n_tokens
 
 
+def _cuts_plainly(tokenizer: Tokenizer) -> bool:
+    """Whether it does no more to a run of ASCII letters than to lower-case it and cut off a closing mark."""
+    marks, added = _CLOSING_MARKS.decode(), [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+        return False
+    if any(token.isalpha() or set(token) & set(marks) for token in added):
+        return False
+
+    def pieces(word: str) -> list[str]:
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(word))]
+
+    return all(pieces(ascii_letters + mark) == [ascii_letters.lower(), mark] for mark in marks)
+
+
 class _Encoder:
     def __init__(self, definition: bytes, end_id: int, by_word: bool):
         self.definition, self.end, self.by_word = definition, array("i", [end_id]).tobytes(), by_word
@@ -187,7 +203,23 @@ class _Encoder:
         tokenizer = Tokenizer.from_buffer(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return Memo(lambda text: array("i", tokenizer.encode(text.decode(), add_special_tokens=False).ids).tobytes())
+        merge, is_plain = tokenizer.model.tokenize, self.by_word and _cuts_plainly(tokenizer)
+
+        def in_full(text: bytes) -> bytes:
+            return array("i", tokenizer.encode(text.decode(), add_special_tokens=False).ids).tobytes()
+
+        def by_parts(word: bytes) -> bytes:
+            """Normalising and cutting a word costs far more than merging it, and most words need neither."""
+            if word.isalpha():
+                if word.islower():
+                    return array("i", [token.id for token in merge(word.decode())]).tobytes()
+                return memo[word.lower()]
+            if word[-2:-1].isalpha() and word[-1] in _CLOSING_MARKS:
+                return memo[word[:-1]] + memo[word[-1:]]
+            return in_full(word)
+
+        memo = Memo(by_parts if is_plain else in_full)
+        return memo
 
     def _encode(self, text: bytes) -> bytes:
         return b"".join(map(self._ids.__getitem__, text.split() if self.by_word else [text])) + self.end
