@@ -15,3 +15,8 @@ def as_column(value: ColumnOrName) -> Column:
 def named(columns: dict[str, ColumnOrName]) -> list[Column]:
     """The values of a mapping, each under its key."""
     return [as_column(value).alias(name) for name, value in columns.items()]
+
+
+def quoted(name: str) -> str:
+    """A column's name in a form that selects it even if it holds dots."""
+    return "`" + name.replace("`", "``") + "`"

@@ -16,7 +16,7 @@ from clickloom.core.loading import load_order_events, load_orders, load_pageview
 from clickloom.core.orders import ORDER_EVENTS
 from clickloom.functions.events import SESSION
 from clickloom.functions.urls import canonical_page
-from clickloom.marts import attribution, audience, behavior, commerce, company, content, marketing, sketches
+from clickloom.marts import attribution, audience, behavior, commerce, company, content, experiments, marketing, sketches
 from clickloom.session import materialize
 from clickloom.sources.export import Sources
 from clickloom.sources.tables import Layout, output_table, store
@@ -189,6 +189,13 @@ def basket_pairs(spark: SparkSession, source: str) -> DataFrame:
     return commerce.basket_pairs(orders.purchased_lines(staged(spark, source, *orders.LINE_INPUTS)))
 
 
+def experiment_results(spark: SparkSession, source: str, key: str = "test_arm", control: str = "a") -> DataFrame:
+    """Conversion and revenue per exposed user in each arm of an A/B test, tested against the control."""
+    assigned = experiments.assignments(deliveries(Sources(spark, source).raw_events, columns=["event_params"]), key)
+    purchases = staged(spark, source, *experiments.PURCHASE_INPUTS, only=("purchase",))
+    return experiments.compare_arms(experiments.user_outcomes(assigned, purchases), control)
+
+
 def approx_active_users(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Distinct users per day, week and month, estimated from stored daily sketches."""
     table = output_table(spark, target, "daily_user_sketches", Layout(partition_by="event_date_dt"))

@@ -19,6 +19,7 @@ from clickloom.functions.keys import CONTEXT_COLUMNS
 from clickloom.plans.models import Run, derive
 from clickloom.quality import audits, declared, monitors, rules
 from clickloom.quality.checks import CheckStore, checks_of
+from clickloom.quality.tracking_plan import PlanTables, Requirement, TrackingPlan
 from clickloom.session import materialize, run_together, scratch_folder
 from clickloom.settings import DEFAULTS
 from clickloom.sources.export import Sources, latest_shard
@@ -29,6 +30,14 @@ from clickloom.staging.loading import staged, staged_once
 
 log = logging.getLogger(__name__)
 
+# The parameters that the shop's events must carry.
+SHOP_PLAN = {
+    "page_view": Requirement("auto", ["page_location", "page_title"]),
+    "view_search_results": Requirement("string", ["search_term", ("search_results", "int")]),
+    "video_progress": Requirement("int", ["video_percent", "video_duration", ("video_title", "string")]),
+    "purchase": Requirement("string", ["transaction_id", "currency", ("value", "double")]),
+}
+
 # The staged columns behind the staging views, and behind the whole star schema.
 _VIEW_INPUTS = (*ITEM_INPUTS, *dimensions.USER_INPUTS)
 _STAR_INPUTS = (
@@ -144,3 +153,11 @@ def late_arrival_profile(spark: SparkSession, source: str) -> DataFrame:
 def param_key_inventory(spark: SparkSession, source: str) -> DataFrame:
     """The parameter and property keys in use and their value slots, for configuring pivots and spotting drift."""
     return audits.key_inventory(staged(spark, source, "event_params", "user_properties"))
+
+
+def tracking_plan_tables(
+    spark: SparkSession, source: str, plan: TrackingPlan = SHOP_PLAN, target: str | None = None
+) -> DataFrame:
+    """Write a typed table per planned event name, and quarantine events with missing or mistyped parameters."""
+    tables = PlanTables(spark, target or scratch_folder(spark, "tracking-plan"), plan)
+    return tables.replace(staged(spark, source, "event_params", only=tuple(plan))).report()

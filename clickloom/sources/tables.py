@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clickloom.functions import quoted
 from clickloom.operators.joins import broadcast_if_small, can_broadcast, lookup, row_bytes
 from clickloom.session import checkpoint, scratch_folder
 from clickloom.sources.files import Folder
@@ -201,7 +202,7 @@ class Table:
         rows = reader.option("basePath", self.path).parquet(*paths) if paths else reader.parquet()
         # A column that was added later is null in older files, even if they once had that name.
         since = {name: F.when(F.col("load") >= first, F.col(name)) for name, first in manifest.first_loads.items()}
-        return (rows.withColumns(since) if since else rows).select(*schema.names, *more)
+        return (rows.withColumns(since) if since else rows).select(*map(quoted, schema.names), *more)
 
     def _folder(self) -> Column:
         """The folder of a scanned row, without the escapes of its name on disk."""

@@ -68,6 +68,17 @@ def _filled(entries: str, value_type: str) -> Column:
     return F.filter(entries, lambda entry: _read(entry["value"], value_type).isNotNull())
 
 
+def typed_value(key: PivotKey, entries: str = "event_params") -> Column:
+    """The first value that a list has for this key in its type, null if there is none."""
+    values = F.filter(entries, lambda entry: (entry["key"] == key.key) & _read(entry["value"], key.type).isNotNull())
+    return _read(F.get(values, 0)["value"], key.type)
+
+
+def pivot_keys(keys: Iterable[tuple | str], default_type: str = "auto") -> list[PivotKey]:
+    """Keys in full, from tuples of (key, type, alias) and from bare names, which get `default_type`."""
+    return [PivotKey(key, default_type) if isinstance(key, str) else PivotKey(*key) for key in keys]
+
+
 def pivot_key_values(
     events: DataFrame, entries: str, keys: Iterable[tuple | str], default_type: str = "auto"
 ) -> DataFrame:
@@ -76,7 +87,7 @@ def pivot_key_values(
     A key that repeats gives its first value of the wanted type. To that end the list is narrowed
     once per type, and each key is then a plain lookup. A key given by name alone has `default_type`.
     """
-    wanted = [PivotKey(key, default_type) if isinstance(key, str) else PivotKey(*key) for key in keys]
+    wanted = pivot_keys(keys, default_type)
     types = sorted({key.type for key in wanted})
     narrowed = events.where(F.size(entries) > 0).select("event_id", *(_filled(entries, t).alias(t) for t in types))
     return narrowed.select(
