@@ -21,7 +21,7 @@ from clickloom.functions.times import (
     utc_date,
     week_start,
 )
-from clickloom.operators.joins import asof_join, blocked_join, lookup
+from clickloom.operators.joins import asof_join, blocked_join, broadcast_if_small, lookup
 from clickloom.settings import DEFAULTS
 from clickloom.sources import schemas
 from clickloom.sources.export import daily_shards, shard_date
@@ -66,7 +66,7 @@ def stage_continuously(feed: Feed, start_date: date = DEFAULTS.start_date) -> St
 
 
 def sessions_table(feed: Feed) -> Table:
-    return feed.table("live_sessions", Layout(SESSION, "id_week", ("user_pseudo_id",)))
+    return feed.table("live_sessions", Layout((*SESSION, "id_week"), "id_week", ("user_pseudo_id",)))
 
 
 def _id_week() -> Column:
@@ -78,7 +78,7 @@ def track_sessions(feed: Feed, start_date: date = DEFAULTS.start_date) -> Stream
     """Keep each session's span, counts and first and last event in `sessions_table`.
 
     A stored row is a partial aggregate, so new events are added to it without rereading old ones.
-    Only the partitions of the sessions that gain an event are rewritten.
+    Only the sessions that gain an event are regrouped, and only the folders that held them rewritten.
     """
     stream = _accepted(feed, start_date).where(in_session()).select("event_id", "event_name", _TIME, *SESSION)
     ledger, table = Ledger(feed, "session_events"), sessions_table(feed)
@@ -100,13 +100,14 @@ def track_sessions(feed: Feed, start_date: date = DEFAULTS.start_date) -> Stream
         )
         if table.exists():
             stored = table.read(table.partitions_of(fresh.select(_id_week())))
-            parts = parts.unionByName(stored.select(parts.columns))
+            touched = lookup(stored, broadcast_if_small(fresh.select(*SESSION)), SESSION, "left_semi")
+            parts = parts.unionByName(touched.select(parts.columns))
         sessions = parts.groupBy(*SESSION).agg(
             F.min("first_event").alias("first_event"),
             F.max("last_event").alias("last_event"),
             *(F.sum(name).alias(name) for name in counts),
         )
-        table.replace_partitions(sessions.select("*", _id_week()), batch=batch)
+        table.merge(sessions.select("*", _id_week()), batch=batch)
 
     return feed.start("live_sessions", stream, apply)
 

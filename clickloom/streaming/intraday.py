@@ -1,11 +1,13 @@
-"""Real-time reports over the intraday export, with their state in Spark's state store.
+"""Real-time reports over the intraday export. Each adds what a batch brings anew to its stored figures.
 
-By default they wait for late rows for ever, which is exact and suits a feed that covers a few
-days. Given a `lateness` such as '3 days', they forget older state and drop rows later than that.
+By default they take late rows for ever, and look up repeats in a `Ledger`, so that executors hold no
+state. Given a `lateness` such as '3 days', they drop rows later than that, and remember only that
+much, in Spark's state store. A target must keep to one of the two ways.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -13,49 +15,55 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.functions.events import has_user, is_event
-from clickloom.functions.times import MINUTE, micros, shifted, time_slot, utc_date
+from clickloom.functions.times import micros, shifted, utc_date
 from clickloom.marts.behavior import INACTIVITY
-from clickloom.operators.joins import lookup
+from clickloom.operators.joins import broadcast_if_small, lookup
 from clickloom.operators.sessions import activity_slots, close_sessions
 from clickloom.sources.tables import Layout, Table
 from clickloom.staging.events import staged_columns, with_event_id
-from clickloom.streaming.runtime import Feed, is_applied
+from clickloom.streaming.runtime import Feed, Ledger, is_applied, time_span
 
 _USER, _TIME = "user_pseudo_id", "event_timestamp_utc"
 
 
-def _thinned(stream: DataFrame, time: str, lateness: str | None) -> DataFrame:
-    """The stream without the repeats that arrive in one input split.
-
-    Spark deduplicates a stream without combining on the map side. Salting a first pass by the split
-    stands in for that, so a flood of copies never meets in one task. The time is one of the columns,
-    so a watermark can expire the state.
-    """
-    watched = stream.withWatermark(time, lateness) if lateness else stream
-    return watched.withColumn("split", F.spark_partition_id()).dropDuplicates().drop("split")
-
-
-def _events(feed: Feed) -> DataFrame:
+def _events(feed: Feed, lateness: str | None) -> DataFrame:
     events = with_event_id(feed.rows().select(staged_columns(())))
-    return events.select("event_id", "event_name", _TIME, _USER, "ga_session_id")
+    events = events.select("event_id", "event_name", _TIME, _USER, "ga_session_id")
+    return events.withWatermark(_TIME, lateness) if lateness else events
+
+
+def _once_each(
+    feed: Feed,
+    table: Table,
+    stream: DataFrame,
+    key: Sequence[str],
+    add: Callable[[DataFrame, int], None],
+    lateness: str | None,
+) -> StreamingQuery:
+    """Call `add` with the distinct rows that each batch is the first to bring. It must label `table` with the batch."""
+    name = table.path.rpartition("/")[2]
+    ledger = Ledger(feed, f"{name}_seen", key)
+    if lateness:
+        # A stream is deduplicated without combining on the map side. A first pass that is salted
+        # by the input split stands in for that, so a flood of copies never meets in one task.
+        stream = stream.withColumn("split", F.spark_partition_id()).dropDuplicates().drop("split").dropDuplicates()
 
+    def apply(rows: DataFrame, batch: int) -> None:
+        if not is_applied(table, batch):
+            add(rows if lateness else ledger.admit(rows.distinct(), batch, time_span(rows)), batch)
 
-def _keep_windows(feed: Feed, name: str, windows: DataFrame, table: Table) -> StreamingQuery:
-    """Merge the windows that each batch changes into the table. They are totals, so a repeat is harmless."""
-    flat = windows.select(
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        *windows.columns[1:],
-        utc_date("window.start").alias("window_date"),
-    )
+    return feed.start(name, stream, apply)
 
-    def apply(rows: DataFrame, batch: int) -> None:
-        # A day has few windows, so rewriting it is cheaper than searching it.
-        if table.exists():
-            rows = rows.unionByName(lookup(table.read(table.partitions_of(rows)), rows, table.layout.key, "left_anti"))
-        table.replace_partitions(rows)
 
-    return feed.start(name, flat, apply, mode="update")
+def _add_counts(table: Table, windows: DataFrame, batch: int) -> None:
+    """Add a batch's counts per window to the stored ones. A day has few windows, so it is simply rewritten."""
+    bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
+    rows = windows.withColumns(bounds).select(*bounds, *windows.columns[1:], utc_date("window_start").alias("window_date"))
+    counts = [name for name in windows.columns[1:] if name not in table.layout.key]
+    if table.exists():
+        rows = rows.unionByName(table.read(table.partitions_of(rows)))
+    totals = rows.groupBy(*rows.drop(*counts).columns).agg(*(F.sum(name).alias(name) for name in counts))
+    table.replace_partitions(totals, batch=batch)
 
 
 def hourly_table(feed: Feed) -> Table:
@@ -64,17 +72,17 @@ def hourly_table(feed: Feed) -> Table:
 
 def count_hourly(feed: Feed, lateness: str | None = None) -> StreamingQuery:
     """Count events per hour and name in `hourly_table`, each once however often it is delivered."""
-    hours = (
-        _thinned(_events(feed), _TIME, lateness)
-        .dropDuplicates()
-        .groupBy(F.window(_TIME, "1 hour"), "event_name")
-        .agg(
+    table = hourly_table(feed)
+
+    def add(events: DataFrame, batch: int) -> None:
+        hours = events.groupBy(F.window(_TIME, "1 hour"), "event_name").agg(
             F.count("*").alias("events"),
             F.count_if(~has_user()).alias("events_without_user"),
             F.count_if(F.col("ga_session_id").isNull()).alias("events_without_session"),
         )
-    )
-    return _keep_windows(feed, "hourly_events", hours, hourly_table(feed))
+        _add_counts(table, hours, batch)
+
+    return _once_each(feed, table, _events(feed, lateness), ["event_id"], add, lateness)
 
 
 def active_table(feed: Feed) -> Table:
@@ -84,21 +92,24 @@ def active_table(feed: Feed) -> Table:
 def count_active_users(feed: Feed, lateness: str | None = None) -> StreamingQuery:
     """Keep in `active_table` the exact users and buyers of the 30 minutes up to every fifth minute.
 
-    A user's events are first cut to about one per five minutes, before each is copied into six windows.
+    A user adds one to a window when first seen in it, and one more as a buyer.
     """
-    step = 5 * MINUTE
+    table = active_table(feed)
     roles = F.when(is_event("purchase"), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
-    sightings = _events(feed).where(has_user()).select(
-        _USER, F.timestamp_micros(time_slot(_TIME, step) * step).alias("seen"), F.explode(roles).alias("as_buyer")
-    )
-    windows = (
-        _thinned(sightings, "seen", lateness)
-        .select(F.window("seen", "30 minutes", "5 minutes"), _USER, "as_buyer")
-        .dropDuplicates()
-        .groupBy("window")
-        .agg(F.count_if(~F.col("as_buyer")).alias("active_users"), F.count_if("as_buyer").alias("purchasing_users"))
+    sightings = (
+        _events(feed, lateness)
+        .where(has_user())
+        .withColumn("as_buyer", F.explode(roles))
+        .select(F.window(_TIME, "30 minutes", "5 minutes"), _USER, "as_buyer")
+        .withColumn(_TIME, F.col("window.start"))
     )
-    return _keep_windows(feed, "active_users", windows, active_table(feed))
+
+    def add(firsts: DataFrame, batch: int) -> None:
+        users, buyers = F.count_if(~F.col("as_buyer")), F.count_if("as_buyer")
+        windows = firsts.groupBy("window").agg(users.alias("active_users"), buyers.alias("purchasing_users"))
+        _add_counts(table, windows, batch)
+
+    return _once_each(feed, table, sightings, [_TIME, _USER, "as_buyer"], add, lateness)
 
 
 def visits_table(feed: Feed) -> Table:
@@ -108,30 +119,34 @@ def visits_table(feed: Feed) -> Table:
 def track_gap_sessions(feed: Feed, inactivity: timedelta = INACTIVITY, lateness: str | None = None) -> StreamingQuery:
     """Keep sessions by inactivity in `visits_table`, those still open included.
 
-    New events and the stored sessions within their reach are merged as spans of time. The days that
-    went in are replaced in one write, so an event that closes a gap leaves one session.
+    New events and their users' stored sessions within reach are merged as spans of time; those of
+    other users are only copied. The days that went in are replaced in one write, so an event that
+    closes a gap leaves one session.
     """
     gap, counts, table = micros(inactivity), ("events", "pageviews"), visits_table(feed)
     start_date = utc_date("start_ts").alias("start_date")
-    spans = _thinned(_events(feed).where(has_user()), _TIME, lateness).dropDuplicates().select(
-        _USER,
-        F.col(_TIME).alias("start_ts"),
-        F.col(_TIME).alias("end_ts"),
-        F.lit(1).cast("long").alias("events"),
-        is_event("page_view").cast("long").alias("pageviews"),
-    )
 
-    def apply(rows: DataFrame, batch: int) -> None:
-        if is_applied(table, batch):
+    def merged(spans: DataFrame) -> DataFrame:
+        return close_sessions(activity_slots(spans, _USER, gap, counts), _USER, counts).drop("session_index")
+
+    def add(events: DataFrame, batch: int) -> None:
+        spans = events.select(
+            _USER,
+            F.col(_TIME).alias("start_ts"),
+            F.col(_TIME).alias("end_ts"),
+            F.lit(1).cast("long").alias("events"),
+            is_event("page_view").cast("long").alias("pageviews"),
+        )
+        if not table.exists():
+            table.replace(merged(spans).select("*", start_date), batch=batch)
             return
-        days = []
-        if table.exists():
-            reach = shifted(rows.agg(F.min("start_ts")).scalar(), -gap)
-            recent = table.read().where(F.col("end_ts") >= reach)
-            nearby = lookup(recent, rows.select(_USER).distinct(), [_USER], "left_semi")
-            days = table.partitions_of(nearby.select(start_date).union(rows.select(start_date)))
-            rows = rows.unionByName(table.read(days).select(rows.columns))
-        sessions = close_sessions(activity_slots(rows, _USER, gap, counts), _USER, counts).drop("session_index")
+        users = broadcast_if_small(events.select(_USER))
+        recent = table.read().where(F.col("end_ts") >= shifted(spans.agg(F.min("start_ts")).scalar(), -gap))
+        nearby = lookup(recent, users, [_USER], "left_semi")
+        days = table.partitions_of(nearby.select(start_date).union(spans.select(start_date)))
+        stored = table.read(days).select(spans.columns)
+        touched, untouched = (lookup(stored, users, [_USER], how) for how in ("left_semi", "left_anti"))
+        sessions = merged(spans.unionByName(touched)).unionByName(untouched)
         table.replace_partitions(sessions.select("*", start_date), emptied=days, batch=batch)
 
-    return feed.start("live_gap_sessions", spans, apply)
+    return _once_each(feed, table, _events(feed, lateness).where(has_user()), ["event_id"], add, lateness)

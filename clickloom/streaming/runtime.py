@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,16 +70,18 @@ class Ledger:
 
     For a stream over all of history this takes the place of Spark's state store, which would have to
     keep every id for ever. It is plain Parquet by week, of which a batch reads only its own time span.
+    Rows with the same `key` are one event, and must have the same time.
     """
 
-    def __init__(self, feed: Feed, name: str):
+    def __init__(self, feed: Feed, name: str, key: Sequence[str] = ("event_id",)):
+        self.key = list(key)
         self.table = feed.table(name, Layout(partition_by="week", cluster_by=(_TIME,)))
 
     def admit(self, events: DataFrame, batch: int, span: tuple[int, int]) -> DataFrame:
         """Record and return those of the distinct events within `span` that no earlier batch has brought."""
         if not is_applied(self.table, batch):
             if self.table.exists():
-                events = events.join(self.between(*span), "event_id", "left_anti")
+                events = events.join(self.between(*span), self.key, "left_anti")
             entries = events.withColumns({"batch": F.lit(batch).cast("long"), "week": time_slot(_TIME, WEEK)})
             self.table.append(entries, batch=batch)
         return self.between(*span).where(F.col("batch") == batch)

@@ -73,9 +73,8 @@ def test_a_stop_after_any_write_loses_and_doubles_nothing(name, feed, deliver, s
     monkeypatch.setattr(Folder, "create_json", publish_and_stop)
     with pytest.raises(StreamingQueryException, match="InterruptedError"):
         deliver(job, *rows[1::2], *rows[:20])
-    if export == "raw_events":
-        with pytest.raises(StreamingQueryException, match="InterruptedError"):
-            deliver(job)
+    with pytest.raises(StreamingQueryException, match="InterruptedError"):
+        deliver(job)
     deliver(job)
 
     expected = defined(sources["untidy"], name)
@@ -90,6 +89,23 @@ def test_a_worse_copy_changes_nothing_and_an_unreadable_date_is_set_aside(feed,
     assert values(daily.quarantine_table(feed).read(), "user_pseudo_id", "event_date") == [("bob", "03/01")]
 
 
+def test_a_batch_regroups_and_rewrites_only_around_its_own_sessions(feed, deliver):
+    deliver(daily.track_sessions, *(event(user=f"visitor {number}") for number in range(50)))
+    untouched = set(daily.sessions_table(feed).read().inputFiles())
+    for time in ("03-01 10:00", "03-01 10:05"):
+        deliver(daily.track_sessions, event(at=time))
+    assert untouched < set(daily.sessions_table(feed).read().inputFiles())
+    assert values(live_sessions(feed), "events") == [(1,)] * 50 + [(2,)]
+
+
+def test_without_a_lateness_executors_keep_no_state(feed, tmp_path):
+    write_rows(tmp_path / "landing/0.parquet", [event(), event()])
+    running = intraday.count_hourly(feed)
+    running.awaitTermination()
+    assert running.lastProgress["stateOperators"] == []
+    assert values(intraday.hourly_table(feed).read(), "events") == [(1,)]
+
+
 def test_a_refund_waits_for_its_purchase(feed, deliver):
     deliver(daily.match_refunds, refund("t1", 5.0, "03-15"), refund("t1", 5.0, "03-15 00:00:01"))
     assert daily.refunds_table(feed).read().isEmpty()
