@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterable
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,7 +27,6 @@ from clickloom.llm import (
     token_counts,
     token_files,
 )
-from clickloom.llm.batches import map_column
 from clickloom.llm.columns import whole_text
 from clickloom.llm.pii_examples import example_snippets
 from clickloom.llm.spans import listed
@@ -102,8 +102,7 @@ def token_file_round_trip(spark: SparkSession, source: str, tokenizers: str | No
     folder, tokenizer = scratch_folder(spark, "tokens"), tokenizer_file("word_bpe_49k.json", tokenizers)
     docs = read_table(spark, source, "documents")
     token_files.write_token_files(docs, folder, tokenizer, END_OF_DOCUMENT, by_word=True)
-    stored = token_files.read_token_files(spark, folder).withColumn("n_tokens", F.size("token_ids").cast("long"))
-    return map_column(stored, "token_ids", _id_checksums, "ids_crc32 long")
+    return token_files.map_token_files(spark, folder, _checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
@@ -137,5 +136,8 @@ def _span_report(found: DataFrame, base: Column, kinds: Iterable[str]) -> DataFr
     return found.select("doc_id", *map(count, kinds), digest, listed(F.col("spans")).alias("spans"))
 
 
-def _id_checksums(lists: pa.ListArray) -> pa.Array:
-    return pa.array([zlib.crc32(ids.values.to_numpy().astype("<u4")) for ids in lists], pa.int64())
+def _checksums(docs: pa.RecordBatch) -> pa.RecordBatch:
+    ids, offsets = docs["token_ids"].values.to_numpy().astype("<u4"), docs["token_ids"].offsets.to_pylist()
+    n_tokens = docs["token_ids"].value_lengths().cast(pa.int64())
+    checksums = pa.array([zlib.crc32(ids[start:end]) for start, end in pairwise(offsets)], pa.int64())
+    return docs.drop_columns("token_ids").append_column("n_tokens", n_tokens).append_column("ids_crc32", checksums)

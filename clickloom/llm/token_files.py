@@ -16,11 +16,8 @@ its range of documents and appear whole, so a repeated task just writes the same
 from __future__ import annotations
 
 import uuid
-from array import array
-from collections.abc import Iterable, Iterator
-from functools import cached_property
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain, count
-from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +25,12 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from clickloom.llm.batches import Memo, id_lists, map_batches, slices, utf8
+from clickloom.llm.batches import map_batches, slices
 from clickloom.llm.columns import constant, whole_text
 from clickloom.llm.simple8b import BLOCK_IDS, pack, unpack
 from clickloom.llm.vocabularies import read_vocabulary
+from clickloom.llm.word_encoding import Encoder
 from clickloom.session import materialize
 from clickloom.sources.files import Folder
 
@@ -43,7 +40,6 @@ MAGIC = int.from_bytes(b"S8BIDS01", "little")
 FILE_IDS, READ_IDS = 2**24, 2**18
 
 _NULL_ID = -(2**63)
-_CLOSING_MARKS = b".,;:!?"
 _INDEX = "file string, start long, n_docs long, n_tokens long"
 
 
@@ -61,7 +57,7 @@ def write_token_files(
     if target.names():
         raise FileExistsError(f"{folder} is not empty")
     address = target.address()
-    encoder = spark.sparkContext.broadcast(_Encoder(read_vocabulary(tokenizer_path), end_id, by_word))
+    encoder = spark.sparkContext.broadcast(Encoder(read_vocabulary(tokenizer_path), end_id, by_word))
 
     def write_range(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, start = TaskContext.get().partitionId(), 0
@@ -84,17 +80,22 @@ def write_token_files(
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored document: `doc_id`, `start` (the number of ids before it) and `token_ids` with the end id."""
+    return map_token_files(spark, folder, lambda docs: docs, "doc_id long, start long, token_ids array<int>")
+
+
+def map_token_files(spark: SparkSession, folder: str, function: Callable, schema: str) -> DataFrame:
+    """What `function` makes of each Arrow batch of `read_token_files`, in the task that unpacks it."""
     address = Folder(spark, folder).address()
 
     def read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
             store, path = FileSystem.from_uri(f"{address}/{entry['file']}")
             with store.open_input_file(path) as stream:
-                yield from TokenFile(stream).documents(entry["start"])
+                yield from map(function, TokenFile(stream).documents(entry["start"]))
 
     index = spark.read.schema(_INDEX).parquet(f"{folder}/index")
     spread = index.repartitionByRange(max(index.count(), 1), "start")
-    return map_batches(spread, read_files, "doc_id long, start long, token_ids array<int>")
+    return map_batches(spread, read_files, schema)
 
 
 class TokenFile:
@@ -178,51 +179,3 @@ def _write_file(address: str, encoded: Iterator[tuple[pa.Array, pa.ListArray]],
         writer.finish()
     store.move(draft, path)
     return writer.n_docs, writer.n_tokens
-
-
-def _cuts_plainly(tokenizer: Tokenizer) -> bool:
-    """Whether it does no more to a run of ASCII letters than to lower-case it and cut off a closing mark."""
-    marks, added = _CLOSING_MARKS.decode(), [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
-        return False
-    if any(token.isalpha() or set(token) & set(marks) for token in added):
-        return False
-
-    def pieces(word: str) -> list[str]:
-        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(word))]
-
-    return all(pieces(ascii_letters + mark) == [ascii_letters.lower(), mark] for mark in marks)
-
-
-class _Encoder:
-    def __init__(self, definition: bytes, end_id: int, by_word: bool):
-        self.definition, self.end, self.by_word = definition, array("i", [end_id]).tobytes(), by_word
-
-    @cached_property
-    def _ids(self) -> Memo:
-        tokenizer = Tokenizer.from_buffer(self.definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        merge, is_plain = tokenizer.model.tokenize, self.by_word and _cuts_plainly(tokenizer)
-
-        def in_full(text: bytes) -> bytes:
-            return array("i", tokenizer.encode(text.decode(), add_special_tokens=False).ids).tobytes()
-
-        def by_parts(word: bytes) -> bytes:
-            """Normalising and cutting a word costs far more than merging it, and most words need neither."""
-            if word.isalpha():
-                if word.islower():
-                    return array("i", [token.id for token in merge(word.decode())]).tobytes()
-                return memo[word.lower()]
-            if word[-2:-1].isalpha() and word[-1] in _CLOSING_MARKS:
-                return memo[word[:-1]] + memo[word[-1:]]
-            return in_full(word)
-
-        memo = Memo(by_parts if is_plain else in_full)
-        return memo
-
-    def _encode(self, text: bytes) -> bytes:
-        return b"".join(map(self._ids.__getitem__, text.split() if self.by_word else [text])) + self.end
-
-    def __call__(self, texts: pa.Array) -> pa.ListArray:
-        return id_lists([self._encode(text) for text in utf8(texts)])

@@ -1,21 +1,48 @@
 """Encoding word by word gives the ids that the tokenizer gives for the whole text."""
 
+from functools import partial
+from string import ascii_letters, punctuation
+
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from clickloom.llm import token_files
+from clickloom.llm import word_encoding
 from clickloom.llm.vocabularies import read_vocabulary, tokenizer_file
+from clickloom.llm.word_encoding import Encoder, letter_spellings
+from clickloom.llm.word_table import WordTable
 from tests.llm.texts import ODD_TEXTS, jumbles
 
 
-def test_capitals_and_closing_marks_are_encoded_as_in_the_whole_text(sample_texts):
-    parts = [*"aStZ.,;:!?'-0 éİΣ\u0301\n", "'s", "'LL", "The", "<|endoftext|>", "<|ENDOFTEXT|>"]
-    texts, path = [*ODD_TEXTS, *sample_texts, *jumbles(parts, 5000, 20)], tokenizer_file("word_bpe_49k.json")
+def assert_encoded_as_a_whole(texts: list) -> None:
+    path = tokenizer_file("word_bpe_49k.json")
     whole = Tokenizer.from_file(path).encode_batch([text or "" for text in texts], add_special_tokens=False)
-    encoder = token_files._Encoder(read_vocabulary(path), end_id=1, by_word=True)
+    encoder = Encoder(read_vocabulary(path), end_id=1, by_word=True)
     assert encoder(pa.array(texts)).to_pylist() == [[*encoding.ids, 1] for encoding in whole]
 
 
+def test_capitals_and_closing_marks_are_encoded_as_in_the_whole_text(sample_texts):
+    parts = [*"aStZ.,;:!?'-0 éİΣ́\n", "'s", "'LL", "The", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    assert_encoded_as_a_whole([*ODD_TEXTS, *sample_texts, *jumbles(parts, 5000, 20)])
+
+
+def test_letters_beyond_ascii_meet_any_punctuation():
+    parts = [*punctuation, *"aaSStZ0  éÈßñİıǅȺЖяΣªK \x1c\n", "'re", "'D"]
+    letters = [f"{letter} a{letter}B {letter}{letter}$." for letter in map(chr, range(0x500))]
+    assert_encoded_as_a_whole([*letters, *jumbles(parts, 5000, 20)])
+
+
+def test_an_accent_composes_with_its_letter_before_that_loses_its_case():
+    assert_encoded_as_a_whole([f"{letter}{chr(accent)}." for letter in ascii_letters for accent in range(0x300, 0x370)])
+
+
+def test_collisions_a_full_pool_and_words_that_start_alike_change_no_id(monkeypatch):
+    monkeypatch.setattr(word_encoding, "WordTable", partial(WordTable, slot_bits=3, pool_bytes=4000))
+    monkeypatch.setattr(word_encoding, "_WORDS_AT_ONCE", 7)
+    words = ["a" * length + last for length in (*range(18), 256, 263) for last in "ab\0"]
+    assert_encoded_as_a_whole(jumbles([f"{word} " for word in words], 300, 20))
+    assert_encoded_as_a_whole([None, " "])
+
+
 def test_words_are_taken_apart_only_for_a_tokenizer_that_does_so_itself():
-    assert token_files._cuts_plainly(Tokenizer.from_file(tokenizer_file("word_bpe_49k.json")))
-    assert not token_files._cuts_plainly(Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json")))
+    assert letter_spellings(Tokenizer.from_file(tokenizer_file("word_bpe_49k.json")))
+    assert not letter_spellings(Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json")))
