@@ -4,6 +4,9 @@ Each task aligns its own pages into partial wrappers. These are combined by host
 by host, so only wrappers are shuffled for inference, and a host of any size is spread over all
 tasks. The wrapper tells which texts belong to the template, which parts are mostly links, and
 where the varying prose lies. Markup such as <nav> or class="advert" tells the rest.
+
+A host whose wrapper is too large for one piece is read again into `term_rows`, which give the same
+texts as an untrimmed wrapper would.
 """
 
 from __future__ import annotations
@@ -16,12 +19,14 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from clickloom.llm import term_rows
 from clickloom.llm.batches import map_batches, map_column, slices
 from clickloom.llm.columns import record, spare_name
 from clickloom.llm.markup import TEXT, Node, parse
 from clickloom.llm.wrappers import Term, dumps, loads, wrapper_of
-from clickloom.operators.joins import can_broadcast, lookup, row_bytes
+from clickloom.operators.joins import broadcast_if_small, can_broadcast, lookup, row_bytes
 from clickloom.session import materialize
 
 SALTS = 32
@@ -32,19 +37,29 @@ MAIN_SHARE = 0.6
 # Outside an <article>, a branch with this share of its text in links is a menu.
 MENU_LINK_SHARE = 0.6
 
-_WRAPPERS = "host string, wrapper string, expression string"
+_WRAPPERS = "host string, wrapper string, expression string, is_trimmed boolean"
 _HOSTS_AT_ONCE, _TRIM_EVERY = 500, 16
 _LAYOUT_TAGS = {"div", "section", "main", "article", "center", "form", "table", "tr", "td"}
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """For each host of `pages` (url, html): its `wrapper`, and that wrapper's `expression` to read."""
+    """For each host of `pages` (url, html): its `wrapper`, and that wrapper's `expression` to read.
+
+    Where that wrapper had to be trimmed, the host has a further row, without an expression, for
+    each term of the whole one. Store all rows.
+    """
     hosted = pages.select(_host().alias("host"), "html").dropna()
     partial = map_batches(hosted, _partial_wrappers, _WRAPPERS)
     for key in (["host", F.pmod(F.xxhash64("wrapper"), F.lit(SALTS))], ["host"]):
         gathered = partial.drop("expression").repartition(*key).sortWithinPartitions("host", "wrapper")
         partial = map_batches(gathered, _combined_wrappers, _WRAPPERS)
-    return partial
+    combined = materialize(partial, "wrappers")
+    wrappers, large = combined.drop("is_trimmed"), combined.where("is_trimmed").select("host")
+    if large.isEmpty():
+        return wrappers
+    reread = lookup(hosted, broadcast_if_small(large), ["host"], "semi")
+    terms = map_batches(reread, _page_terms, from_arrow_schema(term_rows.TERMS))
+    return wrappers.unionByName(term_rows.summed_terms(terms), allowMissingColumns=True)
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -56,18 +71,33 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     stay repeated. Of equally good branches, the first counts.
     """
     host, wrapper = spare_name(pages, "host"), spare_name(pages, "wrapper")
-    known = (infer_wrappers(pages) if wrappers is None else wrappers).select("host", "wrapper")
-    known = materialize(known.toDF(host, wrapper), "wrappers")
+    stored = (infer_wrappers(pages) if wrappers is None else wrappers).select("host", "wrapper")
+    stored = materialize(stored, "wrappers")
+    is_term = F.col("wrapper").startswith(term_rows.TERMS_START)
+    known, terms = stored.where(~is_term).toDF(host, wrapper), stored.where(is_term)
     if can_broadcast(known.agg(F.sum(row_bytes())).first()[0] or 0):
         known = F.broadcast(known)
-    wrapped = lookup(pages.withColumn(host, _host()), known, [host])
+    hosted = pages.withColumn(host, _host())
+    if terms.isEmpty():
+        wrapped = lookup(hosted, known, [host])
+    else:
+        large = broadcast_if_small(materialize(terms.select("host").distinct().toDF(host), "hosts"))
+        wrapped = lookup(lookup(hosted, large, [host], "anti"), known, [host])
+        wrapped = wrapped.union(_with_own_terms(lookup(hosted, large, [host], "semi"), terms, wrapper))
     wrapped = wrapped.withColumn("html", record(html=F.col("html"), wrapper=F.col(wrapper))).drop(host, wrapper)
     return map_column(wrapped, "html", _main_texts, "text string")
 
 
 def main_text(html: str | None, wrapper: Term | None = None) -> str:
     """The main text of one page."""
-    page = _without_furniture(parse(html))
+    return _main_text(_tree(html), wrapper)
+
+
+def _tree(html: str | None) -> Node:
+    return _without_furniture(parse(html))
+
+
+def _main_text(page: Node, wrapper: Term | None) -> str:
     node, term, in_article = page, wrapper or wrapper_of(page), False
     while not in_article and (branch := _main_branch(node, term)):
         node, term = branch
@@ -79,11 +109,29 @@ def _host() -> Column:
     return F.nullif(F.lower(F.regexp_extract("url", r"^\s*(?:\w+:)?//(?:[^/?#@]*@)?([^/?#:\s]+)", 1)), F.lit(""))
 
 
+def _with_own_terms(pages: DataFrame, terms: DataFrame, wrapper: str) -> DataFrame:
+    """Add the column `wrapper`, with those terms of its host that each page matches."""
+    page, digest = spare_name(pages, "page"), F.sha2(F.concat_ws("/", _host(), "html"), 256)
+    wanted = pages.select(_host().alias("host"), digest.alias("page"), "html")
+    own = term_rows.terms_by_page(map_column(wanted, "html", _places, "places array<string>"), terms)
+    return lookup(pages.withColumn(page, digest), own.toDF(page, wrapper), [page]).drop(page)
+
+
+def _page_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "html"):
+        wrappers = (wrapper_of(_tree(html)) for html in batch["html"].to_pylist())
+        yield term_rows.listed_terms(zip(batch["host"].to_pylist(), wrappers))
+
+
+def _places(pages: pa.Array) -> pa.Array:
+    return pa.array([sorted(term_rows.places_of(_tree(html))) for html in pages.to_pylist()], pa.list_(pa.string()))
+
+
 def _partial_wrappers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     wrappers: dict[str, Term] = {}
     for batch in slices(batches, "html"):
         for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
-            wrappers[host] = _generalised(wrappers.get(host), wrapper_of(_without_furniture(parse(html))))
+            wrappers[host] = _generalised(wrappers.get(host), wrapper_of(_tree(html)))
             if len(wrappers) == _HOSTS_AT_ONCE:
                 yield _wrapper_rows(wrappers)
                 wrappers = {}
@@ -116,12 +164,19 @@ def _wrapper_rows(wrappers: dict[str, Term]) -> pa.RecordBatch:
     for wrapper in wrappers.values():
         wrapper.trim()
     columns = {"host": wrappers, "wrapper": map(dumps, wrappers.values()), "expression": map(str, wrappers.values())}
-    return pa.record_batch({name: pa.array(list(values), pa.string()) for name, values in columns.items()})
+    rows = pa.record_batch({name: pa.array(list(values), pa.string()) for name, values in columns.items()})
+    trimmed = [any(term.rest for term in wrapper.terms()) for wrapper in wrappers.values()]
+    return rows.append_column("is_trimmed", pa.array(trimmed, pa.bool_()))
 
 
 def _main_texts(pages: pa.StructArray) -> pa.Array:
+    def text_of(page: Node, wrapper: str | None) -> str:
+        if wrapper and wrapper.startswith(term_rows.TERMS_START):
+            return _main_text(page, term_rows.wrapper_for(page, wrapper))
+        return _main_text(page, _loaded(wrapper) if wrapper else None)
+
     rows = zip(pages.field("html").to_pylist(), pages.field("wrapper").to_pylist())
-    return pa.array([main_text(html, _loaded(wrapper) if wrapper else None) for html, wrapper in rows], pa.string())
+    return pa.array([text_of(_tree(html), wrapper) for html, wrapper in rows], pa.string())
 
 
 _loaded = lru_cache(maxsize=256)(loads)
@@ -155,11 +210,6 @@ def _matched(node: Node, term: Term) -> list[tuple[Node, Term]]:
     return [(child, terms[child.label]) for child in node.children]
 
 
-def _prose(term: Term) -> int:
-    """The characters in the slots below a term that are no links, over all its occurrences."""
-    return sum(inner.chars - inner.link_chars for inner in term.terms() if not inner.is_template_text)
-
-
 def _main_branch(node: Node, term: Term) -> tuple[Node, Term] | None:
     """The one child that holds the main text, if it isn't spread over several."""
     branches = _matched(node, term)
@@ -172,7 +222,7 @@ def _main_branch(node: Node, term: Term) -> tuple[Node, Term] | None:
             return (titled or marked)[0]
     present = {own.label: own for _, own in branches}
     # Per page that has it, so that the rarer of two layouts of a host weighs as much as the other.
-    weights = {label: _prose(own) / min(own.occurrences, term.occurrences) for label, own in present.items()}
+    weights = {label: own.tally.prose / min(own.occurrences, term.occurrences) for label, own in present.items()}
     child, own = max(layout, key=lambda branch: weights[branch[1].label], default=(None, None))
     if child is None or weights[own.label] <= MAIN_SHARE * sum(weights.values()):
         return None
@@ -183,18 +233,16 @@ def _main_branch(node: Node, term: Term) -> tuple[Node, Term] | None:
 
 def _has_own_headline(term: Term) -> bool:
     """Whether an <h1> below the term is the story's, rather than the site's name."""
-    return any(inner.label == "h1" and _prose(inner) for inner in term.terms())
+    return term.tally.headline_prose > 0
 
 
 def _is_menu(term: Term) -> bool:
-    inner = list(term.terms())
-    return sum(one.link_chars for one in inner) > MENU_LINK_SHARE * sum(one.chars for one in inner)
+    return term.tally.link_chars > MENU_LINK_SHARE * term.tally.chars
 
 
 def _is_template(term: Term, n_pages: int) -> bool:
     """Whether a term has nothing but fixed texts, and stands on at least half of the pages."""
-    texts = [inner for inner in term.terms() if inner.label == TEXT]
-    return 2 * term.occurrences >= n_pages and bool(texts) and all(text.is_template_text for text in texts)
+    return 2 * term.occurrences >= n_pages and term.tally.chars > 0 and term.tally.slot_chars == 0
 
 
 def _blocks(node: Node, term: Term, in_article: bool, n_pages: int) -> Iterator[str]:

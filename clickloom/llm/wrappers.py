@@ -14,15 +14,26 @@ import json
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
+from typing import NamedTuple
 
 from xxhash import xxh32_intdigest
 
 from clickloom.llm.markup import TEXT, Node
 
-# A wrapper keeps its most often seen terms. The rest of a page is judged by that page alone.
+# The most terms that are held in one piece. A larger wrapper is kept in full as `term_rows`.
 MAX_TERMS = 500
 
 
+class Tally(NamedTuple):
+    """The characters of a branch over all its occurrences. `prose` are those in slots that are no links."""
+
+    chars: int = 0
+    link_chars: int = 0
+    slot_chars: int = 0
+    prose: int = 0
+    headline_prose: int = 0
+
+
 @dataclass(slots=True)
 class Term:
     """A tag with the expression for its content, or a text, and what all its occurrences held.
@@ -30,6 +41,7 @@ class Term:
     `literal` is the hash of a text that never differed, and `story` that of the headlines and the
     longest text of the pages where the term occurred; either is None once it has varied. `groups`
     are the repeated groups among the children, each as the labels of its first and last member.
+    `rest` is the tally of the children that were trimmed away.
     """
 
     label: str
@@ -41,12 +53,24 @@ class Term:
     optional: bool = False
     groups: list[tuple[str, str]] = field(default_factory=list)
     children: dict[str, Term] = field(default_factory=dict)
+    rest: Tally | None = None
+    known_tally: Tally | None = field(default=None, compare=False, repr=False)
 
     @property
     def is_template_text(self) -> bool:
         """Whether this text stayed the same while the story changed. Copies of one page prove nothing."""
         return self.literal is not None and self.story is None
 
+    @property
+    def tally(self) -> Tally:
+        """What the term and all below it held, trimmed branches included."""
+        if self.known_tally is None:
+            slot = () if self.is_template_text else (self.chars, self.chars - self.link_chars)
+            below = (child.tally for child in self.children.values())
+            total = _summed(Tally(self.chars, self.link_chars, *slot), self.rest, *below)
+            self.known_tally = total._replace(headline_prose=total.prose) if self.label == "h1" else total
+        return self.known_tally
+
     def absorb(self, other: Term) -> None:
         """Generalise this term so that it also matches all that the other does. The other is used up."""
         self.occurrences += other.occurrences
@@ -55,6 +79,9 @@ class Term:
         self.literal = self.literal if self.literal == other.literal else None
         self.story = self.story if self.story == other.story else None
         self.optional |= other.optional
+        self.known_tally = None
+        if other.rest:
+            self.rest = _summed(self.rest, other.rest)
         if list(self.children) == list(other.children) and self.groups == other.groups:
             for label, child in other.children.items():
                 self.children[label].absorb(child)
@@ -94,11 +121,12 @@ class Term:
             yield from child.terms()
 
     def trim(self) -> None:
-        """Forget the rarest branches if there are over `MAX_TERMS`, as on sites that make up class names."""
+        """Beyond `MAX_TERMS`, as on sites that make up class names, fold the rarest branches into their parents."""
         counts = sorted((term.occurrences for term in self.terms()), reverse=True)
         if len(counts) > MAX_TERMS:
             for term in self.terms():
-                term.children = {k: child for k, child in term.children.items() if child.occurrences > counts[MAX_TERMS]}
+                if rare := [label for label, child in term.children.items() if child.occurrences <= counts[MAX_TERMS]]:
+                    term.rest = _summed(term.rest, *(term.children.pop(label).tally for label in rare))
                 term.groups = [group for group in term.groups if term.children.keys() >= set(group)]
 
     def __str__(self) -> str:
@@ -111,7 +139,7 @@ class Term:
             for label, child in self.children.items()
         )
         name = self.label.partition(">")[0]
-        return f"<{name}>{''.join(content)}</{name.partition('.')[0]}>"
+        return f"<{name}>{''.join(content)}{'#rest' if self.rest else ''}</{name.partition('.')[0]}>"
 
 
 def wrapper_of(page: Node) -> Term:
@@ -142,19 +170,24 @@ def _blocks(node: Node) -> Iterator[tuple[str, str]]:
 def dumps(wrapper: Term) -> str:
     def listed(term: Term) -> list:
         figures = [term.occurrences, term.chars, term.link_chars, term.literal, term.story, term.optional]
-        return [term.label, *figures, term.groups, [*map(listed, term.children.values())]]
+        return [term.label, *figures, term.groups, [*map(listed, term.children.values())], *(term.rest or ())]
 
     return json.dumps(listed(wrapper), separators=(",", ":"))
 
 
 def loads(text: str) -> Term:
     def built(fields: list) -> Term:
-        *plain, groups, children = fields
-        return Term(*plain, [*map(tuple, groups)], {child[0]: built(child) for child in children})
+        plain, (groups, children, *rest) = fields[:7], fields[7:]
+        terms = {child[0]: built(child) for child in children}
+        return Term(*plain, [*map(tuple, groups)], terms, Tally(*rest) if rest else None)
 
     return built(json.loads(text))
 
 
+def _summed(*tallies: Tally | None) -> Tally:
+    return Tally(*map(sum, zip(*filter(None, tallies))))
+
+
 def _aligned(ours: dict[str, Term], theirs: dict[str, Term]) -> list[Term]:
     """Both sequences in one. Terms that line up are merged, and all others become optional."""
     left, right, sequence = list(ours), list(theirs), []

@@ -92,6 +92,80 @@ def test_the_wrapper_finds_the_story_without_telling_markup(spark, monkeypatch,
     assert host == "site.example" and "<h1>#slot</h1>(<p>#slot</p>)+(<blockquote>#slot</blockquote>)?" in shown
 
 
+def slug(number):
+    """A name of its own for each number. It has no digits, since labels leave those out."""
+    return str(number).translate(str.maketrans("0123456789", "bcdfghjklm"))
+
+
+def page_with_own_id(number):
+    """A made-up page whose story stands in a section that no other page has."""
+    headline, story = prose(4, number), prose(40, -number - 1)
+    menu = "".join(f"<li><a href=/{word}>{word}</a>" for word in words(8, 0))
+    page = (
+        f"<div class=content><ul>{menu}</ul>"
+        f"<section id=story-{slug(number)}><h1>{headline}</h1><p>{story}</p></section></div>"
+        f"<div class=teaser>{prose(5, 50_000 + number)}</div>"
+    )
+    return page, f"{headline}\n{story}"
+
+
+def one_host(spark, pages):
+    return spark.createDataFrame([(i, f"https://site.example/{i}", page) for i, page in enumerate(pages)], PAGES)
+
+
+def untrimmed_wrapper(pages):
+    wrapper, *others = (wrapper_of(parse(page)) for page in pages)
+    for other in others:
+        wrapper.absorb(other)
+    assert len(list(wrapper.terms())) > MAX_TERMS
+    return wrapper
+
+
+@pytest.mark.parametrize("n_pages", [50, 20_000])
+def test_stories_with_ids_of_their_own_are_found_on_a_host_of_any_size(spark, n_pages):
+    pages, stories = zip(*map(page_with_own_id, range(n_pages)))
+    extracted = by_id(extract_main_text(one_host(spark, pages)))
+    assert sum(row.text == story for row, story in zip(extracted, stories, strict=True)) == n_pages
+
+
+def test_trimmed_branches_still_count_for_their_parents():
+    pages, stories = zip(*map(page_with_own_id, range(150)))
+    wrapper = untrimmed_wrapper(pages)
+    wrapper.trim()
+    stored = loads(dumps(wrapper))
+    assert sum(main_text(page, stored) == story for page, story in zip(pages, stories)) == 150
+    assert stored.tally == untrimmed_wrapper(pages).tally and "#rest" in str(stored)
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_each_of_many_rare_layouts_keeps_its_own_template(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(extraction, "can_broadcast", lambda size: broadcast)
+    stories = [(prose(4, number), prose(20, -number - 1)) for number in range(600)]
+    pages = [
+        f"<div class=about-{slug(i % 200)}><p>{prose(80, 9_000 + i % 200)}</p></div>"
+        f"<div class=desk-{slug(i % 200)}><h1>{headline}</h1><p>{story}</p></div>"
+        for i, (headline, story) in enumerate(stories)
+    ]
+    extracted = by_id(extract_main_text(one_host(spark, pages)))
+    assert sum(row.text == "\n".join(story) for row, story in zip(extracted, stories, strict=True)) == 600
+
+
+def test_a_stored_large_wrapper_reads_old_and_new_pages_like_an_untrimmed_one(spark, tmp_path):
+    # The broken markup is made up for this test.
+    parts = ["<div>", "</div>", "<p>", "<h1>", "</h1>", "<ul><li>", "<article>", "<a href=/>link</a>"]
+    parts += ["a ", "b", "long text", *(f"<div class={slug(number)}>" for number in range(6))]
+    soups = jumbles(parts, 900, 30)
+    wrapper = untrimmed_wrapper(soups[:600])
+    others = spark.createDataFrame([(-2, None, "<p>no host"), (-1, "//small.example", "<p>small host")], PAGES)
+    infer_wrappers(one_host(spark, soups[:600]).union(others)).write.parquet(stored := str(tmp_path / "wrappers"))
+    soups += [None, "", *soups[:5]]
+    pages = one_host(spark, soups).union(others)
+    pages = pages.withColumns({name: F.lit("own") for name in ("host", "wrapper", "page")})
+    extracted = by_id(extract_main_text(pages, spark.read.parquet(stored)))
+    assert [row.text for row in extracted] == ["no host", "small host", *(main_text(page, wrapper) for page in soups)]
+    assert {(row.host, row.wrapper, row.page) for row in extracted} == {("own", "own", "own")}
+
+
 def test_copies_nulls_long_pages_and_extra_columns(spark):
     copy = (1, "http://copies.example/", "<article><h1>Same</h1><p>Always the same story</p></article>")
     rows = [(None, None, "<p>no host</p>"), *[copy] * 3, (2, "http://a.example", None), (3, "nonsense", f"<p>{LONG_TEXT}")]
