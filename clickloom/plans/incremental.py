@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,8 @@ from clickloom.functions.events import SESSION, in_session, is_event
 from clickloom.operators.joins import broadcast_if_small, can_broadcast, lookup, row_bytes
 from clickloom.session import checkpoint, materialize
 from clickloom.settings import DEFAULTS, Settings
-from clickloom.staging.events import best_copies, deliveries, improving_copies
+from clickloom.sources.places import PLACE
+from clickloom.staging.events import best_copies, gather_copies, improving_copies, placed_deliveries
 
 _DAY = "event_date_dt"
 
@@ -32,15 +34,18 @@ def within_lookback(run_date: date, days: int) -> Column:
 
 
 def _delivered(export: DataFrame, since: date, through: date | None, from_archive: bool) -> DataFrame:
-    return deliveries(export, since, through).withColumn("from_archive", F.lit(from_archive))
+    return placed_deliveries(export, since, through).withColumn("from_archive", F.lit(from_archive))
 
 
 def staging_rows(export: DataFrame, since: date, through: date | None, archive: DataFrame | None = None) -> DataFrame:
-    """Staged events of the export and of archived shards; where copies tie, the export's own wins."""
+    """Staged events of the export and of archived shards, gathered by day; where copies tie, the export's own wins."""
     rows = _delivered(export, since, through, from_archive=False)
     if archive is not None:
-        rows = rows.unionByName(_delivered(archive, since, through, from_archive=True))
-    return best_copies(rows, then_by=[F.col("from_archive")])
+        archived = _delivered(archive, since, through, from_archive=True)
+        if archived.columns != rows.columns:
+            rows, archived = rows.drop(*PLACE), archived.drop(*PLACE)
+        rows = rows.unionByName(archived)
+    return gather_copies(rows, partial(best_copies, then_by=[F.col("from_archive")]))
 
 
 def staging_updates(
@@ -51,7 +56,7 @@ def staging_updates(
     These outdo every stored copy, unless the stored table is `ahead` of this run and must be asked.
     """
     since = max(settings.start_date, run_date - timedelta(days=settings.staging_lookback_days))
-    rows = _delivered(export, since, run_date, from_archive=False)
+    rows = _delivered(export, since, run_date, from_archive=False).drop(*PLACE)
     return best_copies(rows) if ahead is None else improving_copies(rows, ahead)
 
 

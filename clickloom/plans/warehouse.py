@@ -185,7 +185,7 @@ class Warehouse:
         rows = model.build(run, *map(read, model.needs))
         if model.updates:
             rows = stamped(rows, run.today)
-        self.table(name).replace(rows, through=self._through(name, run.today), **labels)
+        self.table(name).replace(rows, gathered=model.gathered, through=self._through(name, run.today), **labels)
         return "built"
 
     def _run_all(self, names: list[str], work: Callable[[str], str], fail_fast: bool) -> dict[str, str]:

@@ -13,7 +13,9 @@ from clickloom.core.loading import load_orders, load_sessions
 from clickloom.marts import sketches
 from clickloom.operators import joins
 from clickloom.plans import incremental
-from clickloom.sources import tables
+from clickloom.plans import queries as runs
+from clickloom.plans.warehouse import Warehouse
+from clickloom.sources import places, tables
 from clickloom.sources.export import Sources, read_export
 from clickloom.sources.tables import Layout, store
 from clickloom.staging import events, pivots
@@ -192,3 +194,60 @@ def test_a_small_merge_shuffles_no_stored_keys(spark, tmp_path, checkpointed):
     table, plans = tables.Table(spark, str(tmp_path), Layout(("id",))), checkpointed(tables)
     assert table.replace(spark.range(1000)).merge(spark.range(995, 1005)).replaced_rows == 5
     assert not re.search(r"^\(\d+\) Exchange", plans[-1], re.MULTILINE)
+
+
+def shuffles_of(plan: str, column: str) -> list[str]:
+    """Why each of a plan's shuffles that carry a column is made."""
+    found = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)\nArguments: .*, ([A-Z_]+),", plan, re.MULTILINE)
+    return [reason for columns, reason in found if re.search(rf"\b{column}#", columns)]
+
+
+BY_DAY = "REBALANCE_PARTITIONS_BY_COL"
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """The plans of all writes, by table name."""
+    plans, write = {}, tables.Table._write
+
+    def recording(table, rows, path):
+        explained = table.spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+        plans.setdefault(Path(table.path).name, []).append(explained)
+        write(table, rows, path)
+
+    monkeypatch.setattr(tables.Table, "_write", recording)
+    return plans
+
+
+def test_a_backfill_chooses_among_copies_without_shuffling_whole_events(spark, source_of, written):
+    assert values(runs.warehouse_backfill(spark, source_of(event(), event(late=1))), "events") == [(1,)]
+    assert [shuffles_of(plan, "items") for plan in written["stg_events"]] == [[BY_DAY]] * 2
+
+
+def test_long_runs_of_a_day_are_written_in_place_and_strays_together(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(places, "MIN_FILE_ROWS", 3)
+    for file in "ab":
+        delivered = [event(user=file, session=number) for number in range(3)]
+        write_rows(tmp_path / f"export/{file}.parquet", [*delivered, event(at="02-27", user=file, late=2)])
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    warehouse.build(read_export(spark, str(tmp_path / "export")), select=["stg_events"])
+    days = [warehouse.table("stg_events").read([day]) for day in ("2021-03-01", "2021-02-27")]
+    assert [(rows.count(), len(rows.inputFiles())) for rows in days] == [(6, 2), (2, 1)]
+
+
+@pytest.mark.parametrize("limit", [session.BROADCAST_BYTES, 0])
+def test_copies_chosen_by_place_are_those_of_plain_staging(spark, sources, monkeypatch, limit):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
+    for name, size in (("BLOCK_ROWS", 8), ("STRETCH_ROWS", 64), ("MIN_FILE_ROWS", 3)):
+        monkeypatch.setattr(places, name, size)
+    export, whole_row = Sources(spark, sources["untidy"]).raw_events, F.to_json(F.struct("*"))
+    gathered = events.gather_copies(events.placed_deliveries(export))
+    assert values(gathered, whole_row) == values(events.stage_events(export), whole_row)
+
+
+def test_rows_that_may_share_or_change_their_place_have_none(spark, source_of):
+    export = Sources(spark, source_of(event())).raw_events
+    doubled = export.crossJoin(spark.range(2)).drop("id")
+    assert places.place_columns(export)
+    assert not any(map(places.place_columns, (doubled, export.union(export), export.dropDuplicates())))
+    assert values(incremental.staging_rows(export, None, None, archive=doubled), "from_archive") == [(False,)]
