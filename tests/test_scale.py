@@ -15,6 +15,7 @@ from clickloom.operators import joins
 from clickloom.plans import incremental
 from clickloom.plans import queries as runs
 from clickloom.plans.warehouse import Warehouse
+from clickloom.quality.checks import Check, offenders
 from clickloom.sources import places, tables
 from clickloom.sources.export import Sources, read_export
 from clickloom.sources.tables import Layout, store
@@ -251,3 +252,21 @@ def test_rows_that_may_share_or_change_their_place_have_none(spark, source_of):
     assert places.place_columns(export)
     assert not any(map(places.place_columns, (doubled, export.union(export), export.dropDuplicates())))
     assert values(incremental.staging_rows(export, None, None, archive=doubled), "from_archive") == [(False,)]
+
+
+def test_rows_that_survive_a_large_merge_are_copied_without_a_shuffle(spark, tmp_path, monkeypatch, written):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 20_000)
+    table = tables.Table(spark, str(tmp_path / "numbers"), Layout(("id",)))
+    table.replace(spark.range(10_000, numPartitions=1))
+    assert table.merge(spark.range(100, 9_000).where("id < 5000 or id % 100 = 0")).replaced_rows == 4_940
+    assert values(table.read()) == [(number,) for number in range(10_000)]
+    assert not shuffles_of(written["numbers"][-1], "id")
+
+
+def test_digests_are_counted_as_bytes_and_told_apart_from_similar_texts(spark, plan):
+    digest = "0a" * 16
+    keys = [digest, digest, digest.upper(), digest + "\n", "\n" * 16, "", "", None, None]
+    rows = spark.range(1, numPartitions=2).select(F.explode(F.lit(keys)).alias("key"))
+    failing = offenders([Check("keys", "key", "unique")], lambda _: rows)
+    assert not shuffles_of(plan(failing), "key")
+    assert values(failing, "offender") == [("",), (digest,)]
