@@ -59,8 +59,11 @@ def _with_stays(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _hop(edges: DataFrame, state: DataFrame) -> GroupedData:
-    """Each edge with its source's state, grouped by the node that it leads to."""
-    arriving = lookup(edges, state.withColumnRenamed("node", "source"), ["source"], "inner")
+    """Each edge with its source's state, grouped by the node that it leads to.
+
+    Neither side is broadcast, however small: it would travel through the calling process again in every pass.
+    """
+    arriving = lookup(edges, state.withColumnRenamed("node", "source").hint("merge"), ["source"], "inner")
     return arriving.groupBy(F.col("target").alias("node"))
 
 

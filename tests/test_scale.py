@@ -11,7 +11,7 @@ from clickloom import session
 from clickloom.core import activity, orders
 from clickloom.core.loading import load_orders, load_sessions
 from clickloom.marts import sketches
-from clickloom.operators import joins
+from clickloom.operators import graphs, joins
 from clickloom.plans import incremental
 from clickloom.plans import queries as runs
 from clickloom.plans.warehouse import Warehouse
@@ -270,3 +270,17 @@ def test_digests_are_counted_as_bytes_and_told_apart_from_similar_texts(spark, p
     failing = offenders([Check("keys", "key", "unique")], lambda _: rows)
     assert not shuffles_of(plan(failing), "key")
     assert values(failing, "offender") == [("",), (digest,)]
+
+
+def test_the_passes_over_a_graph_broadcast_nothing(spark, monkeypatch, plan):
+    plans = []
+
+    def recording(rows):
+        stored = session.checkpoint(rows)
+        plans.append(plan(rows))
+        return stored
+
+    monkeypatch.setattr(graphs, "checkpoint", recording)
+    ring = spark.range(4).selectExpr("id AS source", "(id + 1) % 4 AS target", "1 AS weight")
+    assert values(graphs.page_rank(spark.range(4).toDF("node"), ring), "score") == [(pytest.approx(0.25),)] * 4
+    assert "isFinalPlan=true" in plans[-1] and "Broadcast" not in plans[-1]
