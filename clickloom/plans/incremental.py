@@ -51,13 +51,13 @@ def staging_rows(export: DataFrame, since: date, through: date | None, archive:
 def staging_updates(
     export: DataFrame, run_date: date, settings: Settings = DEFAULTS, ahead: DataFrame | None = None
 ) -> DataFrame:
-    """The events of the recent shards, whatever their own dates. Older shards are not read.
+    """The events of the recent shards, whatever their own dates, gathered by day. Older shards are not read.
 
     These outdo every stored copy, unless the stored table is `ahead` of this run and must be asked.
     """
     since = max(settings.start_date, run_date - timedelta(days=settings.staging_lookback_days))
-    rows = _delivered(export, since, run_date, from_archive=False).drop(*PLACE)
-    return best_copies(rows) if ahead is None else improving_copies(rows, ahead)
+    rows = _delivered(export, since, run_date, from_archive=False)
+    return gather_copies(rows, best_copies if ahead is None else partial(improving_copies, stored=ahead))
 
 
 def events_of_touched(events: DataFrame, key: Sequence[str], run_date: date, days: int) -> DataFrame:

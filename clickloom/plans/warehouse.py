@@ -122,7 +122,8 @@ class Warehouse:
             settings = self.settings.reaching_back((run_date - reached).days - 1)
             run = Run(export, run_date, settings, ahead=table.read() if reached > run_date else None)
             updates = stamped(model.updates(run, *map(read, model.needs)), run_date)
-            log.info("%s: %s", name, table.merge(updates, through=self._through(name, max(reached, run_date))))
+            through = self._through(name, max(reached, run_date))
+            log.info("%s: %s", name, table.merge(updates, gathered=model.gathered, through=through))
             return "merged"
 
         return self._run_all(models.chosen_models(select, upstream), update_table, fail_fast=False)

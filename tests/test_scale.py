@@ -284,3 +284,9 @@ def test_the_passes_over_a_graph_broadcast_nothing(spark, monkeypatch, plan):
     ring = spark.range(4).selectExpr("id AS source", "(id + 1) % 4 AS target", "1 AS weight")
     assert values(graphs.page_rank(spark.range(4).toDF("node"), ring), "score") == [(pytest.approx(0.25),)] * 4
     assert "isFinalPlan=true" in plans[-1] and "Broadcast" not in plans[-1]
+
+
+def test_a_staging_update_chooses_among_copies_without_shuffling_whole_events(spark, source_of, written):
+    source = source_of(event(at="03-27"), event(at="03-27", late=3))
+    assert values(runs.stg_events_incremental(spark, source, runs.WEEKLY_RUNS[:2]), "table_suffix") == [("20210330",)]
+    assert [shuffles_of(plan, "items") for plan in written["stg_events"]] == [[BY_DAY]] * 2
