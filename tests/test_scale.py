@@ -290,3 +290,9 @@ def test_a_staging_update_chooses_among_copies_without_shuffling_whole_events(sp
     source = source_of(event(at="03-27"), event(at="03-27", late=3))
     assert values(runs.stg_events_incremental(spark, source, runs.WEEKLY_RUNS[:2]), "table_suffix") == [("20210330",)]
     assert [shuffles_of(plan, "items") for plan in written["stg_events"]] == [[BY_DAY]] * 2
+
+
+def test_the_event_fact_is_written_from_the_stored_days_without_a_shuffle(spark, source_of, written):
+    counts = runs.warehouse_full_build(spark, source_of(event()), select=["fact_event"])
+    assert ("fact_event", "core", 1) in values(counts)
+    assert not shuffles_of(written["fact_event"][0], "event_id")
