@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from clickloom.operators.joins import asof_join, blocked_join, broadcast_if_smal
 from clickloom.settings import DEFAULTS
 from clickloom.sources import schemas
 from clickloom.sources.export import daily_shards, shard_date
+from clickloom.sources.places import place_columns
 from clickloom.sources.tables import Layout, Table
 from clickloom.staging import events as staging
 from clickloom.streaming.runtime import Feed, Ledger, is_applied, time_span
@@ -59,8 +61,9 @@ def stage_continuously(feed: Feed, start_date: date = DEFAULTS.start_date) -> St
         if not is_applied(quarantine, batch):
             rejected = rows.where(~dated).select("unreadable.*")
             quarantine.append(rejected.withColumn("shard_month", F.trunc(shard_date(), "month")), batch=batch)
-        copies = rows.where(dated).drop("unreadable")
-        table.merge(staging.improving_copies(copies, table.read()) if table.exists() else staging.best_copies(copies))
+        copies = rows.select(*rows.columns, *place_columns(rows)).where(dated).drop("unreadable")
+        choose = partial(staging.improving_copies, stored=table.read()) if table.exists() else staging.best_copies
+        table.merge(staging.gather_copies(copies, choose), gathered=True)
 
     return feed.start("stg_events", daily_shards(arriving, start_date).select(columns), apply)
 

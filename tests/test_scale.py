@@ -21,6 +21,7 @@ from clickloom.sources.export import Sources, read_export
 from clickloom.sources.tables import Layout, store
 from clickloom.staging import events, pivots
 from clickloom.staging.loading import staged
+from clickloom.streaming.queries import stream_stg_events
 from tests.rows import event, moment, values, write_rows
 
 
@@ -296,3 +297,8 @@ def test_the_event_fact_is_written_from_the_stored_days_without_a_shuffle(spark,
     counts = runs.warehouse_full_build(spark, source_of(event()), select=["fact_event"])
     assert ("fact_event", "core", 1) in values(counts)
     assert not shuffles_of(written["fact_event"][0], "event_id")
+
+
+def test_a_stream_chooses_among_copies_without_shuffling_whole_events(spark, source_of, written):
+    assert values(stream_stg_events(spark, source_of(event(), event(late=1))), "table_suffix") == [("20210302",)]
+    assert [shuffles_of(plan, "items") for plan in written["stg_events"]] == [[BY_DAY]] * 2
