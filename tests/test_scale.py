@@ -302,3 +302,9 @@ def test_the_event_fact_is_written_from_the_stored_days_without_a_shuffle(spark,
 def test_a_stream_chooses_among_copies_without_shuffling_whole_events(spark, source_of, written):
     assert values(stream_stg_events(spark, source_of(event(), event(late=1))), "table_suffix") == [("20210302",)]
     assert [shuffles_of(plan, "items") for plan in written["stg_events"]] == [[BY_DAY]] * 2
+
+
+def test_a_resumed_build_stages_once_and_chooses_without_shuffling_whole_events(spark, source_of, written):
+    report = runs.warehouse_resume(spark, source_of(event(), event(late=1)))
+    assert ("stg_events", 1, True, 1, 1) in values(report)
+    assert [shuffles_of(plan, "items") for plan in written["stg_events"]] == [[BY_DAY]]
