@@ -159,7 +159,8 @@ def stg_events_day_overwrite(
     """Store intraday events as provisional days, let the daily export replace these, and compare by day."""
     sources, first_open_day = Sources(spark, source), final_through + timedelta(days=1)
     table = output_table(spark, target, "stg_events", staging.LAYOUT)
-    final = table.replace(staging.stage_events(sources.raw_events, through=final_through)).read()
+    delivered = staging.placed_deliveries(sources.raw_events, through=final_through)
+    final = table.replace(staging.gather_copies(delivered), gathered=True).read()
     table.append(staging.stage_days(sources.intraday_events, first_open_day).join(final, "event_id", "left_anti"))
     before = table.read()
 

@@ -308,3 +308,8 @@ def test_a_resumed_build_stages_once_and_chooses_without_shuffling_whole_events(
     report = runs.warehouse_resume(spark, source_of(event(), event(late=1)))
     assert ("stg_events", 1, True, 1, 1) in values(report)
     assert [shuffles_of(plan, "items") for plan in written["stg_events"]] == [[BY_DAY]]
+
+
+def test_the_load_before_a_day_overwrite_chooses_without_shuffling_whole_events(spark, source_of, written):
+    assert values(runs.stg_events_day_overwrite(spark, source_of(event(), event(late=1))), "rows_after") == [(1,)]
+    assert shuffles_of(written["stg_events"][0], "items") == [BY_DAY]
