@@ -80,11 +80,11 @@ def event_updates(events: DataFrame, run_date: date, settings: Settings = DEFAUL
 
 
 def pageview_updates(events: DataFrame, run_date: date, settings: Settings = DEFAULTS) -> DataFrame:
-    """All views of the users with a recent one, since a late view changes its neighbours' rows too."""
+    """All views of the users with a recent one, gathered by day. A late view changes its neighbours' rows too."""
     columns = ("event_id", "event_name", _DAY, "event_timestamp_utc", *SESSION, *activity.PAGEVIEW_INPUTS)
     views = events.where(is_event("page_view")).select(*columns)
     due = events_of_touched(views, ["user_pseudo_id"], run_date, settings.pageview_lookback_days)
-    return activity.fact_pageview(materialize(due, "due-views"))
+    return activity.fact_pageview(materialize(due, "due-views"), by_day=True)
 
 
 def session_updates(events: DataFrame, run_date: date, settings: Settings = DEFAULTS) -> DataFrame:

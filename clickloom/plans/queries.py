@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import replace
 from datetime import date, timedelta
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -187,13 +187,14 @@ def _replay_fact(
     build: Callable[[DataFrame], DataFrame],
     updates: Callable[[DataFrame, date], DataFrame],
     target: str | None,
+    gathered: bool = False,
 ) -> DataFrame:
     """Load a fact from the staged events `visible` on the first date, and merge in each later date's."""
     (first_date, first_events), *runs = visible.items()
     table = output_table(first_events.sparkSession, target, name, LAYOUTS[name])
-    table.replace(incremental.stamped(build(first_events), first_date))
+    table.replace(incremental.stamped(build(first_events), first_date), gathered=gathered)
     for run_date, events in runs:
-        table.merge(incremental.stamped(updates(events, run_date), run_date))
+        table.merge(incremental.stamped(updates(events, run_date), run_date), gathered=gathered)
     return table.read()
 
 
@@ -223,7 +224,8 @@ def fact_pageview_incremental(
 ) -> DataFrame:
     """Keep the page view fact current, letting late views correct their neighbours' order and timing."""
     visible = staged_on_dates(spark, source, dates, *activity.PAGEVIEW_INPUTS, only=("page_view",))
-    return _replay_fact("fact_pageview", visible, activity.fact_pageview, incremental.pageview_updates, target).select(
+    build = partial(activity.fact_pageview, by_day=True)
+    return _replay_fact("fact_pageview", visible, build, incremental.pageview_updates, target, gathered=True).select(
         "event_id",
         *SESSION,
         "event_date_dt",

@@ -313,3 +313,11 @@ def test_a_resumed_build_stages_once_and_chooses_without_shuffling_whole_events(
 def test_the_load_before_a_day_overwrite_chooses_without_shuffling_whole_events(spark, source_of, written):
     assert values(runs.stg_events_day_overwrite(spark, source_of(event(), event(late=1))), "rows_after") == [(1,)]
     assert shuffles_of(written["stg_events"][0], "items") == [BY_DAY]
+
+
+def test_page_views_gain_their_keys_after_the_last_shuffle(spark, source_of, written):
+    source = source_of(event(at="03-27"), event(at="03-30"))
+    views = runs.fact_pageview_incremental(spark, source, runs.WEEKLY_RUNS[:2])
+    assert values(views, "view_number_in_session", "is_exit") == [(1, False), (2, True)]
+    for plan in written["fact_pageview"]:
+        assert BY_DAY in shuffles_of(plan, "event_id") and not shuffles_of(plan, "session_key")
