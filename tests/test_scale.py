@@ -2,10 +2,12 @@
 
 import re
 from pathlib import Path
+from random import Random
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clickloom import session
 from clickloom.core import activity, orders
@@ -16,11 +18,11 @@ from clickloom.plans import incremental
 from clickloom.plans import queries as runs
 from clickloom.plans.warehouse import Warehouse
 from clickloom.quality.checks import Check, offenders
-from clickloom.sources import places, tables
+from clickloom.sources import places, schemas, tables
 from clickloom.sources.export import Sources, read_export
 from clickloom.sources.tables import Layout, store
 from clickloom.staging import events, pivots
-from clickloom.staging.loading import staged
+from clickloom.staging.loading import staged, staged_once
 from clickloom.streaming.queries import stream_stg_events
 from tests.rows import event, moment, values, write_rows
 
@@ -321,3 +323,37 @@ def test_page_views_gain_their_keys_after_the_last_shuffle(spark, source_of, wri
     assert values(views, "view_number_in_session", "is_exit") == [(1, False), (2, True)]
     for plan in written["fact_pageview"]:
         assert BY_DAY in shuffles_of(plan, "event_id") and not shuffles_of(plan, "session_key")
+
+
+@pytest.fixture(scope="module")
+def bulky_source(spark, tmp_path_factory):
+    """Three files of one event each, padded to 9 MB with made-up noise in a column that nothing reads."""
+    folder, schema = tmp_path_factory.mktemp("bulky"), StructType(list(schemas.EVENTS)).add("noise", "binary")
+    for user in "abc":
+        row = event(user=user, noise=Random(0).randbytes(9 * 2**20))
+        write_rows(folder / f"raw_events.parquet/{user}.parquet", [row], schema)
+    return str(folder)
+
+
+@pytest.fixture
+def most_tasks(spark, request):
+    """The tasks of the widest stage of some work, in a session that splits scans by size alone, not by cores."""
+
+    def run(work) -> int:
+        own, context = spark.newSession(), spark.sparkContext
+        own.conf.set("spark.sql.files.minPartitionNum", "1")
+        own.conf.set("spark.sql.shuffle.partitions", "1")
+        context.setLocalProperty("spark.jobGroup.id", request.node.name)
+        try:
+            work(own)
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        tracker = context.statusTracker()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(request.node.name))
+        return max(stage.numTasks for job in jobs for stage in map(tracker.getStageInfo, job.stageIds) if stage)
+
+    return run
+
+
+def test_a_larger_export_is_staged_for_several_readers_by_more_tasks(bulky_source, most_tasks):
+    assert most_tasks(lambda own: staged_once(own, bulky_source, "items")) == 3
