@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from clickloom import session
 from clickloom.core import activity, orders
 from clickloom.core.loading import load_orders, load_sessions
+from clickloom.jobs import JOBS
 from clickloom.marts import sketches
 from clickloom.operators import graphs, joins
 from clickloom.plans import incremental
@@ -357,3 +358,7 @@ def most_tasks(spark, request):
 
 def test_a_larger_export_is_staged_for_several_readers_by_more_tasks(bulky_source, most_tasks):
     assert most_tasks(lambda own: staged_once(own, bulky_source, "items")) == 3
+
+
+def test_a_larger_export_has_its_custom_parameters_pivoted_by_more_tasks(bulky_source, most_tasks):
+    assert most_tasks(lambda own: JOBS["custom_params_pivot"](own, bulky_source).collect()) == 3
