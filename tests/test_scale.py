@@ -366,3 +366,7 @@ def test_a_larger_export_has_its_custom_parameters_pivoted_by_more_tasks(bulky_s
 
 def test_a_larger_export_has_its_standard_parameters_pivoted_by_more_tasks(bulky_source, most_tasks):
     assert most_tasks(lambda own: JOBS["event_params_pivot"](own, bulky_source).collect()) == 3
+
+
+def test_a_larger_export_is_staged_by_more_tasks(bulky_source, most_tasks):
+    assert most_tasks(lambda own: JOBS["stg_events"](own, bulky_source).collect()) == 3
