@@ -21,7 +21,7 @@ _TELLING = {
               "?????(at)?????.de", "????.??? @ ?????.com", "ÉA??.##@MAIL#.?????.COM"),
     "ip": ("1##.##.1##.#", "##.2##.#.1##", "##[.]##[.]#[.]1##", "1##.1##.##[.]##"),
     "card": ("################", "4###############", "5###############", "3##############", "#### #### #### ####",
-             "####-####-####-####", "####.####.####.####", "3### ###### #####"),
+             "####-####-####-####", "####.####.####.####", "3### ###### #####", "1###############"),
     "phone": ("(###) ###-####", "###-###-####", "###.###.####", "+1 (###) ###-####", "1-###-###-####", "+## ## #######",
               "+###########", "0# ## ## ## ##", "0### #######", "0###/######", "0## #### ####"),
     "ipv6": ("2%%%:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%", "2%%%:%%%::%%%%:%%", "fe80::%%%%:%%%%:%%%%:%%%%"),
