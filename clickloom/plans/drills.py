@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.plans.warehouse import Warehouse
-from clickloom.session import checkpoint
+from clickloom.session import materialize
 from clickloom.settings import Settings
 from clickloom.sources.tables import Table
 
@@ -17,7 +17,7 @@ class StoppingTable(Table):
     """Writes the files of the even days, and then has Spark fail on the first row of an odd one."""
 
     def _write(self, rows: DataFrame, path: str) -> None:
-        rows, day = checkpoint(rows), self.layout.partition_by
+        rows, day = materialize(rows, "stopped"), self.layout.partition_by
         even = F.dayofmonth(day) % 2 == 0
         super()._write(rows.where(even), path)
         doomed = rows.where(~even).withColumn(rows.columns[0], F.raise_error(STOP_MESSAGE).cast("string"))

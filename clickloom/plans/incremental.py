@@ -87,10 +87,12 @@ def pageview_updates(events: DataFrame, run_date: date, settings: Settings = DEF
     return activity.fact_pageview(materialize(due, "due-views"), by_day=True)
 
 
-def session_updates(events: DataFrame, run_date: date, settings: Settings = DEFAULTS) -> DataFrame:
-    """The sessions with a recent event, each from all its events."""
+def session_updates(
+    events: DataFrame, run_date: date, settings: Settings = DEFAULTS, by_day: bool = False
+) -> DataFrame:
+    """The sessions with a recent event, each from all its events. `by_day` gathers them for a stored table."""
     due = events_of_touched(events.where(in_session()), SESSION, run_date, settings.session_lookback_days)
-    return activity.fact_sessions(due)
+    return activity.fact_sessions(due, by_day)
 
 
 def order_updates(events: DataFrame, run_date: date, settings: Settings = DEFAULTS) -> DataFrame:

@@ -25,7 +25,7 @@ from clickloom.sources.tables import Layout, store
 from clickloom.staging import events, pivots
 from clickloom.staging.loading import staged, staged_once
 from clickloom.streaming.queries import stream_stg_events
-from tests.rows import event, moment, values, write_rows
+from tests.rows import event, frame, moment, values, write_rows
 
 
 @pytest.fixture
@@ -370,3 +370,27 @@ def test_a_larger_export_has_its_standard_parameters_pivoted_by_more_tasks(bulky
 
 def test_a_larger_export_is_staged_by_more_tasks(bulky_source, most_tasks):
     assert most_tasks(lambda own: JOBS["stg_events"](own, bulky_source).collect()) == 3
+
+
+def test_a_resumed_build_shuffles_no_whole_events_however_many_were_resent(spark, source_of, written, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 4_000)
+    source = source_of(*(event(session=number // 2, late=number % 2) for number in range(8_000)))
+    report = values(runs.warehouse_resume(spark, source))
+    assert {("stg_events", 1, True, 4_000, 4_000), ("fact_sessions", 2, False, 4_000, 4_000)} <= set(report)
+    assert [shuffles_of(plan, "items") for plan in written["stg_events"]] == [[BY_DAY]]
+
+
+def test_sessions_gain_their_keys_after_the_last_shuffle(spark, source_of, written):
+    runs.warehouse_full_build(spark, source_of(event()), select=["fact_sessions"])
+    [plan] = written["fact_sessions"]
+    assert BY_DAY in shuffles_of(plan, "ga_session_id") and not shuffles_of(plan, "session_key")
+
+
+def test_blocks_hold_exactly_their_places_at_every_density(spark):
+    chance, shares = Random(0), (0, 0.01, 0.3, 0.7, 0.99, 1)
+    drawn = [(str(share), row, chance.random() < share) for share in shares for row in range(places.BLOCK_ROWS + 100)]
+    rows = frame(spark, drawn, f"{places.FILE} string, {places.ROW} long, wanted boolean")
+    blocks = places.blocks_of(rows.where("wanted"))
+    for how, wanted in (("left_semi", "wanted"), ("left_anti", "not wanted")):
+        assert values(places.filter_by(rows, F.broadcast(blocks), how)) == values(rows.where(wanted))
+    assert places.block_bytes(blocks) < len(drawn) / 6
