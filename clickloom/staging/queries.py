@@ -15,7 +15,7 @@ from clickloom.sources.tables import Layout, store
 from clickloom.staging import intraday, pivots
 from clickloom.staging.events import COLUMNS, LAYOUT, NESTED_COLUMNS, stage_events
 from clickloom.staging.items import ITEM_INPUTS, stage_items
-from clickloom.staging.loading import staged, staged_once
+from clickloom.staging.loading import staged, staged_in_place, staged_once
 from clickloom.staging.sampling import sample_users
 from clickloom.staging.users import LATEST_CONTEXT, stage_users
 
@@ -48,7 +48,7 @@ def stg_users(spark: SparkSession, source: str) -> DataFrame:
 
 def custom_params_pivot(spark: SparkSession, source: str, keys: Iterable[tuple | str] = SHOP_PARAMS) -> DataFrame:
     """A column for each (key, type, alias) of the caller's own event parameters."""
-    return pivots.pivot_key_values(staged(spark, source, "event_params"), "event_params", keys)
+    return pivots.pivot_key_values(staged_in_place(spark, source, "event_params"), "event_params", keys)
 
 
 def event_params_pivot(spark: SparkSession, source: str) -> DataFrame:
@@ -58,7 +58,7 @@ def event_params_pivot(spark: SparkSession, source: str) -> DataFrame:
 
 def user_properties_pivot(spark: SparkSession, source: str) -> DataFrame:
     """The 16 standard user properties, as sent with each event, as typed columns."""
-    events = staged(spark, source, "user_properties")
+    events = staged_in_place(spark, source, "user_properties")
     return pivots.pivot_key_values(events, "user_properties", pivots.STANDARD_USER_PROPERTIES)
 
 

@@ -394,3 +394,19 @@ def test_blocks_hold_exactly_their_places_at_every_density(spark):
     for how, wanted in (("left_semi", "wanted"), ("left_anti", "not wanted")):
         assert values(places.filter_by(rows, F.broadcast(blocks), how)) == values(rows.where(wanted))
     assert places.block_bytes(blocks) < len(drawn) / 6
+
+
+def test_custom_parameters_are_pivoted_without_sorting_their_lists(spark, source_of, plan):
+    source = source_of(event(params={"test_arm": "a"}), event(params={"test_arm": "b"}, late=1))
+    pivot = JOBS["custom_params_pivot"](spark, source)
+    assert steps(plan(pivot), "Sort") == 0 and not shuffles_of(plan(pivot), "event_params")
+    assert values(pivot, "test_arm") == [("b",)]
+
+
+@pytest.mark.parametrize("limit", [session.BROADCAST_BYTES, 0])
+def test_copies_read_in_place_are_those_of_plain_staging(spark, sources, monkeypatch, limit):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
+    export, whole_row = Sources(spark, sources["untidy"]).raw_events, F.to_json(F.struct("*"))
+    picked, plain = events.pick_copies(events.placed_deliveries(export)), events.stage_events(export)
+    assert picked.schema == plain.schema
+    assert values(picked, whole_row) == values(plain, whole_row)
