@@ -410,3 +410,18 @@ def test_copies_read_in_place_are_those_of_plain_staging(spark, sources, monkeyp
     picked, plain = events.pick_copies(events.placed_deliveries(export)), events.stage_events(export)
     assert picked.schema == plain.schema
     assert values(picked, whole_row) == values(plain, whole_row)
+
+
+def test_standard_parameters_are_pivoted_without_sorting_their_lists(spark, source_of, plan):
+    source = source_of(event(params={"page_title": "a"}), event(params={"page_title": "b"}, late=1))
+    pivot = JOBS["event_params_pivot"](spark, source)
+    assert steps(plan(pivot), "Sort") == 0 and not shuffles_of(plan(pivot), "event_params")
+    assert values(pivot, "page_title") == [("b",)]
+
+
+def test_the_pieces_of_a_shuffle_stop_growing_once_all_cores_are_busy(spark):
+    own, pieces = spark.newSession(), set()
+    for per_core in (40 * 2**20, 400 * 2**20, 2**40):
+        session.size_shuffles(own, per_core * spark.sparkContext.defaultParallelism)
+        pieces.add(int(own.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")))
+    assert pieces == {32 * 2**20}
