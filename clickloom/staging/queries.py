@@ -33,12 +33,12 @@ SHOP_PARAMS = (
 
 def stg_events(spark: SparkSession, source: str) -> DataFrame:
     """One row per event, with every flat column of staging."""
-    return staged(spark, source, *(name for name in COLUMNS if name not in NESTED_COLUMNS))
+    return staged_in_place(spark, source, *(name for name in COLUMNS if name not in NESTED_COLUMNS))
 
 
 def stg_items(spark: SparkSession, source: str) -> DataFrame:
     """One typed row per event and position in its item list."""
-    return stage_items(staged(spark, source, *ITEM_INPUTS))
+    return stage_items(staged_in_place(spark, source, *ITEM_INPUTS))
 
 
 def stg_users(spark: SparkSession, source: str) -> DataFrame:

@@ -25,7 +25,7 @@ from clickloom.sources.tables import Layout, store
 from clickloom.staging import events, pivots
 from clickloom.staging.loading import staged, staged_once
 from clickloom.streaming.queries import stream_stg_events
-from tests.rows import event, frame, moment, values, write_rows
+from tests.rows import event, frame, item, moment, values, write_rows
 
 
 @pytest.fixture
@@ -425,3 +425,11 @@ def test_the_pieces_of_a_shuffle_stop_growing_once_all_cores_are_busy(spark):
         session.size_shuffles(own, per_core * spark.sparkContext.defaultParallelism)
         pieces.add(int(own.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")))
     assert pieces == {32 * 2**20}
+
+
+@pytest.mark.parametrize(("name", "column"), [("stg_events", "geo_city"), ("stg_items", "product_item_id")])
+def test_wide_events_are_staged_without_being_sorted(spark, source_of, plan, name, column):
+    source = source_of(*(event(geo={"city": text}, items=[item(text)], late=late) for late, text in enumerate("ab")))
+    rows = JOBS[name](spark, source)
+    assert steps(plan(rows), "Sort") == 0 and not shuffles_of(plan(rows), "event_name")
+    assert values(rows, column) == [("b",)]
